@@ -1,0 +1,25 @@
+"""Tiny DataFrames, such as a model's coefficients, built without starting a Python worker."""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
+
+
+def literal_table(spark: SparkSession, schema: str, rows: Sequence[Sequence] = ()) -> DataFrame:
+    """A DataFrame of the DDL `schema` holding `rows`.
+
+    The optimizer knows when it is empty, and drops the joins and unions that involve it.
+    """
+    fields = StructType.fromDDL(schema).fields
+
+    def record(values: Sequence) -> Column:
+        pairs = zip(fields, values, strict=True)
+        return F.struct(*(F.lit(v).cast(field.dataType).alias(field.name) for field, v in pairs))
+
+    records = [record(row) for row in rows or [[None] * len(fields)]]
+    table = spark.range(1, numPartitions=1).select(F.inline(F.array(*records)))
+    return table if rows else table.limit(0)
