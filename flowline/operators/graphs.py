@@ -3,6 +3,7 @@
 A graph is a DataFrame of distinct `(source, target)` edges without self-edges, and for some
 operators a DataFrame of distinct `node` names. Every loop runs until its answer is complete and
 stores its state between passes, so plans stay short and a lost executor costs one pass at most.
+The edges are read in every pass and should be stored too.
 """
 
 from __future__ import annotations
@@ -14,6 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from flowline.operators.joins import lacking_key_in, lookup
+from flowline.operators.unions import union_all
 from flowline.workspace import materialize
 
 # Steps along the edges between two stored states. More steps mean fewer writes but longer plans.
@@ -26,7 +28,7 @@ def shortest_paths(edges: DataFrame) -> DataFrame:
     A shortest path of more than d and at most 2d hops is one of exactly d hops followed by one of
     at most d, so the distance covered doubles with each pass.
     """
-    paths = materialize(edges.withColumn("hops", F.lit(1)))
+    paths = edges.withColumn("hops", F.lit(1))
     reach = 1
     while not (longest := paths.where(F.col("hops") == reach)).isEmpty():
         first_half = longest.select("source", F.col("target").alias("via"))
@@ -49,7 +51,6 @@ def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     graph's shape.
     """
     merges = []
-    edges = materialize(edges)
     while not edges.isEmpty():
         ends = F.array("source", "target")
         priority = F.xxhash64("neighbour", F.lit(len(merges)))
@@ -81,7 +82,7 @@ def strong_components(edges: DataFrame) -> DataFrame:
     Each pass removes both kinds, with "least" decided by a fresh hash.
     """
     found = [edges.select(F.col("source").alias("node"), F.col("target").alias("label")).limit(0)]
-    edges = _without_loose_ends(materialize(edges))
+    edges = _without_loose_ends(edges)
     while not edges.isEmpty():
         labels = _least_relatives(edges, seed=len(found))
         closed = F.col("ancestor") == F.col("descendant")
@@ -91,7 +92,7 @@ def strong_components(edges: DataFrame) -> DataFrame:
         zoned = lookup(zoned, zones.toDF("target", "target_zone"), ["target"], "inner")
         inside = zoned.where(F.col("source_zone") == F.col("target_zone"))
         edges = _without_loose_ends(materialize(inside.select("source", "target")))
-    return _named_groups(reduce(DataFrame.unionByName, found)).where(F.col("size") > 1)
+    return _named_groups(union_all(found)).where(F.col("size") > 1)
 
 
 def topological_levels(nodes: DataFrame, edges: DataFrame) -> DataFrame:
@@ -100,7 +101,7 @@ def topological_levels(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     The level is null on and downstream of a cycle. After k steps a node's value is the lesser of k
     and its level, so the nodes below k are settled and take no further part.
     """
-    links = materialize(edges).withColumn("length", F.lit(1))
+    links = edges.withColumn("length", F.lit(1))
     pending = materialize(nodes.withColumn("level", F.lit(0)))
     settled = []
     for steps in itertools.count(_STEPS_PER_PASS, _STEPS_PER_PASS):
@@ -119,7 +120,7 @@ def topological_levels(nodes: DataFrame, edges: DataFrame) -> DataFrame:
         if state.where(F.col("level") == steps - 1).isEmpty():
             break
     blocked = pending.withColumn("level", F.lit(None).cast("int"))
-    return reduce(DataFrame.unionByName, settled, blocked)
+    return union_all([*settled, blocked])
 
 
 def _relabel(rows: DataFrame, column: str, parents: DataFrame) -> DataFrame:

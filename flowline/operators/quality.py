@@ -116,6 +116,16 @@ def first_broken_rule_no(suite: Sequence[RowRule]) -> Column:
     return first_label((rule.broken(), number) for number, rule in enumerate(suite, start=1))
 
 
+def rule_name(suite: Sequence[Rule], rule_no: Column) -> Column:
+    """The name of the rule at a position, from 1; null for null."""
+    return first_label((rule_no == number, rule.name) for number, rule in enumerate(suite, start=1))
+
+
+def first_failed_rule(suite: Sequence[RowRule]) -> Column:
+    """Aggregate: the name of the first rule that any row breaks; null if all rows pass."""
+    return rule_name(suite, F.min(first_broken_rule_no(suite)))
+
+
 def validate(rows: DataFrame, suite: Sequence[Rule], by: Sequence[str] = ()) -> DataFrame:
     """Report every rule's outcome for the table, or for each group of `by`.
 

@@ -19,7 +19,7 @@ from flowline.functions.numbers import finite_or, hash_fraction
 from flowline.sources.files import write_parquet
 from flowline.sources.literals import literal_table
 
-MODEL_SCHEMA = "term_no int, term string, coefficient double"
+MODEL_SCHEMA = "term_no int, term string, coefficient double, examples bigint"
 INTERCEPT = "intercept"
 
 # Features count as collinear when their correlation matrix has an eigenvalue below this.
@@ -30,10 +30,15 @@ _NEWTON_TOLERANCE = 1e-7
 
 @dataclass(frozen=True)
 class LinearModel:
-    """An intercept and one weight per feature column."""
+    """An intercept and one weight per feature column, with the number of examples behind them."""
 
     intercept: float
     weights: dict[str, float]
+    examples: int = 0
+
+    def terms(self) -> list[tuple[str, float]]:
+        """Each term's name and coefficient, the intercept first."""
+        return [(INTERCEPT, self.intercept), *self.weights.items()]
 
     def predict(self) -> Column:
         """The model's value for a row; null if a feature is null or not finite."""
@@ -46,17 +51,17 @@ class LinearModel:
         """The model's value read as log-odds."""
         return 1 / (1 + F.exp(-self.predict()))
 
-    def save(self, spark: SparkSession, folder: str) -> DataFrame:
-        """Store the model as a table with one row per term, and return that table."""
-        terms = [(INTERCEPT, self.intercept), *self.weights.items()]
-        rows = [(number, *term) for number, term in enumerate(terms)]
-        return write_parquet(literal_table(spark, MODEL_SCHEMA, rows), folder)
+    def save(self, spark: SparkSession, folder: str) -> None:
+        """Store the model as a table with one row per term."""
+        rows = [(number, *term, self.examples) for number, term in enumerate(self.terms())]
+        write_parquet(literal_table(spark, MODEL_SCHEMA, rows), folder)
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> LinearModel:
         """Read a model that `save` stored."""
         intercept, *terms = sorted(spark.read.schema(MODEL_SCHEMA).parquet(folder).collect())
-        return cls(intercept.coefficient, {term.term: term.coefficient for term in terms})
+        weights = {term.term: term.coefficient for term in terms}
+        return cls(intercept.coefficient, weights, intercept.examples)
 
 
 def prediction_of(model: LinearModel | None) -> Column:
@@ -89,12 +94,12 @@ def fit_linear_subsets(
 ) -> list[LinearModel | None]:
     """One `fit_linear` for the rows matching each condition, all in the same single pass."""
     models: list[LinearModel | None] = []
-    for means, covariance in _moments(examples, [*features, label], subsets):
+    for count, means, covariance in _moments(examples, [*features, label], subsets):
         weights = _solve(covariance[:-1, :-1], covariance[:-1, -1])
         if weights is None:
             models.append(None)
         else:
-            models.append(_model(features, means[-1] - weights @ means[:-1], weights))
+            models.append(_model(features, means[-1] - weights @ means[:-1], weights, count))
     return models
 
 
@@ -104,7 +109,7 @@ def fit_logistic(examples: DataFrame, features: Sequence[str], label: str) -> Li
     Newton's method takes one pass per step, so cache or store `examples`. The result is None if
     the features are collinear or separate the classes, in which case the steps never shrink.
     """
-    [(means, covariance)] = _moments(examples, [*features, label], [F.lit(True)])
+    [(count, means, covariance)] = _moments(examples, [*features, label], [F.lit(True)])
     centres, scales, rate = means[:-1], np.sqrt(np.diag(covariance)[:-1]), means[-1]
     if not (0 < rate < 1 and np.all(scales > 0)):
         return None
@@ -115,7 +120,7 @@ def fit_logistic(examples: DataFrame, features: Sequence[str], label: str) -> Li
 
     def unscaled(coefficients: np.ndarray) -> LinearModel:
         weights = coefficients[1:] / scales
-        return _model(features, coefficients[0] - weights @ centres, weights)
+        return _model(features, coefficients[0] - weights @ centres, weights, count)
 
     best, best_loss = np.zeros(len(inputs)), np.inf
     step = np.array([np.log(rate / (1 - rate))] + [0.0] * len(features))
@@ -159,17 +164,18 @@ def _variance(value: Column) -> Column:
 
 def _moments(
     rows: DataFrame, columns: Sequence[str], subsets: Sequence[Column]
-) -> list[tuple[np.ndarray, np.ndarray]]:
-    """The means and the covariance matrix of `columns` for each subset of the rows."""
+) -> list[tuple[int, np.ndarray, np.ndarray]]:
+    """For each subset of the rows, its size and the means and covariance matrix of `columns`."""
     summaries = []
     for subset in subsets:
         values = [F.when(subset, F.col(name).cast("double")) for name in columns]
         pairs = itertools.combinations_with_replacement(values, 2)
         covariances = (_variance(a) if a is b else F.covar_pop(a, b) for a, b in pairs)
-        summaries.append(F.struct(F.array(*map(F.avg, values)), F.array(*covariances)))
+        means = F.array(*map(F.avg, values))
+        summaries.append(F.struct(F.count_if(subset), means, F.array(*covariances)))
     return [
-        (np.array(means, dtype=float), _symmetric(upper, len(columns)))
-        for means, upper in rows.agg(F.array(*summaries).alias("summaries")).first().summaries
+        (count, np.array(means, dtype=float), _symmetric(upper, len(columns)))
+        for count, means, upper in rows.agg(F.array(*summaries).alias("subsets")).first().subsets
     ]
 
 
@@ -207,5 +213,7 @@ def _solve(matrix: np.ndarray, target: np.ndarray) -> np.ndarray | None:
     return np.linalg.solve(correlation, target / scales) / scales
 
 
-def _model(features: Sequence[str], intercept: float, weights: np.ndarray) -> LinearModel:
-    return LinearModel(float(intercept), dict(zip(features, weights.tolist())))
+def _model(
+    features: Sequence[str], intercept: float, weights: np.ndarray, examples: int
+) -> LinearModel:
+    return LinearModel(float(intercept), dict(zip(features, weights.tolist())), examples)

@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+import uuid
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
@@ -33,10 +34,14 @@ def overwriting(rows: DataFrame) -> DataFrameWriter:
     return rows.write.mode("overwrite").option(marker, "true")
 
 
-def write_parquet(rows: DataFrame, folder: str) -> DataFrame:
-    """Replace `folder` with `rows`."""
-    overwriting(rows).parquet(folder)
-    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
+def write_parquet(rows: DataFrame, folder: str, partition_by: Sequence[str] = ()) -> DataFrame:
+    """Replace `folder` with `rows`, in a subfolder for each of the few values of `partition_by`."""
+    overwriting(rows).partitionBy(*partition_by).parquet(folder)
+    return _read_like(rows, folder)
+
+
+def _read_like(rows: DataFrame, folder: str) -> DataFrame:
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder).select(*rows.columns)
 
 
 def write_by_day(
@@ -47,8 +52,7 @@ def write_by_day(
     Rows are rebalanced, so a small day becomes one file and a large one is spread over tasks.
     Dates in `covered_days` are replaced even when `rows` has nothing left for them.
     """
-    spark = rows.sparkSession
-    stored = filesystem.list_names(spark, folder)
+    stored = filesystem.list_names(rows.sparkSession, folder)
     if covered_days is not None and stored:
         partition = F.concat(F.lit(f"{day}="), F.col(day).cast("string")).alias("name")
         emptied = covered_days.select(day).subtract(rows.select(day)).select(partition)
@@ -56,7 +60,7 @@ def write_by_day(
             overwriting(rows.drop(day).limit(0)).parquet(f"{folder}/{found.name}")
     writer = overwriting(rows.hint("rebalance", day)).option("partitionOverwriteMode", "dynamic")
     writer.partitionBy(day).parquet(folder)
-    return spark.read.schema(rows.schema).parquet(folder).select(*rows.columns)
+    return _read_like(rows, folder)
 
 
 def read_csv(
@@ -66,28 +70,30 @@ def read_csv(
     *,
     infer: bool = False,
     multiline: bool = True,
-    line_end: str | None = None,
+    **options: str,
 ) -> DataFrame:
     """Read CSV with a header. Without `schema` or `infer` every column is text.
 
-    Empty values are null. With `multiline`, quoted values may hold line breaks, at the price that
-    a file cannot be split among tasks. `line_end` is detected unless given.
+    With `multiline`, quoted values may hold line breaks, at the price that a file cannot be split
+    among tasks. `options` are further options of Spark's CSV reader.
     """
-    reader = spark.read.options(**_CSV_OPTIONS, timeZone="UTC")
-    return reader.csv(path, schema, inferSchema=infer, multiLine=multiline, lineSep=line_end)
+    reader = spark.read.options(**{**_CSV_OPTIONS, "timeZone": "UTC", **options})
+    return reader.csv(path, schema, inferSchema=infer, multiLine=multiline)
 
 
 def write_csv(rows: DataFrame, folder: str, *, read_as_text: bool = False) -> DataFrame:
-    """Replace `folder` with CSV parts that each have a header.
-
-    Every value survives the trip, except that empty text comes back as null.
-    """
+    """Replace `folder` with CSV parts that each have a header. Every value survives the trip."""
     overwriting(rows).options(**_CSV_OPTIONS, **_TIME_OPTIONS).csv(folder, lineSep="\n")
-    schema = rows.schema
-    has_text = any(isinstance(field.dataType, StringType) for field in schema)
-    if read_as_text:
-        schema = ", ".join(f"`{name}` string" for name in rows.columns)
-    return read_csv(rows.sparkSession, folder, schema, multiline=has_text, line_end="\n")
+    text_schema = ", ".join(f"`{name}` string" for name in rows.columns)
+    return read_csv(
+        rows.sparkSession,
+        folder,
+        text_schema if read_as_text else rows.schema,
+        multiline=any(isinstance(field.dataType, StringType) for field in rows.schema),
+        lineSep="\n",
+        # With a null marker that no value equals, quoted empty text is not mistaken for null.
+        nullValue=uuid.uuid4().hex,
+    )
 
 
 def write_single_csv(rows: DataFrame, path: str, max_bytes: int = MAX_SINGLE_FILE_BYTES) -> None:

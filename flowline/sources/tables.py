@@ -34,13 +34,13 @@ class Sink(Protocol):
     def append(self, rows: DataFrame, batch_key: str) -> None:
         """Add the rows of the batch that `batch_key` identifies."""
 
+    def read(self) -> DataFrame:
+        """All rows."""
+
 
 class Table(Sink, Protocol):
     """A table in files or in a database."""
 
-    def read(self) -> DataFrame:
-        """All rows."""
-
     def replace(self, rows: DataFrame) -> None:
         """Swap the whole content for `rows` in one step, creating the table if it is absent."""
 
@@ -91,7 +91,7 @@ class VersionedTable:
         if batch_key is not None and self.has_batch(batch_key):
             return
         version = self.version()
-        self._write(self._merged(rows), _Part(version, version, batch_key or "write"))
+        self._write(rows, _Part(version, version, batch_key or "write"))
         self._compact(version + 1)
 
     def superseded(self) -> list[str]:
@@ -174,16 +174,29 @@ class MergeTable(VersionedTable):
             rows = having_key_in(rows, among, among.columns)
         return self.merge(rows) if len(parts) > 1 else rows
 
+    def append(self, rows: DataFrame, batch_key: str | None = None, merged: bool = False) -> None:
+        """Merge `rows` into the table. `merged` says that they are one per key already."""
+        super().append(rows if merged else self.merge(rows), batch_key)
+
     def _merged(self, rows: DataFrame) -> DataFrame:
         return self.merge(rows)
 
 
+def newest_wins(
+    spark: SparkSession, path: str, schema: str, keys: Sequence[str], order: Sequence[str]
+) -> MergeTable:
+    """A table that holds, for each key, the row that is greatest in `order`."""
+    return MergeTable(spark, path, schema, keys, lambda rows: keep_last(rows, keys, order))
+
+
 class UpsertTable:
     """A table with one row per key, in which a later write replaces or deletes the earlier row."""
 
     def __init__(self, spark: SparkSession, path: str, schema: str, keys: Sequence[str]) -> None:
         self.keys = keys
-        self._changes = VersionedTable(spark, path, f"{schema}, _version bigint, _deleted boolean")
+        self._changes = newest_wins(
+            spark, path, f"{schema}, _version bigint, _deleted boolean", keys, ["_version"]
+        )
 
     def version(self) -> int:
         """How many writes have completed; 0 for a table that does not exist yet."""
@@ -195,12 +208,7 @@ class UpsertTable:
 
     def read(self, among: DataFrame | None = None) -> DataFrame:
         """The current rows, or only those that match `among` in its columns, which are keys."""
-        changes = self._changes.read()
-        if among is not None:
-            changes = having_key_in(changes, among, among.columns)
-        if self.version() > 1:
-            changes = keep_last(changes, self.keys, ["_version"])
-        return _present(changes)
+        return _present(self._changes.read(among))
 
     def read_batch(self, batch_key: str) -> DataFrame:
         """The rows that one batch upserted."""
@@ -214,7 +222,8 @@ class UpsertTable:
         if deletes is not None:
             tombstones = deletes.select(*self.keys, F.lit(True).alias("_deleted"))
             changes = changes.unionByName(tombstones, allowMissingColumns=True)
-        self._changes.append(changes.withColumn("_version", F.lit(self.version())), batch_key)
+        changes = changes.withColumn("_version", F.lit(self.version()))
+        self._changes.append(changes, batch_key, merged=True)
 
     def superseded(self) -> list[str]:
         """The folders that new readers no longer need, for a retention job to expire."""

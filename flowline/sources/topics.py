@@ -9,6 +9,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flowline.sources.files import BatchFolder
+from flowline.sources.tables import Sink
+
+# The order in which messages count as having arrived, across all partitions.
+MESSAGE_ORDER = ("arrived_at", "partition_no", "log_offset")
+MESSAGE_ORDER_SCHEMA = "arrived_at timestamp, partition_no bigint, log_offset bigint"
 
 
 @dataclass(frozen=True)
@@ -28,6 +33,11 @@ class KafkaTopic:
         reader = self.spark.readStream.format("kafka")
         return from_kafka_records(reader.options(**self.read_options(starting_offsets)).load())
 
+    def read(self) -> DataFrame:
+        """All messages that the topic still holds."""
+        reader = self.spark.read.format("kafka")
+        return from_kafka_records(reader.options(**self.read_options("earliest")).load())
+
     def read_options(self, starting_offsets: str) -> dict[str, str]:
         """The connector's options for a subscription."""
         return {
@@ -71,3 +81,8 @@ def to_kafka_records(messages: DataFrame, batch_key: str) -> DataFrame:
 def message_folder(spark: SparkSession, path: str) -> BatchFolder:
     """A folder of UTF-8 text files, one payload per line, that stands in for an output topic."""
     return BatchFolder(spark, path, "payload string", "text")
+
+
+def read_published(topic: Sink, schema: str) -> DataFrame:
+    """The rows of the DDL `schema` that were published to `topic` as JSON."""
+    return topic.read().select(F.inline(F.array(F.from_json("payload", schema))))
