@@ -1,4 +1,4 @@
-"""Conditions over any number of columns."""
+"""Conditions over any number of columns, and control over their evaluation."""
 
 from __future__ import annotations
 
@@ -18,3 +18,12 @@ def all_of(conditions: Iterable[Column]) -> Column:
 def first_label(cases: Iterable[tuple[Column, object]]) -> Column:
     """The label of the first `(condition, label)` pair that holds, or null."""
     return F.coalesce(*(F.when(condition, label) for condition, label in cases), F.lit(None))
+
+
+def computed_once(value: Column) -> Column:
+    """`value` as a top-level column that is too costly to evaluate more than once per row.
+
+    The optimizer copies a projected expression into every later filter that reads it. It never
+    does so with the output of a generator, which here yields exactly one row per input row.
+    """
+    return F.explode(F.array(value))

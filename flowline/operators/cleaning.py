@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from flowline.functions.logic import all_of
+from flowline.functions.logic import all_of, computed_once
 from flowline.functions.parsing import parse_id, parse_local_time, parse_number
 from flowline.functions.times import as_utc, epoch_seconds
 
@@ -30,24 +30,16 @@ class TimePolicy(Enum):
     RUN_TIME = "run-time"
 
 
-def with_columns_once(rows: DataFrame, columns: Mapping[str, Column]) -> DataFrame:
-    """Like `withColumns`, for expressions that are too costly to evaluate more than once.
-
-    The optimizer copies a projected expression into every later filter that reads it. It never
-    does so with the output of a generator, which here yields exactly one row per input row.
-    """
-    values = F.struct(*(column.alias(name) for name, column in columns.items()))
-    computed = rows.withColumn("_once", F.explode(F.array(values)))
-    return computed.withColumns({name: F.col("_once")[name] for name in columns}).drop("_once")
-
-
 def cast_columns(rows: DataFrame, types: Mapping[str, str]) -> DataFrame:
     """Read text columns as the given types; unreadable text becomes null.
 
     The types are "int", "bigint", "double" and "timestamp_ntz". Other columns pass through.
     """
-    parsed = {name: _TEXT_PARSERS[kind](F.col(name)).try_cast(kind) for name, kind in types.items()}
-    return with_columns_once(rows, parsed)
+    values = (
+        _TEXT_PARSERS[kind](F.col(name)).try_cast(kind).alias(name) for name, kind in types.items()
+    )
+    parsed = rows.withColumn("_parsed", computed_once(F.struct(*values)))
+    return parsed.withColumns({name: F.col("_parsed")[name] for name in types}).drop("_parsed")
 
 
 def conform(rows: DataFrame, schema: str) -> DataFrame:

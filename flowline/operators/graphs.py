@@ -11,15 +11,17 @@ from __future__ import annotations
 import itertools
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from flowline.operators.joins import lacking_key_in, lookup
+from flowline.operators.joins import lookup
 from flowline.operators.unions import union_all
 from flowline.workspace import materialize
 
 # Steps along the edges between two stored states. More steps mean fewer writes but longer plans.
-_STEPS_PER_PASS = 4
+_STEPS_PER_PASS = 6
+# How far a node looks for the node to merge into when components are contracted.
+_CONTRACTION_RADIUS = 3
 
 
 def shortest_paths(edges: DataFrame) -> DataFrame:
@@ -46,32 +48,29 @@ def shortest_paths(edges: DataFrame) -> DataFrame:
 def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     """Each `node` with the least name (`component`) and `size` of its group, direction ignored.
 
-    Uses randomised contraction (Bögeholz, Brand and Todor, 2020): every node merges into its
-    neighbour with the least hash, which removes a steady share of the nodes per pass whatever the
+    Uses randomised contraction (Bögeholz, Brand and Todor, 2020): every node merges into the
+    nearby node with the least hash, which removes a steady share of the nodes per pass whatever the
     graph's shape.
     """
     merges = []
     while not edges.isEmpty():
-        ends = F.array("source", "target")
-        priority = F.xxhash64("neighbour", F.lit(len(merges)))
-        parents = materialize(
-            edges.select(F.explode(ends).alias("node"), ends.alias("ends"))
-            .select("node", F.explode("ends").alias("neighbour"))
-            .groupBy("node")
-            .agg(F.min_by("neighbour", priority).alias("parent"))
-        )
-        merges.append(parents)
-        contracted = _relabel(_relabel(edges, "source", parents), "target", parents)
+        linked = _nodes_of(edges)
+        moves = _moves(edges.union(edges.select("target", "source")), linked)
+        own = linked.withColumn("least", _ranked(F.col("node"), seed=len(merges)))
+        nearby = _spread(moves, own, F.min("least").alias("least"), _CONTRACTION_RADIUS)
+        merges.append(nearby.select("node", F.col("least.name").alias("parent")))
+        contracted = _relabel(_relabel(edges, "source", merges[-1]), "target", merges[-1])
         edges = materialize(
             contracted.where(F.col("source") != F.col("target"))
-            .select(F.array_min(ends).alias("source"), F.array_max(ends).alias("target"))
+            .select(F.least("source", "target"), F.greatest("source", "target"))
+            .toDF("source", "target")
             .distinct()
         )
     members = nodes.withColumn("label", F.col("node"))
     if merges:
         roots = reduce(lambda later, earlier: _relabel(earlier, "parent", later), reversed(merges))
-        members = _relabel(members, "label", roots)
-    return _named_groups(materialize(members))
+        members = materialize(_relabel(members, "label", roots))
+    return _named_groups(members)
 
 
 def strong_components(edges: DataFrame) -> DataFrame:
@@ -81,17 +80,14 @@ def strong_components(edges: DataFrame) -> DataFrame:
     those two are the same node, the component is found; an edge whose ends disagree is on no cycle.
     Each pass removes both kinds, with "least" decided by a fresh hash.
     """
-    found = [edges.select(F.col("source").alias("node"), F.col("target").alias("label")).limit(0)]
-    edges = _without_loose_ends(edges)
+    found = [edges.toDF("node", "label").limit(0)]
     while not edges.isEmpty():
+        edges = _between_cycles(edges)
         labels = _least_relatives(edges, seed=len(found))
         closed = F.col("ancestor") == F.col("descendant")
         found.append(labels.where(closed).select("node", F.col("ancestor").alias("label")))
         zones = labels.where(~closed).select("node", F.struct("ancestor", "descendant"))
-        zoned = lookup(edges, zones.toDF("source", "source_zone"), ["source"], "inner")
-        zoned = lookup(zoned, zones.toDF("target", "target_zone"), ["target"], "inner")
-        inside = zoned.where(F.col("source_zone") == F.col("target_zone"))
-        edges = _without_loose_ends(materialize(inside.select("source", "target")))
+        edges = _within_zones(edges, zones)
     return _named_groups(union_all(found)).where(F.col("size") > 1)
 
 
@@ -101,31 +97,45 @@ def topological_levels(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     The level is null on and downstream of a cycle. After k steps a node's value is the lesser of k
     and its level, so the nodes below k are settled and take no further part.
     """
-    links = edges.withColumn("length", F.lit(1))
-    pending = materialize(nodes.withColumn("level", F.lit(0)))
+    level = F.col("level")
+    longest = F.max(level + F.col("length")).alias("level")
+    pending = nodes.withColumn("level", F.lit(0))
     settled = []
     for steps in itertools.count(_STEPS_PER_PASS, _STEPS_PER_PASS):
-        moves = links.union(pending.select("node", "node", F.lit(0)))
-        state = pending
-        for _ in range(_STEPS_PER_PASS):
-            state = (
-                lookup(moves, state.withColumnRenamed("node", "source"), ["source"], "inner")
-                .groupBy(F.col("target").alias("node"))
-                .agg(F.max(F.col("level") + F.col("length")).alias("level"))
-            )
-        state = materialize(state)
-        settled.append(state.where(F.col("level") < steps))
-        pending = state.where(F.col("level") == steps)
+        state = _spread(_moves(edges, pending), pending, longest, _STEPS_PER_PASS)
+        settled.append(state.where(level < steps))
+        pending = state.where(level == steps)
         # Levels have no gaps: once one is unoccupied, whatever still rises is fed by a cycle.
-        if state.where(F.col("level") == steps - 1).isEmpty():
+        if state.where(level == steps - 1).isEmpty():
             break
-    blocked = pending.withColumn("level", F.lit(None).cast("int"))
-    return union_all([*settled, blocked])
+    return union_all([*settled, pending.withColumn("level", F.lit(None).cast("int"))])
+
+
+def _nodes_of(edges: DataFrame) -> DataFrame:
+    return edges.select(F.explode(F.array("source", "target")).alias("node")).distinct()
+
+
+def _ranked(name: Column, seed: int) -> Column:
+    """A name in a struct that sorts in an order that looks random."""
+    return F.struct(F.xxhash64(name, F.lit(seed)).alias("hash"), name.alias("name"))
+
+
+def _moves(edges: DataFrame, nodes: DataFrame) -> DataFrame:
+    """The edges with `length` 1, and a move of length 0 by which each node keeps its own value."""
+    return edges.withColumn("length", F.lit(1)).union(nodes.select("node", "node", F.lit(0)))
+
+
+def _spread(moves: DataFrame, state: DataFrame, best: Column, steps: int) -> DataFrame:
+    """Send each node's value along `moves` and keep the `best` that arrives, `steps` times over."""
+    for _ in range(steps):
+        offers = lookup(moves, state.withColumnRenamed("node", "source"), ["source"], "inner")
+        state = offers.groupBy(F.col("target").alias("node")).agg(best)
+    return materialize(state)
 
 
 def _relabel(rows: DataFrame, column: str, parents: DataFrame) -> DataFrame:
     """Replace the names in `column` by their parents, where they have one."""
-    joined = lookup(rows, parents.select("node", "parent").toDF(column, "_parent"), [column])
+    joined = lookup(rows, parents.toDF(column, "_parent"), [column])
     return joined.withColumn(column, F.coalesce("_parent", column)).drop("_parent")
 
 
@@ -136,37 +146,49 @@ def _named_groups(members: DataFrame) -> DataFrame:
     return lookup(members, groups, ["label"]).select("node", "component", "size")
 
 
-def _without_loose_ends(edges: DataFrame) -> DataFrame:
-    """Drop the edges that no edge leads to or away from; they are on no cycle."""
-    sources = edges.select(F.col("source").alias("target")).distinct()
-    targets = edges.select(F.col("target").alias("source")).distinct()
-    entered = lookup(edges, targets, ["source"], "left_semi")
-    return materialize(lookup(entered, sources, ["target"], "left_semi"))
+def _with_mirror(edges: DataFrame) -> DataFrame:
+    """The graph beside a reversed copy, so that one loop can walk both ways.
+
+    Its nodes are structs of a `name` and whether they belong to the `mirrored` copy.
+    """
+
+    def node(end: str, mirrored: bool) -> Column:
+        return F.struct(F.col(end).alias("name"), F.lit(mirrored).alias("mirrored"))
+
+    original = edges.select(node("source", False), node("target", False))
+    mirror = edges.select(node("target", True), node("source", True))
+    return original.union(mirror).toDF("source", "target")
+
+
+def _within_zones(edges: DataFrame, zones: DataFrame) -> DataFrame:
+    """The edges whose two ends are listed with the same zone in the `(node, zone)` table."""
+    zoned = lookup(edges, zones.toDF("source", "source_zone"), ["source"], "inner")
+    zoned = lookup(zoned, zones.toDF("target", "target_zone"), ["target"], "inner")
+    inside = zoned.where(F.col("source_zone") == F.col("target_zone"))
+    return materialize(inside.select("source", "target"))
+
+
+def _between_cycles(edges: DataFrame) -> DataFrame:
+    """The edges that a cycle leads to and that lead to a cycle; in lineage, usually very few."""
+    both_ways = _with_mirror(edges)
+    endless = topological_levels(_nodes_of(both_ways), both_ways).where(F.col("level").isNull())
+    directions = endless.groupBy("node.name").count()
+    return _within_zones(edges, directions.where(F.col("count") == 2))
 
 
 def _least_relatives(edges: DataFrame, seed: int) -> DataFrame:
     """Each `node` with its `ancestor` and `descendant` of least hash, itself being both."""
-    forwards = edges.select(F.lit(True).alias("forwards"), "source", "target")
-    links = forwards.union(edges.select(F.lit(False), "target", "source"))
-    nodes = edges.select(F.explode(F.array("source", "target")).alias("node")).distinct()
-    own = F.struct(F.xxhash64("node", F.lit(seed)).alias("hash"), "node")
-    both_ways = F.explode(F.lit([True, False])).alias("forwards")
-    labels = materialize(nodes.select(both_ways, "node", own.alias("least")))
-    moves = links.union(labels.select("forwards", "node", "node"))
-    while True:
-        spread = labels
-        for _ in range(_STEPS_PER_PASS):
-            senders = spread.withColumnRenamed("node", "source")
-            spread = (
-                lookup(moves, senders, ["forwards", "source"], "inner")
-                .groupBy("forwards", F.col("target").alias("node"))
-                .agg(F.min("least").alias("least"))
-            )
-        previous, labels = labels, materialize(spread)
-        if lacking_key_in(labels, previous, labels.columns).isEmpty():
+    both_ways = _with_mirror(edges)
+    least, hops = F.col("least"), F.col("least.hops")
+    own = _ranked(F.col("node.name"), seed).withField("hops", F.lit(0))
+    state = _nodes_of(both_ways).withColumn("least", own)
+    nearest_least = F.min(least.withField("hops", hops + F.col("length"))).alias("least")
+    for steps in itertools.count(_STEPS_PER_PASS, _STEPS_PER_PASS):
+        state = _spread(_moves(both_ways, state), state, nearest_least, _STEPS_PER_PASS)
+        if state.where(hops == steps).isEmpty():
             break
-    least = F.col("least.node")
-    return labels.groupBy("node").agg(
-        F.max(F.when(F.col("forwards"), least)).alias("ancestor"),
-        F.max(F.when(~F.col("forwards"), least)).alias("descendant"),
+    mirrored = F.col("node.mirrored")
+    return state.groupBy(F.col("node.name").alias("node")).agg(
+        F.max(F.when(~mirrored, least["name"])).alias("ancestor"),
+        F.max(F.when(mirrored, least["name"])).alias("descendant"),
     )

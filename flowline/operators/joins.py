@@ -7,6 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from flowline.workspace import materialize
+
 
 def lookup(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "left") -> DataFrame:
     """Join `rows` to a `table` that has one row per key; a null key matches a null key.
@@ -21,8 +23,12 @@ def lookup(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "lef
 
 
 def having_key_in(rows: DataFrame, others: DataFrame, on: Sequence[str]) -> DataFrame:
-    """The rows whose key occurs in `others`."""
-    return lookup(rows, others.select(*on).distinct(), on, "left_semi")
+    """The rows of a large table whose key occurs in `others`.
+
+    The keys are stored first. Knowing their size before it plans the join, Spark broadcasts them
+    if they are few, and the table is filtered in its scan instead of being shuffled.
+    """
+    return lookup(rows, materialize(others.select(*on).distinct()), on, "left_semi")
 
 
 def lacking_key_in(rows: DataFrame, others: DataFrame, on: Sequence[str]) -> DataFrame:

@@ -9,8 +9,9 @@ from pyspark.sql import functions as F
 
 from flowline.functions.numbers import int_div
 from flowline.operators.joins import lookup
+from flowline.workspace import materialize
 
-BLOCK_SIZE = 128
+BLOCK_SIZE = 96
 
 
 def last_outside(
@@ -27,44 +28,48 @@ def last_outside(
     `searches` has `keys`, `position` and whatever the band is computed from. `found` is null if
     all earlier values are in the band.
 
-    Values are packed into blocks, and the blocks' least and greatest values into blocks again, up
-    to a single one per key. A search climbs until it sees a block that leaves the band and descends
-    into it, so it reads a few blocks however far back the answer lies.
+    Values are packed into blocks. A search that finds nothing in its own block goes on among the
+    blocks' least and greatest values, which is the same problem on a much shorter sequence. So it
+    reads a few blocks however far back the answer lies.
     """
-    last_position = values.agg(F.max("position")).first()[0] or 0
+    found = F.col("found")
 
-    def last_in_block(block: Column, before: Column) -> Column:
-        spans = F.reverse(F.slice("_spans", 1, before.cast("int")))
-        outside = F.transform(spans, lambda span: (span["low"] <= above) | (span["high"] > up_to))
-        steps_back = F.nullif(F.array_position(outside, True), F.lit(0))
-        return block * block_size + before - steps_back
+    def scan(rows: DataFrame, blocks: DataFrame, block: Column, length: Column) -> DataFrame:
+        """Search the first `length` entries of one block."""
+        joined = lookup(rows.withColumn("_block", block), blocks, [*keys, "_block"])
+        outside = F.transform(
+            F.slice("_lows", 1, length.cast("int")),
+            lambda low, index: F.when((low <= above) | (F.col("_highs")[index] > up_to), index),
+        )
+        position = F.col("_block") * block_size + F.array_max(outside)
+        return joined.withColumn("found", position).drop("_block", "_lows", "_highs")
 
-    def with_block(rows: DataFrame, blocks: DataFrame, block: Column) -> DataFrame:
-        spans = blocks.select(*keys, F.col("position").alias("_block"), "_spans")
-        return lookup(rows.withColumn("_block", block), spans, [*keys, "_block"])
+    def search(rows: DataFrame, spans: DataFrame, start: Column, last_position: int) -> DataFrame:
+        blocks = _packed(spans, keys, block_size)
+        own_block = int_div(start, block_size)
+        if last_position < block_size:
+            return scan(rows, blocks, own_block, start)
+        blocks = materialize(blocks)
+        tried = materialize(scan(rows, blocks, own_block, start % block_size))
+        is_open = found.isNull() & (own_block > 0)
+        summaries = blocks.select(
+            *keys,
+            F.col("_block").alias("position"),
+            F.array_min("_lows").alias("low"),
+            F.array_max("_highs").alias("high"),
+        )
+        narrowed = search(tried.where(is_open), summaries, own_block, last_position // block_size)
+        length = F.when(found.isNotNull(), block_size).otherwise(0)
+        finished = scan(narrowed, blocks, F.coalesce(found, own_block), length)
+        return tried.where(~is_open).unionByName(finished)
 
-    levels = []
     spans = values.withColumns({"low": F.col("value"), "high": F.col("value")})
-    result = searches.withColumns({"found": F.lit(None).cast("bigint"), "_level": F.lit(0)})
-    found, level = F.col("found"), F.col("_level")
-    while not levels or block_size ** len(levels) <= last_position:
-        spans = spans.groupBy(*keys, int_div(F.col("position"), block_size).alias("position")).agg(
-            F.sort_array(F.collect_list(F.struct("position", "low", "high"))).alias("_spans"),
-            F.min("low").alias("low"),
-            F.max("high").alias("high"),
-        )
-        own = int_div(F.col("position"), block_size ** len(levels))
-        climbed = {
-            "found": F.coalesce(found, last_in_block(F.col("_block"), own % block_size)),
-            "_level": F.when(found.isNull(), len(levels)).otherwise(level),
-        }
-        result = with_block(result, spans, int_div(own, block_size))
-        result = result.withColumns(climbed).drop("_spans")
-        levels.append(spans)
-    for height in range(len(levels) - 1, 0, -1):
-        here = found.isNotNull() & (level >= height)
-        own_block = int_div(F.col("position"), block_size**height)
-        result = with_block(result, levels[height - 1], F.when(here, found).otherwise(own_block))
-        descended = F.when(here, last_in_block(found, F.lit(block_size))).otherwise(found)
-        result = result.withColumn("found", descended).drop("_spans")
-    return result.drop("_level", "_block")
+    last_position = values.agg(F.max("position")).first()[0] or 0
+    return search(searches, spans, F.col("position"), last_position)
+
+
+def _packed(spans: DataFrame, keys: Sequence[str], block_size: int) -> DataFrame:
+    """One row per `block_size` consecutive positions, with their lows and highs in order."""
+    members = F.sort_array(F.collect_list(F.struct("position", "low", "high")))
+    block = int_div(F.col("position"), block_size).alias("_block")
+    return spans.groupBy(*keys, block).agg(members.low.alias("_lows"), members.high.alias("_highs"))

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
-from flowline.operators.cleaning import with_columns_once
+from flowline.functions.logic import computed_once
 
 _SUSPECT = "_suspect"
 _STRICT_JSON = {
@@ -34,8 +34,8 @@ def decode_json(messages: DataFrame, schema: str, column: str = "payload") -> Da
         field.name: F.when(well_formed, _strict_field(text, record, field))
         for field in StructType.fromDDL(schema)
     }
-    records = messages.withColumn("_record", F.explode(F.array(parsed)))
-    return with_columns_once(records, {**fields, "well_formed": well_formed}).drop("_record")
+    records = messages.withColumn("_record", computed_once(parsed))
+    return records.withColumns({**fields, "well_formed": well_formed}).drop("_record")
 
 
 def _strict_field(text: Column, record: Column, field: StructField) -> Column:
@@ -43,8 +43,9 @@ def _strict_field(text: Column, record: Column, field: StructField) -> Column:
     value = record[field.name]
     if not isinstance(field.dataType, StringType):
         return value
-    json_type = F.schema_of_variant(F.from_json(text, f"`{field.name}` variant")[field.name])
-    return F.when(~value.rlike(_LOOKS_UNQUOTED) | (json_type == "STRING"), value)
+    sent = F.try_variant_get(F.try_parse_json(text), f"$['{field.name}']", "variant")
+    mistyped = value.rlike(_LOOKS_UNQUOTED) & (F.schema_of_variant(sent) != "STRING")
+    return F.when(mistyped, None).otherwise(value)
 
 
 def encode_json(rows: DataFrame, column: str = "payload") -> DataFrame:

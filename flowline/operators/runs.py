@@ -24,7 +24,7 @@ def episodes(sequences: Sequences, alarmed: Column, time: str, value: str) -> Da
     is_closed = F.count("_next_time") == F.count("*")
     found = (
         sequences.sliding(neighbours, before=1, after=1)
-        .transform(lambda rows: rows.where(alarmed))
+        .where(alarmed)
         .segments(
             ~F.col("_was_alarmed"),
             start_time=F.min(time),
@@ -43,19 +43,25 @@ def constant_runs(sequences: Sequences, value: str, time: str, min_length: int)
     Columns: the keys, run_no (from 1), `value`, start_time, end_time and length.
     """
 
-    def changed(window: WindowSpec) -> dict[str, Column]:
-        return {"_changed": ~F.lag(value).over(window).eqNullSafe(F.col(value))}
+    def borders(window: WindowSpec) -> dict[str, Column]:
+        return {
+            "_opens": ~F.lag(value).over(window).eqNullSafe(F.col(value)),
+            "_closes": ~F.lead(value).over(window).eqNullSafe(F.col(value)),
+        }
 
+    # Most rows are a run of their own, and are best dropped before they are grouped.
+    too_short = F.col("_opens") & F.col("_closes") & F.lit(min_length > 1)
     found = (
-        sequences.sliding(changed, before=1)
+        sequences.sliding(borders, before=1, after=1)
+        .where(~too_short)
         .segments(
-            F.col("_changed"),
+            F.col("_opens"),
             start_time=F.min(time),
             end_time=F.max(time),
             length=F.count("*"),
             **{value: F.max(value)},
         )
-        .transform(lambda runs: runs.where(F.col("length") >= min_length))
+        .where(F.col("length") >= min_length)
         .numbered("run_no")
     )
     return found.rows().select(*sequences.keys, "run_no", value, "start_time", "end_time", "length")

@@ -1,9 +1,9 @@
 """Window computations that stay parallel when one key holds a large share of the rows.
 
 A plain window sends all rows of a key to one task. `Sequences` does that only for keys that fit
-a task. The rows of heavier keys are range-partitioned into consecutive pieces, each piece is
-computed on its own, and what crosses a border (a running total, a few neighbouring rows) is passed
-on through a table whose size depends on the number of pieces alone. Results equal a plain window's.
+a task. The rows of heavier keys are sorted across tasks and numbered, which cuts them into pieces
+of equal length. Each piece is computed on its own, with copies of a few neighbouring rows or with
+the running total of the pieces before it. The results equal a plain window's.
 """
 
 from __future__ import annotations
@@ -11,32 +11,38 @@ from __future__ import annotations
 import math
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, replace
+from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from flowline.functions.numbers import int_div
 from flowline.operators.joins import lookup
 from flowline.workspace import materialize
 
 # A key with fewer rows than this is never worth cutting, whatever its share of the table.
 MIN_HEAVY_ROWS_SETTING = "spark.flowline.minHeavyKeyRows"
-MIN_HEAVY_ROWS = 50_000
+MIN_HEAVY_ROWS = 40_000
 
 _SAMPLED_ROWS_PER_HEAVY_KEY = 200
-_PIECES_PER_TASK = 4
+_PIECES_PER_TASK = 8
+_POSITION = "_position"
 _PIECE = "_piece"
-_HOST = "_host_piece"
+
+_Step = Callable[[DataFrame], DataFrame]
 
 
 @dataclass(frozen=True)
 class Sequences:
     """The rows of each key in a fixed order. Start with `of`, chain steps and end with `rows`."""
 
-    keys: tuple[str, ...]
-    order: tuple[str, ...]
-    descending: bool
+    keys: Sequence[str]
+    order: Sequence[Column]
     light: DataFrame
-    heavy: DataFrame | None
+    heavy: DataFrame | None = None
+    piece_length: int = 1
+    # Whether the heavy rows' positions still run 1, 2, 3, ... or have had some removed.
+    gapless: bool = True
 
     @classmethod
     def of(
@@ -51,33 +57,37 @@ class Sequences:
     ) -> Sequences:
         """Arrange `rows` by key and order. This samples them once to find the heavy keys.
 
-        With `distinct`, equal rows count once, at no extra shuffle. When `rows` are costly to
-        compute, `sized_by` names a cheaper frame to sample, with at least as many rows per key.
+        With `distinct`, equal rows count once, which costs light keys no extra shuffle. `sized_by`
+        names a frame that is cheaper to sample than `rows` and has about as many rows per key.
         """
-        heavy_hashes, pieces = _find_heavy_keys(rows if sized_by is None else sized_by, keys)
-        light, heavy = rows, None
-        if heavy_hashes:
-            is_heavy = F.xxhash64(*keys).isin(heavy_hashes)
-            light, heavy = rows.where(~is_heavy), rows.where(is_heavy)
-            sort = [*keys, *_sort_order(order, descending)]
-            heavy = _cut(heavy.distinct() if distinct else heavy, sort, pieces)
+        sort = [F.desc(name) if descending else F.asc(name) for name in order]
+        found = _find_heavy_keys(rows if sized_by is None else sized_by, keys)
+        is_heavy = F.xxhash64(*keys).isin(found.hashes) if found.hashes else F.lit(False)
+        light, heavy = rows.where(~is_heavy), rows.where(is_heavy)
         if distinct:
-            light = light.repartition(*keys).distinct()
-        return cls(tuple(keys), tuple(order), descending, light, heavy)
+            light, heavy = light.repartition(*keys).distinct(), heavy.distinct()
+        if not found.hashes:
+            return cls(keys, sort, light)
+        return cls(keys, sort, light, _with_positions(heavy, keys, sort), found.piece_length)
 
     def rows(self) -> DataFrame:
         """All rows, with the columns that the steps added."""
         if self.heavy is None:
             return self.light
-        return self.light.unionByName(self.heavy.drop(_PIECE))
+        return self.light.unionByName(self.heavy.drop(_POSITION))
 
-    def transform(self, step: Callable[[DataFrame], DataFrame]) -> Sequences:
-        """Apply a step that filters rows or adds columns, without mixing different keys."""
-        return self._apply(step, step)
+    def where(self, condition: Column) -> Sequences:
+        """Keep the rows that meet `condition`."""
+        kept = self._apply(lambda rows: rows.where(condition), lambda rows: rows.where(condition))
+        return replace(kept, gapless=False)
 
     def numbered(self, name: str) -> Sequences:
         """Add each row's position in its sequence, from 1."""
-        return self.running_sum(**{name: F.lit(1)})
+        position = F.row_number().over(self._window()).cast("bigint")
+        return self._without_gaps()._apply(
+            lambda rows: rows.withColumn(name, position),
+            lambda rows: rows.withColumn(name, F.col(_POSITION)),
+        )
 
     def running_sum(self, **values: Column) -> Sequences:
         """Add the sum of each value from the first row up to the current one."""
@@ -100,13 +110,13 @@ class Sequences:
 
         def piecewise(rows: DataFrame) -> DataFrame:
             sums = [F.sum(value).alias(name) for name, value in values.items()]
-            return lookup(rows, rows.groupBy(*self.keys).agg(*sums), self.keys)
+            return _attach(rows, rows.groupBy(*self.keys).agg(*sums), self.keys)
 
         return self._apply(plain, piecewise)
 
     def sliding(
         self,
-        columns: Callable[[WindowSpec], Mapping[str, Column]],
+        columns: Callable[[WindowSpec], dict[str, Column]],
         *,
         before: int = 0,
         after: int = 0,
@@ -114,21 +124,15 @@ class Sequences:
         """Add window `columns` that look at most `before` rows back and `after` rows ahead."""
 
         def plain(rows: DataFrame) -> DataFrame:
-            return rows.withColumns(dict(columns(self._window())))
+            return rows.withColumns(columns(self._window()))
 
         def piecewise(rows: DataFrame) -> DataFrame:
-            padded = rows.withColumn(_HOST, F.col(_PIECE))
-            if before:
-                padded = padded.unionByName(self._lent_rows(rows, before, forwards=True))
-            if after:
-                padded = padded.unionByName(self._lent_rows(rows, after, forwards=False))
-            window = Window.partitionBy(*self.keys, _HOST).orderBy(
-                _PIECE, *_sort_order(self.order, self.descending)
-            )
-            computed = padded.withColumns(dict(columns(window)))
-            return computed.where(F.col(_HOST) == F.col(_PIECE)).drop(_HOST)
+            seen_from = F.sequence(self._piece(-after), self._piece(before))
+            padded = self._spread(rows.withColumn(_PIECE, F.explode(seen_from)))
+            computed = padded.withColumns(columns(self._piece_window()))
+            return computed.where(F.col(_PIECE) == self._piece()).drop(_PIECE)
 
-        return self._apply(plain, piecewise)
+        return self._without_gaps()._apply(plain, piecewise)
 
     def segments(self, starts: Column, **aggregates: Column) -> Sequences:
         """Reduce each stretch of rows to one row of `aggregates`, ordered by `segment_no`.
@@ -141,21 +145,37 @@ class Sequences:
             return rows.groupBy(*self.keys, "segment_no").agg(*summary)
 
         def piecewise(rows: DataFrame) -> DataFrame:
-            first_piece = F.min(_PIECE).alias(_PIECE)
-            return materialize(rows.groupBy(*self.keys, "segment_no").agg(*summary, first_piece))
+            position = F.min(_POSITION).alias(_POSITION)
+            return materialize(rows.groupBy(*self.keys, "segment_no").agg(*summary, position))
 
         labelled = self.running_sum(segment_no=F.when(starts, 1).otherwise(0))
-        return replace(labelled._apply(plain, piecewise), order=("segment_no",), descending=False)
+        reduced = labelled._apply(plain, piecewise)
+        return replace(reduced, order=[F.asc("segment_no")], gapless=False)
 
-    def _apply(
-        self, plain: Callable[[DataFrame], DataFrame], piecewise: Callable[[DataFrame], DataFrame]
-    ) -> Sequences:
+    def _apply(self, plain: _Step, piecewise: _Step) -> Sequences:
         heavy = None if self.heavy is None else piecewise(self.heavy)
         return replace(self, light=plain(self.light), heavy=heavy)
 
-    def _window(self, *within: str, reverse: bool = False) -> WindowSpec:
-        sort = _sort_order(self.order, self.descending != reverse)
-        return Window.partitionBy(*self.keys, *within).orderBy(*sort)
+    def _window(self) -> WindowSpec:
+        return Window.partitionBy(*self.keys).orderBy(*self.order)
+
+    def _piece(self, shift: int = 0) -> Column:
+        """The piece of the row that lies `shift` positions from the current one."""
+        return int_div(F.col(_POSITION) + shift, self.piece_length)
+
+    def _spread(self, rows: DataFrame) -> DataFrame:
+        """Shuffle pieces to all tasks; naming their number keeps Spark from merging them again."""
+        return rows.repartition(_task_count(rows.sparkSession), *self.keys, _PIECE)
+
+    def _piece_window(self) -> WindowSpec:
+        return Window.partitionBy(*self.keys, _PIECE).orderBy(_POSITION)
+
+    def _without_gaps(self) -> Sequences:
+        if self.heavy is None or self.gapless:
+            return self
+        counted = self.running_sum(_count=F.lit(1)).heavy
+        renumbered = counted.drop(_POSITION).withColumnRenamed("_count", _POSITION)
+        return replace(self, heavy=renumbered, gapless=True)
 
     def _running(
         self,
@@ -171,74 +191,71 @@ class Sequences:
             return rows.withColumns({name: so_far(v, self._window()) for name, v in values.items()})
 
         def piecewise(rows: DataFrame) -> DataFrame:
-            piece = [*self.keys, _PIECE]
-            by_piece = Window.partitionBy(*self.keys).orderBy(_PIECE)
+            rows, piece = rows.withColumn(_PIECE, self._piece()), [*self.keys, _PIECE]
             ends = rows.groupBy(*piece).agg(*(aggregate(v).alias(n) for n, v in values.items()))
+            by_piece = Window.partitionBy(*self.keys).orderBy(_PIECE)
             earlier = F.struct(*(so_far(F.col(name), by_piece, -1).alias(name) for name in values))
-            carried = lookup(rows, ends.select(*piece, earlier.alias("_carry")), piece)
+            carried = _attach(rows, ends.select(*piece, earlier.alias("_carry")), piece)
             results = {
-                name: combine(F.col("_carry")[name], so_far(value, self._window(_PIECE)))
+                name: combine(F.col("_carry")[name], so_far(value, self._piece_window()))
                 for name, value in values.items()
             }
-            return carried.withColumns(results).drop("_carry")
+            return self._spread(carried).withColumns(results).drop("_carry", _PIECE)
 
         return self._apply(plain, piecewise)
 
-    def _lent_rows(self, rows: DataFrame, count: int, *, forwards: bool) -> DataFrame:
-        """Copies of the `count` rows at one end of each piece, for the pieces beyond that end.
 
-        They go to the next `count` pieces, as a piece may hold a single row.
-        """
-        depth = F.row_number().over(self._window(_PIECE, reverse=forwards))
-        edges = rows.withColumn("_depth", depth).where(F.col("_depth") <= count)
-        per_key = Window.partitionBy(*self.keys)
-        step = F.dense_rank().over(per_key.orderBy(*_sort_order([_PIECE], not forwards)))
-        hosts = F.collect_set(_PIECE).over(per_key.orderBy("_step").rangeBetween(1, count))
-        addressed = edges.withColumn("_step", step).withColumn(_HOST, hosts)
-        return addressed.withColumn(_HOST, F.explode(_HOST)).drop("_depth", "_step")
+class _HeavyKeys(NamedTuple):
+    hashes: list[int]
+    piece_length: int
 
 
-def _sort_order(order: Sequence[str], descending: bool) -> list[Column]:
-    return [F.desc(name) if descending else F.asc(name) for name in order]
+def _task_count(spark: SparkSession) -> int:
+    partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return max(partitions, spark.sparkContext.defaultParallelism)
 
 
-def _add_present(left: Column, right: Column) -> Column:
-    return F.coalesce(left + right, left, right)
+def _find_heavy_keys(rows: DataFrame, keys: Sequence[str]) -> _HeavyKeys:
+    """The keys with more than half of a task's fair share of the rows: at most two per task."""
+    tasks = _task_count(rows.sparkSession)
+    min_rows = int(rows.sparkSession.conf.get(MIN_HEAVY_ROWS_SETTING, str(MIN_HEAVY_ROWS)))
+    fraction = min(1.0, _SAMPLED_ROWS_PER_HEAVY_KEY / min_rows)
+    sample = rows.select(F.xxhash64(*keys).alias("key_hash")).sample(fraction, seed=0)
+    sizes = sample.groupBy("key_hash").agg((F.count("*") / fraction).alias("size"))
+    largest = sizes.where(F.col("size") > min_rows).orderBy(F.desc("size")).take(2 * tasks)
+    if not largest:
+        return _HeavyKeys([], 1)
+    fair_size = sample.count() / fraction / tasks
+    hashes = [key.key_hash for key in largest if key.size > fair_size / 2]
+    return _HeavyKeys(hashes, math.ceil(fair_size / _PIECES_PER_TASK))
 
 
-def _find_heavy_keys(rows: DataFrame, keys: Sequence[str]) -> tuple[list[int], int]:
-    """The hashes of the keys too large for one task, and how many pieces their rows should form.
+def _with_positions(rows: DataFrame, keys: Sequence[str], sort: Sequence[Column]) -> DataFrame:
+    """Number each key's rows from 1 by a distributed sort.
 
-    A heavy key has more than half of a task's fair share, so there are at most two per task.
+    Equal rows are spread by the input partition they came from, which is the same when a task is
+    retried. The sort's borders come from sampling, so it is stored for all readers to share.
     """
-    spark = rows.sparkSession
-    tasks = max(
-        int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism
-    )
-    min_rows = int(spark.conf.get(MIN_HEAVY_ROWS_SETTING, str(MIN_HEAVY_ROWS)))
-    fraction = min(1.0, _SAMPLED_ROWS_PER_HEAVY_KEY / min_rows)
-    sizes = (
-        rows.select(F.xxhash64(*keys).alias("key_hash"))
-        .sample(fraction, seed=0)
-        .groupBy("key_hash")
-        .agg((F.count("*") / fraction).alias("size"))
+    ordered = (
+        rows.withColumn("_origin", F.spark_partition_id())
+        .repartitionByRange(*keys, *sort, "_origin")
+        .sortWithinPartitions(*keys, *sort)
+        .withColumns({"_slice": F.spark_partition_id(), "_row": F.monotonically_increasing_id()})
     )
-    share = F.col("size") / sizes.agg(F.sum("size")).scalar()
-    heavy = (
-        sizes.withColumn("share", share)
-        .where((F.col("size") > min_rows) & (F.col("share") > 0.5 / tasks))
-        .collect()
+    stored = materialize(ordered.drop("_origin"))
+    slices = stored.groupBy(*keys, "_slice").agg(
+        F.count("*").alias("_size"), F.max("_row").alias("_last_row")
     )
-    pieces = math.ceil(_PIECES_PER_TASK * tasks * sum(key.share for key in heavy))
-    return [key.key_hash for key in heavy], pieces
+    last_position = F.sum("_size").over(Window.partitionBy(*keys).orderBy("_slice"))
+    shifts = slices.select(*keys, "_slice", (last_position - F.col("_last_row")).alias("_shift"))
+    shifted = _attach(stored, shifts, [*keys, "_slice"])
+    return shifted.select(*rows.columns, (F.col("_row") + F.col("_shift")).alias(_POSITION))
 
 
-def _cut(rows: DataFrame, sort: Sequence[Column | str], pieces: int) -> DataFrame:
-    """Label rows with consecutive pieces of similar size; even equal rows are spread out.
+def _attach(rows: DataFrame, summary: DataFrame, on: Sequence[str]) -> DataFrame:
+    """Join a summary per heavy key or piece, whose size is bounded by the number of tasks."""
+    return lookup(rows, F.broadcast(summary), on)
 
-    The borders come from sampling, so the result is stored to make every reader see the same ones.
-    """
-    spread = rows.withColumn("_copy", F.monotonically_increasing_id()).repartitionByRange(
-        pieces, *sort, "_copy"
-    )
-    return materialize(spread.withColumn(_PIECE, F.spark_partition_id()).drop("_copy"))
+
+def _add_present(left: Column, right: Column) -> Column:
+    return F.coalesce(left + right, left, right)

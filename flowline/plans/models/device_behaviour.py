@@ -80,8 +80,8 @@ def risk_examples(readings: DataFrame) -> DataFrame:
             "next_time": F.lead("event_time").over(window),
         }
 
-    numbered = timelines(readings).numbered("reading_no").sliding(successor, after=1).rows()
-    return with_avg_reading(numbered.drop("event_id")).where(F.col("next_time").isNotNull())
+    numbered = timelines(readings).numbered("reading_no").sliding(successor, after=1)
+    return with_avg_reading(numbered.rows().drop("event_id")).where(F.col("next_time").isNotNull())
 
 
 def anomaly_risk(readings: DataFrame, folder: str, held_out_from: datetime) -> DataFrame:

@@ -76,30 +76,30 @@ def silences(readings: DataFrame, run_time: datetime, max_gap: int = HOUR) -> Da
     )
 
 
-def spikes(
-    readings: DataFrame, baseline: int = 20, limit: float = 3.0, min_deviation: float = 1.0
-) -> DataFrame:
+def spikes(readings: DataFrame, baseline: int = 20, limit: float = 3.0) -> DataFrame:
     """The readings more than `limit` standard deviations from the `baseline` readings before them.
 
-    The deviation counts as at least `min_deviation`, or any wobble of a steady sensor would spike.
+    The deviation counts as at least 1, or any wobble of a steady sensor would spike.
     """
+    value, mean = F.col("reading_value"), F.col("baseline_mean")
 
     def recent_behaviour(window: WindowSpec) -> dict[str, Column]:
         recent = window.rowsBetween(-baseline, -1)
         return {
-            "baseline_size": F.count("*").over(recent),
-            "baseline_mean": F.avg("reading_value").over(recent),
-            "deviation": F.stddev_samp("reading_value").over(recent),
+            "has_baseline": F.lag(value, baseline).over(window).isNotNull(),
+            "baseline_mean": F.sum(value).over(recent) / baseline,
+            "mean_square": F.sum(value * value).over(recent) / baseline,
         }
 
-    excess = F.col("reading_value") - F.col("baseline_mean")
+    # Plain sums slide much faster than `stddev`, and within the sensors' range lose no precision.
+    variance = (F.col("mean_square") - mean * mean) * baseline / (baseline - 1)
     return (
         timelines(readings)
         .sliding(recent_behaviour, before=baseline)
         .rows()
-        .withColumn("z_score", excess / F.greatest("deviation", F.lit(min_deviation)))
-        .where((F.col("baseline_size") == baseline) & (F.abs("z_score") > limit))
-        .select("device_id", "event_time", "event_id", "reading_value", "baseline_mean", "z_score")
+        .withColumn("z_score", (value - mean) / F.sqrt(F.greatest(variance, F.lit(1.0))))
+        .where(F.col("has_baseline") & (F.abs("z_score") > limit))
+        .select("device_id", "event_time", "event_id", value, mean, "z_score")
     )
 
 

@@ -11,7 +11,7 @@ import math
 from pyspark.sql import DataFrame, SparkSession
 
 from flowline.sources import filesystem
-from flowline.sources.files import is_complete, write_parquet
+from flowline.sources.files import is_complete, stream_files, write_parquet
 
 SCHEMAS = {
     "source_orders": (
@@ -52,32 +52,15 @@ SCHEMAS = {
     ),
 }
 
-_BATCH_BYTES_PER_CORE = 2**30
-
 
 def load(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     """Read a whole table."""
     return spark.read.schema(SCHEMAS[table]).parquet(_path(data_dir, table))
 
 
-def stream(
-    spark: SparkSession, data_dir: str, table: str, files_per_batch: int | None = None
-) -> DataFrame:
-    """Read a table as a stream from its start; files added to its folder are picked up.
-
-    A backlog is worked off in batches that grow with the cluster, unless `files_per_batch` is set.
-    """
-    reader = spark.readStream.schema(SCHEMAS[table])
-    if files_per_batch is None:
-        cores = spark.sparkContext.defaultParallelism
-        reader = reader.option("maxBytesPerTrigger", cores * _BATCH_BYTES_PER_CORE)
-    else:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    path = _path(data_dir, table)
-    if filesystem.is_file(spark, path):
-        # The file source takes a folder or a pattern, but not the plain name of a file.
-        path = f"{data_dir}/{{{table}.parquet}}"
-    return reader.parquet(path)
+def stream(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
+    """Read a table as a stream from its start."""
+    return stream_files(spark, _path(data_dir, table), SCHEMAS[table])
 
 
 def stream_in_batches(
@@ -94,7 +77,8 @@ def stream_in_batches(
             write_parquet(parts, _path(staging_dir, table))
         data_dir = staging_dir
     files = len(load(spark, data_dir, table).inputFiles())
-    return stream(spark, data_dir, table, files_per_batch=max(1, math.ceil(files / batches)))
+    files_per_batch = max(1, math.ceil(files / batches))
+    return stream_files(spark, _path(data_dir, table), SCHEMAS[table], files_per_batch)
 
 
 def _path(data_dir: str, table: str) -> str:

@@ -13,6 +13,7 @@ from flowline.sources import filesystem
 
 MAX_SINGLE_FILE_BYTES = 4 * 2**30
 
+_BATCH_BYTES_PER_CORE = 2**30
 _TIME_OPTIONS = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX", "timeZone": "UTC"}
 # Quotes are escaped by doubling, as in RFC 4180, and spaces belong to the value.
 _CSV_OPTIONS = {
@@ -63,6 +64,26 @@ def write_by_day(
     return _read_like(rows, folder)
 
 
+def stream_files(
+    spark: SparkSession, path: str, schema: str, files_per_batch: int | None = None
+) -> DataFrame:
+    """Read a Parquet file or folder as a stream from its start; new files are picked up.
+
+    A backlog is worked off in batches that grow with the cluster, unless `files_per_batch` is set.
+    """
+    reader = spark.readStream.schema(schema)
+    if files_per_batch is None:
+        cores = spark.sparkContext.defaultParallelism
+        reader = reader.option("maxBytesPerTrigger", cores * _BATCH_BYTES_PER_CORE)
+    else:
+        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    if filesystem.is_file(spark, path):
+        # The file source takes a folder or a pattern, but not the plain name of a file.
+        parent, slash, name = path.rpartition("/")
+        path = f"{parent}{slash}{{{name}}}"
+    return reader.parquet(path)
+
+
 def read_csv(
     spark: SparkSession,
     path: str,

@@ -170,7 +170,7 @@ class MergeTable(VersionedTable):
         """The current rows, or only those that match `among` in its columns, which are keys."""
         parts = self._live_parts()
         rows = self._scan(parts)
-        if among is not None:
+        if among is not None and parts:
             rows = having_key_in(rows, among, among.columns)
         return self.merge(rows) if len(parts) > 1 else rows
 

@@ -21,13 +21,7 @@ from flowline.plans.sensors.readings import (
 from flowline.plans.series.points import SENSOR_MEASUREMENT
 from flowline.sources.tables import MergeTable, UpsertTable
 from flowline.streaming.base import StreamJob
-from flowline.streaming.journal import (
-    ROW_ID,
-    ROW_ID_SCHEMA,
-    Journal,
-    before_first_hour,
-    from_first_hour,
-)
+from flowline.streaming.journal import ROW_ID, ROW_ID_SCHEMA, Journal, Rewind
 
 
 class AnomalyBursts(StreamJob):
@@ -123,11 +117,12 @@ class LateReadings(StreamJob):
 
     def process(self, batch: DataFrame, batch_key: str) -> None:
         arrived = self.readings.record(batch, batch_key)
-        settled = before_first_hour(self.marks.read(among=arrived.select("device_id")), arrived)
+        rewind = Rewind(self.readings, arrived)
+        settled = rewind.settled(self.marks.read(among=arrived.select("device_id")))
         earlier_marks = settled.groupBy("device_id").agg(F.max("mark").alias("mark"))
         # An earlier mark has no arrival time and so sorts first. Readings that arrive together are
         # taken in rising event time, so that none of them can make another one late.
-        timeline = union_all([from_first_hour(self.readings.read(), arrived), earlier_marks])
+        timeline = union_all([rewind.reopened(), earlier_marks])
         in_arrival_order = Sequences.of(timeline, ["device_id"], ["arrived_at", "event_time"])
         late = (
             in_arrival_order.running_max(high_mark=F.col("mark"))
@@ -209,6 +204,8 @@ class AnomalyBatteryJoin(StreamJob):
 
     def _stored_around(self, arrived: DataFrame, shifts: tuple[int, ...]) -> DataFrame:
         """The stored events that lie `shifts` slots from an arrived one of the same device."""
+        if not self.events.has_past():
+            return arrived
         slots = F.array(*(F.try_add("slot", F.lit(shift * self.lookback)) for shift in shifts))
         wanted = arrived.select("device_id", F.explode(slots).alias("slot"))
         return having_key_in(self.events.read(), wanted, ["device_id", "slot"])

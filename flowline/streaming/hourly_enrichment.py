@@ -22,7 +22,7 @@ from flowline.sources.topics import (
     read_published,
 )
 from flowline.streaming.base import StreamJob
-from flowline.streaming.journal import Journal, before_first_hour, from_first_hour
+from flowline.streaming.journal import Journal, Rewind
 
 _DEVICE_HOUR = ("device_id", "hour")
 _PUBLISHED_SCHEMA = f"partition_no bigint, log_offset bigint, {ENRICHED_SCHEMA}, revision bigint"
@@ -86,13 +86,15 @@ class HourlyEnrichment(StreamJob):
 
     def process(self, batch: DataFrame, batch_key: str) -> None:
         arrived = self.messages.record(batch, batch_key)
-        affected = from_first_hour(self.messages.read(), arrived)
-        settled = before_first_hour(self.features.read(among=arrived.select("device_id")), arrived)
+        rewind = Rewind(self.messages, arrived)
+        affected = rewind.reopened()
+        settled = rewind.settled(self.features.read(among=arrived.select("device_id")))
         earlier = keep_last(settled, ["device_id"], ["hour"])
         self.features.upsert(features_by_hour(affected, earlier), batch_key)
 
         revision = self.messages.version() - 1
-        due = affected.where((F.col("write_no") == revision) | (F.col("hour") > F.col("first_hour")))
+        is_new, is_outdated = F.col("write_no") == revision, F.col("hour") > F.col("first_hour")
+        due = affected.where(is_new | is_outdated)
         openings = self.features.read_batch(batch_key).select(
             *_DEVICE_HOUR,
             F.col("opening_avg").alias("avg_reading"),

@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+from functools import cached_property
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flowline.operators.joins import lookup
 from flowline.sources.tables import VersionedTable
+from flowline.workspace import materialize
 
 # Tells equal rows apart, so that a result can be corrected row by row.
 ROW_ID = ("write_no", "row_no")
@@ -25,24 +28,39 @@ class Journal(VersionedTable):
         self.append(batch.withColumns(ids), batch_key)
         return self.read_batch(batch_key)
 
-
-def first_hours(batch: DataFrame) -> DataFrame:
-    """Each device's earliest arrival `hour` in a batch, as `first_hour`."""
-    return batch.groupBy("device_id").agg(F.min("hour").alias("first_hour"))
+    def has_past(self) -> bool:
+        """Whether any batch came before the one recorded last."""
+        return self.version() > 1
 
 
-def from_first_hour(rows: DataFrame, batch: DataFrame) -> DataFrame:
-    """The `rows` that a batch can affect: those of its devices from their `first_hour` on.
+class Rewind:
+    """Splits each device's history at the earliest arrival `hour` that it has in the last batch.
 
-    The batch's earliest hour is applied as a literal, so the scan skips all older files.
+    What lies before that hour is settled, and what lies in or after it is worked out again. On a
+    stream in order of arrival that is just the current hour.
     """
-    earliest = batch.agg(F.min("hour")).first()[0]
-    recent = rows.where(F.col("hour") >= F.lit(earliest))
-    marked = lookup(recent, first_hours(batch), ["device_id"], "inner")
-    return marked.where(F.col("hour") >= F.col("first_hour"))
 
+    def __init__(self, journal: Journal, arrived: DataFrame) -> None:
+        self.journal = journal
+        self.arrived = arrived
+
+    def reopened(self) -> DataFrame:
+        """The journal's rows from their device's `first_hour` on."""
+        if not self.journal.has_past():
+            return self.arrived.withColumn("first_hour", F.col("hour"))
+        # As a literal, the bound lets the scan skip all older files.
+        earliest = self._first_hours.agg(F.min("first_hour")).first()[0]
+        recent = self.journal.read().where(F.col("hour") >= F.lit(earliest))
+        marked = lookup(recent, self._first_hours, ["device_id"], "inner")
+        return marked.where(F.col("hour") >= F.col("first_hour"))
+
+    def settled(self, hourly: DataFrame) -> DataFrame:
+        """The rows of the batch's devices in an `hourly` table that the batch cannot affect."""
+        if not self.journal.has_past():
+            return hourly.limit(0)
+        marked = lookup(hourly, self._first_hours, ["device_id"], "inner")
+        return marked.where(F.col("hour") < F.col("first_hour")).drop("first_hour")
 
-def before_first_hour(rows: DataFrame, batch: DataFrame) -> DataFrame:
-    """The `rows` of a batch's devices that the batch cannot affect."""
-    marked = lookup(rows, first_hours(batch), ["device_id"], "inner")
-    return marked.where(F.col("hour") < F.col("first_hour")).drop("first_hour")
+    @cached_property
+    def _first_hours(self) -> DataFrame:
+        return materialize(self.arrived.groupBy("device_id").agg(F.min("hour").alias("first_hour")))
