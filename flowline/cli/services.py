@@ -31,7 +31,7 @@ from flowline.sources.locations import open_table, open_topic, read_source, subs
 from flowline.sources.snapshots import write_extract
 from flowline.streaming.base import stream_to_files
 from flowline.streaming.enrichment import DeviceCache, Enrichment
-from flowline.streaming.features import FeatureUpkeep
+from flowline.streaming.features import REORDER_DEPTH, FeatureUpkeep
 from flowline.streaming.hourly_enrichment import HourlyEnrichment
 from flowline.streaming.ingest import PointIngest, SensorIngest, SensorSinks
 from flowline.streaming.monitoring import IngestProgress
@@ -130,7 +130,7 @@ def ingest_topic(
     if anomaly_table is not None:
         sinks = replace(sinks, anomaly_table=open_table(spark, anomaly_table, READING_SCHEMA))
     job = IngestProgress(SensorIngest(spark, out_dir, sinks, threshold, strict))
-    job.start(subscribe(spark, topic, starting_offsets), interval, checkpoint).awaitTermination()
+    job.run(subscribe(spark, topic, starting_offsets), interval, checkpoint)
 
 
 def collect_documents(
@@ -155,7 +155,7 @@ def collect_points(
 ) -> None:
     """Write the sensor topic's measurements into the time-series table."""
     messages = subscribe(spark, topic, starting_offsets)
-    PointIngest(spark, out_dir).start(messages, interval).awaitTermination()
+    PointIngest(spark, out_dir).run(messages, interval)
 
 
 def keep_features(
@@ -163,12 +163,13 @@ def keep_features(
     topic: str,
     out_dir: str,
     time_policy: str = TimePolicy.OWN_OR_ZERO.value,
+    reorder_depth: int = REORDER_DEPTH,
     starting_offsets: str = "latest",
     interval: str | None = None,
 ) -> None:
     """Keep the device features current from the sensor topic."""
-    job = FeatureUpkeep(spark, out_dir, TimePolicy(time_policy))
-    job.start(subscribe(spark, topic, starting_offsets), interval).awaitTermination()
+    job = FeatureUpkeep(spark, out_dir, TimePolicy(time_policy), reorder_depth=reorder_depth)
+    job.run(subscribe(spark, topic, starting_offsets), interval)
 
 
 def enrich_topic(
@@ -185,7 +186,7 @@ def enrich_topic(
     store = FeatureUpkeep(spark, features_dir)
     cache = DeviceCache(spark, f"{out_dir}/cache", store.result, cache_seconds)
     job = Enrichment(spark, out_dir, cache, open_topic(spark, publish_to))
-    job.start(subscribe(spark, topic, starting_offsets), interval).awaitTermination()
+    job.run(subscribe(spark, topic, starting_offsets), interval)
 
 
 def keep_features_and_enrich(
@@ -198,7 +199,7 @@ def keep_features_and_enrich(
 ) -> None:
     """Keep hourly features and publish enriched readings, from a single read of the topic."""
     job = HourlyEnrichment(spark, out_dir, open_topic(spark, publish_to))
-    job.start(subscribe(spark, topic, starting_offsets), interval).awaitTermination()
+    job.run(subscribe(spark, topic, starting_offsets), interval)
 
 
 SERVICES = {

@@ -1,9 +1,12 @@
 """The sensor jobs' results in DuckDB SQL, at default settings. Tests hold the jobs to these."""
 
-DECODED_MESSAGES = """
+# DuckDB accepts a trailing comma, which JSON does not.
+DECODED_MESSAGES = r"""
 objects AS (
-    SELECT *, CASE WHEN json_valid(payload) THEN
-                  CASE WHEN json_type(payload) = 'OBJECT' THEN payload::JSON END END AS object
+    SELECT *, regexp_matches(regexp_replace(payload, '"([^"\\]|\\.)*"', '""', 'g'), ',\s*[}\]]')
+                  AS trailing_comma,
+           CASE WHEN json_valid(payload) AND NOT trailing_comma THEN
+               CASE WHEN json_type(payload) = 'OBJECT' THEN payload::JSON END END AS object
     FROM sensor_messages),
 decoded AS (
     SELECT partition_no, log_offset, arrived_at, payload, object IS NOT NULL AS well_formed,

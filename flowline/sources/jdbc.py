@@ -11,6 +11,8 @@ from py4j.java_gateway import JavaObject
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from flowline.sources.literals import literal_table
+
 _NAME = r"[A-Za-z_][A-Za-z0-9_]*"
 _TABLE_NAME = re.compile(rf"{_NAME}(\.{_NAME})?")
 _BATCH_KEY = "batch_key"
@@ -59,11 +61,9 @@ class JdbcTable:
 
     def append(self, rows: DataFrame, batch_key: str) -> None:
         """Add `rows`, marked with `batch_key`, in place of any that this batch added before."""
-        with self._connect() as connection:
-            column = _quoted(connection, _BATCH_KEY)
         self._load(
             rows.withColumn(_BATCH_KEY, F.lit(batch_key)),
-            f"DELETE FROM {self.name} WHERE {column} = ?",
+            f"DELETE FROM {self.name} WHERE {self._quoted(_BATCH_KEY)} = ?",
             batch_key,
             createTableColumnTypes=f"{_BATCH_KEY} VARCHAR(128)",
         )
@@ -76,29 +76,32 @@ class JdbcTable:
     def _split_range(self) -> tuple[int | None, int | None]:
         if self.split_column is None:
             return None, None
-        with self._connect() as connection:
-            column = _quoted(connection, self.split_column)
+        column = self._quoted(self.split_column)
         bounds = f"(SELECT MIN({column}) AS low, MAX({column}) AS high FROM {self.name}) bounds"
         return tuple(self._scan(bounds).first())
 
     def _load(self, rows: DataFrame, delete: str, *parameters: str, **options: str) -> None:
         staging = f"{self.name}_staging"
         properties = {**options, **self.properties}
-        rows.limit(0).write.jdbc(self.url, self.name, "ignore", properties)
+        nullable = literal_table(self.spark, rows.schema.toDDL())
+        nullable.write.jdbc(self.url, self.name, "ignore", properties)
         rows.write.jdbc(self.url, staging, "overwrite", properties)
         # A task that is lost just after its commit runs again and stages its rows twice.
         staged = self._scan(f"(SELECT COUNT(*) AS staged FROM {staging}) counted").first()[0]
         if staged != rows.count():
             raise RuntimeError(f"{staging} holds {staged} rows, not those sent; run the load again")
-        with self._connect() as connection:
-            columns = ", ".join(_quoted(connection, name) for name in rows.columns)
+        columns = ", ".join(map(self._quoted, rows.columns))
+        insert = f"INSERT INTO {self.name} ({columns}) SELECT {columns} FROM {staging}"
+        with self._transaction() as connection:
             _execute(connection, delete, *parameters)
-            _execute(
-                connection, f"INSERT INTO {self.name} ({columns}) SELECT {columns} FROM {staging}"
-            )
+            _execute(connection, insert)
+
+    def _quoted(self, column: str) -> str:
+        dialect = self.spark._jvm.org.apache.spark.sql.jdbc.JdbcDialects.get(self.url)
+        return dialect.quoteIdentifier(column)
 
     @contextmanager
-    def _connect(self) -> Iterator[JavaObject]:
+    def _transaction(self) -> Iterator[JavaObject]:
         """A connection whose statements are committed together, or not at all."""
         java = self.spark._jvm.java
         properties = java.util.Properties()
@@ -115,11 +118,6 @@ class JdbcTable:
             connection.close()
 
 
-def _quoted(connection: JavaObject, name: str) -> str:
-    quote = connection.getMetaData().getIdentifierQuoteString()
-    return f"{quote}{name.replace(quote, quote * 2)}{quote}"
-
-
 def _execute(connection: JavaObject, sql: str, *parameters: str) -> None:
     statement = connection.prepareStatement(sql)
     for position, value in enumerate(parameters, start=1):

@@ -5,9 +5,12 @@ from __future__ import annotations
 from abc import ABC, abstractmethod
 from collections.abc import Callable
 
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from flowline.errors import DataError
+
 _QUERY_ID_PROPERTY = "sql.streaming.queryId"
 
 
@@ -58,6 +61,7 @@ class StreamJob(ABC):
     def __init__(self, spark: SparkSession, folder: str) -> None:
         self.spark = spark
         self.folder = folder
+        self._rejection: DataError | None = None
 
     def prepare(self, source: DataFrame) -> DataFrame:
         """The steps that run on the stream itself, before it is cut into batches."""
@@ -75,11 +79,30 @@ class StreamJob(ABC):
         self, source: DataFrame, interval: str | None = None, checkpoint: str | None = None
     ) -> StreamingQuery:
         """Start or resume the job: a batch every `interval`, or else until it has caught up."""
+        self._rejection = None
         checkpoint = checkpoint or f"{self.folder}/checkpoint"
         stream = self.prepare(source)
-        return for_each_batch(stream, self.process, checkpoint, interval, self.output_mode)
+        return for_each_batch(stream, self._on_batch, checkpoint, interval, self.output_mode)
+
+    def run(
+        self, source: DataFrame, interval: str | None = None, checkpoint: str | None = None
+    ) -> None:
+        """`start` the job and wait for its end. A rejected batch raises its own `DataError`."""
+        try:
+            self.start(source, interval, checkpoint).awaitTermination()
+        except StreamingQueryException as failure:
+            if self._rejection is not None:
+                raise self._rejection from failure
+            raise
 
     def catch_up(self, source: DataFrame) -> DataFrame:
         """Process everything that `source` holds now and return the result."""
-        self.start(source).awaitTermination()
+        self.run(source)
         return self.result()
+
+    def _on_batch(self, batch: DataFrame, batch_key: str) -> None:
+        try:
+            self.process(batch, batch_key)
+        except DataError as rejection:
+            self._rejection = rejection
+            raise

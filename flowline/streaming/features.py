@@ -22,9 +22,10 @@ from flowline.streaming.base import StreamJob
 from flowline.workspace import cached
 
 # How many of a device's newest readings are kept, so that a straggler can take its place among
-# them. One that belongs even further back is applied just before them, at a weight below 2**-64,
-# where its exact place no longer shows in a double.
-REORDER_DEPTH = 64
+# them. One that belongs further back is applied just before them. At this depth even the largest
+# double has been halved to less than 2**-64, so its exact place cannot show. A fleet whose readings
+# stay near the sensors' range gets the same results, and a much smaller state, from a depth of 64.
+REORDER_DEPTH = 1024 + 64
 
 _UPDATE_ORDER = (*MESSAGE_ORDER, "reading_value")
 _UPDATE_SCHEMA = f"{MESSAGE_ORDER_SCHEMA}, reading_value double, event_time bigint"
@@ -35,7 +36,7 @@ _STATE_SCHEMA = (
 )
 
 
-def advance(state: DataFrame, updates: DataFrame) -> DataFrame:
+def advance(state: DataFrame, updates: DataFrame, depth: int = REORDER_DEPTH) -> DataFrame:
     """The new feature state of the devices in `updates`, given the `state` of those that have one.
 
     The readings of a busy device are spread over tasks and meet only as partial sums.
@@ -47,7 +48,7 @@ def advance(state: DataFrame, updates: DataFrame) -> DataFrame:
         pool, ["device_id"], _UPDATE_ORDER, descending=True, sized_by=updates
     )
     value, age = F.col("reading_value"), F.col("age")
-    kept = age <= REORDER_DEPTH
+    kept = age <= depth
     sums = (
         newest_first.numbered("age")
         .rows()
@@ -56,7 +57,7 @@ def advance(state: DataFrame, updates: DataFrame) -> DataFrame:
             F.count("*").alias("pooled"),
             F.count_if("is_new").alias("added"),
             F.sum(halved(value, age)).alias("gain"),
-            F.sum(F.when(kept, 0.0).otherwise(halved(value, age - REORDER_DEPTH))).alias("settled"),
+            F.sum(F.when(kept, 0.0).otherwise(halved(value, age - depth))).alias("settled"),
             F.max(value).alias("peak"),
             F.max(F.when(age == 1, F.col("event_time"))).alias("feature_time"),
             F.collect_list(F.when(kept, F.struct(*_UPDATE_ORDER, "event_time"))).alias("recent"),
@@ -64,7 +65,7 @@ def advance(state: DataFrame, updates: DataFrame) -> DataFrame:
     )
     earlier = state.select("device_id", "max_reading", "applied", "settled_avg")
     start = finite_or(F.col("settled_avg"), 0.0)
-    newly_settled = F.greatest(F.col("pooled") - REORDER_DEPTH, F.lit(0))
+    newly_settled = F.greatest(F.col("pooled") - depth, F.lit(0))
     return sums.join(earlier, "device_id", "left").select(
         "device_id",
         (halved(start, F.col("pooled")) + F.col("gain")).alias("avg_reading"),
@@ -88,9 +89,11 @@ class FeatureUpkeep(StreamJob):
         folder: str,
         time_policy: TimePolicy = TimePolicy.OWN_OR_ZERO,
         run_time: datetime | None = None,
+        reorder_depth: int = REORDER_DEPTH,
     ) -> None:
         super().__init__(spark, folder)
         self.time_policy = time_policy
+        self.reorder_depth = reorder_depth
         self.run_time = run_time
         self.features = UpsertTable(spark, f"{folder}/features", _STATE_SCHEMA, ["device_id"])
 
@@ -107,7 +110,7 @@ class FeatureUpkeep(StreamJob):
     def process(self, batch: DataFrame, batch_key: str) -> None:
         with cached(batch):
             state = self.features.read(among=batch.select("device_id"))
-            self.features.upsert(advance(state, batch), batch_key)
+            self.features.upsert(advance(state, batch, self.reorder_depth), batch_key)
 
     def result(self) -> DataFrame:
         return self.features.read().select("device_id", *FEATURES, "feature_time", "applied")

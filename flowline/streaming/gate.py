@@ -22,7 +22,9 @@ _LOT_SCHEMA = "device_id bigint, hour bigint, row_count bigint"
 
 def _tally(lots: DataFrame) -> DataFrame:
     return lots.groupBy(*_LOT).agg(
-        F.sum("row_count").alias("row_count"), F.min("rule_no").alias("rule_no")
+        F.sum("row_count").alias("row_count"),
+        F.min("rule_no").alias("rule_no"),
+        F.max("last_arrival").alias("last_arrival"),
     )
 
 
@@ -40,7 +42,8 @@ class ReadingGate(StreamJob):
         held = f"{READING_SCHEMA}, arrived_at timestamp, hour bigint"
         judged = f"{ROW_ID_SCHEMA}, {held}"
         self.held = Journal(spark, f"{folder}/held", held)
-        self.lots = MergeTable(spark, f"{folder}/lots", f"{_LOT_SCHEMA}, rule_no int", _LOT, _tally)
+        tallies = f"{_LOT_SCHEMA}, rule_no int, last_arrival bigint"
+        self.lots = MergeTable(spark, f"{folder}/lots", tallies, _LOT, _tally)
         self.judged = UpsertTable(spark, f"{folder}/judged", _LOT_SCHEMA, _LOT)
         self.clean = UpsertTable(spark, f"{folder}/clean", judged, ROW_ID)
         self.withheld = UpsertTable(
@@ -53,10 +56,14 @@ class ReadingGate(StreamJob):
 
     def process(self, batch: DataFrame, batch_key: str) -> None:
         readings = self.held.record(batch, batch_key)
-        checks = {"row_count": F.lit(1), "rule_no": first_broken_rule_no(RANGE_RULES)}
+        checks = {
+            "row_count": F.lit(1),
+            "rule_no": first_broken_rule_no(RANGE_RULES),
+            "last_arrival": F.unix_seconds("arrived_at"),
+        }
         self.lots.append(readings.withColumns(checks), batch_key)
         if self.grace is not None:
-            newest = readings.agg(F.max(F.unix_seconds("arrived_at"))).first()[0]
+            newest = self.lots.read().agg(F.max("last_arrival")).first()[0]
             if newest is not None:
                 self.release(newest - int(self.grace.total_seconds()))
 

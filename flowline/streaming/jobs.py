@@ -103,7 +103,7 @@ def stream_progress_metrics(
 def sensor_batch_gate(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Release a device's hour of readings to the clean store only if every one is in range."""
     gate = ReadingGate(spark, _folder(spark, out_dir, "gate"))
-    gate.start(stream(spark, data_dir, "sensor_readings")).awaitTermination()
+    gate.run(stream(spark, data_dir, "sensor_readings"))
     gate.release()
     return gate.result()
 
