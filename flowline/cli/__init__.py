@@ -30,7 +30,7 @@ def build_parser() -> argparse.ArgumentParser:
         epilog=f"Exit status {EXIT_REJECTED} means a rejected batch, {EXIT_EMPTY} an empty one.",
     )
     parser.add_argument("--master", help="Spark master, if spark-submit does not name one")
-    parser.add_argument("--save", metavar="FOLDER", help="write the result there, not to the screen")
+    parser.add_argument("--save", metavar="FOLDER", help="write the result there as Parquet")
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
     for name, function in {**JOBS, **SERVICES}.items():
         add_command(commands, name, function)

@@ -6,7 +6,6 @@ such as "30 seconds" runs until it is stopped; without one it ends when it has c
 
 from __future__ import annotations
 
-from dataclasses import replace
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -20,12 +19,7 @@ from flowline.plans.orders.deliveries import read_deliveries, transform_deliveri
 from flowline.plans.orders.processing import OrderZones, type_orders
 from flowline.plans.orders.rules import RAW_FILE_SUITE
 from flowline.plans.orders.warehouse import WAREHOUSE_SCHEMA, export_for_bi
-from flowline.plans.sensors.readings import (
-    ANOMALY_THRESHOLD,
-    READING_SCHEMA,
-    encode_readings,
-    to_documents,
-)
+from flowline.plans.sensors.readings import ANOMALY_THRESHOLD, encode_readings, to_documents
 from flowline.sources.files import read_documents, write_parquet
 from flowline.sources.locations import open_table, open_topic, read_source, subscribe
 from flowline.sources.snapshots import write_extract
@@ -118,6 +112,8 @@ def ingest_topic(
     spark: SparkSession,
     topic: str,
     out_dir: str,
+    clean_files: str | None = None,
+    anomaly_files: str | None = None,
     anomaly_table: str | None = None,
     checkpoint: str | None = None,
     threshold: float = ANOMALY_THRESHOLD,
@@ -125,10 +121,11 @@ def ingest_topic(
     starting_offsets: str = "latest",
     interval: str | None = None,
 ) -> None:
-    """Feed the clean and anomaly sinks from the sensor topic, recording each batch's progress."""
-    sinks = SensorSinks.under(spark, out_dir)
-    if anomaly_table is not None:
-        sinks = replace(sinks, anomaly_table=open_table(spark, anomaly_table, READING_SCHEMA))
+    """Feed the clean and anomaly sinks from the sensor topic, recording each batch's progress.
+
+    Sinks that are not named, and the checkpoint, are kept under the output folder.
+    """
+    sinks = SensorSinks.under(spark, out_dir, clean_files, anomaly_files, anomaly_table)
     job = IngestProgress(SensorIngest(spark, out_dir, sinks, threshold, strict))
     job.run(subscribe(spark, topic, starting_offsets), interval, checkpoint)
 

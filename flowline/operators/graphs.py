@@ -14,7 +14,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from flowline.operators.joins import lookup
+from flowline.operators.joins import lacking_key_in, lookup
 from flowline.operators.unions import union_all
 from flowline.workspace import materialize
 
@@ -22,6 +22,10 @@ from flowline.workspace import materialize
 _STEPS_PER_PASS = 6
 # How far a node looks for the node to merge into when components are contracted.
 _CONTRACTION_RADIUS = 3
+# A graph deeper than this is crossed in strides that double, as long as that takes no more than
+# so many walks per edge. Beyond the budget the strides stay as they are, which is slower but exact.
+_SHALLOW_STEPS = 24
+_SQUARING_BUDGET = 16
 
 
 def shortest_paths(edges: DataFrame) -> DataFrame:
@@ -94,8 +98,16 @@ def strong_components(edges: DataFrame) -> DataFrame:
 def topological_levels(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     """Each `node` with its `level`, the length of the longest path that ends in it.
 
-    The level is null on and downstream of a cycle. After k steps a node's value is the lesser of k
-    and its level, so the nodes below k are settled and take no further part.
+    The level is null on and downstream of a cycle.
+    """
+    return _levels(nodes, edges, _SHALLOW_STEPS, budget=None)
+
+
+def _levels(nodes: DataFrame, edges: DataFrame, walk: int, budget: int | None) -> DataFrame:
+    """Settle levels one by one for at least `walk` steps, and any deeper ones in double strides.
+
+    After k steps a node's value is the lesser of k and its level, so the nodes below k are settled
+    and take no further part.
     """
     level = F.col("level")
     longest = F.max(level + F.col("length")).alias("level")
@@ -107,8 +119,29 @@ def topological_levels(nodes: DataFrame, edges: DataFrame) -> DataFrame:
         pending = state.where(level == steps)
         # Levels have no gaps: once one is unoccupied, whatever still rises is fed by a cycle.
         if state.where(level == steps - 1).isEmpty():
-            break
-    return union_all([*settled, pending.withColumn("level", F.lit(None).cast("int"))])
+            return union_all([*settled, pending.drop("level")])
+        if steps < walk:
+            continue
+        edges = _within_zones(edges, pending)
+        budget = budget or _SQUARING_BUDGET * edges.count()
+        if (strides := _squared(edges, budget)) is not None:
+            halves = materialize(_levels(pending.select("node"), strides, 0, budget))
+            even = halves.withColumn("level", steps + 2 * level)
+            finite = even.where(level.isNotNull())
+            exact = _spread(_moves(edges, finite), finite, longest, 1)
+            blocked = even.where(level.isNull())
+            return union_all([*settled, lacking_key_in(exact, blocked, ["node"]), blocked])
+
+
+def _squared(edges: DataFrame, budget: int) -> DataFrame | None:
+    """The pairs joined by a walk of two edges, unless there are more than `budget` such walks."""
+    entering = edges.groupBy(F.col("target").alias("via")).agg(F.count("*").alias("entering"))
+    leaving = edges.groupBy(F.col("source").alias("via")).agg(F.count("*").alias("leaving"))
+    walks = F.sum(F.col("entering").cast("double") * F.col("leaving"))
+    if (entering.join(leaving, "via").agg(walks).first()[0] or 0) > budget:
+        return None
+    joined = edges.toDF("source", "via").join(edges.toDF("via", "target"), "via")
+    return materialize(joined.select("source", "target").distinct())
 
 
 def _nodes_of(edges: DataFrame) -> DataFrame:
@@ -179,14 +212,17 @@ def _between_cycles(edges: DataFrame) -> DataFrame:
 def _least_relatives(edges: DataFrame, seed: int) -> DataFrame:
     """Each `node` with its `ancestor` and `descendant` of least hash, itself being both."""
     both_ways = _with_mirror(edges)
-    least, hops = F.col("least"), F.col("least.hops")
-    own = _ranked(F.col("node.name"), seed).withField("hops", F.lit(0))
+    least = F.col("least")
+    own = _ranked(F.col("node.name"), seed).withField("just_moved", F.lit(False))
+    best = F.min(least.withField("just_moved", F.col("length") > 0)).alias("least")
     state = _nodes_of(both_ways).withColumn("least", own)
-    nearest_least = F.min(least.withField("hops", hops + F.col("length"))).alias("least")
-    for steps in itertools.count(_STEPS_PER_PASS, _STEPS_PER_PASS):
-        state = _spread(_moves(both_ways, state), state, nearest_least, _STEPS_PER_PASS)
-        if state.where(hops == steps).isEmpty():
+    links = strides = both_ways
+    while True:
+        state = _spread(_moves(links, state), state, best, _STEPS_PER_PASS)
+        if state.where(least["just_moved"]).isEmpty():
             break
+        if (longer := _squared(strides, _SQUARING_BUDGET * both_ways.count())) is not None:
+            strides, links = longer, both_ways.union(longer)
     mirrored = F.col("node.mirrored")
     return state.groupBy(F.col("node.name").alias("node")).agg(
         F.max(F.when(~mirrored, least["name"])).alias("ancestor"),

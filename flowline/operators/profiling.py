@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 
 from flowline.functions.logic import first_label
 from flowline.functions.parsing import parse_integer, parse_local_time, parse_number
+from flowline.operators.literals import literal_table
 from flowline.operators.sequences import Sequences
-from flowline.sources.literals import literal_table
 
 # The types that text can be inferred to have, narrowest first, with the reader of each.
 _INFERABLE_TYPES = {"bigint": parse_integer, "double": parse_number, "timestamp": parse_local_time}

@@ -76,10 +76,8 @@ def features_as_of(
     )
 
 
-def freshness(
-    readings: DataFrame, writes: DataFrame, max_age: int = MAX_FEATURE_AGE
-) -> DataFrame:
-    """Whether each device's features are missing, idle, stale or fresh, given its valid readings."""
+def freshness(readings: DataFrame, writes: DataFrame, max_age: int = MAX_FEATURE_AGE) -> DataFrame:
+    """Whether each device's features are missing, idle, stale or fresh, by its valid readings."""
     stored = writes.groupBy("device_id").agg(F.max("feature_time").alias("feature_time"))
     feature_time, last_event_time = F.col("feature_time"), F.col("last_event_time")
     pending = feature_time.isNull() | (F.col("event_time") > feature_time)

@@ -51,11 +51,11 @@ class LineageGraph:
         return components.toDF("dataset_name", "group_name", "group_size")
 
     def loops(self) -> DataFrame:
-        """The datasets that feed one another in a circle, each loop named after its least member."""
+        """The datasets that feed one another in a loop, which is named after its least member."""
         return graphs.strong_components(self.edges).toDF("dataset_name", "loop_name", "loop_size")
 
     def rebuild_waves(self) -> DataFrame:
-        """The wave in which each dataset can be rebuilt; those that depend on a loop are blocked."""
+        """The wave in which each dataset can be rebuilt; those fed by a loop are blocked."""
         levels = graphs.topological_levels(self.nodes, self.edges)
         return levels.join(self._input_counts(), "node", "left").select(
             F.col("node").alias("dataset_name"),

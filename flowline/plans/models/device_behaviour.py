@@ -10,11 +10,12 @@ from pyspark.sql import functions as F
 
 from flowline.functions.times import DAY, epoch_seconds
 from flowline.operators.clustering import k_means
+from flowline.operators.literals import literal_table
 from flowline.operators.regression import fit_logistic, log_loss
 from flowline.plans.features.history import with_avg_reading
 from flowline.plans.sensors.readings import is_anomaly, timelines, valid_events
 from flowline.sources.files import write_parquet
-from flowline.sources.literals import literal_table
+from flowline.sources.models import save_model
 from flowline.workspace import materialize
 
 log = logging.getLogger(__name__)
@@ -100,7 +101,7 @@ def anomaly_risk(readings: DataFrame, folder: str, held_out_from: datetime) -> D
         probability = F.lit(None).cast("double")
     else:
         probability = model.probability()
-        model.save(readings.sparkSession, f"{folder}/model")
+        save_model(readings.sparkSession, model, f"{folder}/model")
         loss = log_loss(model.predict(), F.col("next_is_anomaly"))
         metrics = held_out.agg(F.count("*").alias("examples"), F.avg(loss).alias("log_loss"))
         write_parquet(metrics, f"{folder}/metrics")

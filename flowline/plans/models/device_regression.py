@@ -8,7 +8,7 @@ from __future__ import annotations
 import logging
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flowline.functions.logic import all_of, first_label
@@ -23,7 +23,8 @@ from flowline.operators.regression import (
     split_side,
 )
 from flowline.plans.features.store import FEATURES
-from flowline.sources.files import is_complete, write_parquet
+from flowline.sources.files import write_parquet
+from flowline.sources.models import load_model, save_model
 from flowline.workspace import materialize
 
 log = logging.getLogger(__name__)
@@ -64,12 +65,10 @@ def train(
 ) -> TrainingRun:
     """Fit on the training side, evaluate on the test side, and record the run in `folder`."""
     examples = materialize(with_split(examples, test_share, seed))
-    model = fit_linear(examples.where(F.col("split") == "train"), FEATURES, LABEL)
+    model = release(examples.where(F.col("split") == "train"), folder)
     scored = examples.withColumn("prediction", prediction_of(model))
     if model is None:
-        log.warning("No model was saved: the training examples do not determine one")
         return TrainingRun(None, scored)
-    model.save(examples.sparkSession, f"{folder}/model")
     record = error_metrics(scored.where(F.col("split") == "test"), LABEL).select(
         F.lit(MODEL_TYPE).alias("model_type"),
         F.lit(seed).alias("seed"),
@@ -81,19 +80,18 @@ def train(
 
 
 def release(examples: DataFrame, folder: str) -> LinearModel | None:
-    """Fit on all examples, save the model and return the saved copy, as a consumer would load it."""
+    """Fit to `examples`, save the model and return the saved copy, as a consumer would load it."""
     model = fit_linear(examples, FEATURES, LABEL)
     if model is None:
-        log.warning("No model was released: the examples do not determine one")
+        log.warning("No model was saved: the examples do not determine one")
         return None
-    model.save(examples.sparkSession, f"{folder}/model")
+    save_model(examples.sparkSession, model, f"{folder}/model")
     return released_model(examples.sparkSession, folder)
 
 
 def released_model(spark: SparkSession, folder: str) -> LinearModel | None:
-    """The model saved in `folder`, if there is one."""
-    path = f"{folder}/model"
-    return LinearModel.load(spark, path) if is_complete(spark, path) else None
+    """The model of the run in `folder`, if there is one."""
+    return load_model(spark, f"{folder}/model")
 
 
 def cross_validate(

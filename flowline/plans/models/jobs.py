@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flowline.functions.times import DEFAULT_RUN_TIME
+from flowline.operators.literals import literal_table
 from flowline.operators.regression import error_metrics, prediction_of
 from flowline.plans.features.store import current_features
 from flowline.plans.models import device_behaviour, device_regression
@@ -20,7 +21,6 @@ from flowline.plans.models.device_regression import (
 )
 from flowline.sources.catalog import load
 from flowline.sources.files import write_parquet
-from flowline.sources.literals import literal_table
 from flowline.workspace import output_folder
 
 

@@ -62,7 +62,10 @@ def file_verdicts(typed: DataFrame) -> DataFrame:
 
 
 def accepted_orders(typed: DataFrame, verdicts: DataFrame) -> DataFrame:
-    """The last record of each order, among the files that were not rejected."""
+    """The last record of each order, among the files that were not rejected.
+
+    Given stored `verdicts`, whose size Spark knows, the records are shuffled only once.
+    """
     rejected = verdicts.where(F.col("failed_rule").isNotNull())
     return keep_last(lacking_key_in(typed, rejected, ["file_name"]), ["order_id"], DELIVERY_ORDER)
 

@@ -25,7 +25,7 @@ from flowline.sources.catalog import load
 from flowline.sources.files import write_csv, write_parquet
 from flowline.sources.snapshots import snapshot_name
 from flowline.sources.tables import UpsertTable, VersionedTable
-from flowline.workspace import output_folder
+from flowline.workspace import materialize, output_folder
 
 log = logging.getLogger(__name__)
 
@@ -143,14 +143,15 @@ def bi_orders_export(
 def customer_totals(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Total each customer's spend and orders over the accepted, deduplicated deliveries."""
     typed = _typed_deliveries(spark, data_dir).drop("order_date")
-    totals = totals_by_customer(deliveries.accepted_orders(typed, deliveries.file_verdicts(typed)))
+    verdicts = materialize(deliveries.file_verdicts(typed))
+    totals = totals_by_customer(deliveries.accepted_orders(typed, verdicts))
     return write_parquet(totals, f"{output_folder(spark, out_dir)}/reports/customer_totals")
 
 
 def orders_row_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Account for every delivered record: rejected, superseded or kept, per file."""
     typed = _typed_deliveries(spark, data_dir).drop("order_date")
-    verdicts = deliveries.file_verdicts(typed)
+    verdicts = materialize(deliveries.file_verdicts(typed))
     return deliveries.audit_files(verdicts, deliveries.accepted_orders(typed, verdicts))
 
 

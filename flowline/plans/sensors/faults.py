@@ -50,7 +50,7 @@ def incidents(readings: DataFrame, threshold: float = ANOMALY_THRESHOLD) -> Data
 
 
 def stuck_runs(readings: DataFrame, min_length: int = 5) -> DataFrame:
-    """The stretches in which a device reported exactly the same value `min_length` times or more."""
+    """The stretches in which a device reported the very same value `min_length` times or more."""
     runs = constant_runs(timelines(readings), "reading_value", "event_time", min_length)
     return runs.withColumnRenamed("length", "readings")
 

@@ -124,7 +124,7 @@ def reading_drift(
 
 
 def arrival_delay_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Measure how late readings arrive, to judge how long a job should wait for stragglers."""
+    """Measure how late readings arrive, to decide how long a job should wait for stragglers."""
     return fleet.arrival_delays(load(spark, data_dir, "sensor_readings"))
 
 

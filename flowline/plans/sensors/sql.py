@@ -47,7 +47,12 @@ FROM sensor_readings WHERE {checked}
         (1, "event_id_not_null", "true", "event_id IS NULL"),
         (2, "event_time_range", "event_time IS NOT NULL", "event_time < 1"),
         (3, "device_id_range", "device_id IS NOT NULL", "device_id < 1"),
-        (4, "reading_value_range", "NOT isnan(reading_value)", "reading_value NOT BETWEEN 0 AND 100"),
+        (
+            4,
+            "reading_value_range",
+            "NOT isnan(reading_value)",
+            "reading_value NOT BETWEEN 0 AND 100",
+        ),
         (5, "event_time_not_null", "true", "event_time IS NULL"),
         (6, "device_id_not_null", "true", "device_id IS NULL"),
         (7, "reading_value_not_null", "true", "reading_value IS NULL"),

@@ -10,7 +10,7 @@ import math
 
 from pyspark.sql import DataFrame, SparkSession
 
-from flowline.sources import filesystem
+from flowline import filesystem
 from flowline.sources.files import is_complete, stream_files, write_parquet
 
 SCHEMAS = {

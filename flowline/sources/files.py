@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructType
 
-from flowline.sources import filesystem
+from flowline import filesystem
 
 MAX_SINGLE_FILE_BYTES = 4 * 2**30
 
@@ -38,7 +38,8 @@ def overwriting(rows: DataFrame) -> DataFrameWriter:
 
 def write_parquet(rows: DataFrame, folder: str, partition_by: Sequence[str] = ()) -> DataFrame:
     """Replace `folder` with `rows`, in a subfolder for each of the few values of `partition_by`."""
-    overwriting(rows).partitionBy(*partition_by).parquet(folder)
+    writer = overwriting(rows).option("partitionOverwriteMode", "static")
+    writer.partitionBy(*partition_by).parquet(folder)
     return _read_like(rows, folder)
 
 

@@ -13,15 +13,15 @@ import re
 from collections.abc import Callable, Sequence
 from typing import NamedTuple, Protocol
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from flowline import filesystem
 from flowline.operators.cleaning import conform
 from flowline.operators.joins import having_key_in
+from flowline.operators.literals import literal_table
 from flowline.operators.ranking import keep_last
-from flowline.sources import filesystem
 from flowline.sources.files import is_complete, overwriting
-from flowline.sources.literals import literal_table
 
 COMPACT_EVERY = 8
 
@@ -215,14 +215,14 @@ class UpsertTable:
         return _present(self._changes.read_batch(batch_key))
 
     def upsert(
-        self, rows: DataFrame, batch_key: str | None = None, deletes: DataFrame | None = None
+        self, rows: DataFrame, batch_key: str | None = None, delete_where: Column | bool = False
     ) -> None:
-        """Store `rows` and remove the keys in `deletes`, as one step. No key may occur twice."""
-        changes = rows.withColumn("_deleted", F.lit(False))
-        if deletes is not None:
-            tombstones = deletes.select(*self.keys, F.lit(True).alias("_deleted"))
-            changes = changes.unionByName(tombstones, allowMissingColumns=True)
-        changes = changes.withColumn("_version", F.lit(self.version()))
+        """Store `rows`, one per key, but remove the keys of those that meet `delete_where`."""
+        deleted = F.lit(delete_where)
+        values = (F.when(~deleted, F.col(c)).alias(c) for c in rows.columns if c not in self.keys)
+        changes = rows.select(
+            *self.keys, *values, F.lit(self.version()).alias("_version"), deleted.alias("_deleted")
+        )
         self._changes.append(changes, batch_key, merged=True)
 
     def superseded(self) -> list[str]:

@@ -11,6 +11,7 @@ from flowline.operators.cleaning import require_fields
 from flowline.operators.joins import lacking_key_in, lookup
 from flowline.operators.ranking import keep_first
 from flowline.operators.sequences import Sequences
+from flowline.operators.unions import union_all
 from flowline.plans.sensors.readings import READING_FIELDS, is_anomaly, valid_readings
 from flowline.sources.catalog import SCHEMAS
 from flowline.sources.tables import MergeTable, UpsertTable
@@ -116,7 +117,8 @@ class DeviceSessions(StreamJob):
             nearby = self._stored_near(spans)
             merged = self._merge(spans.unionByName(nearby))
             superseded = lacking_key_in(nearby, merged, self.keys)
-            self.sessions.upsert(merged, batch_key, deletes=superseded)
+            changes = union_all([merged, superseded.select(*self.keys)])
+            self.sessions.upsert(changes, batch_key, delete_where=F.col("end_time").isNull())
 
     def result(self) -> DataFrame:
         return _with_mean(self.sessions.read())
@@ -132,7 +134,7 @@ class DeviceSessions(StreamJob):
         return spans.drop("period")
 
     def _stored_near(self, spans: DataFrame) -> DataFrame:
-        """The stored sessions within reach of the time range that `spans` cover for their device."""
+        """The stored sessions within reach of the times that `spans` cover for their device."""
         reach = spans.groupBy("device_id").agg(
             F.min("start_time").alias("earliest"), F.max("end_time").alias("latest")
         )

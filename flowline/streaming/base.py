@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from flowline.errors import DataError
+from flowline.workspace import short_lived_scratch
 
 _QUERY_ID_PROPERTY = "sql.streaming.queryId"
 
@@ -47,7 +48,8 @@ def for_each_batch(
 
     def process_with_key(batch: DataFrame, batch_id: int) -> None:
         query_id = batch.sparkSession.sparkContext.getLocalProperty(_QUERY_ID_PROPERTY)
-        process(batch, f"{batch_id:08d}-{query_id}")
+        with short_lived_scratch(batch.sparkSession):
+            process(batch, f"{batch_id:08d}-{query_id}")
 
     writer = _writer(stream, checkpoint, interval).outputMode(output_mode)
     return writer.foreachBatch(process_with_key).start()

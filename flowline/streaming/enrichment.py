@@ -4,8 +4,9 @@ from __future__ import annotations
 
 import math
 import time
+from abc import ABC, abstractmethod
 from collections.abc import Callable
-from typing import Protocol
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,73 +16,62 @@ from flowline.operators.joins import lacking_key_in, lookup
 from flowline.operators.messages import encode_json
 from flowline.plans.features.store import ENRICHED_SCHEMA, MAX_FEATURE_AGE, enrich_readings
 from flowline.plans.sensors.readings import MEASUREMENT_FIELDS, decode_measurements
-from flowline.sources.tables import Sink, UpsertTable
+from flowline.sources.tables import Sink, UpsertTable, VersionedTable
 from flowline.sources.topics import message_folder, read_published
 from flowline.streaming.base import StreamJob
 from flowline.workspace import cached, materialize
 
+_CACHED_SCHEMA = "device_id bigint, avg_reading double, max_reading double"
 
-class FeatureCache(Protocol):
-    """Spares the feature store a read for every batch."""
 
+@dataclass
+class FeatureCache(ABC):
+    """A table at `path` that serves features read from the store under `max_age` seconds ago."""
+
+    spark: SparkSession
+    path: str
+    read_store: Callable[[], DataFrame]
+    max_age: float = MAX_FEATURE_AGE
+    clock: Callable[[], float] = time.time
+
+    @abstractmethod
     def features_for(self, readings: DataFrame) -> DataFrame:
         """One row of features per device, covering the devices of `readings` that have any."""
 
 
-class SnapshotCache:
-    """A copy of the whole store, taken anew when it is `max_age` seconds old."""
+class SnapshotCache(FeatureCache):
+    """A copy of the whole store, taken anew when it has grown too old."""
 
-    def __init__(
-        self,
-        read_store: Callable[[], DataFrame],
-        max_age: float = MAX_FEATURE_AGE,
-        clock: Callable[[], float] = time.monotonic,
-    ) -> None:
-        self.read_store = read_store
-        self.max_age = max_age
-        self.clock = clock
-        self._snapshot: DataFrame | None = None
-        self._taken_at = -math.inf
+    _taken_at = -math.inf
 
     def features_for(self, readings: DataFrame) -> DataFrame:
-        """The snapshot, whatever the readings are."""
+        snapshot = VersionedTable(self.spark, self.path, _CACHED_SCHEMA)
         now = self.clock()
         if now - self._taken_at >= self.max_age:
-            self._snapshot, self._taken_at = materialize(self.read_store()), now
-        return self._snapshot
+            snapshot.replace(self.read_store())
+            self._taken_at = now
+        return snapshot.read()
 
 
-class DeviceCache:
-    """A table of the devices seen lately, each entry living `max_age` seconds from its fetch.
+class DeviceCache(FeatureCache):
+    """An entry per device that expires by the time of its own fetch, also across restarts.
 
     A device that is new to the cache gets the store's present values at once, which a snapshot
-    cannot offer. The entries outlast a restart.
+    cannot offer.
     """
 
-    def __init__(
-        self,
-        spark: SparkSession,
-        path: str,
-        read_store: Callable[[], DataFrame],
-        max_age: float = MAX_FEATURE_AGE,
-        clock: Callable[[], float] = time.time,
-    ) -> None:
-        self.read_store = read_store
-        self.max_age = max_age
-        self.clock = clock
-        schema = "device_id bigint, avg_reading double, max_reading double, fetched_at double"
-        self.entries = UpsertTable(spark, path, schema, ["device_id"])
-
     def features_for(self, readings: DataFrame) -> DataFrame:
-        """The entries of the readings' devices, after fetching the absent and expired ones."""
+        schema = f"{_CACHED_SCHEMA}, fetched_at double"
+        entries = UpsertTable(self.spark, self.path, schema, ["device_id"])
         now = self.clock()
-        devices = readings.select("device_id").distinct()
-        alive = self.entries.read(among=devices).where(F.col("fetched_at") > now - self.max_age)
+        devices = materialize(readings.select("device_id").distinct())
+        alive = entries.read(among=devices).where(F.col("fetched_at") > now - self.max_age)
         misses = lacking_key_in(devices, alive, ["device_id"])
-        if not misses.isEmpty():
-            fetched = lookup(misses, self.read_store(), ["device_id"])
-            self.entries.upsert(fetched.withColumn("fetched_at", F.lit(now)))
-        return self.entries.read(among=devices)
+        if misses.isEmpty():
+            return alive
+        fetched = lookup(misses, self.read_store(), ["device_id"])
+        entries.upsert(fetched.withColumn("fetched_at", F.lit(now)))
+        return entries.read(among=devices)
 
 
 class Enrichment(StreamJob):

@@ -117,7 +117,7 @@ class FeatureUpkeep(StreamJob):
 
 
 class LiveScoring(StreamJob):
-    """Keep features from decoded readings, and a prediction for every device whose features moved."""
+    """Keep features from decoded readings, and predict anew for each device that they change."""
 
     def __init__(self, spark: SparkSession, folder: str, model: LinearModel | None) -> None:
         super().__init__(spark, folder)

@@ -15,6 +15,7 @@ from flowline.plans.sensors.readings import RANGE_RULES, READING_FIELDS, READING
 from flowline.sources.tables import MergeTable, UpsertTable
 from flowline.streaming.base import StreamJob
 from flowline.streaming.journal import ROW_ID, ROW_ID_SCHEMA, Journal
+from flowline.workspace import materialize
 
 _LOT = ("device_id", "hour")
 _LOT_SCHEMA = "device_id bigint, hour bigint, row_count bigint"
@@ -29,10 +30,10 @@ def _tally(lots: DataFrame) -> DataFrame:
 
 
 class ReadingGate(StreamJob):
-    """Hold back each lot, a device's readings of one arrival hour, until it can be judged whole.
+    """Hold back each lot, a device's readings of one arrival hour, until it is complete.
 
     A lot goes to the table `clean` if all its readings are in range and to `withheld` otherwise.
-    It is judged once the stream is `grace` past its hour; without a grace, when `release` is
+    It is decided once the stream is `grace` past its hour; without a grace, when `release` is
     called. A straggler reopens its lot, and takes it out of `clean` again if it is bad.
     """
 
@@ -40,14 +41,14 @@ class ReadingGate(StreamJob):
         super().__init__(spark, folder)
         self.grace = grace
         held = f"{READING_SCHEMA}, arrived_at timestamp, hour bigint"
-        judged = f"{ROW_ID_SCHEMA}, {held}"
+        decided = f"{ROW_ID_SCHEMA}, {held}"
         self.held = Journal(spark, f"{folder}/held", held)
         tallies = f"{_LOT_SCHEMA}, rule_no int, last_arrival bigint"
         self.lots = MergeTable(spark, f"{folder}/lots", tallies, _LOT, _tally)
-        self.judged = UpsertTable(spark, f"{folder}/judged", _LOT_SCHEMA, _LOT)
-        self.clean = UpsertTable(spark, f"{folder}/clean", judged, ROW_ID)
+        self.decided = UpsertTable(spark, f"{folder}/decided", _LOT_SCHEMA, _LOT)
+        self.clean = UpsertTable(spark, f"{folder}/clean", decided, ROW_ID)
         self.withheld = UpsertTable(
-            spark, f"{folder}/withheld", f"{judged}, failed_rule string", ROW_ID
+            spark, f"{folder}/withheld", f"{decided}, failed_rule string", ROW_ID
         )
 
     def prepare(self, source: DataFrame) -> DataFrame:
@@ -68,29 +69,30 @@ class ReadingGate(StreamJob):
                 self.release(newest - int(self.grace.total_seconds()))
 
     def release(self, until: int | None = None) -> None:
-        """Judge the new and reopened lots whose hour ended by the epoch second `until`, or all."""
-        lots = self.lots.read()
+        """Decide the new and reopened lots whose hour ended by the epoch second `until`, or all."""
+        lots = self._verdicts()
         if until is not None:
             lots = lots.where(F.col("hour") <= until - HOUR)
-        due = lacking_key_in(lots, self.judged.read(), [*_LOT, "row_count"])
+        due = materialize(lacking_key_in(lots, self.decided.read(), [*_LOT, "row_count"]))
         earliest = due.agg(F.min("hour")).first()[0]
         if earliest is None:
             return
         readings = lookup(self.held.read().where(F.col("hour") >= earliest), due, _LOT, "inner")
-        failed = readings.where(F.col("rule_no").isNotNull())
-        self.clean.upsert(readings.where(F.col("rule_no").isNull()), deletes=failed)
-        self.withheld.upsert(
-            failed.withColumn("failed_rule", rule_name(RANGE_RULES, F.col("rule_no")))
-        )
-        self.judged.upsert(due)
+        failed = F.col("failed_rule").isNotNull()
+        self.clean.upsert(readings, delete_where=failed)
+        self.withheld.upsert(readings.where(failed))
+        self.decided.upsert(due)
 
     def result(self) -> DataFrame:
         """Each lot with its size, the first rule it broke and how many of its rows are clean."""
         released = self.clean.read().groupBy(*_LOT).count()
-        return lookup(self.lots.read(), released, _LOT).select(
+        return lookup(self._verdicts(), released, _LOT).select(
             "device_id",
             F.timestamp_seconds("hour").alias("arrival_hour"),
             "row_count",
-            rule_name(RANGE_RULES, F.col("rule_no")).alias("failed_rule"),
+            "failed_rule",
             F.zeroifnull("count").alias("released_rows"),
         )
+
+    def _verdicts(self) -> DataFrame:
+        return self.lots.read().withColumn("failed_rule", rule_name(RANGE_RULES, F.col("rule_no")))

@@ -24,7 +24,8 @@ from flowline.plans.sensors.readings import (
 )
 from flowline.plans.series.points import POINT_KEY, to_points
 from flowline.sources.files import BatchFolder
-from flowline.sources.tables import Table, VersionedTable, newest_wins
+from flowline.sources.locations import open_table
+from flowline.sources.tables import Sink, newest_wins
 from flowline.sources.topics import MESSAGE_ORDER, MESSAGE_ORDER_SCHEMA
 from flowline.streaming.base import StreamJob
 from flowline.workspace import cached
@@ -67,18 +68,25 @@ def dead_letters(messages: DataFrame) -> DataFrame:
 class SensorSinks:
     """Where `SensorIngest` sends readings."""
 
-    clean: BatchFolder
-    anomaly_files: BatchFolder
-    anomaly_table: Table
-    offenders: BatchFolder
+    clean: Sink
+    anomaly_files: Sink
+    anomaly_table: Sink
+    offenders: Sink
 
     @classmethod
-    def under(cls, spark: SparkSession, root: str) -> SensorSinks:
-        """Parquet sinks below one folder."""
+    def under(
+        cls,
+        spark: SparkSession,
+        root: str,
+        clean: str | None = None,
+        anomaly_files: str | None = None,
+        anomaly_table: str | None = None,
+    ) -> SensorSinks:
+        """Sinks at the given locations, and the others as Parquet below `root`."""
         return cls(
-            BatchFolder(spark, f"{root}/clean", READING_SCHEMA),
-            BatchFolder(spark, f"{root}/anomaly_files", READING_SCHEMA),
-            VersionedTable(spark, f"{root}/anomaly_table", READING_SCHEMA),
+            BatchFolder(spark, clean or f"{root}/clean", READING_SCHEMA),
+            BatchFolder(spark, anomaly_files or f"{root}/anomaly_files", READING_SCHEMA),
+            open_table(spark, anomaly_table or f"{root}/anomaly_table", READING_SCHEMA),
             BatchFolder(spark, f"{root}/offenders", f"{READING_SCHEMA}, failed_rules string"),
         )
 

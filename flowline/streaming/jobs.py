@@ -33,6 +33,10 @@ def _folder(spark: SparkSession, out_dir: str | None, job: str) -> str:
     return f"{output_folder(spark, out_dir)}/streams/{job}"
 
 
+def _stored_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    return current_features(load(spark, data_dir, "feature_writes"))
+
+
 def _append_to_files(rows: DataFrame, folder: str) -> DataFrame:
     stream_to_files(rows, f"{folder}/rows", f"{folder}/checkpoint").awaitTermination()
     return rows.sparkSession.read.schema(rows.schema).parquet(f"{folder}/rows")
@@ -126,7 +130,7 @@ def device_feature_resume(
     """Take over a filled feature store and continue each device from its stored values."""
     folder = _folder(spark, out_dir, "resumed_features")
     job = FeatureUpkeep(spark, folder, TimePolicy.RUN_TIME, run_time)
-    job.start_from(current_features(load(spark, data_dir, "feature_writes")))
+    job.start_from(_stored_features(spark, data_dir))
     return job.catch_up(stream(spark, data_dir, "sensor_messages"))
 
 
@@ -143,9 +147,9 @@ def reading_enrichment_stream(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
     """Publish each reading normalised by stored features that are reloaded once an hour."""
-    cache = SnapshotCache(lambda: current_features(load(spark, data_dir, "feature_writes")))
-    job = Enrichment(spark, _folder(spark, out_dir, "enrichment"), cache)
-    return job.catch_up(stream(spark, data_dir, "sensor_messages"))
+    folder = _folder(spark, out_dir, "enrichment")
+    cache = SnapshotCache(spark, f"{folder}/cache", lambda: _stored_features(spark, data_dir))
+    return Enrichment(spark, folder, cache).catch_up(stream(spark, data_dir, "sensor_messages"))
 
 
 def live_cached_enrichment(
@@ -189,12 +193,12 @@ def stream_model_scoring(
 ) -> DataFrame:
     """Serve the device regression on the stream, refreshing predictions as features change.
 
-    The model is released on the first run; later runs load it, so all predictions are of one model.
+    The first run releases the model and later runs load it, so all predictions are of one model.
     """
     folder = _folder(spark, out_dir, "scoring")
     model = device_regression.released_model(spark, folder)
     if model is None:
-        features = current_features(load(spark, data_dir, "feature_writes"))
+        features = _stored_features(spark, data_dir)
         labels = load(spark, data_dir, "device_labels")
         examples = device_regression.labelled_examples(features, labels)
         model = device_regression.release(examples, folder)

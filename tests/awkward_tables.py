@@ -148,11 +148,12 @@ def _feature_writes(draw):
 
 
 def _source_orders(draw):
+    odd_amounts = ["0.01", "72.50", "72.51", "9999999"]
     return [
         (
             order_id,
             draw.choice([1, draw.randint(2, 20)]),
-            Decimal(draw.mostly(draw.choice(["5.00", "7.25"]), "0.01", "72.50", "72.51", "9999999")),
+            Decimal(draw.mostly(draw.choice(["5.00", "7.25"]), *odd_amounts)),
             draw.order_date(),
         )
         for order_id in [*range(-1, 300), LARGEST]
@@ -175,7 +176,8 @@ def _warehouse_orders(draw):
 def _raw_orders(draw):
     readable_ids = [" 7 ", "007", "+7", "7.0", "3.", ".5", "-1.9", "-.5", str(LARGEST)]
     unreadable = [None, "", " ", "x", "1e2", ".", "+", "7\n", "\t7", "٧", str(LARGEST + 1)]
-    amounts = ["1.005", "2.675", " 3. ", ".5", "1e2", "NaN", "1e999", "1d", "1,5", "123456789", None]
+    amounts = ["1.005", "2.675", " 3. ", ".5", "1e2", "NaN", "1e999", "1d", "1,5"]
+    amounts += ["123456789", None]
     dates = [None, "", " ", "2025-02-30 00:00:00", "2025-06-30T00:00:00", 'a "b"\r\nc\\', "\n"]
     rows = []
     for file_no, file_name in enumerate([*NAMES, "tidy", "bad_id", "bad_amount", "bad_customer"]):
@@ -222,5 +224,8 @@ def _lineage(draw):
         entries = [{"attr_name": name, "attr_value": draw.choice([None, *NAMES])} for name in names]
         return draw.mostly(entries, None, [None, *entries])
 
-    edges = [tuple(None if end is None else str(end) for end in e) for e in chain + loops + hub + odd]
+    edges = [
+        tuple(None if end is None else str(end) for end in edge)
+        for edge in chain + loops + hub + odd
+    ]
     return [(*edge, attrs(), at(draw.moment())) for edge in edges + edges[::3]]

@@ -78,3 +78,25 @@ def test_topological_levels(nodes, edges):
 
     expected = [(node, None if node in blocked else level(node)) for node in NODES]
     assert_rows(graphs.topological_levels(nodes, edges), expected)
+
+
+def test_deep_graphs_are_crossed_in_few_passes(spark, monkeypatch):
+    passes = []
+    spread = graphs._spread
+    monkeypatch.setattr(graphs, "_spread", lambda *inputs: passes.append(1) or spread(*inputs))
+    chain = [(n, n + 1) for n in range(300)]
+    ring = [(1000 + n, 1000 + (n + 1) % 150) for n in range(150)]
+    nodes = frame(spark, "node int", zip([*range(301), *range(1000, 1150)]))
+
+    edges = frame(spark, "source int, target int", [*chain, (300, 1000), *ring])
+    levels = [(n, n) for n in range(301)] + [(n, None) for n, _ in ring]
+    assert_rows(graphs.topological_levels(nodes, edges), levels)
+    loops = graphs.strong_components(frame(spark, "source int, target int", ring))
+    assert_rows(loops, [(n, 1000, 150) for n, _ in ring])
+    assert len(passes) < 25
+
+
+def test_a_graph_too_dense_for_longer_strides_is_still_finished(nodes, edges, monkeypatch):
+    monkeypatch.setattr(graphs, "_SHALLOW_STEPS", 0)
+    monkeypatch.setattr(graphs, "_SQUARING_BUDGET", -1)
+    test_topological_levels(nodes, edges)

@@ -14,6 +14,7 @@ from flowline.operators.regression import (
     fold_of,
     split_side,
 )
+from flowline.sources.models import load_model, save_model
 from tests.support import assert_rows, frame
 
 NUMERIC = "a double, b double, y double"
@@ -45,8 +46,8 @@ def test_no_linear_model_without_a_unique_fit(spark, points):
 
 def test_a_saved_model_comes_back_equal_and_skips_unusable_rows(spark, tmp_path):
     model = LinearModel(1.0, {"b": 0.1, "a": 2.0}, examples=7)
-    model.save(spark, str(tmp_path / "model"))
-    assert LinearModel.load(spark, str(tmp_path / "model")) == model
+    save_model(spark, model, str(tmp_path / "model"))
+    assert load_model(spark, str(tmp_path / "model")) == model
     rows = frame(spark, "a double, b double", [(1.0, 10.0), (None, 1.0), (1.0, math.inf)])
     assert_rows(rows.select(model.predict()), [(4.0,), (None,), (None,)])
 
@@ -83,9 +84,8 @@ def test_error_metrics(spark):
         "part string, y double, prediction double",
         [("fair", 1.0, 2.0), ("fair", 5.0, 4.0)] + [("constant", 0.1, 2.1)] * 3,
     )
-    assert_rows(
-        error_metrics(scored, "y", by=["part"]), [("fair", 2, 1.0, 0.75), ("constant", 3, 4.0, None)]
-    )
+    by_part = error_metrics(scored, "y", by=["part"])
+    assert_rows(by_part, [("fair", 2, 1.0, 0.75), ("constant", 3, 4.0, None)])
     assert_rows(error_metrics(scored.limit(0), "y"), [(0, None, None)])
 
 

@@ -88,7 +88,7 @@ def test_segments_span_pieces(rows):
 
 
 def test_even_identical_rows_are_spread_over_tasks(spark):
-    copies = spark.range(8000, numPartitions=8).select(F.lit(1).alias("key"), F.lit(2).alias("time"))
+    copies = spark.range(8000, numPartitions=8).selectExpr("1 AS key", "2 AS time")
     result = Sequences.of(copies, ["key"], ["time"]).running_sum(n=F.lit(1)).rows()
     placed = result.select("n", F.spark_partition_id().alias("task")).toPandas()
     assert sorted(placed.n) == list(range(1, 8001))

@@ -3,10 +3,10 @@
 import numpy as np
 import pytest
 
-from flowline.operators.regression import LinearModel
 from flowline.plans.features.sql import CURRENT_FEATURES, smoothed
 from flowline.plans.sensors.sql import VALID_EVENTS
 from flowline.registry import JOBS
+from flowline.sources.models import load_model
 from flowline.streaming.sql import DEVICE_FEATURE_STREAM
 from tests.support import run_sql, write_tables
 
@@ -66,7 +66,7 @@ def test_training_never_sees_the_test_devices_and_records_its_run(
     folder = f"{tmp_path}/models/device_regression"
     [record] = spark.read.parquet(f"{folder}/metrics").collect()
     assert record == pytest.approx(("LinearRegression", 7, 0.2, test.sum(), mse, r2_score))
-    saved = [value for _, value in LinearModel.load(spark, f"{folder}/model").terms()]
+    saved = [value for _, value in load_model(spark, f"{folder}/model").terms()]
     assert list(result.prediction) == pytest.approx(design(examples, FEATURES) @ saved)
 
 
@@ -137,7 +137,7 @@ def test_anomaly_risk_is_the_best_fit_to_the_past_alone(spark, data_dir, tmp_pat
     result = result.orderBy("device_id", "reading_no").toPandas()
 
     folder = f"{tmp_path}/models/anomaly_risk"
-    weights = [value for _, value in LinearModel.load(spark, f"{folder}/model").terms()]
+    weights = [value for _, value in load_model(spark, f"{folder}/model").terms()]
     inputs = design(examples, ["reading_value", "avg_reading"])
     chance = 1 / (1 + np.exp(-inputs @ weights))
     gradient = inputs[past.index].T @ (past.next_is_anomaly - chance[past.index]) / len(past)

@@ -47,11 +47,8 @@ def test_upserts_and_deletes_survive_compaction(spark, tmp_path, monkeypatch):
     expected = {}
     for write in range(7):
         stored, deleted = write % 5, (write + 3) % 5
-        table.upsert(
-            frame(spark, SCHEMA, [(stored, -write)]),
-            f"batch{write}",
-            deletes=frame(spark, "key int", [(deleted,)]),
-        )
+        changes = frame(spark, SCHEMA, [(stored, -write), (deleted, None)])
+        table.upsert(changes, f"batch{write}", delete_where=F.col("value").isNull())
         expected[stored] = -write
         expected.pop(deleted, None)
         assert_rows(table.read(), expected.items())

@@ -147,9 +147,9 @@ class ChangingStore:
         return dict(features.select("device_id", "avg_reading").collect())
 
 
-def test_a_snapshot_is_reloaded_after_an_hour(spark):
+def test_a_snapshot_is_reloaded_after_an_hour(spark, tmp_path):
     store = ChangingStore(spark)
-    cache = SnapshotCache(store.read, clock=lambda: store.now)
+    cache = SnapshotCache(spark, str(tmp_path), store.read, clock=lambda: store.now)
     assert store.served(cache, 0.0, [1]) == store.served(cache, 3599.0, [1, 2]) == {1: 0, 2: 0}
     assert store.served(cache, 3600.0, [1, 2]) == {1: 3600, 2: 3600}
 

@@ -96,8 +96,9 @@ def test_the_other_topic_services_handle_every_measurement(spark, awkward_dir, t
     run("collect_documents", topic=topic, out_dir=f"{out}/documents")
     run("archive_collection", path=f"{out}/documents/rows", out_dir=f"{out}/archive")
     run("collect_points", topic=topic, out_dir=f"{out}/points")
-    run("keep_features", topic=topic, out_dir=f"{out}/features")
-    run("enrich_topic", topic=topic, features_dir=f"{out}/features", publish_to=f"{out}/a", out_dir=out)
+    features = f"{out}/features"
+    run("keep_features", topic=topic, out_dir=features)
+    run("enrich_topic", topic=topic, features_dir=features, publish_to=f"{out}/a", out_dir=out)
     run("keep_features_and_enrich", topic=topic, publish_to=f"{out}/b", out_dir=f"{out}/hourly")
 
     measurements = len(run_sql(awkward_dir, SENSOR_DOCUMENT_INGEST))

@@ -3,7 +3,8 @@ from types import SimpleNamespace
 import pytest
 from pyspark.sql import functions as F
 
-from flowline.workspace import materialize, shared_folder
+from flowline import filesystem
+from flowline.workspace import materialize, shared_folder, short_lived_scratch
 
 
 def test_materialized_rows_are_files_in_the_shared_folder(spark):
@@ -12,6 +13,13 @@ def test_materialized_rows_are_files_in_the_shared_folder(spark):
     assert all(shared_folder(spark).removeprefix("file:") in file for file in stored.inputFiles())
 
 
+def test_a_block_removes_its_own_scratch_and_no_other(spark):
+    [lasting] = materialize(spark.range(1, numPartitions=1)).inputFiles()
+    with short_lived_scratch(spark):
+        [passing] = materialize(spark.range(1, numPartitions=1)).inputFiles()
+    assert filesystem.exists(spark, lasting) and not filesystem.exists(spark, passing)
+
+
 def cluster_session(master, settings):
     context = SimpleNamespace(master=master, getCheckpointDir=lambda: None)
     return SimpleNamespace(sparkContext=context, conf=settings)
