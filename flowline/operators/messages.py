@@ -26,10 +26,11 @@ def decode_json(messages: DataFrame, schema: str, column: str = "payload") -> Da
     text = F.col(column).cast("string")
     parsed = F.from_json(text, f"{schema}, {_SUSPECT} string", _STRICT_JSON)
     record = F.col("_record")
-    # The parser flags mistyped fields and broken text alike; only flagged rows are read again.
-    well_formed = record.isNotNull() & (
-        record[_SUSPECT].isNull() | F.json_object_keys(text).isNotNull()
-    )
+    # The parser ignores text after the object, and flags mistyped fields and broken text alike.
+    # Only the flagged rows are read again to tell those two apart.
+    ends_cleanly = F.rtrim(text, F.lit(" \t\r\n")).endswith("}")
+    is_object = record[_SUSPECT].isNull() | F.json_object_keys(text).isNotNull()
+    well_formed = record.isNotNull() & ends_cleanly & is_object
     fields = {
         field.name: F.when(well_formed, _strict_field(text, record, field))
         for field in StructType.fromDDL(schema)

@@ -13,11 +13,12 @@ from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, replace
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from flowline.functions.numbers import int_div
 from flowline.operators.joins import lookup
+from flowline.session import task_count
 from flowline.workspace import materialize
 
 # A key with fewer rows than this is never worth cutting, whatever its share of the table.
@@ -165,7 +166,7 @@ class Sequences:
 
     def _spread(self, rows: DataFrame) -> DataFrame:
         """Shuffle pieces to all tasks; naming their number keeps Spark from merging them again."""
-        return rows.repartition(_task_count(rows.sparkSession), *self.keys, _PIECE)
+        return rows.repartition(task_count(rows.sparkSession), *self.keys, _PIECE)
 
     def _piece_window(self) -> WindowSpec:
         return Window.partitionBy(*self.keys, _PIECE).orderBy(_POSITION)
@@ -210,14 +211,9 @@ class _HeavyKeys(NamedTuple):
     piece_length: int
 
 
-def _task_count(spark: SparkSession) -> int:
-    partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    return max(partitions, spark.sparkContext.defaultParallelism)
-
-
 def _find_heavy_keys(rows: DataFrame, keys: Sequence[str]) -> _HeavyKeys:
     """The keys with more than half of a task's fair share of the rows: at most two per task."""
-    tasks = _task_count(rows.sparkSession)
+    tasks = task_count(rows.sparkSession)
     min_rows = int(rows.sparkSession.conf.get(MIN_HEAVY_ROWS_SETTING, str(MIN_HEAVY_ROWS)))
     fraction = min(1.0, _SAMPLED_ROWS_PER_HEAVY_KEY / min_rows)
     sample = rows.select(F.xxhash64(*keys).alias("key_hash")).sample(fraction, seed=0)

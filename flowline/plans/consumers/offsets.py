@@ -15,6 +15,7 @@ from flowline.operators.joins import lookup
 from flowline.operators.lookback import last_outside
 from flowline.operators.runs import episodes
 from flowline.operators.sequences import Sequences
+from flowline.operators.unions import union_all
 from flowline.workspace import materialize
 
 TRACK = ("consumer_group", "topic", "partition_no")
@@ -101,20 +102,30 @@ def time_behind(polls: DataFrame) -> DataFrame:
     commit. The search stops at a log end above this poll's, which means the topic was made anew.
     """
     committed, latest = F.col("committed_offset"), F.col("latest_offset")
-    complete = polls.where(committed.isNotNull() & latest.isNotNull())
-    numbered = _tracks(complete).numbered("poll_no").rows()
+
+    def with_previous_poll(window: WindowSpec) -> dict[str, Column]:
+        previous_end = F.lag(latest).over(window)
+        in_band = (committed < previous_end) & (previous_end <= latest)
+        return {"waited_before": in_band.eqNullSafe(True)}
+
+    tracks = _tracks(polls.where(committed.isNotNull() & latest.isNotNull()))
+    numbered = tracks.numbered("poll_no").sliding(with_previous_poll, before=1).rows()
     history = materialize(numbered.withColumn("position", F.col("poll_no") - 1).drop("poll_no"))
 
+    # A healthy consumer has passed the previous poll's log end, so few polls need a search.
     log_ends = history.select(*TRACK, "position", latest.alias("value"))
-    searched = last_outside(history.where(latest > committed), log_ends, TRACK, committed, latest)
+    searched = last_outside(history.where("waited_before"), log_ends, TRACK, committed, latest)
     starts = history.select(
         *TRACK, F.col("position").alias("start"), F.col("polled_at").alias("waiting_since")
     )
     run_start = F.zeroifnull(F.col("found") + 1)
-    behind = lookup(searched.withColumn("start", run_start), starts, [*TRACK, "start"])
+    stalled = lookup(searched.withColumn("start", run_start), starts, [*TRACK, "start"])
+    others = history.where(~F.col("waited_before")).withColumn(
+        "waiting_since", F.when(latest > committed, F.col("polled_at"))
+    )
 
     waited = int_div(F.unix_micros("polled_at") - F.unix_micros("waiting_since"), MICROS)
-    return behind.unionByName(history.where(latest <= committed), allowMissingColumns=True).select(
+    return union_all([stalled, others]).select(
         *POLL_KEY, "waiting_since", F.zeroifnull(waited).alias("seconds_behind")
     )
 

@@ -8,12 +8,12 @@ from __future__ import annotations
 
 from datetime import datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, WindowSpec
 from pyspark.sql import functions as F
 
 from flowline.operators.joins import lacking_key_in, lookup
 from flowline.operators.profiling import infer_types
-from flowline.operators.quality import broken_rule_names, first_failed_rule, require_rows
+from flowline.operators.quality import broken_rule_names, first_failed_rule, passes, require_rows
 from flowline.operators.ranking import keep_last
 from flowline.operators.sequences import Sequences
 from flowline.plans.orders.processing import (
@@ -25,7 +25,7 @@ from flowline.plans.orders.processing import (
 )
 from flowline.plans.orders.rules import BATCH_SUITE, RAW_FILE_SUITE
 from flowline.sources.files import read_csv, write_csv, write_parquet, write_single_csv
-from flowline.workspace import cached
+from flowline.workspace import cached, materialize
 
 DELIVERY_ORDER = ("file_name", "line_no")
 
@@ -146,6 +146,35 @@ def repeated_orders(typed: DataFrame) -> DataFrame:
     )
 
 
+def order_versions(typed: DataFrame) -> DataFrame:
+    """One row per version of each order: consecutive valid records that agree on its values.
+
+    Versions are numbered from 1 in order of delivery, and the last one `is_current`.
+    """
+    values = F.struct("customer_id", "amount")
+
+    def neighbours(window: WindowSpec) -> dict[str, Column]:
+        return {
+            "restated": ~F.lag(values).over(window).eqNullSafe(values),
+            "is_last": F.lead("line_no").over(window).isNull(),
+        }
+
+    valid = typed.where(passes(BATCH_SUITE)).drop("order_date")
+    versions = (
+        Sequences.of(materialize(valid), ["order_id"], DELIVERY_ORDER)
+        .sliding(neighbours, before=1, after=1)
+        .segments(
+            F.col("restated"),
+            customer_id=F.max("customer_id"),
+            amount=F.max("amount"),
+            first_file=F.min("file_name"),
+            records=F.count("*"),
+            is_current=F.bool_or("is_last"),
+        )
+    )
+    return versions.rows().withColumnRenamed("segment_no", "version_no")
+
+
 def schema_drift(records: DataFrame) -> DataFrame:
     """Each file's inferred column types, `drifted` where they are not the expected ones."""
     expected = F.map_from_arrays(

@@ -20,7 +20,7 @@ from flowline.plans.orders.processing import (
     totals_by_customer,
     type_orders,
 )
-from flowline.plans.orders.rules import RAW_FILE_SUITE
+from flowline.plans.orders.rules import RAW_FILE_SUITE, STORED_ORDER_SUITE
 from flowline.sources.catalog import load
 from flowline.sources.files import write_csv, write_parquet
 from flowline.sources.snapshots import snapshot_name
@@ -171,6 +171,11 @@ def orders_conflicting_duplicates(spark: SparkSession, data_dir: str) -> DataFra
     return deliveries.repeated_orders(_typed_deliveries(spark, data_dir))
 
 
+def order_version_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Trace each order through its restatements, to explain a total that changed."""
+    return deliveries.order_versions(_typed_deliveries(spark, data_dir))
+
+
 def csv_type_inference(spark: SparkSession, data_dir: str) -> DataFrame:
     """Infer each delivered file's column types and flag those that left the order schema."""
     return deliveries.schema_drift(load(spark, data_dir, "raw_orders"))
@@ -211,6 +216,12 @@ def warehouse_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     return warehouse.reconcile(source, load(spark, data_dir, "warehouse_orders"))
 
 
+def warehouse_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Check the warehouse, which has no constraints, for valid, complete and unique orders."""
+    report = validate(load(spark, data_dir, "warehouse_orders"), STORED_ORDER_SUITE)
+    return report.drop("row_count", "first_failure")
+
+
 def customer_spend_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show every customer's spend, including customers without orders and unknown buyers."""
     orders = load(spark, data_dir, "source_orders")

@@ -1,6 +1,6 @@
 """The quality rules for orders, in the order in which a rejection names them."""
 
-from flowline.operators.quality import Between, NotNull
+from flowline.operators.quality import Between, NotNull, Unique
 
 # The business limits of an order.
 MIN_AMOUNT = 0.01
@@ -26,3 +26,11 @@ BATCH_SUITE = (
     Between("customer_id", MIN_CUSTOMER_ID),
     Between("amount", MIN_AMOUNT),
 )
+
+# For orders at rest, which should also be complete and free of repeats.
+STORED_ORDER_SUITE = (
+    *BATCH_SUITE,
+    Unique("order_id"),
+    NotNull("customer_id"),
+    NotNull("amount"),
+)

@@ -127,6 +127,20 @@ SELECT order_id, count(*) AS records, count(DISTINCT file_name) AS files,
 FROM typed WHERE order_id IS NOT NULL GROUP BY order_id HAVING records > 1
 """
 
+ORDER_VERSION_HISTORY = f"""
+WITH {TYPED_RECORDS},
+numbered AS (
+    SELECT *, row_number() OVER (PARTITION BY order_id ORDER BY file_name, line_no) AS record_no,
+           row_number() OVER (PARTITION BY order_id, customer_id, amount
+                              ORDER BY file_name, line_no) AS repeat_no
+    FROM typed
+    WHERE order_id IS NOT NULL AND coalesce(customer_id, 1) >= 1 AND coalesce(amount, 1) >= 0.01)
+SELECT order_id, row_number() OVER (PARTITION BY order_id ORDER BY min(record_no)) AS version_no,
+       customer_id, amount, min(file_name) AS first_file, count(*) AS records,
+       version_no = count(*) OVER (PARTITION BY order_id) AS is_current
+FROM numbered GROUP BY order_id, customer_id, amount, record_no - repeat_no
+"""
+
 CSV_TYPE_INFERENCE = rf"""
 WITH {_CELLS},
 trimmed AS (SELECT file_name, column_name, nullif(trim(cell, ' '), '') AS cell FROM cells),
@@ -216,6 +230,19 @@ FULL JOIN (SELECT *, true AS stored FROM warehouse_orders) w ON s.order_id = w.o
 GROUP BY 1 HAVING issue IS NOT NULL
 """
 
+WAREHOUSE_QUALITY_REPORT = """
+SELECT *, failed_rows = 0 AS passed
+FROM (SELECT unnest([1, 2, 3, 4, 5, 6]) AS rule_no,
+             unnest(['order_id_not_null', 'customer_id_range', 'amount_range', 'order_id_unique',
+                     'customer_id_not_null', 'amount_not_null']) AS rule_name,
+             unnest([count(*), count(customer_id), count(amount), count(order_id), count(*),
+                     count(*)]) AS checked_rows,
+             unnest([count(*) - count(order_id), count(*) FILTER (customer_id < 1),
+                     count(*) FILTER (amount < 0.01), count(order_id) - count(DISTINCT order_id),
+                     count(*) - count(customer_id), count(*) - count(amount)]) AS failed_rows
+      FROM warehouse_orders)
+"""
+
 CUSTOMER_SPEND_REPORT = """
 SELECT coalesce(c.customer_id, o.customer_id) AS customer_id, c.customer_id IS NOT NULL AS known,
        customer_name, count(order_id) AS order_count,

@@ -1,4 +1,4 @@
-"""Statistics of the whole fleet by time of arrival, for dashboards."""
+"""Statistics of the whole fleet, for dashboards and for tuning its alerts."""
 
 from __future__ import annotations
 
@@ -12,11 +12,12 @@ from flowline.functions.sketches import distinct_sketch, frequent_items
 from flowline.functions.times import DAY, utc_day, utc_hour
 from flowline.operators.profiling import exact_percentiles
 from flowline.operators.unions import union_all
-from flowline.plans.sensors.readings import valid_readings
+from flowline.plans.sensors.readings import is_anomaly, valid_readings
 
 # Readings that arrive more than this many seconds behind count as late.
 LATE_AFTER = 600
 PERCENT_POINTS = (1, 25, 50, 75, 95, 99)
+CANDIDATE_THRESHOLDS = tuple(float(threshold) for threshold in range(50, 100, 5))
 
 
 def _arrival_hour() -> Column:
@@ -87,6 +88,26 @@ def reading_quantiles(
     )
 
 
+def threshold_sweep(
+    readings: DataFrame, thresholds: Sequence[float] = CANDIDATE_THRESHOLDS
+) -> DataFrame:
+    """How many valid readings, and how many devices, each candidate threshold would flag."""
+    flagged = F.array(*(F.count_if(is_anomaly(threshold)) for threshold in thresholds))
+    return (
+        valid_readings(readings)
+        .groupBy("device_id")
+        .agg(F.count("*").alias("readings"), flagged.alias("flagged"))
+        .withColumn("threshold", F.lit(list(thresholds)))
+        .select("readings", F.inline(F.arrays_zip("threshold", "flagged")))
+        .groupBy("threshold")
+        .agg(
+            F.sum("flagged").alias("anomalies"),
+            (F.sum("flagged") / F.sum("readings")).alias("anomaly_share"),
+            F.count_if(F.col("flagged") > 0).alias("devices"),
+        )
+    )
+
+
 def heavy_devices(readings: DataFrame, share: float = 0.01) -> DataFrame:
     """The devices that sent at least about `share` of an hour's readings, with estimated counts.
 

@@ -138,6 +138,11 @@ def approx_reading_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     return fleet.reading_quantiles(load(spark, data_dir, "sensor_readings"))
 
 
+def anomaly_threshold_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show the alert volume of other anomaly thresholds, before one is chosen for a backfill."""
+    return fleet.threshold_sweep(load(spark, data_dir, "sensor_readings"))
+
+
 def approx_heavy_devices(spark: SparkSession, data_dir: str, *, share: float = 0.01) -> DataFrame:
     """Find the devices that flood the topic in each hour."""
     return fleet.heavy_devices(load(spark, data_dir, "sensor_readings"), share)

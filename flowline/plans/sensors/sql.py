@@ -167,3 +167,11 @@ FROM (SELECT arrived_at, floor(epoch(arrived_at))::BIGINT - event_time AS delay
       FROM sensor_readings WHERE event_time >= 1)
 GROUP BY 1
 """
+
+ANOMALY_THRESHOLD_SWEEP = f"""
+WITH {VALID_READINGS}
+SELECT threshold, count(*) FILTER (reading_value > threshold) AS anomalies,
+       anomalies / count(*) AS anomaly_share,
+       count(DISTINCT device_id) FILTER (reading_value > threshold) AS devices
+FROM (SELECT *, unnest(range(50, 100, 5))::DOUBLE AS threshold FROM valid) GROUP BY threshold
+"""

@@ -30,3 +30,9 @@ def build_session(
     if master is not None:
         builder = builder.master(master)
     return builder.getOrCreate()
+
+
+def task_count(spark: SparkSession) -> int:
+    """How many tasks the session spreads a large table over: its partitions, or else its cores."""
+    partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return max(partitions, spark.sparkContext.defaultParallelism)

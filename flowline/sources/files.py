@@ -2,18 +2,21 @@
 
 from __future__ import annotations
 
+import itertools
 import uuid
 from collections.abc import Mapping, Sequence
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructType
 
 from flowline import filesystem
+from flowline.session import task_count
 
 MAX_SINGLE_FILE_BYTES = 4 * 2**30
 
-_BATCH_BYTES_PER_CORE = 2**30
+_BATCH_BYTES_PER_TASK = 2**30
 _TIME_OPTIONS = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX", "timeZone": "UTC"}
 # Quotes are escaped by doubling, as in RFC 4180, and spaces belong to the value.
 _CSV_OPTIONS = {
@@ -75,8 +78,7 @@ def stream_files(
     """
     reader = spark.readStream.schema(schema)
     if files_per_batch is None:
-        cores = spark.sparkContext.defaultParallelism
-        reader = reader.option("maxBytesPerTrigger", cores * _BATCH_BYTES_PER_CORE)
+        reader = reader.option("maxBytesPerTrigger", task_count(spark) * _BATCH_BYTES_PER_TASK)
     else:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     if filesystem.is_file(spark, path):
@@ -126,9 +128,9 @@ def write_single_csv(rows: DataFrame, path: str, max_bytes: int = MAX_SINGLE_FIL
     in a hidden folder beside `path` and appears under its name only when it is whole.
     """
     spark = rows.sparkSession
-    size = sum(filesystem.size_in_bytes(spark, file) for file in rows.inputFiles())
-    if size > max_bytes:
-        raise ValueError(f"{size} bytes are too many for one file; use the folder of parts")
+    sizes = (filesystem.size_in_bytes(spark, unquote(uri)) for uri in rows.inputFiles())
+    if any(total > max_bytes for total in itertools.accumulate(sizes)):
+        raise ValueError(f"over {max_bytes} bytes are too many for one file; use the parts")
     parent, slash, name = path.rpartition("/")
     staging = f"{parent}{slash}_{name}.staging"
     overwriting(rows.coalesce(1)).options(**_CSV_OPTIONS, **_TIME_OPTIONS).csv(staging)

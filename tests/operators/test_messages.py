@@ -18,6 +18,8 @@ PAYLOADS = {
     '{"n": "2", "x": 1': MALFORMED,
     '{"name": "a\\q, "n": 2}': MALFORMED,
     '[{"n": 2}]': MALFORMED,
+    '{"n": 2} and more': MALFORMED,
+    ' {"n": 2}\r\n': (None, 2, None, True),
     "null": MALFORMED,
     "": MALFORMED,
     None: MALFORMED,

@@ -53,7 +53,7 @@ def test_csv_is_text_unless_inference_is_asked_for(spark, tmp_path):
 def test_a_single_file_has_one_header_and_replaces_its_predecessor(spark, tmp_path):
     target = tmp_path / "orders.csv"
     for size in (9, 3):
-        stored = write_parquet(spark.range(size, numPartitions=3), str(tmp_path / "stored"))
+        stored = write_parquet(spark.range(size, numPartitions=3), str(tmp_path / "stored rows"))
         write_single_csv(stored, str(target))
     with target.open() as lines:
         assert sorted(row["id"] for row in csv.DictReader(lines)) == ["0", "1", "2"]
