@@ -13,7 +13,6 @@ from flowline.cli.services import SERVICES
 from flowline.errors import EmptyInputError, ValidationError
 from flowline.registry import JOBS
 from flowline.session import build_session
-from flowline.sources.files import write_parquet
 
 log = logging.getLogger(__name__)
 
@@ -30,7 +29,7 @@ def build_parser() -> argparse.ArgumentParser:
         epilog=f"Exit status {EXIT_REJECTED} means a rejected batch, {EXIT_EMPTY} an empty one.",
     )
     parser.add_argument("--master", help="Spark master, if spark-submit does not name one")
-    parser.add_argument("--save", metavar="FOLDER", help="write the result there as Parquet")
+    parser.add_argument("--save", metavar="FOLDER", help="a new folder for the result, as Parquet")
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
     for name, function in {**JOBS, **SERVICES}.items():
         add_command(commands, name, function)
@@ -55,5 +54,5 @@ def main(argv: Sequence[str] | None = None) -> int:
         if save is None:
             result.show(truncate=40)
         else:
-            write_parquet(result, save)
+            result.write.parquet(save)
     return 0

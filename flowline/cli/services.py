@@ -9,18 +9,15 @@ from __future__ import annotations
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from flowline.operators.cleaning import TimePolicy
-from flowline.operators.quality import raise_first_failure, validate
 from flowline.plans.features.store import MAX_FEATURE_AGE
 from flowline.plans.orders.daily_load import run_daily_load, snapshot_table
-from flowline.plans.orders.deliveries import read_deliveries, transform_deliveries
+from flowline.plans.orders.deliveries import read_deliveries, transform_deliveries, validate_files
 from flowline.plans.orders.processing import OrderZones, type_orders
-from flowline.plans.orders.rules import RAW_FILE_SUITE
 from flowline.plans.orders.warehouse import WAREHOUSE_SCHEMA, export_for_bi
 from flowline.plans.sensors.readings import ANOMALY_THRESHOLD, encode_readings, to_documents
-from flowline.sources.files import read_documents, write_parquet
+from flowline.sources.files import read_documents
 from flowline.sources.locations import open_table, open_topic, read_source, subscribe
 from flowline.sources.snapshots import write_extract
 from flowline.streaming.base import stream_to_files
@@ -59,13 +56,11 @@ def transform_order_files(
 
 
 def validate_order_files(
-    spark: SparkSession, files: str, report: str, multiline: bool = True
+    spark: SparkSession, files: str, out_dir: str, multiline: bool = True
 ) -> DataFrame:
     """Check delivered CSV files, write the report and fail on the first broken rule."""
     typed = type_orders(read_deliveries(spark, files, multiline))
-    outcomes = write_parquet(validate(typed, RAW_FILE_SUITE, by=["file_name"]), report)
-    raise_first_failure(outcomes, F.col("file_name"))
-    return outcomes
+    return validate_files(typed, f"{out_dir}/reports", enforce=True)
 
 
 def snapshot_source(

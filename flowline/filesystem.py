@@ -2,46 +2,60 @@
 
 from __future__ import annotations
 
+import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
 
-def locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
-    """Hadoop's file system and path objects for `path`."""
+def _locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether there is a file or folder at `path`."""
-    system, location = locate(spark, path)
+    system, location = _locate(spark, path)
     return system.exists(location)
 
 
 def is_file(spark: SparkSession, path: str) -> bool:
     """Whether `path` is a single file."""
-    system, location = locate(spark, path)
+    system, location = _locate(spark, path)
     return system.isFile(location)
 
 
 def size_in_bytes(spark: SparkSession, path: str) -> int:
     """The total size of the files at or under `path`."""
-    system, location = locate(spark, path)
+    system, location = _locate(spark, path)
     return system.getContentSummary(location).getLength()
 
 
 def list_names(spark: SparkSession, folder: str) -> list[str]:
     """The names directly inside `folder`, sorted; none if it does not exist."""
-    system, location = locate(spark, folder)
+    system, location = _locate(spark, folder)
     if not system.exists(location):
         return []
     return sorted(status.getPath().getName() for status in system.listStatus(location))
 
 
+@contextmanager
+def temporary_folder(spark: SparkSession, prefix: str) -> Iterator[str]:
+    """A path that starts with `prefix` and is in use by nothing else, removed after the block."""
+    folder = f"{prefix}{uuid.uuid4().hex}"
+    try:
+        yield folder
+    finally:
+        system, location = _locate(spark, folder)
+        system.delete(location, True)
+
+
 def put_file(spark: SparkSession, source: str, target: str) -> None:
     """Give the finished file `source` the name `target`, in place of an earlier edition."""
     hadoop = spark._jvm.org.apache.hadoop.fs
-    system, destination = locate(spark, target)
+    system, destination = _locate(spark, target)
     options = spark.sparkContext._gateway.new_array(hadoop.Options.Rename, 1)
     options[0] = hadoop.Options.Rename.OVERWRITE
     context = hadoop.FileContext.getFileContext(system.getUri(), spark._jsc.hadoopConfiguration())

@@ -212,17 +212,17 @@ class _HeavyKeys(NamedTuple):
 
 
 def _find_heavy_keys(rows: DataFrame, keys: Sequence[str]) -> _HeavyKeys:
-    """The keys with more than half of a task's fair share of the rows: at most two per task."""
+    """The keys with more than one task's fair share of the rows: at most one per task."""
     tasks = task_count(rows.sparkSession)
     min_rows = int(rows.sparkSession.conf.get(MIN_HEAVY_ROWS_SETTING, str(MIN_HEAVY_ROWS)))
     fraction = min(1.0, _SAMPLED_ROWS_PER_HEAVY_KEY / min_rows)
     sample = rows.select(F.xxhash64(*keys).alias("key_hash")).sample(fraction, seed=0)
     sizes = sample.groupBy("key_hash").agg((F.count("*") / fraction).alias("size"))
-    largest = sizes.where(F.col("size") > min_rows).orderBy(F.desc("size")).take(2 * tasks)
+    largest = sizes.where(F.col("size") > min_rows).orderBy(F.desc("size")).take(tasks)
     if not largest:
         return _HeavyKeys([], 1)
     fair_size = sample.count() / fraction / tasks
-    hashes = [key.key_hash for key in largest if key.size > fair_size / 2]
+    hashes = [key.key_hash for key in largest if key.size > fair_size]
     return _HeavyKeys(hashes, math.ceil(fair_size / _PIECES_PER_TASK))
 
 

@@ -13,7 +13,14 @@ from pyspark.sql import functions as F
 
 from flowline.operators.joins import lacking_key_in, lookup
 from flowline.operators.profiling import infer_types
-from flowline.operators.quality import broken_rule_names, first_failed_rule, passes, require_rows
+from flowline.operators.quality import (
+    broken_rule_names,
+    first_failed_rule,
+    passes,
+    raise_first_failure,
+    require_rows,
+    validate,
+)
 from flowline.operators.ranking import keep_last
 from flowline.operators.sequences import Sequences
 from flowline.plans.orders.processing import (
@@ -54,6 +61,18 @@ def read_deliveries(spark: SparkSession, path: str, multiline: bool = True) -> D
     return in_file_order.numbered("line_no").rows().select(*DELIVERY_ORDER, *ORDER_COLUMNS)
 
 
+def validate_files(typed: DataFrame, reports: str, enforce: bool) -> DataFrame:
+    """Write and return each raw-file rule's outcome for each file.
+
+    With `enforce`, a `ValidationError` then names the first bad file's first broken rule.
+    """
+    outcomes = validate(typed, RAW_FILE_SUITE, by=["file_name"]).drop("checked_rows")
+    report = write_parquet(outcomes, f"{reports}/raw_file_validation")
+    if enforce:
+        raise_first_failure(report, F.col("file_name"))
+    return report
+
+
 def file_verdicts(typed: DataFrame) -> DataFrame:
     """Each file's `initial_count`, and the `failed_rule` that rejects it whole, if any."""
     return typed.groupBy("file_name").agg(

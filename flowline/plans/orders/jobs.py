@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from flowline.errors import DataError
 from flowline.functions.times import DEFAULT_RUN_TIME, as_utc
 from flowline.operators.profiling import key_uniqueness, profile_text
-from flowline.operators.quality import raise_first_failure, validate
+from flowline.operators.quality import validate
 from flowline.operators.unions import union_all
 from flowline.plans.orders import daily_load, deliveries, reports, trends, warehouse
 from flowline.plans.orders.processing import (
@@ -20,7 +20,7 @@ from flowline.plans.orders.processing import (
     totals_by_customer,
     type_orders,
 )
-from flowline.plans.orders.rules import RAW_FILE_SUITE, STORED_ORDER_SUITE
+from flowline.plans.orders.rules import STORED_ORDER_SUITE
 from flowline.sources.catalog import load
 from flowline.sources.files import write_csv, write_parquet
 from flowline.sources.snapshots import snapshot_name
@@ -94,16 +94,9 @@ def orders_batch_transform(
 def raw_file_validation(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, *, enforce: bool = False
 ) -> DataFrame:
-    """Report each raw-file rule's outcome for each delivered file.
-
-    With `enforce`, fail after writing the report, naming the first bad file's first broken rule.
-    """
-    outcomes = validate(_typed_deliveries(spark, data_dir), RAW_FILE_SUITE, by=["file_name"])
-    folder = f"{output_folder(spark, out_dir)}/reports/raw_file_validation"
-    report = write_parquet(outcomes.drop("checked_rows"), folder)
-    if enforce:
-        raise_first_failure(report, F.col("file_name"))
-    return report
+    """Report each raw-file rule's outcome for each delivered file, or fail on a broken one."""
+    folder = f"{output_folder(spark, out_dir)}/reports"
+    return deliveries.validate_files(_typed_deliveries(spark, data_dir), folder, enforce)
 
 
 def source_table_snapshot(

@@ -131,11 +131,12 @@ def write_single_csv(rows: DataFrame, path: str, max_bytes: int = MAX_SINGLE_FIL
     sizes = (filesystem.size_in_bytes(spark, unquote(uri)) for uri in rows.inputFiles())
     if any(total > max_bytes for total in itertools.accumulate(sizes)):
         raise ValueError(f"over {max_bytes} bytes are too many for one file; use the parts")
-    parent, slash, name = path.rpartition("/")
-    staging = f"{parent}{slash}_{name}.staging"
-    overwriting(rows.coalesce(1)).options(**_CSV_OPTIONS, **_TIME_OPTIONS).csv(staging)
-    [part] = (file for file in filesystem.list_names(spark, staging) if file.startswith("part-"))
-    filesystem.put_file(spark, f"{staging}/{part}", path)
+    parent, slash, _ = path.rpartition("/")
+    with filesystem.temporary_folder(spark, f"{parent}{slash}_staging-") as staging:
+        rows.coalesce(1).write.options(**_CSV_OPTIONS, **_TIME_OPTIONS).csv(staging)
+        names = filesystem.list_names(spark, staging)
+        [part] = (name for name in names if name.startswith("part-"))
+        filesystem.put_file(spark, f"{staging}/{part}", path)
 
 
 def write_json(rows: DataFrame, folder: str) -> DataFrame:

@@ -14,7 +14,7 @@ from flowline import filesystem
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
-_made_in_block: ContextVar[list[str]] = ContextVar("made_in_block")
+_block_folder: ContextVar[str | None] = ContextVar("block_folder", default=None)
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -32,14 +32,9 @@ def shared_folder(spark: SparkSession) -> str:
     return context.getCheckpointDir()
 
 
-def new_folder(spark: SparkSession, label: str) -> str:
-    """Return an unused path under the shared folder."""
-    return f"{shared_folder(spark)}/flowline/{label}-{uuid.uuid4().hex}"
-
-
 def output_folder(spark: SparkSession, out_dir: str | None) -> str:
     """Return `out_dir`, or a new shared folder for a caller who named none."""
-    return out_dir or new_folder(spark, "run")
+    return out_dir or f"{shared_folder(spark)}/flowline-run-{uuid.uuid4().hex}"
 
 
 def materialize(rows: DataFrame) -> DataFrame:
@@ -49,24 +44,20 @@ def materialize(rows: DataFrame) -> DataFrame:
     true size of the result. Nothing is lost with an executor.
     """
     spark = rows.sparkSession
-    path = new_folder(spark, "scratch")
-    rows.write.mode("errorifexists").parquet(path)
-    _made_in_block.get([]).append(path)
+    path = f"{_block_folder.get() or shared_folder(spark)}/flowline-scratch-{uuid.uuid4().hex}"
+    rows.write.parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
 
 
 @contextmanager
 def short_lived_scratch(spark: SparkSession) -> Iterator[None]:
-    """Remove the folders that `materialize` creates inside the block when the block ends."""
-    made: list[str] = []
-    token = _made_in_block.set(made)
-    try:
-        yield
-    finally:
-        _made_in_block.reset(token)
-        for folder in made:
-            system, location = filesystem.locate(spark, folder)
-            system.delete(location, True)
+    """Give `materialize` a folder of its own for the length of the block, and remove it after."""
+    with filesystem.temporary_folder(spark, f"{shared_folder(spark)}/flowline-batch-") as folder:
+        token = _block_folder.set(folder)
+        try:
+            yield
+        finally:
+            _block_folder.reset(token)
 
 
 @contextmanager

@@ -55,6 +55,7 @@ def test_a_single_file_has_one_header_and_replaces_its_predecessor(spark, tmp_pa
     for size in (9, 3):
         stored = write_parquet(spark.range(size, numPartitions=3), str(tmp_path / "stored rows"))
         write_single_csv(stored, str(target))
+    assert not list(tmp_path.glob("_staging*"))
     with target.open() as lines:
         assert sorted(row["id"] for row in csv.DictReader(lines)) == ["0", "1", "2"]
     with pytest.raises(ValueError, match="too many for one file"):

@@ -1,4 +1,4 @@
-"""The Kafka mapping and options. No broker or connector takes part in these tests."""
+"""The Kafka mapping and options. No broker or real connector takes part in these tests."""
 
 import pytest
 

@@ -71,9 +71,9 @@ def test_delivered_files_are_validated_and_transformed(tmp_path, caplog):
     files = tmp_path / "inbox"
     files.mkdir()
     (files / "a.csv").write_text(f"{HEADER}1,7,5,\n1,7,6,\n")
-    assert run("validate_order_files", files=files, report=tmp_path / "report") == 0
+    assert run("validate_order_files", files=files, out_dir=tmp_path / "out") == 0
     (files / "b.csv").write_text(f"{HEADER}1,7,0,\n")
-    assert run("validate_order_files", files=files, report=tmp_path / "report") == EXIT_REJECTED
+    assert run("validate_order_files", files=files, out_dir=tmp_path / "out") == EXIT_REJECTED
     assert "b.csv: 1 row(s) break rule amount_range" in caplog.text
 
     result = tmp_path / "orders.csv"
