@@ -39,7 +39,7 @@ def load_orders(
     """Refresh a warehouse table from the shop's order table."""
     orders = read_source(spark, source, split_column)
     table = open_table(spark, warehouse, WAREHOUSE_SCHEMA)
-    run_daily_load(orders, OrderZones.under(out_dir), table, run_time)
+    run_daily_load(orders, OrderZones.under(out_dir, "orders"), table, run_time)
 
 
 def transform_order_files(
@@ -52,7 +52,7 @@ def transform_order_files(
 ) -> None:
     """Turn delivered CSV files into clean orders in the processed zone."""
     records = read_deliveries(spark, files, multiline)
-    transform_deliveries(records, OrderZones.under(out_dir), run_time, single_file)
+    transform_deliveries(records, OrderZones.under(out_dir, "deliveries"), run_time, single_file)
 
 
 def validate_order_files(

@@ -7,7 +7,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from flowline.functions.numbers import int_div
 from flowline.operators.sequences import Sequences
+from flowline.operators.unions import union_all
 
 
 def asof_join(
@@ -17,25 +19,34 @@ def asof_join(
     *,
     event_time: Column,
     fact_time: Column,
+    max_age: int,
     ties: Sequence[str] = (),
-    name: str = "match",
 ) -> DataFrame:
-    """Add to each event, as the struct `name`, its key's newest fact that is not after it.
+    """Add to each event, as the struct `match`, its key's newest fact of at most `max_age` before.
 
-    Among facts of the same time the greatest in `ties` wins. The struct is null without such a
-    fact. Both sides are merged into one timeline per key and the newest fact is carried along it,
+    Times are integers. Among facts of the same time the greatest in `ties` wins, and the struct is
+    null without any. Both sides are merged into timelines along which the newest fact is carried,
     so no candidate pairs are formed however many events and facts lie close together.
+
+    A timeline covers one period of `max_age`, with the facts of the period before it. That already
+    spreads a busy key over many tasks.
     """
-    values = F.struct(*(column for column in facts.columns if column not in keys))
-    offer = F.struct(fact_time.alias("_time"), *ties, values.alias("_values"))
-    timeline = events.withColumns({"_time": event_time, "_is_event": F.lit(True)}).unionByName(
-        facts.select(
-            *keys, fact_time.alias("_time"), F.lit(False).alias("_is_event"), offer.alias("_offer")
-        ),
-        allowMissingColumns=True,
+    time = F.col("_time")
+    period = int_div(time, max(max_age, 1))
+    values = F.struct(*(column for column in facts.columns if column not in keys)).alias("_values")
+    offers = facts.withColumn("_time", fact_time).select(
+        *keys,
+        F.explode(F.array(period, F.try_add(period, F.lit(1)))).alias("_period"),
+        time,
+        F.lit(False).alias("_is_event"),
+        F.struct(time, *ties, values).alias("_offer"),
+    )
+    requests = events.withColumn("_time", event_time).withColumns(
+        {"_period": period, "_is_event": F.lit(True)}
     )
-    carried = Sequences.of(timeline, keys, ["_time", "_is_event"]).running_max(
-        _newest=F.col("_offer")
+    timelines = Sequences.of(
+        union_all([requests, offers]), [*keys, "_period"], ["_time", "_is_event"]
     )
-    match = F.col("_newest")["_values"].alias(name)
-    return carried.rows().where("_is_event").select(*events.columns, match)
+    carried = timelines.running_max(_newest=F.col("_offer")).rows().where("_is_event")
+    match = F.when(time - F.col("_newest._time") <= max_age, F.col("_newest._values"))
+    return carried.select(*events.columns, match.alias("match"))

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 Centres = list[tuple[float, ...]]
 
-_GRID_CELLS = 128**2
+_GRID_CELLS = 64**2
 _STARTS = 24
 _MAX_PASSES = 200
 # Refinement ends when no more than this share of the points would change cluster.
@@ -24,8 +24,6 @@ _SETTLED_SHARE = 0.001
 
 def nearest_centre(columns: Sequence[str], centres: Centres) -> Column:
     """A struct with the squared `distance` to the nearest of `centres` and its `index`."""
-    if not centres:
-        return F.lit(None).cast("struct<distance: double, index: int>")
     choices = []
     for index, centre in enumerate(centres):
         gaps = [F.col(name) - value for name, value in zip(columns, centre)]
@@ -43,13 +41,13 @@ def k_means(
     order. Each pass scans `points`, so cache or store them.
     """
     centres = _starting_centres(points, columns, k, seed)
+    if not centres:
+        return F.lit(None).cast("int"), []
     while True:
-        if centres:
-            assignment, centres = _refine(points, columns, centres)
-        else:
-            return F.lit(None).cast("int"), []
+        assignment, centres = _refine(points, columns, centres)
         if len(centres) == k:
             return assignment, centres
+        # A cluster is missing; the point farthest from any centre starts it.
         distance = nearest_centre(columns, centres)["distance"].alias("_distance")
         farthest = points.agg(F.max(F.struct(distance, *columns))).first()[0]
         if farthest[0] == 0:

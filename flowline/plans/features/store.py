@@ -68,12 +68,11 @@ def features_as_of(
         ["device_id"],
         event_time=F.col("event_time"),
         fact_time=F.col("feature_time"),
+        max_age=max_age,
         ties=["write_id"],
     )
-    fresh = F.when(F.col("match.feature_time") >= F.col("event_time") - max_age, F.col("match"))
-    return matched.select(
-        *READING_FIELDS, *(fresh[name].alias(name) for name in ("feature_time", *FEATURES))
-    )
+    features = [f"match.{name}" for name in ("feature_time", *FEATURES)]
+    return matched.select(*READING_FIELDS, *features)
 
 
 def freshness(readings: DataFrame, writes: DataFrame, max_age: int = MAX_FEATURE_AGE) -> DataFrame:

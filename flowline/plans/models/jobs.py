@@ -8,7 +8,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flowline.functions.times import DEFAULT_RUN_TIME
-from flowline.operators.literals import literal_table
 from flowline.operators.regression import error_metrics, prediction_of
 from flowline.plans.features.store import current_features
 from flowline.plans.models import device_behaviour, device_regression
@@ -21,6 +20,7 @@ from flowline.plans.models.device_regression import (
 )
 from flowline.sources.catalog import load
 from flowline.sources.files import write_parquet
+from flowline.sources.models import model_terms
 from flowline.workspace import output_folder
 
 
@@ -69,8 +69,7 @@ def model_coefficients(spark: SparkSession, data_dir: str, out_dir: str | None =
     """Release the device regression, fitted to all labelled devices, and report its terms."""
     folder = f"{output_folder(spark, out_dir)}/models/release"
     model = device_regression.release(_examples(spark, data_dir), folder)
-    rows = [] if model is None else [(*term, model.examples) for term in model.terms()]
-    return literal_table(spark, "term string, coefficient double, examples bigint", rows)
+    return model_terms(spark, f"{folder}/model").where(F.lit(model is not None)).drop("term_no")
 
 
 def model_batch_scoring(

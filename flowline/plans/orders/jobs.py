@@ -68,7 +68,7 @@ def orders_daily_ingest(
     table = _warehouse_copy(spark, data_dir, out_dir)
     source = load(spark, data_dir, "source_orders")
     try:
-        daily_load.run_daily_load(source, OrderZones.under(out_dir), table, run_time)
+        daily_load.run_daily_load(source, OrderZones.under(out_dir, "orders"), table, run_time)
     except DataError as error:
         if enforce:
             raise
@@ -86,7 +86,7 @@ def orders_batch_transform(
     single_file: str | None = None,
 ) -> DataFrame:
     """Land the delivered records as raw CSV and turn them into clean, stamped orders."""
-    zones = OrderZones.under(output_folder(spark, out_dir))
+    zones = OrderZones.under(output_folder(spark, out_dir), "deliveries")
     landed = write_csv(load(spark, data_dir, "raw_orders"), zones.raw)
     return deliveries.transform_deliveries(landed, zones, run_time, single_file)
 

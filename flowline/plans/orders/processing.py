@@ -24,9 +24,9 @@ class OrderZones:
     reports: str
 
     @classmethod
-    def under(cls, root: str) -> OrderZones:
-        """The standard layout below one folder."""
-        return cls(f"{root}/raw/orders", f"{root}/processed/orders", f"{root}/reports")
+    def under(cls, root: str, feed: str) -> OrderZones:
+        """The standard layout for one `feed` of orders, below a folder that several can share."""
+        return cls(f"{root}/raw/{feed}", f"{root}/processed/{feed}", f"{root}/reports/{feed}")
 
 
 def type_orders(records: DataFrame) -> DataFrame:

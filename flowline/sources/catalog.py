@@ -11,7 +11,7 @@ import math
 from pyspark.sql import DataFrame, SparkSession
 
 from flowline import filesystem
-from flowline.sources.files import is_complete, stream_files, write_parquet
+from flowline.sources.files import is_complete, overwriting, stream_files
 
 SCHEMAS = {
     "source_orders": (
@@ -73,8 +73,10 @@ def stream_in_batches(
     """
     if filesystem.is_file(spark, _path(data_dir, table)):
         if not is_complete(spark, _path(staging_dir, table)):
-            parts = load(spark, data_dir, table).repartition(batches)
-            write_parquet(parts, _path(staging_dir, table))
+            rows = load(spark, data_dir, table)
+            rows_per_file = math.ceil(rows.count() / batches)
+            writer = overwriting(rows).option("maxRecordsPerFile", rows_per_file)
+            writer.parquet(_path(staging_dir, table))
         data_dir = staging_dir
     files = len(load(spark, data_dir, table).inputFiles())
     files_per_batch = max(1, math.ceil(files / batches))

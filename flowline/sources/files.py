@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import itertools
+import re
 import uuid
 from collections.abc import Mapping, Sequence
 from urllib.parse import unquote
@@ -33,6 +34,13 @@ def is_complete(spark: SparkSession, folder: str) -> bool:
     return filesystem.exists(spark, f"{folder}/_SUCCESS")
 
 
+def plain_name(name: str) -> str:
+    """`name`, after making sure that it can be part of a folder name and is no path or pattern."""
+    if not re.fullmatch(r"[\w.-]+", name):
+        raise ValueError(f"use only letters, digits, dots, dashes and underscores, not {name!r}")
+    return name
+
+
 def overwriting(rows: DataFrame) -> DataFrameWriter:
     """A writer that replaces a folder's content and marks it complete when done."""
     marker = "mapreduce.fileoutputcommitter.marksuccessfuljobs"
@@ -171,7 +179,7 @@ class BatchFolder:
 
     def append(self, rows: DataFrame, batch_key: str) -> None:
         """Write a batch, unless an earlier attempt has written all of it."""
-        folder = f"{self.path}/batch_key={batch_key}"
+        folder = f"{self.path}/batch_key={plain_name(batch_key)}"
         if not is_complete(self.spark, folder):
             overwriting(rows).save(folder, self.file_format)
 

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from flowline.operators.literals import literal_table
 from flowline.operators.regression import LinearModel
@@ -17,10 +17,17 @@ def save_model(spark: SparkSession, model: LinearModel, folder: str) -> None:
     write_parquet(literal_table(spark, MODEL_SCHEMA, rows), folder)
 
 
+def model_terms(spark: SparkSession, folder: str) -> DataFrame:
+    """The table of the model stored in `folder`; it is empty if there is none."""
+    stored = [folder] if is_complete(spark, folder) else []
+    return spark.read.schema(MODEL_SCHEMA).parquet(*stored)
+
+
 def load_model(spark: SparkSession, folder: str) -> LinearModel | None:
     """The model stored in `folder`, if there is one."""
-    if not is_complete(spark, folder):
+    rows = sorted(model_terms(spark, folder).collect())
+    if not rows:
         return None
-    intercept, *terms = sorted(spark.read.schema(MODEL_SCHEMA).parquet(folder).collect())
+    intercept, *terms = rows
     weights = {term.term: term.coefficient for term in terms}
     return LinearModel(intercept.coefficient, weights, intercept.examples)

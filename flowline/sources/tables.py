@@ -21,7 +21,7 @@ from flowline.operators.cleaning import conform
 from flowline.operators.joins import having_key_in
 from flowline.operators.literals import literal_table
 from flowline.operators.ranking import keep_last
-from flowline.sources.files import is_complete, overwriting
+from flowline.sources.files import is_complete, overwriting, plain_name
 
 COMPACT_EVERY = 8
 
@@ -78,17 +78,13 @@ class VersionedTable:
         """The rows that one batch wrote."""
         return self._scan(self._parts_of(batch_key))
 
-    def has_batch(self, batch_key: str) -> bool:
-        """Whether a batch is already in the table."""
-        return bool(self._parts_of(batch_key))
-
     def replace(self, rows: DataFrame) -> None:
         """Make `rows` the whole content."""
-        self._write(rows, _Part(0, self.version(), "full"))
+        self._write(self._merged(rows), _Part(0, self.version(), "full"))
 
     def append(self, rows: DataFrame, batch_key: str | None = None) -> None:
         """Add `rows`, unless the batch `batch_key` is already in the table."""
-        if batch_key is not None and self.has_batch(batch_key):
+        if batch_key is not None and self._parts_of(plain_name(batch_key)):
             return
         version = self.version()
         self._write(rows, _Part(version, version, batch_key or "write"))
@@ -168,6 +164,8 @@ class MergeTable(VersionedTable):
 
     def read(self, among: DataFrame | None = None) -> DataFrame:
         """The current rows, or only those that match `among` in its columns, which are keys."""
+        if among is not None and not set(among.columns) <= set(self.keys):
+            raise ValueError(f"rows can be picked only by their keys, {list(self.keys)}")
         parts = self._live_parts()
         rows = self._scan(parts)
         if among is not None and parts:
@@ -202,10 +200,6 @@ class UpsertTable:
         """How many writes have completed; 0 for a table that does not exist yet."""
         return self._changes.version()
 
-    def has_batch(self, batch_key: str) -> bool:
-        """Whether a batch is already in the table."""
-        return self._changes.has_batch(batch_key)
-
     def read(self, among: DataFrame | None = None) -> DataFrame:
         """The current rows, or only those that match `among` in its columns, which are keys."""
         return _present(self._changes.read(among))

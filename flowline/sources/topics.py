@@ -11,6 +11,8 @@ from pyspark.sql import functions as F
 from flowline.sources.files import BatchFolder
 from flowline.sources.tables import Sink
 
+CONNECTOR = "kafka"
+
 # The order in which messages count as having arrived, across all partitions.
 MESSAGE_ORDER = ("arrived_at", "partition_no", "log_offset")
 MESSAGE_ORDER_SCHEMA = "arrived_at timestamp, partition_no bigint, log_offset bigint"
@@ -30,12 +32,12 @@ class KafkaTopic:
 
     def stream(self, starting_offsets: str = "latest") -> DataFrame:
         """Subscribe. A job that has a checkpoint goes on from there instead."""
-        reader = self.spark.readStream.format("kafka")
+        reader = self.spark.readStream.format(CONNECTOR)
         return from_kafka_records(reader.options(**self.read_options(starting_offsets)).load())
 
     def read(self) -> DataFrame:
         """All messages that the topic still holds."""
-        reader = self.spark.read.format("kafka")
+        reader = self.spark.read.format(CONNECTOR)
         return from_kafka_records(reader.options(**self.read_options("earliest")).load())
 
     def read_options(self, starting_offsets: str) -> dict[str, str]:
@@ -56,7 +58,8 @@ class KafkaTopic:
         header.
         """
         options = {"kafka.bootstrap.servers": self.servers, "topic": self.name, **self.options}
-        to_kafka_records(rows, batch_key).write.format("kafka").options(**options).save()
+        writer = to_kafka_records(rows, batch_key).write.format(CONNECTOR).mode("append")
+        writer.options(**options).save()
 
 
 def from_kafka_records(records: DataFrame) -> DataFrame:

@@ -1,8 +1,8 @@
 """Structured Streaming jobs.
 
-Device clocks can be days behind or centuries ahead, so no job sets a watermark: one fast clock
-would make Spark drop every honest reading as late. State that would then grow without bound is kept
-in tables on shared storage instead of on the executors.
+Device clocks can be days behind or centuries ahead, so no job sets a watermark on them: one fast
+clock would make Spark drop every honest reading as late. State that would then grow without bound
+is kept in tables on shared storage instead of on the executors.
 
 Every job gives the same result however its input is cut into batches, in whatever order those
 arrive and wherever it is stopped and restarted.

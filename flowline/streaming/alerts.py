@@ -192,8 +192,10 @@ class AnomalyBatteryJoin(StreamJob):
             ["device_id"],
             event_time=F.col("event_time"),
             fact_time=F.col("event_time"),
+            max_age=self.lookback,
             ties=["battery_time", "write_id"],
         )
+        # Points were rounded up to whole seconds, so the match may be a fraction too old.
         recent = F.unix_seconds("match.battery_time") >= F.col("event_time") - self.lookback
         battery = F.when(recent, F.col("match"))
         columns = {name: battery[name] for name in ("battery_time", "battery_level")}

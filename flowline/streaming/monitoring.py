@@ -7,7 +7,6 @@ import time
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from flowline.functions.times import utc_hour
 from flowline.plans.sensors.readings import ANOMALY_THRESHOLD, decode_readings, is_anomaly
 from flowline.sources.tables import UpsertTable, VersionedTable
 from flowline.streaming.base import StreamJob
@@ -36,15 +35,22 @@ class QualityMonitor(StreamJob):
     """Count traffic, errors and anomalies per topic partition and hour of arrival.
 
     That is little enough to live in Spark's state store, which passes on the changed counters.
+    On a live topic, whose arrival times can be trusted, `close_after` (such as "1 day") lets Spark
+    forget the hours that lie further back; messages for those are then no longer counted.
     """
 
     output_mode = "update"
 
     def __init__(
-        self, spark: SparkSession, folder: str, threshold: float = ANOMALY_THRESHOLD
+        self,
+        spark: SparkSession,
+        folder: str,
+        threshold: float = ANOMALY_THRESHOLD,
+        close_after: str | None = None,
     ) -> None:
         super().__init__(spark, folder)
         self.threshold = threshold
+        self.close_after = close_after
         self.counters = UpsertTable(
             spark,
             f"{folder}/counters",
@@ -53,11 +59,14 @@ class QualityMonitor(StreamJob):
         )
 
     def prepare(self, source: DataFrame) -> DataFrame:
+        if self.close_after is not None:
+            source = source.withWatermark("arrived_at", self.close_after)
         return (
             decode_readings(source)
             .withColumn("outcome", outcome())
-            .groupBy("partition_no", utc_hour(F.col("arrived_at")).alias("arrival_hour"))
+            .groupBy("partition_no", F.window("arrived_at", "1 hour"))
             .agg(*_counters(self.threshold))
+            .withColumn("arrival_hour", F.col("window.start"))
         )
 
     def process(self, batch: DataFrame, batch_key: str) -> None:

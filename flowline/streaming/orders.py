@@ -71,9 +71,10 @@ class LiveCustomerTotals(StreamJob):
         with cached(batch):
             before = self.orders.read(among=batch.select("order_id"))
             after = keep_last(before.unionByName(batch), ["order_id"], DELIVERY_ORDER)
-            # The ledger goes first: its entries can be worked out only while the orders are old.
-            self.ledger.append(_entries(after, 1).union(_entries(before, -1)), batch_key)
-            self.orders.upsert(after, batch_key)
+            with cached(after):
+                # The ledger goes first: a replay can work out its entries only from the old orders.
+                self.ledger.append(_entries(after, 1).union(_entries(before, -1)), batch_key)
+                self.orders.upsert(after, batch_key)
 
     def result(self) -> DataFrame:
         outsize = F.coalesce(F.col("outsize_amount") * F.col("order_count"), F.lit(0.0))

@@ -32,21 +32,22 @@ def test_a_hot_key_is_split_when_the_table_is_too_large_to_broadcast(spark):
 
 
 @pytest.mark.usefixtures("cut_heavy_keys")
-def test_asof_join_takes_the_newest_fact_up_to_the_event(spark):
-    events = [(1, time) for time in range(60)] + [(1, 10), (2, 99)]
-    facts = [(1, 10, 2, "b"), (1, 10, 1, "z"), (1, 50, 0, "c"), (3, 0, 0, "other")]
+def test_asof_join_takes_the_newest_fact_that_is_neither_later_nor_too_old(spark):
+    events = [(1, time) for time in range(-40, 80)] + [(1, 10), (2, 99)]
+    facts = [(1, 10, 2, "b"), (1, 10, 1, "z"), (1, 50, 0, "c"), (1, -30, 0, "a"), (3, 0, 0, "x")]
+    winners = {-30: "a", 10: "b", 50: "c"}
+    labels = {since + age: label for since, label in winners.items() for age in range(26)}
     joined = asof_join(
         frame(spark, "key int, time int", events),
         frame(spark, "key int, since int, revision int, label string", facts),
         ["key"],
         event_time=F.col("time"),
         fact_time=F.col("since"),
+        max_age=25,
         ties=["revision"],
     )
-    assert_rows(
-        joined.select("key", "time", "match.label"),
-        [(k, t, None if k == 2 or t < 10 else "b" if t < 50 else "c") for k, t in events],
-    )
+    expected = [(key, time, labels.get(time)) for key, time in events]
+    assert_rows(joined.select("key", "time", "match.label"), expected)
 
 
 def test_deduplication_ranks_nulls_lowest_and_breaks_ties_by_the_other_columns(spark):

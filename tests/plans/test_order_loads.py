@@ -43,7 +43,7 @@ def warehouse(spark, tmp_path):
 
 
 def test_daily_load_fills_every_zone_and_can_be_repeated(spark, tmp_path, warehouse):
-    zones = OrderZones.under(str(tmp_path))
+    zones = OrderZones.under(str(tmp_path), "orders")
     for _ in range(2):
         run_daily_load(frame(spark, "source_orders", SHOP_ORDERS), zones, warehouse, NOW)
     assert_rows(warehouse.read(), [(*order[:3], NOW) for order in SHOP_ORDERS])
@@ -66,7 +66,7 @@ def test_a_rejected_batch_leaves_the_warehouse(
 ):
     source = frame(spark, "source_orders", orders)
     with pytest.raises(error, match=reason):
-        run_daily_load(source, OrderZones.under(str(tmp_path)), warehouse, NOW)
+        run_daily_load(source, OrderZones.under(str(tmp_path), "orders"), warehouse, NOW)
     assert_rows(warehouse.read(), [OLD_ORDER])
     assert (tmp_path / "raw").exists() == landed
 
@@ -89,16 +89,17 @@ def test_batch_transform_reports_rejected_files_totals_and_counts(spark, tmp_pat
     data_dir, out = write_tables(tmp_path / "in", raw_orders=RECORDS), str(tmp_path / "out")
     orders = jobs.orders_batch_transform(spark, data_dir, out, single_file=f"{out}/orders.csv")
     assert_rows(orders, [(1, 8, 20.0, None, NOW), (2, 7, 0.0, " today\n", NOW)])
-    assert_rows(read_csv(spark, f"{out}/orders.csv"), read_csv(spark, f"{out}/processed/orders"))
+    zones = OrderZones.under(out, "deliveries")
+    assert_rows(read_csv(spark, f"{out}/orders.csv"), read_csv(spark, zones.processed))
     assert_rows(
-        spark.read.parquet(f"{out}/reports/file_verdicts"),
+        spark.read.parquet(f"{zones.reports}/file_verdicts"),
         [("a.csv", 2, None), ("b.csv", 1, None), ("c.csv", 2, "customer_id_range")],
     )
     assert_rows(
-        spark.read.parquet(f"{out}/reports/row_counts"),
+        spark.read.parquet(f"{zones.reports}/row_counts"),
         [("a.csv", 2, 0, 1, 1, 1), ("b.csv", 1, 0, 0, 1, 0), ("c.csv", 2, 2, 0, 0, 0)],
     )
-    assert_rows(spark.read.parquet(f"{out}/reports/customer_totals"), [(7, 0.0, 1), (8, 20.0, 1)])
+    assert_rows(spark.read.parquet(f"{zones.reports}/customer_totals"), [(7, 0.0, 1), (8, 20.0, 1)])
 
 
 def test_quarantine_keeps_the_delivered_text_and_lets_the_rest_pass(spark, tmp_path):

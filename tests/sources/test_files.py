@@ -98,3 +98,5 @@ def test_a_batch_folder_takes_each_batch_once_and_hides_torn_ones(spark, tmp_pat
     assert folder.read().count() == 2
     folder.append(spark.range(2), "b")
     assert folder.read().count() == 4
+    with pytest.raises(ValueError, match="only letters"):
+        folder.append(spark.range(2), "b/../..")

@@ -39,6 +39,8 @@ def test_newest_wins_whatever_the_order_of_batches(spark, tmp_path):
     table.append(frame(spark, SCHEMA, [(1, 3), (None, 2), (2, 0)]))
     assert_rows(table.read(), [(1, 5), (None, 2), (2, 0)])
     assert_rows(table.read(among=frame(spark, "key int", [(None,), (None,)])), [(None, 2)])
+    with pytest.raises(ValueError, match="only by their keys"):
+        table.read(among=frame(spark, "value int", [(3,)]))
 
 
 def test_upserts_and_deletes_survive_compaction(spark, tmp_path, monkeypatch):

@@ -1,15 +1,82 @@
 """The Kafka mapping and options. No broker or real connector takes part in these tests."""
 
+import json
+import uuid
+from pathlib import Path
+
 import pytest
+from pyspark.sql.datasource import (
+    DataSource,
+    DataSourceWriter,
+    SimpleDataSourceStreamReader,
+    WriterCommitMessage,
+)
 
+from flowline.sources import topics
 from flowline.sources.jdbc import JdbcTable
-from flowline.sources.locations import open_table, open_topic
+from flowline.sources.locations import open_table, open_topic, subscribe
 from flowline.sources.topics import from_kafka_records, to_kafka_records
+from flowline.streaming.enrichment import Enrichment, SnapshotCache
 from tests.support import assert_rows, at, frame, settings
 
 KAFKA_RECORD = "key binary, value binary, partition int, offset bigint, timestamp timestamp"
 
 
+class OneMessage(SimpleDataSourceStreamReader):
+    def initialOffset(self):
+        return {"next": 0}
+
+    def read(self, start):
+        records = [(None, b'{"device_id": 1, "reading_value": 20}', 0, 0, at(5))]
+        return iter(records[start["next"] :]), {"next": 1}
+
+    def readBetweenOffsets(self, start, end):
+        return self.read(start)[0]
+
+
+class FilePerMessage(DataSourceWriter):
+    def __init__(self, options):
+        self.prefix = f"{options['outbox']}/{options['topic']}"
+
+    def write(self, records):
+        for record in records:
+            Path(f"{self.prefix}-{uuid.uuid4()}").write_bytes(record.value)
+        return WriterCommitMessage()
+
+
+class FakeKafka(DataSource):
+    """A source and sink with the connector's columns."""
+
+    @classmethod
+    def name(cls):
+        return "fake_kafka"
+
+    def schema(self):
+        return KAFKA_RECORD
+
+    def simpleStreamReader(self, schema):
+        return OneMessage()
+
+    def writer(self, schema, overwrite):
+        return FilePerMessage(self.options)
+
+
+def test_a_job_runs_from_topic_to_topic(spark, tmp_path, monkeypatch):
+    spark.dataSource.register(FakeKafka)
+    monkeypatch.setattr(topics, "CONNECTOR", FakeKafka.name())
+    processed = topics.KafkaTopic(spark, "host", "processed", {"outbox": str(tmp_path)})
+    features = frame(spark, "feature_writes", [(1, 1, 30.0, 80.0, 0)])
+    cache = SnapshotCache(spark, str(tmp_path / "cache"), lambda: features)
+    job = Enrichment(spark, str(tmp_path), cache, processed)
+    query = job.start(subscribe(spark, "kafka://host/readings"), interval="100 milliseconds")
+    try:
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    [published] = tmp_path.glob("processed-*")
+    assert list(json.loads(published.read_text()).values()) == [1, 20.0, 0.25, 30.0]
+
+
 def test_kafka_records_become_messages_and_back(spark):
     records = frame(spark, KAFKA_RECORD, [(None, "é".encode(), 2, 2**40, at(5))])
     messages = from_kafka_records(records)

@@ -18,6 +18,7 @@ from flowline.streaming.features import FeatureUpkeep
 from flowline.streaming.gate import ReadingGate
 from flowline.streaming.hourly_enrichment import HourlyEnrichment
 from flowline.streaming.ingest import SensorIngest
+from flowline.streaming.monitoring import QualityMonitor
 from flowline.streaming.orders import LiveCustomerTotals
 from flowline.streaming.sql import STREAM_QUALITY_MONITOR
 from tests.support import assert_rows, at, frame, run_sql, write_tables
@@ -76,7 +77,16 @@ def test_progress_metrics_account_for_every_message(spark, awkward_dir):
     assert (progress[["processing_seconds", "messages_per_second"]] > 0).all(axis=None)
 
 
-def test_the_gate_judges_closed_hours_and_takes_back_a_lot_that_turns_bad(spark, tmp_path):
+def test_the_quality_monitor_can_close_old_hours(spark, tmp_path):
+    job = QualityMonitor(spark, str(tmp_path / "out"), close_after="1 hour")
+    for seconds in ([1, 9000], [2, 9001]):
+        messages = frame(spark, "sensor_messages", [message(second, 1, 50) for second in seconds])
+        messages.write.mode("append").parquet(str(tmp_path / "sensor_messages.parquet"))
+        counters = job.catch_up(stream(spark, str(tmp_path), "sensor_messages"))
+    assert_rows(counters.select("arrival_hour", "messages"), [(at(0), 1), (at(7200), 2)])
+
+
+def test_the_gate_decides_closed_hours_and_takes_back_a_lot_that_turns_bad(spark, tmp_path):
     gate = ReadingGate(spark, str(tmp_path), grace=timedelta(minutes=10))
 
     def receive(event_id, second, value):

@@ -1,3 +1,4 @@
+from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
@@ -20,17 +21,26 @@ def test_a_block_removes_its_own_scratch_and_no_other(spark):
     assert filesystem.exists(spark, lasting) and not filesystem.exists(spark, passing)
 
 
-def cluster_session(master, settings):
-    context = SimpleNamespace(master=master, getCheckpointDir=lambda: None)
+def stub_session(master, settings):
+    folders = [None]
+    context = SimpleNamespace(
+        master=master, getCheckpointDir=lambda: folders[-1], setCheckpointDir=folders.append
+    )
     return SimpleNamespace(sparkContext=context, conf=settings)
 
 
 def test_the_shared_folder_is_the_one_the_cluster_names():
-    session = cluster_session("yarn", {"spark.checkpoint.dir": "hdfs:///checkpoints/"})
+    session = stub_session("yarn", {"spark.checkpoint.dir": "hdfs:///checkpoints/"})
     assert shared_folder(session) == "hdfs:///checkpoints"
 
 
+def test_a_local_session_without_the_setting_gets_a_temporary_folder():
+    session = stub_session("local[2]", {})
+    assert Path(shared_folder(session)).is_dir()
+    assert shared_folder(session) == shared_folder(session)
+
+
 @pytest.mark.parametrize("master", ["yarn", "local-cluster[2,1,1024]"])
 def test_a_cluster_never_falls_back_to_a_local_folder(master):
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
-        shared_folder(cluster_session(master, {}))
+        shared_folder(stub_session(master, {}))
