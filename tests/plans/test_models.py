@@ -37,6 +37,8 @@ def design(table, columns):
 
 def predictions(examples, training):
     inputs = design(examples, FEATURES)
+    # Beside huge features, numpy would take the unscaled intercept for rounding noise.
+    inputs /= np.abs(inputs[training]).max(axis=0)
     return inputs @ np.linalg.lstsq(inputs[training], examples.label_value[training])[0]
 
 
@@ -50,26 +52,27 @@ def test_the_split_covers_the_examples_and_is_written_as_two_sets(spark, data_di
     assert written.count() == (result.split == "train").sum()
 
 
-def test_training_never_sees_the_test_devices_and_records_its_run(
-    spark, larger_sample_dir, tmp_path
-):
-    examples = examples_of(larger_sample_dir)
+def test_training_never_sees_the_test_devices_and_records_its_run(spark, data_dir, tmp_path):
+    examples = examples_of(data_dir)
     job = JOBS["device_model_training"]
-    result = by_device(job(spark, larger_sample_dir, str(tmp_path), seed=7).toPandas())
+    result = by_device(job(spark, data_dir, str(tmp_path), seed=7, test_share=0.4).toPandas())
     test = result.split == "test"
     mse = ((result.label_value - result.prediction)[test] ** 2).mean()
     r2_score = 1 - mse / result.label_value[test].var(ddof=0)
     assert list(result.prediction) == pytest.approx(predictions(examples, ~test))
     assert (result.mse[0], result.r2_score[0]) == pytest.approx((mse, r2_score))
-    assert r2_score > 0.5
 
     folder = f"{tmp_path}/models/device_regression"
     [record] = spark.read.parquet(f"{folder}/metrics").collect()
-    assert record == pytest.approx(("LinearRegression", 7, 0.2, test.sum(), mse, r2_score))
+    assert record == pytest.approx(("LinearRegression", 7, 0.4, test.sum(), mse, r2_score))
     saved = [value for _, value in load_model(spark, f"{folder}/model").terms()]
     assert list(result.prediction) == pytest.approx(design(examples, FEATURES) @ saved)
 
 
+def test_the_model_explains_most_of_the_held_out_labels(spark, larger_sample_dir):
+    assert JOBS["device_model_training"](spark, larger_sample_dir).first().r2_score > 0.5
+
+
 def test_collinear_features_give_no_model(spark, tmp_path):
     data_dir = write_tables(
         tmp_path / "in",
@@ -97,10 +100,10 @@ def test_cross_validation_predicts_each_fold_from_the_others(spark, data_dir, tm
         assert rows.fold_mse.values == pytest.approx(((rows.label_value - expected) ** 2).mean())
 
 
-def test_the_stream_trains_on_its_own_features(spark, larger_sample_dir, tmp_path):
-    examples = examples_of(larger_sample_dir, DEVICE_FEATURE_STREAM)
+def test_the_stream_trains_on_its_own_features(spark, data_dir, tmp_path):
+    examples = examples_of(data_dir, DEVICE_FEATURE_STREAM)
     job = JOBS["stream_to_trained_model"]
-    result = by_device(job(spark, larger_sample_dir, str(tmp_path)).toPandas())
+    result = by_device(job(spark, data_dir, str(tmp_path)).toPandas())
     assert result[examples.columns].values == pytest.approx(examples.values)
     assert list(result.prediction) == pytest.approx(predictions(examples, result.split == "train"))
     assert spark.read.parquet(f"{tmp_path}/models/stream_regression/metrics").count() == 1
