@@ -15,6 +15,11 @@ def all_of(conditions: Iterable[Column]) -> Column:
     return reduce(operator.and_, conditions, F.lit(True))
 
 
+def any_of(conditions: Iterable[Column]) -> Column:
+    """True when at least one condition holds."""
+    return reduce(operator.or_, conditions, F.lit(False))
+
+
 def first_label(cases: Iterable[tuple[Column, object]]) -> Column:
     """The label of the first `(condition, label)` pair that holds, or null."""
     return F.coalesce(*(F.when(condition, label) for condition, label in cases), F.lit(None))

@@ -4,9 +4,10 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from flowline.functions.logic import any_of
 from flowline.workspace import materialize
 
 
@@ -22,15 +23,35 @@ def lookup(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "lef
     return rows.join(table.withColumnsRenamed(aliases), matches, how).drop(*aliases.values())
 
 
-def having_key_in(rows: DataFrame, others: DataFrame, on: Sequence[str]) -> DataFrame:
+def having_key_in(
+    rows: DataFrame, others: DataFrame, on: Sequence[str], time_column: str | None = None
+) -> DataFrame:
     """The rows of a large table whose key occurs in `others`.
 
     The keys are stored first. Knowing their size before it plans the join, Spark broadcasts them
-    if they are few, and the table is filtered in its scan instead of being shuffled.
+    if they are few, and the table is filtered in its scan instead of being shuffled. If the key
+    includes `time_column`, which is never null, the scan also skips the times that no key has.
     """
-    return lookup(rows, materialize(others.select(*on).distinct()), on, "left_semi")
+    keys = materialize(others.select(*on).distinct())
+    if time_column in on:
+        rows = rows.where(_within_ranges(keys, time_column))
+    return lookup(rows, keys, on, "left_semi")
 
 
 def lacking_key_in(rows: DataFrame, others: DataFrame, on: Sequence[str]) -> DataFrame:
     """The rows whose key does not occur in `others`."""
     return lookup(rows, others.select(*on).distinct(), on, "left_anti")
+
+
+def _within_ranges(keys: DataFrame, column: str) -> Column:
+    """Literal ranges that cover every value of an integer column, few enough to push down.
+
+    One wrong clock would stretch a single range over all of history. So values are grouped by the
+    order of magnitude of their distance from the median, which gives about forty ranges at most.
+    """
+    value = F.col(column)
+    median = keys.agg(F.percentile_approx(value, 0.5)).first()[0]
+    distance = value.cast("double") - F.lit(median)
+    magnitude = F.signum(distance) * F.ceil(F.log10(F.abs(distance) + 1))
+    ranges = keys.groupBy(magnitude).agg(F.min(value), F.max(value)).collect()
+    return any_of(value.between(low, high) for _, low, high in ranges)

@@ -58,21 +58,35 @@ class _Part(NamedTuple):
 
 
 class VersionedTable:
-    """A table of the DDL `schema` that is appended to or replaced whole."""
+    """A table of the DDL `schema` that is appended to or replaced whole.
 
-    def __init__(self, spark: SparkSession, path: str, schema: str) -> None:
+    Files are sorted by the integer `time_column`, if there is one, so that picking rows by it
+    reads only those times however long the table's history is.
+    """
+
+    def __init__(
+        self, spark: SparkSession, path: str, schema: str, time_column: str | None = None
+    ) -> None:
         self.spark = spark
         self.path = path
         self.schema = schema
+        self.time_column = time_column
 
     def version(self) -> int:
         """How many writes have completed; 0 for a table that does not exist yet."""
         parts = self._live_parts()
         return parts[0].last + 1 if parts else 0
 
-    def read(self) -> DataFrame:
-        """The rows as of now; later writes do not change the returned DataFrame."""
-        return self._scan(self._live_parts())
+    def read(self, among: DataFrame | None = None) -> DataFrame:
+        """The current rows, or only those that match a row of `among` in its columns.
+
+        Later writes do not change the returned DataFrame.
+        """
+        parts = self._live_parts()
+        rows = self._scan(parts)
+        if among is not None and parts:
+            rows = having_key_in(rows, among, among.columns, self.time_column)
+        return self._merged(rows) if len(parts) > 1 else rows
 
     def read_batch(self, batch_key: str) -> DataFrame:
         """The rows that one batch wrote."""
@@ -140,7 +154,10 @@ class VersionedTable:
         return self.spark.read.schema(self.schema).parquet(*map(self._folder, parts))
 
     def _write(self, rows: DataFrame, part: _Part) -> None:
-        overwriting(conform(rows, self.schema)).parquet(self._folder(part))
+        rows = conform(rows, self.schema)
+        if self.time_column is not None:
+            rows = rows.sortWithinPartitions(self.time_column)
+        overwriting(rows).parquet(self._folder(part))
 
 
 class MergeTable(VersionedTable):
@@ -157,8 +174,9 @@ class MergeTable(VersionedTable):
         schema: str,
         keys: Sequence[str],
         merge: Callable[[DataFrame], DataFrame],
+        time_column: str | None = None,
     ) -> None:
-        super().__init__(spark, path, schema)
+        super().__init__(spark, path, schema, time_column)
         self.keys = keys
         self.merge = merge
 
@@ -166,11 +184,7 @@ class MergeTable(VersionedTable):
         """The current rows, or only those that match `among` in its columns, which are keys."""
         if among is not None and not set(among.columns) <= set(self.keys):
             raise ValueError(f"rows can be picked only by their keys, {list(self.keys)}")
-        parts = self._live_parts()
-        rows = self._scan(parts)
-        if among is not None and parts:
-            rows = having_key_in(rows, among, among.columns)
-        return self.merge(rows) if len(parts) > 1 else rows
+        return super().read(among)
 
     def append(self, rows: DataFrame, batch_key: str | None = None, merged: bool = False) -> None:
         """Merge `rows` into the table. `merged` says that they are one per key already."""

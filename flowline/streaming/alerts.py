@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from flowline.functions.numbers import floor_to, int_div
 from flowline.functions.times import MICROS, epoch_hour
 from flowline.operators.asof import asof_join
-from flowline.operators.joins import having_key_in
 from flowline.operators.sequences import Sequences
 from flowline.operators.unions import union_all
 from flowline.plans.sensors.fleet import LATE_AFTER
@@ -52,6 +51,7 @@ class AnomalyBursts(StreamJob):
             f"{window}, event_id string, reading_value double",
             [*self.keys, "event_id"],
             self._peak_per_event,
+            time_column="window_start",
         )
         self.alerts = UpsertTable(
             spark, f"{folder}/alerts", f"{window}, anomalies bigint, peak_reading double", self.keys
@@ -149,7 +149,10 @@ class AnomalyBatteryJoin(StreamJob):
         self.lookback = lookback
         battery = "battery_time timestamp, battery_level double"
         self.events = Journal(
-            spark, f"{folder}/events", f"{READING_SCHEMA}, {battery}, write_id bigint, slot bigint"
+            spark,
+            f"{folder}/events",
+            f"{READING_SCHEMA}, {battery}, write_id bigint, slot bigint",
+            time_column="slot",
         )
         self.joined = UpsertTable(
             spark, f"{folder}/joined", f"{ROW_ID_SCHEMA}, {READING_SCHEMA}, {battery}", ROW_ID
@@ -209,5 +212,4 @@ class AnomalyBatteryJoin(StreamJob):
         if not self.events.has_past():
             return arrived
         slots = F.array(*(F.try_add("slot", F.lit(shift * self.lookback)) for shift in shifts))
-        wanted = arrived.select("device_id", F.explode(slots).alias("slot"))
-        return having_key_in(self.events.read(), wanted, ["device_id", "slot"])
+        return self.events.read(among=arrived.select("device_id", F.explode(slots).alias("slot")))

@@ -9,16 +9,17 @@ from pyspark.sql import functions as F
 
 from flowline.functions.times import HOUR, epoch_hour
 from flowline.operators.cleaning import require_fields
-from flowline.operators.joins import lacking_key_in, lookup
+from flowline.operators.joins import lookup
 from flowline.operators.quality import first_broken_rule_no, rule_name
 from flowline.plans.sensors.readings import RANGE_RULES, READING_FIELDS, READING_SCHEMA
-from flowline.sources.tables import MergeTable, UpsertTable
+from flowline.sources.tables import MergeTable, UpsertTable, VersionedTable
 from flowline.streaming.base import StreamJob
 from flowline.streaming.journal import ROW_ID, ROW_ID_SCHEMA, Journal
 from flowline.workspace import materialize
 
 _LOT = ("device_id", "hour")
-_LOT_SCHEMA = "device_id bigint, hour bigint, row_count bigint"
+_LOT_SCHEMA = "device_id bigint, hour bigint, row_count bigint, rule_no int, last_arrival bigint"
+_HELD_SCHEMA = f"{READING_SCHEMA}, arrived_at timestamp, hour bigint"
 
 
 def _tally(lots: DataFrame) -> DataFrame:
@@ -29,6 +30,10 @@ def _tally(lots: DataFrame) -> DataFrame:
     )
 
 
+def _with_failed_rule(lots: DataFrame) -> DataFrame:
+    return lots.withColumn("failed_rule", rule_name(RANGE_RULES, F.col("rule_no")))
+
+
 class ReadingGate(StreamJob):
     """Hold back each lot, a device's readings of one arrival hour, until it is complete.
 
@@ -40,12 +45,10 @@ class ReadingGate(StreamJob):
     def __init__(self, spark: SparkSession, folder: str, grace: timedelta | None = None) -> None:
         super().__init__(spark, folder)
         self.grace = grace
-        held = f"{READING_SCHEMA}, arrived_at timestamp, hour bigint"
-        decided = f"{ROW_ID_SCHEMA}, {held}"
-        self.held = Journal(spark, f"{folder}/held", held)
-        tallies = f"{_LOT_SCHEMA}, rule_no int, last_arrival bigint"
-        self.lots = MergeTable(spark, f"{folder}/lots", tallies, _LOT, _tally)
-        self.decided = UpsertTable(spark, f"{folder}/decided", _LOT_SCHEMA, _LOT)
+        self.held = Journal(spark, f"{folder}/held", _HELD_SCHEMA)
+        self.lots = MergeTable(spark, f"{folder}/lots", _LOT_SCHEMA, _LOT, _tally, "hour")
+        self.undecided = VersionedTable(spark, f"{folder}/undecided", _LOT_SCHEMA)
+        decided = f"{ROW_ID_SCHEMA}, {_HELD_SCHEMA}"
         self.clean = UpsertTable(spark, f"{folder}/clean", decided, ROW_ID)
         self.withheld = UpsertTable(
             spark, f"{folder}/withheld", f"{decided}, failed_rule string", ROW_ID
@@ -63,36 +66,35 @@ class ReadingGate(StreamJob):
             "last_arrival": F.unix_seconds("arrived_at"),
         }
         self.lots.append(readings.withColumns(checks), batch_key)
+        self.undecided.append(self.lots.read_batch(batch_key), batch_key)
         if self.grace is not None:
-            newest = self.lots.read().agg(F.max("last_arrival")).first()[0]
+            newest = self.undecided.read().agg(F.max("last_arrival")).first()[0]
             if newest is not None:
                 self.release(newest - int(self.grace.total_seconds()))
 
     def release(self, until: int | None = None) -> None:
         """Decide the new and reopened lots whose hour ended by the epoch second `until`, or all."""
-        lots = self._verdicts()
-        if until is not None:
-            lots = lots.where(F.col("hour") <= until - HOUR)
-        due = materialize(lacking_key_in(lots, self.decided.read(), [*_LOT, "row_count"]))
+        is_due = F.lit(True) if until is None else F.col("hour") <= until - HOUR
+        undecided = self.undecided.read()
+        due = undecided.where(is_due)
         earliest = due.agg(F.min("hour")).first()[0]
         if earliest is None:
             return
-        readings = lookup(self.held.read().where(F.col("hour") >= earliest), due, _LOT, "inner")
+        lots = materialize(self.lots.read(among=due.select(*_LOT))) if self.held.has_past() else due
+        recent = self.held.read().where(F.col("hour") >= earliest)
+        readings = lookup(recent, _with_failed_rule(lots), _LOT, "inner")
         failed = F.col("failed_rule").isNotNull()
         self.clean.upsert(readings, delete_where=failed)
         self.withheld.upsert(readings.where(failed))
-        self.decided.upsert(due)
+        self.undecided.replace(undecided.where(~is_due))
 
     def result(self) -> DataFrame:
         """Each lot with its size, the first rule it broke and how many of its rows are clean."""
         released = self.clean.read().groupBy(*_LOT).count()
-        return lookup(self._verdicts(), released, _LOT).select(
+        return lookup(_with_failed_rule(self.lots.read()), released, _LOT).select(
             "device_id",
             F.timestamp_seconds("hour").alias("arrival_hour"),
             "row_count",
             "failed_rule",
             F.zeroifnull("count").alias("released_rows"),
         )
-
-    def _verdicts(self) -> DataFrame:
-        return self.lots.read().withColumn("failed_rule", rule_name(RANGE_RULES, F.col("rule_no")))

@@ -19,8 +19,10 @@ ROW_ID_SCHEMA = "write_no bigint, row_no bigint"
 class Journal(VersionedTable):
     """An append-only table that gives each row a lasting `ROW_ID`."""
 
-    def __init__(self, spark: SparkSession, path: str, schema: str) -> None:
-        super().__init__(spark, path, f"{ROW_ID_SCHEMA}, {schema}")
+    def __init__(
+        self, spark: SparkSession, path: str, schema: str, time_column: str | None = None
+    ) -> None:
+        super().__init__(spark, path, f"{ROW_ID_SCHEMA}, {schema}", time_column)
 
     def record(self, batch: DataFrame, batch_key: str) -> DataFrame:
         """Store a batch once, and return it as stored."""

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 
 from flowline.sources import tables
 from flowline.sources.tables import UpsertTable, VersionedTable, newest_wins
-from tests.support import assert_rows, frame
+from tests.support import assert_rows, frame, rows_scanned
 
 SCHEMA = "key int, value int"
 
@@ -68,3 +68,13 @@ def test_the_last_batch_stays_recognisable_after_it_is_compacted(spark, tmp_path
         table.append(spark.range(1), key)
     assert table.read().count() == 2
     assert [folder[-1] for folder in table.superseded()] == ["a"]
+
+
+def test_picking_by_time_skips_the_history_even_with_wrong_clocks(spark, tmp_path):
+    table = VersionedTable(spark, str(tmp_path), "id bigint", time_column="id")
+    table.append(spark.range(1_000_000, numPartitions=1).sortWithinPartitions(F.xxhash64("id")))
+    present = [3, 999_990, 999_991, 999_992]
+    picked = table.read(among=frame(spark, "id bigint", zip([*present, 10**12])))
+    assert_rows(picked, zip(present))
+    assert len(present) < rows_scanned(picked) < 100_000
+    assert table.read(among=spark.range(0)).count() == 0

@@ -138,3 +138,12 @@ def settings(spark: SparkSession, values: Mapping[str, object]) -> Iterator[None
 def plan_of(rows: DataFrame) -> str:
     """The physical plan as text; after an action on `rows`, the one that really ran."""
     return rows._jdf.queryExecution().executedPlan().toString()
+
+
+def rows_scanned(rows: DataFrame) -> int:
+    """Run `rows` and tell how many rows its first scan read from storage."""
+    with settings(rows.sparkSession, {"spark.sql.adaptive.enabled": False}):
+        fresh = rows.select("*")
+        fresh.collect()
+    scan = fresh._jdf.queryExecution().executedPlan().collectLeaves().head()
+    return scan.metrics().apply("numOutputRows").value()
