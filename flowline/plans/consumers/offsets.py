@@ -6,7 +6,7 @@ the polls of one group and partition. Repeated rows count once.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, WindowSpec
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from flowline.functions.numbers import int_div
@@ -24,6 +24,8 @@ POLL_KEY = ("polled_at", *TRACK)
 # A partition raises an alert when more than this many of its messages are unread.
 LAG_THRESHOLD = 10
 
+_OFFSET_BLOCK = 4096
+
 
 def assemble_polls(assigned: DataFrame, committed: DataFrame, latest: DataFrame) -> DataFrame:
     """Polls from a broker's three answers: groups' partitions, their commits and the logs' ends.
@@ -131,26 +133,38 @@ def time_behind(polls: DataFrame) -> DataFrame:
 
 
 def offset_gaps(messages: DataFrame) -> DataFrame:
-    """The ranges of offsets missing between the landed messages of each partition."""
+    """The ranges of offsets missing between the landed messages of each partition.
+
+    A topic has few partitions, each far too long for one task. So messages are first compared
+    within blocks of offsets, and only those that lack a neighbour there are put in overall order.
+    """
+    offset = F.col("log_offset")
+    block = Window.partitionBy("partition_no", int_div(offset, _OFFSET_BLOCK)).orderBy(offset)
+    neighbours = messages.select(
+        "partition_no",
+        offset,
+        "arrived_at",
+        (offset - F.lag(offset).over(block)).eqNullSafe(1).alias("follows"),
+        (F.lead(offset).over(block) - offset).eqNullSafe(1).alias("is_followed"),
+    )
+    borders = materialize(neighbours.where(~(F.col("follows") & F.col("is_followed"))))
 
     def successor(window: WindowSpec) -> dict[str, Column]:
         return {
-            "next_offset": F.lead("log_offset").over(window),
+            "last_missing": F.lead(offset).over(window) - 1,
             "after_gap_at": F.lead("arrived_at").over(window),
         }
 
-    positions = messages.select("partition_no", "log_offset", "arrived_at")
-    logs = Sequences.of(positions, ["partition_no"], ["log_offset"])
-    offset, last_missing = F.col("log_offset"), F.col("next_offset") - 1
     return (
-        logs.sliding(successor, after=1)
+        Sequences.of(borders, ["partition_no"], ["log_offset"])
+        .sliding(successor, after=1)
         .rows()
-        .where(last_missing > offset)
+        .where(~F.col("is_followed") & (F.col("last_missing") > offset))
         .select(
             "partition_no",
             (offset + 1).alias("first_missing"),
-            last_missing.alias("last_missing"),
-            (last_missing - offset).alias("missing_count"),
+            "last_missing",
+            (F.col("last_missing") - offset).alias("missing_count"),
             F.col("arrived_at").alias("before_gap_at"),
             "after_gap_at",
         )

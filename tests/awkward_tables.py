@@ -102,7 +102,7 @@ def _readings(draw):
 
 def _messages(draw):
     rows = []
-    offsets = [0, -7, 2**40]
+    offsets = [4093, -7, 2**40 - 2]
     for number in range(400):
         arrival = draw.moment()
         fields = {
