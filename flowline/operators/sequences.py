@@ -230,11 +230,12 @@ def _with_positions(rows: DataFrame, keys: Sequence[str], sort: Sequence[Column]
     """Number each key's rows from 1 by a distributed sort.
 
     Equal rows are spread by the input partition they came from, which is the same when a task is
-    retried. The sort's borders come from sampling, so it is stored for all readers to share.
+    retried; they compress so well that Spark would merge them again without a fixed task count.
+    The sort's borders come from sampling, so it is stored for all readers to share.
     """
     ordered = (
         rows.withColumn("_origin", F.spark_partition_id())
-        .repartitionByRange(*keys, *sort, "_origin")
+        .repartitionByRange(task_count(rows.sparkSession), *keys, *sort, "_origin")
         .sortWithinPartitions(*keys, *sort)
         .withColumns({"_slice": F.spark_partition_id(), "_row": F.monotonically_increasing_id()})
     )
