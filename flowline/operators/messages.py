@@ -28,8 +28,9 @@ def decode_json(messages: DataFrame, schema: str, column: str = "payload") -> Da
     record = F.col("_record")
     # The parser ignores text after the object, and flags mistyped fields and broken text alike.
     # Only the flagged rows are read again to tell those two apart.
-    ends_cleanly = F.rtrim(text, F.lit(" \t\r\n")).endswith("}")
-    is_object = record[_SUSPECT].isNull() | F.json_object_keys(text).isNotNull()
+    ends_cleanly = text.endswith("}") | text.rlike(r"\}[ \t\r\n]++\z")
+    json_type = F.schema_of_variant(F.try_parse_json(text))
+    is_object = record[_SUSPECT].isNull() | json_type.startswith("OBJECT").eqNullSafe(True)
     well_formed = record.isNotNull() & ends_cleanly & is_object
     fields = {
         field.name: F.when(well_formed, _strict_field(text, record, field))

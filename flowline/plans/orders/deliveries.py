@@ -6,6 +6,7 @@ so an order that is stated several times takes the values of its last record.
 
 from __future__ import annotations
 
+import logging
 from datetime import datetime
 
 from pyspark.sql import Column, DataFrame, SparkSession, WindowSpec
@@ -34,6 +35,8 @@ from flowline.plans.orders.rules import BATCH_SUITE, RAW_FILE_SUITE
 from flowline.sources.files import read_csv, write_csv, write_parquet, write_single_csv
 from flowline.workspace import cached, materialize
 
+log = logging.getLogger(__name__)
+
 DELIVERY_ORDER = ("file_name", "line_no")
 
 # The types that a well-formed file's columns are inferred to have.
@@ -48,10 +51,11 @@ EXPECTED_TYPES = {
 def read_deliveries(spark: SparkSession, path: str, multiline: bool = True) -> DataFrame:
     """Read the CSV files at `path` as text records, numbered from 1 in each file.
 
-    Turn `multiline` off when no value holds a line break, so that large files can be split.
+    A header with other columns, or in another order, fails the read. Turn `multiline` off when no
+    value holds a line break, so that large files can be split.
     """
     schema = ", ".join(f"{name} string" for name in ORDER_COLUMNS)
-    records = read_csv(spark, path, schema, multiline=multiline).select(
+    records = read_csv(spark, path, schema, multiline=multiline, enforceSchema="false").select(
         F.url_decode(F.replace("_metadata.file_name", F.lit("+"), F.lit("%2B"))).alias("file_name"),
         F.col("_metadata.file_block_start").alias("split_start"),
         F.monotonically_increasing_id().alias("read_order"),
@@ -121,6 +125,8 @@ def transform_deliveries(
             processed = write_csv(finish_orders(accepted, run_time), zones.processed)
             write_parquet(totals_by_customer(accepted), f"{zones.reports}/customer_totals")
             write_parquet(audit_files(verdicts, accepted), f"{zones.reports}/row_counts")
+    if rejected := verdicts.where(F.col("failed_rule").isNotNull()).count():
+        log.warning("%d file(s) were rejected; see %s/file_verdicts", rejected, zones.reports)
     if single_file is not None:
         write_single_csv(processed, single_file)
     return processed

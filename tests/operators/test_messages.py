@@ -17,6 +17,8 @@ PAYLOADS = {
     '{"NAME": "a"}': (None, None, None, True),
     '{"n": "2", "x": 1': MALFORMED,
     '{"name": "a\\q, "n": 2}': MALFORMED,
+    '{"name": "raw\nline break"}': MALFORMED,
+    "{'n': 2}": MALFORMED,
     '[{"n": 2}]': MALFORMED,
     '{"n": 2} and more': MALFORMED,
     ' {"n": 2}\r\n': (None, 2, None, True),

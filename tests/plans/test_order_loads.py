@@ -4,6 +4,7 @@ from datetime import date
 from decimal import Decimal
 
 import pytest
+from py4j.protocol import Py4JJavaError
 
 from flowline.errors import EmptyInputError, ValidationError
 from flowline.plans.orders import jobs
@@ -85,10 +86,17 @@ def test_delivered_files_are_read_as_numbered_text_records(spark, tmp_path):
     )
 
 
-def test_batch_transform_reports_rejected_files_totals_and_counts(spark, tmp_path):
+def test_a_file_with_swapped_columns_is_not_misread(spark, tmp_path):
+    (tmp_path / "swapped.csv").write_text("customer_id,order_id,amount,order_date\n1,2,3,4\n")
+    with pytest.raises(Py4JJavaError, match="header does not conform"):
+        read_deliveries(spark, str(tmp_path)).collect()
+
+
+def test_batch_transform_reports_rejected_files_totals_and_counts(spark, tmp_path, caplog):
     data_dir, out = write_tables(tmp_path / "in", raw_orders=RECORDS), str(tmp_path / "out")
     orders = jobs.orders_batch_transform(spark, data_dir, out, single_file=f"{out}/orders.csv")
     assert_rows(orders, [(1, 8, 20.0, None, NOW), (2, 7, 0.0, " today\n", NOW)])
+    assert "1 file(s) were rejected" in caplog.text
     zones = OrderZones.under(out, "deliveries")
     assert_rows(read_csv(spark, f"{out}/orders.csv"), read_csv(spark, zones.processed))
     assert_rows(
