@@ -15,7 +15,7 @@ from flowline.operators.regression import fit_logistic, log_loss
 from flowline.plans.features.history import with_avg_reading
 from flowline.plans.sensors.readings import is_anomaly, timelines, valid_events
 from flowline.sources.files import write_parquet
-from flowline.sources.models import save_model
+from flowline.sources.models import ModelStore
 from flowline.workspace import materialize
 
 log = logging.getLogger(__name__)
@@ -85,10 +85,10 @@ def risk_examples(readings: DataFrame) -> DataFrame:
     return with_avg_reading(numbered.rows().drop("event_id")).where(F.col("next_time").isNotNull())
 
 
-def anomaly_risk(readings: DataFrame, folder: str, held_out_from: datetime) -> DataFrame:
+def anomaly_risk(readings: DataFrame, store: ModelStore, held_out_from: datetime) -> DataFrame:
     """The chance that a device's next reading is an anomaly, for readings from `held_out_from` on.
 
-    The logistic model learns only from outcomes known before that time. It is saved in `folder`
+    The logistic model learns only from outcomes known before that time. It is saved in `store`
     with its log loss on the held-out readings.
     """
     cut_off = epoch_seconds(held_out_from)
@@ -101,10 +101,9 @@ def anomaly_risk(readings: DataFrame, folder: str, held_out_from: datetime) -> D
         probability = F.lit(None).cast("double")
     else:
         probability = model.probability()
-        save_model(readings.sparkSession, model, f"{folder}/model")
+        store.save(model)
         loss = log_loss(model.predict(), F.col("next_is_anomaly"))
-        metrics = held_out.agg(F.count("*").alias("examples"), F.avg(loss).alias("log_loss"))
-        write_parquet(metrics, f"{folder}/metrics")
+        store.record(held_out.agg(F.count("*").alias("examples"), F.avg(loss).alias("log_loss")))
     return held_out.select(
         "device_id", "reading_no", "event_time", "next_is_anomaly", probability.alias("probability")
     )

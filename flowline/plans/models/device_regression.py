@@ -1,14 +1,11 @@
-"""The linear regression of a device's label on its features: training, validation and release.
-
-A run's folder holds the table `model`, unless the fit was not unique, and the table `metrics`.
-"""
+"""The linear regression of a device's label on its features: training, validation and release."""
 
 from __future__ import annotations
 
 import logging
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from flowline.functions.logic import all_of, first_label
@@ -24,7 +21,7 @@ from flowline.operators.regression import (
 )
 from flowline.plans.features.store import FEATURES
 from flowline.sources.files import write_parquet
-from flowline.sources.models import load_model, save_model
+from flowline.sources.models import ModelStore
 from flowline.workspace import materialize
 
 log = logging.getLogger(__name__)
@@ -61,11 +58,11 @@ def with_split(examples: DataFrame, test_share: float = TEST_SHARE, seed: int =
 
 
 def train(
-    examples: DataFrame, folder: str, test_share: float = TEST_SHARE, seed: int = SEED
+    examples: DataFrame, store: ModelStore, test_share: float = TEST_SHARE, seed: int = SEED
 ) -> TrainingRun:
-    """Fit on the training side, evaluate on the test side, and record the run in `folder`."""
+    """Fit on the training side, evaluate on the test side, and record the run in `store`."""
     examples = materialize(with_split(examples, test_share, seed))
-    model = release(examples.where(F.col("split") == "train"), folder)
+    model = release(examples.where(F.col("split") == "train"), store)
     scored = examples.withColumn("prediction", prediction_of(model))
     if model is None:
         return TrainingRun(None, scored)
@@ -75,23 +72,18 @@ def train(
         F.lit(test_share).alias("test_share"),
         "*",
     )
-    metrics = write_parquet(record, f"{folder}/metrics").first()
+    metrics = store.record(record).first()
     return TrainingRun(model, scored, metrics.mse, metrics.r2_score)
 
 
-def release(examples: DataFrame, folder: str) -> LinearModel | None:
+def release(examples: DataFrame, store: ModelStore) -> LinearModel | None:
     """Fit to `examples`, save the model and return the saved copy, as a consumer would load it."""
     model = fit_linear(examples, FEATURES, LABEL)
     if model is None:
         log.warning("No model was saved: the examples do not determine one")
         return None
-    save_model(examples.sparkSession, model, f"{folder}/model")
-    return released_model(examples.sparkSession, folder)
-
-
-def released_model(spark: SparkSession, folder: str) -> LinearModel | None:
-    """The model of the run in `folder`, if there is one."""
-    return load_model(spark, f"{folder}/model")
+    store.save(model)
+    return store.load()
 
 
 def cross_validate(

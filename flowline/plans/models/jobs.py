@@ -20,7 +20,7 @@ from flowline.plans.models.device_regression import (
 )
 from flowline.sources.catalog import load
 from flowline.sources.files import write_parquet
-from flowline.sources.models import model_terms
+from flowline.sources.models import ModelStore
 from flowline.workspace import output_folder
 
 
@@ -30,6 +30,10 @@ def _examples(spark: SparkSession, data_dir: str) -> DataFrame:
     return device_regression.labelled_examples(features, load(spark, data_dir, "device_labels"))
 
 
+def _store(spark: SparkSession, out_dir: str | None, model: str) -> ModelStore:
+    return ModelStore(spark, f"{output_folder(spark, out_dir)}/models/{model}")
+
+
 def training_set_split(
     spark: SparkSession,
     data_dir: str,
@@ -53,8 +57,8 @@ def device_model_training(
     seed: int = SEED,
 ) -> DataFrame:
     """Train, evaluate and save the device regression; without a unique fit, return no rows."""
-    folder = f"{output_folder(spark, out_dir)}/models/device_regression"
-    run = device_regression.train(_examples(spark, data_dir), folder, test_share, seed)
+    store = _store(spark, out_dir, "device_regression")
+    run = device_regression.train(_examples(spark, data_dir), store, test_share, seed)
     return run.scored.where(F.lit(run.model is not None)).select(
         "device_id",
         "split",
@@ -67,21 +71,21 @@ def device_model_training(
 
 def model_coefficients(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Release the device regression, fitted to all labelled devices, and report its terms."""
-    folder = f"{output_folder(spark, out_dir)}/models/release"
-    model = device_regression.release(_examples(spark, data_dir), folder)
-    return model_terms(spark, f"{folder}/model").where(F.lit(model is not None)).drop("term_no")
+    store = _store(spark, out_dir, "release")
+    model = device_regression.release(_examples(spark, data_dir), store)
+    return store.terms.read().where(F.lit(model is not None)).drop("term_no")
 
 
 def model_batch_scoring(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
     """Release the device regression and score the entire feature history with the saved copy."""
-    root = f"{output_folder(spark, out_dir)}/models"
-    model = device_regression.release(_examples(spark, data_dir), f"{root}/release")
+    out_dir = output_folder(spark, out_dir)
+    model = device_regression.release(_examples(spark, data_dir), _store(spark, out_dir, "release"))
     scores = load(spark, data_dir, "feature_writes").select(
         "write_id", "device_id", "feature_time", prediction_of(model).alias("prediction")
     )
-    return write_parquet(scores, f"{root}/batch_predictions")
+    return write_parquet(scores, f"{out_dir}/models/batch_predictions")
 
 
 def regression_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -132,6 +136,6 @@ def next_anomaly_model(
     held_out_days: int = 3,
 ) -> DataFrame:
     """Learn how likely a device's next reading is an anomaly, and score the latest days."""
-    folder = f"{output_folder(spark, out_dir)}/models/anomaly_risk"
+    store = _store(spark, out_dir, "anomaly_risk")
     readings = load(spark, data_dir, "sensor_readings")
-    return device_behaviour.anomaly_risk(readings, folder, run_time - timedelta(held_out_days))
+    return device_behaviour.anomaly_risk(readings, store, run_time - timedelta(held_out_days))

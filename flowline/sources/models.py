@@ -1,4 +1,4 @@
-"""Fitted models, stored as plain tables with one row per term so that any engine can read them."""
+"""Fitted models and their test results, kept as versioned tables."""
 
 from __future__ import annotations
 
@@ -6,28 +6,43 @@ from pyspark.sql import DataFrame, SparkSession
 
 from flowline.operators.literals import literal_table
 from flowline.operators.regression import LinearModel
-from flowline.sources.files import is_complete, write_parquet
+from flowline.sources.files import write_parquet
+from flowline.sources.tables import VersionedTable
 
 MODEL_SCHEMA = "term_no int, term string, coefficient double, examples bigint"
 
 
-def save_model(spark: SparkSession, model: LinearModel, folder: str) -> None:
-    """Store `model` in `folder`, in place of any earlier one."""
-    rows = [(number, *term, model.examples) for number, term in enumerate(model.terms())]
-    write_parquet(literal_table(spark, MODEL_SCHEMA, rows), folder)
-
-
-def model_terms(spark: SparkSession, folder: str) -> DataFrame:
-    """The table of the model stored in `folder`; it is empty if there is none."""
-    stored = [folder] if is_complete(spark, folder) else []
-    return spark.read.schema(MODEL_SCHEMA).parquet(*stored)
-
-
-def load_model(spark: SparkSession, folder: str) -> LinearModel | None:
-    """The model stored in `folder`, if there is one."""
-    rows = sorted(model_terms(spark, folder).collect())
-    if not rows:
-        return None
-    intercept, *terms = rows
-    weights = {term.term: term.coefficient for term in terms}
-    return LinearModel(intercept.coefficient, weights, intercept.examples)
+class ModelStore:
+    """The successive versions of one model, under `folder`.
+
+    Saving a version is one step, so a job that loads the model meanwhile gets the old or the new
+    one. The metrics of every version stay on record.
+    """
+
+    def __init__(self, spark: SparkSession, folder: str) -> None:
+        self.spark = spark
+        self.terms = VersionedTable(spark, f"{folder}/model", MODEL_SCHEMA)
+        self._metrics_folder = f"{folder}/metrics"
+
+    def save(self, model: LinearModel) -> None:
+        """Make `model` the current version."""
+        rows = [(number, *term, model.examples) for number, term in enumerate(model.terms())]
+        self.terms.replace(literal_table(self.spark, MODEL_SCHEMA, rows))
+
+    def load(self) -> LinearModel | None:
+        """The current version, if there is one."""
+        rows = sorted(self.terms.read().collect())
+        if not rows:
+            return None
+        intercept, *terms = rows
+        weights = {term.term: term.coefficient for term in terms}
+        return LinearModel(intercept.coefficient, weights, intercept.examples)
+
+    def record(self, metrics: DataFrame) -> DataFrame:
+        """File `metrics` under the current version, and return them as stored."""
+        folder = f"{self._metrics_folder}/model_version={self.terms.version()}"
+        return write_parquet(metrics, folder)
+
+    def metrics(self) -> DataFrame:
+        """The recorded metrics of all versions, oldest first."""
+        return self.spark.read.parquet(self._metrics_folder).orderBy("model_version")

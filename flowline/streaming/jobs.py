@@ -16,6 +16,7 @@ from flowline.plans.features.store import current_features
 from flowline.plans.models import device_regression
 from flowline.plans.sensors.readings import ANOMALY_THRESHOLD, to_documents
 from flowline.sources.catalog import load, stream, stream_in_batches
+from flowline.sources.models import ModelStore
 from flowline.streaming.activity import DeviceSessions, EventDeduplication, HourlyDeviceStats
 from flowline.streaming.alerts import AnomalyBatteryJoin, AnomalyBursts, LateReadings
 from flowline.streaming.base import stream_to_files
@@ -185,7 +186,8 @@ def stream_to_trained_model(
     out_dir = output_folder(spark, out_dir)
     features = device_feature_stream(spark, data_dir, out_dir)
     examples = device_regression.labelled_examples(features, load(spark, data_dir, "device_labels"))
-    return device_regression.train(examples, f"{out_dir}/models/stream_regression").scored
+    store = ModelStore(spark, f"{out_dir}/models/stream_regression")
+    return device_regression.train(examples, store).scored
 
 
 def stream_model_scoring(
@@ -196,12 +198,13 @@ def stream_model_scoring(
     The first run releases the model and later runs load it, so all predictions are of one model.
     """
     folder = _folder(spark, out_dir, "scoring")
-    model = device_regression.released_model(spark, folder)
+    store = ModelStore(spark, folder)
+    model = store.load()
     if model is None:
         features = _stored_features(spark, data_dir)
         labels = load(spark, data_dir, "device_labels")
         examples = device_regression.labelled_examples(features, labels)
-        model = device_regression.release(examples, folder)
+        model = device_regression.release(examples, store)
     return LiveScoring(spark, folder, model).catch_up(stream(spark, data_dir, "sensor_readings"))
 
 

@@ -14,7 +14,6 @@ from flowline.operators.regression import (
     fold_of,
     split_side,
 )
-from flowline.sources.models import load_model, save_model
 from tests.support import assert_rows, frame
 
 NUMERIC = "a double, b double, y double"
@@ -44,10 +43,8 @@ def test_no_linear_model_without_a_unique_fit(spark, points):
     assert fit_linear(examples, ["a", "b"], "y") is None
 
 
-def test_a_saved_model_comes_back_equal_and_skips_unusable_rows(spark, tmp_path):
-    model = LinearModel(1.0, {"b": 0.1, "a": 2.0}, examples=7)
-    save_model(spark, model, str(tmp_path / "model"))
-    assert load_model(spark, str(tmp_path / "model")) == model
+def test_rows_with_unusable_features_get_no_prediction(spark):
+    model = LinearModel(1.0, {"b": 0.1, "a": 2.0})
     rows = frame(spark, "a double, b double", [(1.0, 10.0), (None, 1.0), (1.0, math.inf)])
     assert_rows(rows.select(model.predict()), [(4.0,), (None,), (None,)])
 

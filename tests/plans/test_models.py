@@ -6,7 +6,7 @@ import pytest
 from flowline.plans.features.sql import CURRENT_FEATURES, smoothed
 from flowline.plans.sensors.sql import VALID_EVENTS
 from flowline.registry import JOBS
-from flowline.sources.models import load_model
+from flowline.sources.models import ModelStore
 from flowline.streaming.sql import DEVICE_FEATURE_STREAM
 from tests.support import run_sql, write_tables
 
@@ -62,10 +62,10 @@ def test_training_never_sees_the_test_devices_and_records_its_run(spark, data_di
     assert list(result.prediction) == pytest.approx(predictions(examples, ~test))
     assert (result.mse[0], result.r2_score[0]) == pytest.approx((mse, r2_score))
 
-    folder = f"{tmp_path}/models/device_regression"
-    [record] = spark.read.parquet(f"{folder}/metrics").collect()
-    assert record == pytest.approx(("LinearRegression", 7, 0.4, test.sum(), mse, r2_score))
-    saved = [value for _, value in load_model(spark, f"{folder}/model").terms()]
+    store = ModelStore(spark, f"{tmp_path}/models/device_regression")
+    [record] = store.metrics().collect()
+    assert record == pytest.approx(("LinearRegression", 7, 0.4, test.sum(), mse, r2_score, 1))
+    saved = [value for _, value in store.load().terms()]
     assert list(result.prediction) == pytest.approx(design(examples, FEATURES) @ saved)
 
 
@@ -139,8 +139,8 @@ def test_anomaly_risk_is_the_best_fit_to_the_past_alone(spark, data_dir, tmp_pat
     result = JOBS["next_anomaly_model"](spark, data_dir, str(tmp_path))
     result = result.orderBy("device_id", "reading_no").toPandas()
 
-    folder = f"{tmp_path}/models/anomaly_risk"
-    weights = [value for _, value in load_model(spark, f"{folder}/model").terms()]
+    store = ModelStore(spark, f"{tmp_path}/models/anomaly_risk")
+    weights = [value for _, value in store.load().terms()]
     inputs = design(examples, ["reading_value", "avg_reading"])
     chance = 1 / (1 + np.exp(-inputs @ weights))
     gradient = inputs[past.index].T @ (past.next_is_anomaly - chance[past.index]) / len(past)
@@ -150,5 +150,5 @@ def test_anomaly_risk_is_the_best_fit_to_the_past_alone(spark, data_dir, tmp_pat
     assert result[identity].equals(examples[held_out][identity].reset_index(drop=True))
     assert list(result.probability) == pytest.approx(chance[held_out])
     likelihood = np.where(examples.next_is_anomaly, chance, 1 - chance)[held_out]
-    [metrics] = spark.read.parquet(f"{folder}/metrics").collect()
+    [metrics] = store.metrics().collect()
     assert metrics.log_loss == pytest.approx(-np.log(likelihood).mean())
