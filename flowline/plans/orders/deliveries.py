@@ -24,6 +24,7 @@ from flowline.operators.quality import (
 )
 from flowline.operators.ranking import keep_last
 from flowline.operators.sequences import Sequences
+from flowline.operators.unions import union_all
 from flowline.plans.orders.processing import (
     ORDER_COLUMNS,
     OrderZones,
@@ -152,6 +153,15 @@ def quarantined_records(screened: DataFrame) -> DataFrame:
     return screened.where("quarantined").select(*DELIVERY_ORDER, "original.*", "failed_rules")
 
 
+def quarantine(records: DataFrame, passing_folder: str, quarantine_folder: str) -> DataFrame:
+    """Store the good and the bad records apart, and return each stored record's verdict."""
+    screened = screen_records(records)
+    passed = write_parquet(passing_records(screened), passing_folder)
+    held = write_parquet(quarantined_records(screened), quarantine_folder)
+    verdicts = union_all([screen_records(held), passed.withColumn("quarantined", F.lit(False))])
+    return verdicts.drop("order_date", "original")
+
+
 def repeated_orders(typed: DataFrame) -> DataFrame:
     """The orders with several records, and whether those disagree on customer or amount."""
     summary = (

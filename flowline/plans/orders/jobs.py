@@ -153,10 +153,8 @@ def orders_row_quarantine(
 ) -> DataFrame:
     """Set bad records aside one by one, so that the rest of their file can load."""
     out_dir = output_folder(spark, out_dir)
-    screened = deliveries.screen_records(load(spark, data_dir, "raw_orders"))
-    write_parquet(deliveries.passing_records(screened), f"{out_dir}/processed/passing_records")
-    write_parquet(deliveries.quarantined_records(screened), f"{out_dir}/quarantine/orders")
-    return screened.drop("order_date", "original")
+    folders = f"{out_dir}/processed/passing_records", f"{out_dir}/quarantine/orders"
+    return deliveries.quarantine(load(spark, data_dir, "raw_orders"), *folders)
 
 
 def orders_conflicting_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:

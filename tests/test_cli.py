@@ -91,6 +91,13 @@ def test_the_topic_feeds_a_database_table_once(spark, awkward_dir, database, tmp
     assert_rows(stored, run_sql(awkward_dir, expected))
 
 
+def test_a_replay_is_published_once_under_its_name(spark, awkward_dir, tmp_path):
+    source = f"{awkward_dir}/sensor_readings.parquet"
+    for name in ("first", "first", "second"):
+        run("republish_readings", source=source, topic=tmp_path, replay_name=name)
+    assert spark.read.text(str(tmp_path)).count() == 2 * spark.read.parquet(source).count()
+
+
 def test_the_other_topic_services_handle_every_measurement(spark, awkward_dir, tmp_path):
     topic, out = f"{awkward_dir}/sensor_messages.parquet", str(tmp_path)
     run("collect_documents", topic=topic, out_dir=f"{out}/documents")
