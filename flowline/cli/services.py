@@ -6,26 +6,30 @@ such as "30 seconds" runs until it is stopped; without one it ends when it has c
 
 from __future__ import annotations
 
-from datetime import datetime
+from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from flowline.operators.cleaning import TimePolicy
 from flowline.plans.features.store import MAX_FEATURE_AGE
+from flowline.plans.models.device_regression import SEED, TEST_SHARE, labelled_examples, train
 from flowline.plans.orders.daily_load import run_daily_load, snapshot_table
 from flowline.plans.orders.deliveries import read_deliveries, transform_deliveries, validate_files
 from flowline.plans.orders.processing import OrderZones, type_orders
 from flowline.plans.orders.warehouse import WAREHOUSE_SCHEMA, export_for_bi
 from flowline.plans.sensors.readings import ANOMALY_THRESHOLD, encode_readings, to_documents
+from flowline.plans.series.points import SENSOR_MEASUREMENT, export_recent
 from flowline.sources.files import read_documents
 from flowline.sources.locations import open_table, open_topic, read_source, subscribe
+from flowline.sources.models import ModelStore
 from flowline.sources.snapshots import write_extract
 from flowline.streaming.base import stream_to_files
 from flowline.streaming.enrichment import DeviceCache, Enrichment
 from flowline.streaming.features import REORDER_DEPTH, FeatureUpkeep
 from flowline.streaming.hourly_enrichment import HourlyEnrichment
-from flowline.streaming.ingest import PointIngest, SensorIngest, SensorSinks
-from flowline.streaming.monitoring import IngestProgress
+from flowline.streaming.ingest import PointIngest, SensorIngest, SensorSinks, dead_letters
+from flowline.streaming.monitoring import IngestProgress, QualityMonitor
 
 
 def load_orders(
@@ -150,6 +154,46 @@ def collect_points(
     PointIngest(spark, out_dir).run(messages, interval)
 
 
+def export_points(
+    spark: SparkSession,
+    points_dir: str,
+    out_dir: str,
+    run_time: datetime,
+    lookback_hours: float = 24.0,
+) -> None:
+    """Export the recent points of the table that `collect_points` maintains in a folder."""
+    # The table holds only each point's last write, so there is nothing left to rank.
+    writes = PointIngest(spark, points_dir).result().withColumn("write_id", F.lit(0))
+    export_recent(writes, out_dir, run_time, SENSOR_MEASUREMENT, timedelta(hours=lookback_hours))
+
+
+def collect_dead_letters(
+    spark: SparkSession,
+    topic: str,
+    out_dir: str,
+    starting_offsets: str = "latest",
+    interval: str | None = None,
+) -> None:
+    """Append the sensor topic's unusable messages, with reasons, to a dead-letter folder."""
+    unusable = dead_letters(subscribe(spark, topic, starting_offsets))
+    query = stream_to_files(unusable, f"{out_dir}/rows", f"{out_dir}/checkpoint", interval)
+    query.awaitTermination()
+
+
+def monitor_topic(
+    spark: SparkSession,
+    topic: str,
+    out_dir: str,
+    close_after: str | None = None,
+    starting_offsets: str = "latest",
+    interval: str | None = None,
+) -> DataFrame:
+    """Keep hourly counters of the sensor topic's traffic, errors and anomalies."""
+    job = QualityMonitor(spark, out_dir, close_after=close_after)
+    job.run(subscribe(spark, topic, starting_offsets), interval)
+    return job.result()
+
+
 def keep_features(
     spark: SparkSession,
     topic: str,
@@ -164,6 +208,20 @@ def keep_features(
     job.run(subscribe(spark, topic, starting_offsets), interval)
 
 
+def train_on_features(
+    spark: SparkSession,
+    features_dir: str,
+    labels: str,
+    out_dir: str,
+    test_share: float = TEST_SHARE,
+    seed: int = SEED,
+) -> DataFrame:
+    """Train the device regression on the features that `keep_features` maintains in a folder."""
+    features = FeatureUpkeep(spark, features_dir).result()
+    examples = labelled_examples(features, read_source(spark, labels))
+    return train(examples, ModelStore(spark, out_dir), test_share, seed).scored
+
+
 def enrich_topic(
     spark: SparkSession,
     topic: str,
@@ -207,7 +265,11 @@ SERVICES = {
         ingest_topic,
         collect_documents,
         collect_points,
+        export_points,
+        collect_dead_letters,
+        monitor_topic,
         keep_features,
+        train_on_features,
         enrich_topic,
         keep_features_and_enrich,
     )

@@ -1,4 +1,5 @@
 import json
+import random
 
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -33,6 +34,30 @@ def test_a_bad_field_spares_the_others_and_a_bad_payload_spares_none(spark):
     assert_rows(decoded, [(payload, *fields) for payload, fields in PAYLOADS.items()])
 
 
+def test_randomly_damaged_payloads_decode_as_in_python(spark):
+    draw = random.Random(1)
+    intact = '{"extra": {"n": [1, {"a": "b"}]}, "name": "a\\n", "n": 17, "x": 70.5}'
+
+    def damaged():
+        text = list(intact)
+        for _ in range(draw.randint(1, 3)):
+            place = draw.randrange(len(text))
+            text[place : place + draw.randrange(2)] = draw.choice(["", *'{[]",:\\ 0-.e\n'])
+        return "".join(text)
+
+    def decoded(payload):
+        try:
+            record = json.loads(payload)
+        except ValueError:
+            return MALFORMED
+        kinds = {"name": [str], "n": [int], "x": [int, float]}
+        return *(record.get(k) if type(record.get(k)) in kinds[k] else None for k in kinds), True
+
+    payloads = {damaged() for _ in range(5000)}
+    result = decode_json(frame(spark, "payload string", zip(payloads)), SCHEMA)
+    assert_rows(result, [(payload, *decoded(payload)) for payload in payloads])
+
+
 def test_payloads_may_be_bytes(spark):
     messages = frame(spark, "payload binary", [('{"name": "é"}'.encode(),)])
     assert decode_json(messages, SCHEMA).first().name == "é"

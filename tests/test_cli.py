@@ -6,7 +6,9 @@ import pytest
 
 from flowline.cli import EXIT_EMPTY, EXIT_REJECTED, build_parser, main
 from flowline.sources.jdbc import JdbcTable
-from flowline.streaming.sql import SENSOR_DOCUMENT_INGEST, SENSOR_STREAM_INGEST
+from flowline.sources.models import ModelStore
+from flowline.streaming.monitoring import QualityMonitor
+from flowline.streaming.sql import SENSOR_DOCUMENT_INGEST, SENSOR_POINT_INGEST, SENSOR_STREAM_INGEST
 from tests.support import RUN_EPOCH, assert_rows, at, frame, run_sql
 
 pytestmark = pytest.mark.usefixtures("spark")
@@ -14,6 +16,16 @@ pytestmark = pytest.mark.usefixtures("spark")
 HEADER = "order_id,customer_id,amount,order_date\n"
 
 
+@pytest.fixture
+def topic(awkward_dir):
+    return f"{awkward_dir}/sensor_messages.parquet"
+
+
+@pytest.fixture
+def measurements(awkward_dir):
+    return len(run_sql(awkward_dir, SENSOR_DOCUMENT_INGEST))
+
+
 def run(command, *flags, **options):
     named = [f"--{name.replace('_', '-')}={value}" for name, value in options.items()]
     return main([command, *flags, *named])
@@ -82,8 +94,7 @@ def test_delivered_files_are_validated_and_transformed(tmp_path, caplog):
     assert order.startswith("1,7,6.0,,")
 
 
-def test_the_topic_feeds_a_database_table_once(spark, awkward_dir, database, tmp_path):
-    topic = f"{awkward_dir}/sensor_messages.parquet"
+def test_the_topic_feeds_a_database_table_once(spark, awkward_dir, topic, database, tmp_path):
     for _ in range(2):
         run("ingest_topic", topic=topic, out_dir=tmp_path, anomaly_table=f"{database}#anomalies")
     expected = f"SELECT * EXCLUDE sink FROM ({SENSOR_STREAM_INGEST}) WHERE sink = 'anomaly_table'"
@@ -98,18 +109,37 @@ def test_a_replay_is_published_once_under_its_name(spark, awkward_dir, tmp_path)
     assert spark.read.text(str(tmp_path)).count() == 2 * spark.read.parquet(source).count()
 
 
-def test_the_other_topic_services_handle_every_measurement(spark, awkward_dir, tmp_path):
-    topic, out = f"{awkward_dir}/sensor_messages.parquet", str(tmp_path)
-    run("collect_documents", topic=topic, out_dir=f"{out}/documents")
-    run("archive_collection", path=f"{out}/documents/rows", out_dir=f"{out}/archive")
-    run("collect_points", topic=topic, out_dir=f"{out}/points")
-    features = f"{out}/features"
+def test_documents_go_from_the_topic_to_an_archive(spark, topic, measurements, tmp_path):
+    run("collect_documents", topic=topic, out_dir=tmp_path / "documents")
+    run("archive_collection", path=tmp_path / "documents/rows", out_dir=tmp_path / "archive")
+    assert spark.read.csv(f"{tmp_path}/archive/*", header=True).count() == measurements
+
+
+def test_points_go_from_the_topic_to_an_export(spark, awkward_dir, topic, tmp_path):
+    run("collect_points", topic=topic, out_dir=tmp_path / "points")
+    run("export_points", points_dir=tmp_path / "points", out_dir=tmp_path, run_time="2025-07-01")
+    last_day = f"FROM ({SENSOR_POINT_INGEST}) WHERE point_time::DATE = '2025-06-30'"
+    export = spark.read.csv(f"{tmp_path}/iot_data/iot_data_20250701_000000", header=True)
+    assert export.where("reading_value IS NOT NULL").count() == len(run_sql(awkward_dir, last_day))
+
+
+def test_features_go_from_the_topic_to_enrichment_and_training(
+    spark, awkward_dir, topic, measurements, tmp_path
+):
+    features, labels = tmp_path / "features", f"{awkward_dir}/device_labels.parquet"
+    cached, hourly = f"{tmp_path}/cached", f"{tmp_path}/hourly"
     run("keep_features", topic=topic, out_dir=features)
-    run("enrich_topic", topic=topic, features_dir=features, publish_to=f"{out}/a", out_dir=out)
-    run("keep_features_and_enrich", topic=topic, publish_to=f"{out}/b", out_dir=f"{out}/hourly")
-
-    measurements = len(run_sql(awkward_dir, SENSOR_DOCUMENT_INGEST))
-    assert spark.read.csv(f"{out}/archive/*", header=True).count() == measurements
-    assert 0 < spark.read.parquet(f"{out}/points/points/*").count() < measurements
-    assert spark.read.json(f"{out}/a").where("avg_reading IS NOT NULL").count() == measurements
-    assert spark.read.json(f"{out}/b").count() == measurements
+    run("enrich_topic", topic=topic, features_dir=features, publish_to=cached, out_dir=tmp_path)
+    run("keep_features_and_enrich", topic=topic, publish_to=hourly, out_dir=tmp_path / "both")
+    run("train_on_features", features_dir=features, labels=labels, out_dir=tmp_path / "regression")
+    assert spark.read.json(cached).where("avg_reading IS NOT NULL").count() == measurements
+    assert spark.read.json(hourly).count() == measurements
+    assert ModelStore(spark, f"{tmp_path}/regression").load() is not None
+
+
+def test_the_monitor_counts_as_errors_what_becomes_a_dead_letter(spark, topic, tmp_path):
+    run("collect_dead_letters", topic=topic, out_dir=tmp_path / "dead")
+    run("monitor_topic", topic=topic, out_dir=tmp_path / "monitor")
+    counters = QualityMonitor(spark, f"{tmp_path}/monitor").result()
+    errors = counters.selectExpr("sum(incomplete + out_of_range)").first()[0]
+    assert spark.read.parquet(f"{tmp_path}/dead/rows").count() == errors
