@@ -19,7 +19,8 @@ from flowline.plans.sensors.readings import (
     decode_readings,
     encode_readings,
 )
-from flowline.sources.catalog import load
+from flowline.sources.catalog import load, table_path
+from flowline.sources.files import read_documents
 from flowline.sources.snapshots import extract_name, write_extract
 from flowline.sources.topics import message_folder
 from flowline.workspace import output_folder
@@ -59,9 +60,10 @@ def sensor_document_archive(
     run_time: datetime = DEFAULT_RUN_TIME,
 ) -> DataFrame:
     """Archive every stored reading, without its internal fields, as a time-stamped CSV extract."""
-    documents = load(spark, data_dir, "sensor_readings").select(*DOCUMENT_FIELDS)
+    collection = {"path": table_path(data_dir, "sensor_readings")}
+    documents = read_documents(spark, "parquet", collection, ("event_id", "arrived_at"))
     archive = write_extract(documents, f"{output_folder(spark, out_dir)}/archives", run_time)
-    return archive.select(F.lit(extract_name(run_time)).alias("archive_name"), "*")
+    return archive.select(F.lit(extract_name(run_time)).alias("archive_name"), *DOCUMENT_FIELDS)
 
 
 def anomaly_backfill(

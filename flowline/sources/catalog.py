@@ -53,14 +53,19 @@ SCHEMAS = {
 }
 
 
+def table_path(data_dir: str, table: str) -> str:
+    """Where a table is stored."""
+    return f"{data_dir}/{table}.parquet"
+
+
 def load(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     """Read a whole table."""
-    return spark.read.schema(SCHEMAS[table]).parquet(_path(data_dir, table))
+    return spark.read.schema(SCHEMAS[table]).parquet(table_path(data_dir, table))
 
 
 def stream(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     """Read a table as a stream from its start."""
-    return stream_files(spark, _path(data_dir, table), SCHEMAS[table])
+    return stream_files(spark, table_path(data_dir, table), SCHEMAS[table])
 
 
 def stream_in_batches(
@@ -71,17 +76,13 @@ def stream_in_batches(
     A batch cannot be smaller than a file, so a table held in one file is first copied into
     several under `staging_dir`. A restart finds that copy and goes on with it.
     """
-    if filesystem.is_file(spark, _path(data_dir, table)):
-        if not is_complete(spark, _path(staging_dir, table)):
+    if filesystem.is_file(spark, table_path(data_dir, table)):
+        if not is_complete(spark, table_path(staging_dir, table)):
             rows = load(spark, data_dir, table)
             rows_per_file = math.ceil(rows.count() / batches)
             writer = overwriting(rows).option("maxRecordsPerFile", rows_per_file)
-            writer.parquet(_path(staging_dir, table))
+            writer.parquet(table_path(staging_dir, table))
         data_dir = staging_dir
     files = len(load(spark, data_dir, table).inputFiles())
     files_per_batch = max(1, math.ceil(files / batches))
-    return stream_files(spark, _path(data_dir, table), SCHEMAS[table], files_per_batch)
-
-
-def _path(data_dir: str, table: str) -> str:
-    return f"{data_dir}/{table}.parquet"
+    return stream_files(spark, table_path(data_dir, table), SCHEMAS[table], files_per_batch)
