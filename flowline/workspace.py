@@ -2,18 +2,22 @@
 
 from __future__ import annotations
 
+import functools
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
 from flowline import filesystem
+from flowline.session import settings
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+_RELEASE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+
 _block_folder: ContextVar[str | None] = ContextVar("block_folder", default=None)
 
 
@@ -41,12 +45,22 @@ def materialize(rows: DataFrame) -> DataFrame:
     """Compute `rows` once into the shared folder and return them as a plain scan.
 
     This cuts the lineage, fixes any arbitrary choice made on the way and gives the optimizer the
-    true size of the result. Nothing is lost with an executor.
+    true size of the result. Nothing is lost with an executor, and the shuffle files behind the
+    result are released at once.
     """
-    spark = rows.sparkSession
-    path = f"{_block_folder.get() or shared_folder(spark)}/flowline-scratch-{uuid.uuid4().hex}"
-    rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    return _store(rows, _scratch_path(rows.sparkSession))
+
+
+def releases_scratch(operator: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
+    """Decorate an operator on a DataFrame: its result is stored, and its stored steps removed."""
+
+    @functools.wraps(operator)
+    def run(rows: DataFrame, *args, **kwargs) -> DataFrame:
+        path = _scratch_path(rows.sparkSession)
+        with short_lived_scratch(rows.sparkSession):
+            return _store(operator(rows, *args, **kwargs), path)
+
+    return run
 
 
 @contextmanager
@@ -68,3 +82,13 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         yield rows
     finally:
         rows.unpersist()
+
+
+def _scratch_path(spark: SparkSession) -> str:
+    return f"{_block_folder.get() or shared_folder(spark)}/flowline-scratch-{uuid.uuid4().hex}"
+
+
+def _store(rows: DataFrame, path: str) -> DataFrame:
+    with settings(rows.sparkSession, _RELEASE_SHUFFLES):
+        rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)

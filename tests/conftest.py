@@ -6,9 +6,9 @@ from pathlib import Path
 import pytest
 
 from flowline.operators.sequences import MIN_HEAVY_ROWS_SETTING
-from flowline.session import build_session
+from flowline.session import build_session, settings
 from tests.awkward_tables import awkward_tables
-from tests.support import settings, write_tables
+from tests.support import write_tables
 
 
 @pytest.fixture(scope="session")

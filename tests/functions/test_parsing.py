@@ -4,7 +4,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from flowline.functions.parsing import parse_id, parse_integer, parse_local_time, parse_number
-from tests.support import frame, settings
+from flowline.session import settings
+from tests.support import frame
 
 CASES = {
     parse_id: {

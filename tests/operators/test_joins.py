@@ -4,7 +4,8 @@ from pyspark.sql import functions as F
 from flowline.operators.asof import asof_join
 from flowline.operators.joins import having_key_in, lacking_key_in, lookup
 from flowline.operators.ranking import keep_first, keep_last, top_k
-from tests.support import assert_rows, frame, plan_of, settings
+from flowline.session import settings
+from tests.support import assert_rows, frame, plan_of
 
 
 def test_a_null_key_matches_a_null_key(spark):

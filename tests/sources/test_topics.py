@@ -12,12 +12,13 @@ from pyspark.sql.datasource import (
     WriterCommitMessage,
 )
 
+from flowline.session import settings
 from flowline.sources import topics
 from flowline.sources.jdbc import JdbcTable
 from flowline.sources.locations import open_table, open_topic, subscribe
 from flowline.sources.topics import from_kafka_records, to_kafka_records
 from flowline.streaming.enrichment import Enrichment, SnapshotCache
-from tests.support import assert_rows, at, frame, settings
+from tests.support import assert_rows, at, frame
 
 KAFKA_RECORD = "key binary, value binary, partition int, offset bigint, timestamp timestamp"
 

@@ -4,8 +4,7 @@ from __future__ import annotations
 
 import importlib
 import math
-from collections.abc import Iterable, Iterator, Mapping, Sequence
-from contextlib import contextmanager
+from collections.abc import Iterable, Sequence
 from datetime import datetime, timedelta, timezone
 from pathlib import Path
 
@@ -17,6 +16,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from flowline.registry import JOBS
+from flowline.session import settings
 from flowline.sources.catalog import SCHEMAS
 
 RUN_EPOCH = 1_751_328_000
@@ -119,22 +119,6 @@ def assert_matches_sql(result: DataFrame, job: str, data_dir: str) -> None:
     assert_rows(actual, expected)
 
 
-@contextmanager
-def settings(spark: SparkSession, values: Mapping[str, object]) -> Iterator[None]:
-    """Change session settings for the length of the block."""
-    before = {key: spark.conf.get(key, None) for key in values}
-    for key, value in values.items():
-        spark.conf.set(key, value)
-    try:
-        yield
-    finally:
-        for key, value in before.items():
-            if value is None:
-                spark.conf.unset(key)
-            else:
-                spark.conf.set(key, value)
-
-
 def plan_of(rows: DataFrame) -> str:
     """The physical plan as text; after an action on `rows`, the one that really ran."""
     return rows._jdf.queryExecution().executedPlan().toString()
