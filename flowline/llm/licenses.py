@@ -78,6 +78,7 @@ class _Pattern(NamedTuple):
     bigrams: frozenset[tuple[str, str]]
     min_size: int
     max_size: int
+    max_words: int
 
 
 class _Scanner:
@@ -87,10 +88,12 @@ class _Scanner:
         self._users = defaultdict(list)
         ratio = min_dice / (2 - min_dice)
         for number, template in enumerate(templates):
-            bigrams = frozenset(pairwise(normalised_words(template.text)))
+            words = normalised_words(template.text)
+            bigrams = frozenset(pairwise(words))
             min_size = math.ceil(len(bigrams) * ratio - _ROUNDING)
             max_size = math.floor(len(bigrams) / ratio + _ROUNDING)
-            self._patterns.append(_Pattern(template, bigrams, min_size, max_size))
+            max_words = math.ceil(2 * len(words) / ratio)
+            self._patterns.append(_Pattern(template, bigrams, min_size, max_size, max_words))
             for bigram in bigrams:
                 self._users[bigram].append(number)
         self._known = frozenset(self._users)
@@ -121,14 +124,14 @@ class _Scanner:
     ) -> Iterator[tuple[int, int, int, float]]:
         """The runs of segments that resemble the pattern, with their evidence and coefficient.
 
-        A run ends before a segment that adds no bigram, so a repeated notice is found each time.
+        Repetition adds words but no bigrams, so a generous bound on words ends such runs.
         """
         for first in range(len(segments)):
-            bigrams, before = set(), []
+            bigrams, before, words = set(), [], 0
             for last in range(first, len(segments)):
-                size = len(bigrams)
+                words += len(segments[last])
                 bigrams.update(pairwise(before + segments[last]))
-                if len(bigrams) > pattern.max_size or (before and len(bigrams) == size):
+                if len(bigrams) > pattern.max_size or words > pattern.max_words:
                     break
                 before = segments[last][-1:]
                 common, total = len(bigrams & pattern.bigrams), len(bigrams) + len(pattern.bigrams)
