@@ -16,7 +16,7 @@ import ahocorasick
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from flowline.llm.columns import once, with_derived
+from flowline.llm.columns import digest, once, with_derived
 from flowline.llm.folding import I_OR_L, Folder
 from flowline.llm.labels import labelled_texts
 from flowline.llm.workers import map_texts
@@ -203,10 +203,10 @@ def _associated_words(examples: DataFrame, base_rate: float, max_terms: int) ->
 def _explanatory_words(examples: DataFrame, suspects: Mapping[str, float]) -> list[str]:
     """The suspects that account for a whole toxic document when each is shared out among its own.
 
-    This removes the many harmless words that only a much-copied toxic document has.
+    Copies count once. This removes the harmless words that only a much-copied toxic text has.
     """
     findings = once(_findings("text", Lexicon(suspects)))
-    found = examples.where("label").select(findings.alias("found"))
+    found = examples.where("label").select(digest("text"), findings.alias("found")).distinct()
     credit = (1 / F.size("found.terms")).cast("decimal(18,12)")
     shares = found.select(F.explode("found.terms").alias("word"), credit.alias("credit"))
     credited = shares.groupBy("word").agg(F.sum("credit").alias("credit")).where("credit >= 1")
