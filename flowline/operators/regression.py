@@ -10,6 +10,7 @@ from __future__ import annotations
 import itertools
 from collections.abc import Sequence
 from dataclasses import dataclass
+from typing import NamedTuple
 
 import numpy as np
 from pyspark.sql import Column, DataFrame
@@ -19,10 +20,12 @@ from flowline.functions.numbers import finite_or, hash_fraction
 
 INTERCEPT = "intercept"
 
-# Features count as collinear when their correlation matrix has an eigenvalue below this.
-_COLLINEAR = 1e-13
-_NEWTON_STEPS = 40
+# A feature is a combination of the others if what remains of it is within so many rounding errors.
+_ROUNDING = 4 * np.finfo(float).eps
+_NEWTON_STEPS = 200
 _NEWTON_TOLERANCE = 1e-7
+# The loss counts as flat along an axis with less than this share of the greatest curvature.
+_FLAT = 1e-14
 
 
 @dataclass(frozen=True)
@@ -70,33 +73,40 @@ def fold_of(key: Column, folds: int, seed: int = 42) -> Column:
 
 
 def fit_linear(examples: DataFrame, features: Sequence[str], label: str) -> LinearModel | None:
-    """Least squares with an intercept, in one pass; None if the fit is not unique."""
+    """Least squares with an intercept, in one pass per feature; None if the fit is not unique."""
     return fit_linear_subsets(examples, features, label, [F.lit(True)])[0]
 
 
 def fit_linear_subsets(
     examples: DataFrame, features: Sequence[str], label: str, subsets: Sequence[Column]
 ) -> list[LinearModel | None]:
-    """One `fit_linear` for the rows matching each condition, all in the same single pass."""
-    models: list[LinearModel | None] = []
-    for count, means, covariance in _moments(examples, [*features, label], subsets):
-        weights = _solve(covariance[:-1, :-1], covariance[:-1, -1])
-        if weights is None:
-            models.append(None)
-        else:
-            models.append(_model(features, means[-1] - weights @ means[:-1], weights, count))
-    return models
+    """One `fit_linear` for the rows matching each condition, all in the same passes.
+
+    One outsize example swamps the covariances of the raw columns. So each pass takes one more
+    feature out of the later columns, row by row, and the fit is solved on those residuals.
+    """
+    columns = [F.col(name).cast("double") for name in (*features, label)]
+    bases = [np.eye(len(columns)) for _ in subsets]
+    moments = _moments(examples, [columns] * len(subsets), subsets)
+    sizes = [np.hypot(means, np.sqrt(np.diag(covariance))) for _, means, covariance in moments]
+    for pivot in range(len(features) - 1):
+        bases = [_eliminate(found[2], pivot) @ basis for found, basis in zip(moments, bases)]
+        residuals = [[_combine(row, columns) for row in basis] for basis in bases]
+        moments = _moments(examples, residuals, subsets)
+    return [_fit(features, *found, *rest) for found, *rest in zip(moments, bases, sizes)]
 
 
 def fit_logistic(examples: DataFrame, features: Sequence[str], label: str) -> LinearModel | None:
     """Maximum-likelihood log-odds of the boolean `label`, with an intercept.
 
     Newton's method takes one pass per step, so cache or store `examples`. The result is None if
-    the features are collinear or separate the classes, in which case the steps never shrink.
+    the features are collinear, or if a direction is found that separates the classes, so that no
+    finite fit exists. A fit that exists but is not reached raises ArithmeticError.
     """
-    [(count, means, covariance)] = _moments(examples, [*features, label], [F.lit(True)])
+    columns = [F.col(name).cast("double") for name in (*features, label)]
+    [(count, means, covariance)] = _moments(examples, [columns], [F.lit(True)])
     centres, scales, rate = means[:-1], np.sqrt(np.diag(covariance)[:-1]), means[-1]
-    if not (0 < rate < 1 and np.all(scales > 0)):
+    if not 0 < rate < 1 or fit_linear(examples, features, label) is None:
         return None
     inputs = [F.lit(1.0)] + [
         (F.col(name) - float(centre)) / float(scale)
@@ -108,19 +118,21 @@ def fit_logistic(examples: DataFrame, features: Sequence[str], label: str) -> Li
         return _model(features, coefficients[0] - weights @ centres, weights, count)
 
     best, best_loss = np.zeros(len(inputs)), np.inf
-    step = np.array([np.log(rate / (1 - rate))] + [0.0] * len(features))
+    direction = step = np.array([np.log(rate / (1 - rate))] + [0.0] * len(features))
     for _ in range(_NEWTON_STEPS):
-        loss, gradient, curvature = _loss_surface(examples, unscaled(best + step), inputs, label)
-        if loss > best_loss * (1 + _NEWTON_TOLERANCE):
+        surface = _loss_surface(examples, unscaled(best + step), unscaled(direction), inputs, label)
+        if surface.separates:
+            return None
+        if surface.loss > best_loss * (1 + _NEWTON_TOLERANCE):
             step = step / 2
             continue
-        best, best_loss = best + step, loss
-        step = _solve(curvature, gradient)
-        if step is None:
-            return None
-        if np.abs(step).max() < _NEWTON_TOLERANCE * max(1.0, np.abs(best).max()):
+        best, best_loss = best + step, surface.loss
+        step = np.linalg.pinv(surface.curvature, hermitian=True) @ surface.gradient
+        direction = _runaway_direction(best, surface.curvature)
+        settled = np.abs(step).max() < _NEWTON_TOLERANCE * max(1.0, np.abs(best).max())
+        if settled and direction is best:
             return unscaled(best + step)
-    return None
+    raise ArithmeticError(f"the logistic fit has not converged after {_NEWTON_STEPS} steps")
 
 
 def log_loss(log_odds: Column, outcome: Column) -> Column:
@@ -148,37 +160,96 @@ def _variance(value: Column) -> Column:
 
 
 def _moments(
-    rows: DataFrame, columns: Sequence[str], subsets: Sequence[Column]
+    rows: DataFrame, columns: Sequence[Sequence[Column]], subsets: Sequence[Column]
 ) -> list[tuple[int, np.ndarray, np.ndarray]]:
-    """For each subset of the rows, its size and the means and covariance matrix of `columns`."""
+    """For each subset of the rows, its size and the means and covariances of its `columns`."""
     summaries = []
-    for subset in subsets:
-        values = [F.when(subset, F.col(name).cast("double")) for name in columns]
+    for subset, own_columns in zip(subsets, columns):
+        values = [F.when(subset, column) for column in own_columns]
         pairs = itertools.combinations_with_replacement(values, 2)
         covariances = (_variance(a) if a is b else F.covar_pop(a, b) for a, b in pairs)
         means = F.array(*map(F.avg, values))
         summaries.append(F.struct(F.count_if(subset), means, F.array(*covariances)))
     return [
-        (count, np.array(means, dtype=float), _symmetric(upper, len(columns)))
+        (count, np.array(means, dtype=float), _symmetric(upper, len(means)))
         for count, means, upper in rows.agg(F.array(*summaries).alias("subsets")).first().subsets
     ]
 
 
+def _combine(weights: np.ndarray, columns: Sequence[Column]) -> Column:
+    terms = (column * weight for column, weight in zip(columns, weights.tolist()) if weight)
+    return sum(terms, F.lit(0.0))
+
+
+def _eliminate(covariance: np.ndarray, pivot: int) -> np.ndarray:
+    """The matrix that replaces each later column by its residual on the column `pivot`."""
+    step = np.eye(len(covariance))
+    if np.isfinite(covariance).all() and covariance[pivot, pivot] > 0:
+        step[pivot + 1 :, pivot] = -covariance[pivot + 1 :, pivot] / covariance[pivot, pivot]
+    return step
+
+
+def _fit(
+    features: Sequence[str],
+    count: int,
+    means: np.ndarray,
+    covariance: np.ndarray,
+    basis: np.ndarray,
+    sizes: np.ndarray,
+) -> LinearModel | None:
+    """The model, given the moments of `basis` times the columns, and their typical `sizes`."""
+    if not np.isfinite(covariance).all():
+        return None
+    for pivot in range(len(features)):
+        noise = _ROUNDING * np.abs(basis[pivot]) @ sizes if pivot else 0.0
+        if covariance[pivot, pivot] <= noise**2:
+            return None
+        step = _eliminate(covariance, pivot)
+        basis, means, covariance = step @ basis, step @ means, step @ covariance @ step.T
+    return _model(features, means[-1], -basis[-1, :-1], count)
+
+
+class _Surface(NamedTuple):
+    loss: float
+    gradient: np.ndarray
+    curvature: np.ndarray
+    separates: bool
+
+
+def _runaway_direction(coefficients: np.ndarray, curvature: np.ndarray) -> np.ndarray:
+    """The unit part of `coefficients` along which the loss has gone flat; else they themselves."""
+    bends, axes = np.linalg.eigh(curvature)
+    flat = axes[:, bends <= _FLAT * bends[-1]]
+    part = flat @ (flat.T @ coefficients)
+    return part / np.linalg.norm(part) if part.any() else coefficients
+
+
 def _loss_surface(
-    examples: DataFrame, model: LinearModel, inputs: Sequence[Column], label: str
-) -> tuple[float, np.ndarray, np.ndarray]:
-    """The mean log loss of `model`, with its downhill gradient and its curvature."""
+    examples: DataFrame,
+    model: LinearModel,
+    direction: LinearModel,
+    inputs: Sequence[Column],
+    label: str,
+) -> _Surface:
+    """The mean log loss of `model`, with its downhill gradient and its curvature.
+
+    `direction` separates the classes if it improves some example's odds and harms none.
+    """
     scored = examples.withColumn("_log_odds", model.predict())
     odds = F.col("_log_odds")
     chance, complement = 1 / (1 + F.exp(-odds)), 1 / (1 + F.exp(odds))
     residual = F.when(F.col(label), complement).otherwise(-chance)
+    benefit = F.when(F.col(label), direction.predict()).otherwise(-direction.predict())
     pairs = itertools.combinations_with_replacement(inputs, 2)
-    loss, gradient, upper = scored.agg(
+    loss, gradient, upper, least, most = scored.agg(
         F.avg(log_loss(odds, F.col(label))).alias("loss"),
         F.array(*(F.avg(residual * value) for value in inputs)).alias("gradient"),
         F.array(*(F.avg(chance * complement * a * b) for a, b in pairs)).alias("curvature"),
+        F.min(benefit).alias("least"),
+        F.max(benefit).alias("most"),
     ).first()
-    return loss, np.array(gradient), _symmetric(upper, len(inputs))
+    separates = most > 1e-6 and least > -1e-9 * min(most, 1.0)
+    return _Surface(loss, np.array(gradient), _symmetric(upper, len(inputs)), separates)
 
 
 def _symmetric(upper: Sequence[float | None], size: int) -> np.ndarray:
@@ -187,17 +258,6 @@ def _symmetric(upper: Sequence[float | None], size: int) -> np.ndarray:
     return matrix + np.triu(matrix, 1).T
 
 
-def _solve(matrix: np.ndarray, target: np.ndarray) -> np.ndarray | None:
-    """Solve a positive definite system, scaled so that the features' units do not matter."""
-    scales = np.sqrt(np.diag(matrix))
-    if not (np.isfinite(matrix).all() and np.isfinite(target).all() and np.all(scales > 0)):
-        return None
-    correlation = matrix / np.outer(scales, scales)
-    if np.linalg.eigvalsh(correlation)[0] < _COLLINEAR:
-        return None
-    return np.linalg.solve(correlation, target / scales) / scales
-
-
 def _model(
     features: Sequence[str], intercept: float, weights: np.ndarray, examples: int
 ) -> LinearModel:

@@ -98,3 +98,28 @@ def test_splits_are_balanced_and_depend_only_on_key_and_seed(spark):
     assert len(chosen & held_out(everyone, 43)) == pytest.approx(400, abs=100)
     folds = dict(everyone.groupBy(fold_of(F.col("id"), 5)).count().collect())
     assert folds == pytest.approx(dict.fromkeys(range(5), 2000), abs=200)
+
+
+@pytest.mark.parametrize("outsize", [(1e8, 1e8), (1e9, 1e9), (1e10, 1e10), (1e10, 50.0)])
+def test_one_outsize_example_does_not_spoil_the_fit(spark, outsize):
+    rows = [(a, b, 2.5 * a + 1.8 * b) for a, b in [*POINTS[:50], outsize]]
+    model = fit_linear(frame(spark, NUMERIC, rows), ["a", "b"], "y")
+    assert dict(model.terms()) == pytest.approx({"intercept": 0, "a": 2.5, "b": 1.8}, abs=1e-6)
+
+
+def test_features_that_differ_by_rounding_only_give_no_model(spark):
+    rows = [(a, 0.1 * a + 7, b) for a, b in [*POINTS, (1e10, 1.0)]]
+    assert fit_linear(frame(spark, NUMERIC, rows), ["a", "b"], "y") is None
+
+
+def test_classes_that_touch_only_on_a_line_have_no_finite_fit(spark):
+    touching = [(50.0, b, outcome) for b in (10.0, 60.0, 70.0) for outcome in (True, False)]
+    rows = [(a, b, a > 50) for a, b in POINTS[:40]] + touching[1:]
+    assert fit_logistic(frame(spark, BOOLEAN, rows), ["a", "b"], "y") is None
+
+
+def test_running_out_of_steps_is_an_error_and_not_a_verdict(spark, monkeypatch):
+    monkeypatch.setattr("flowline.operators.regression._NEWTON_STEPS", 2)
+    rows = [(a, b, (a > 50) != (n % 7 == 0)) for n, (a, b) in enumerate(POINTS)]
+    with pytest.raises(ArithmeticError, match="not converged"):
+        fit_logistic(frame(spark, BOOLEAN, rows), ["a", "b"], "y")
