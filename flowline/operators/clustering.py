@@ -1,8 +1,8 @@
 """Repeatable k-means for points in two or three dimensions.
 
 A single random start, as in MLlib, depends on partitioning and can end far from the best division.
-Here many starts are tried on a fixed-size grid summary of the points, and the best one is refined
-on the points themselves.
+Here many starts are tried on a summary of the points by cells, which are subdivided until they hide
+next to nothing of the cost. The best start is then refined on the points themselves.
 """
 
 from __future__ import annotations
@@ -10,14 +10,16 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 import numpy as np
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 Centres = list[tuple[float, ...]]
 
-_GRID_CELLS = 64**2
+_NEW_CELLS_PER_PASS = 64**2
+_SPLITS_PER_PASS = 64
+# Cells are fine enough once the spread inside them is at most this share of the best cost.
+_HIDDEN_SHARE = 0.003
 _STARTS = 24
-_MAX_PASSES = 200
 # Refinement ends when no more than this share of the points would change cluster.
 _SETTLED_SHARE = 0.001
 
@@ -57,45 +59,68 @@ def k_means(
 
 def _refine(points: DataFrame, columns: Sequence[str], centres: Centres) -> tuple[Column, Centres]:
     """Lloyd's algorithm, with one aggregate per pass. Clusters that lose all points are dropped."""
-    # The mean of equal values is that value; an average could be off in the last digit.
-    means = [F.when(F.min(c) < F.max(c), F.avg(c)).otherwise(F.min(c)) for c in columns]
-    assignment = F.lit(-1)
-    for _ in range(_MAX_PASSES):
+    assignment, tried = F.lit(-1), []
+    while centres not in tried[:-1]:
+        tried.append(centres)
         nearest = nearest_centre(columns, centres)["index"]
         summary = points.groupBy(nearest.alias("cluster")).agg(
-            F.array(*means).alias("mean"),
+            _mean_point(columns).alias("mean"),
             F.count("*").alias("members"),
             F.count_if(nearest != assignment).alias("moved"),
         )
         clusters = sorted(summary.collect(), key=lambda cluster: cluster.mean)
         if sum(c.moved for c in clusters) <= _SETTLED_SHARE * sum(c.members for c in clusters):
-            break
+            return assignment, centres
         numbers = {cluster.cluster: number for number, cluster in enumerate(clusters)}
         assignment = F.lit([numbers.get(index, -1) for index in range(len(centres))])[nearest]
         centres = [tuple(cluster.mean) for cluster in clusters]
-    return assignment, centres
+    raise ArithmeticError("the clusters alternate between divisions and do not settle")
+
+
+def _mean_point(columns: Sequence[str]) -> Column:
+    # The mean of equal values is that value; an average could be off in the last digit.
+    return F.array(*(F.when(F.min(c) < F.max(c), F.avg(c)).otherwise(F.min(c)) for c in columns))
 
 
 def _starting_centres(points: DataFrame, columns: Sequence[str], k: int, seed: int) -> Centres:
-    """The best of several k-means runs on the occupied cells of a grid over the points."""
-    lows, highs = points.agg(F.array(*map(F.min, columns)), F.array(*map(F.max, columns))).first()
-    if lows[0] is None:
-        return []
-    side = round(_GRID_CELLS ** (1 / len(columns)))
-    cell = [
-        F.width_bucket(name, F.lit(low), F.lit(high), side)
-        for name, low, high in zip(columns, lows, highs)
-    ]
-    summary = points.groupBy(*cell).agg(
-        F.array(*map(F.avg, columns)).alias("mean"), F.count("*").alias("members")
+    """The best of several k-means runs on cells that are small against that run's cost."""
+    points = points.withColumn("_cell", F.lit(0).cast("long"))
+    while cells := _summarise_cells(points, columns):
+        places = np.array([cell.mean for cell in cells])
+        weights = np.array([cell.members for cell in cells], dtype=float)
+        random = np.random.default_rng(seed)
+        runs = [_weighted_run(places, weights, k, random) for _ in range(_STARTS)]
+        cost, best = min(runs, key=lambda run: run[0])
+        if sum(cell.spread for cell in cells) <= _HIDDEN_SHARE * cost:
+            return [tuple(centre) for centre in best.tolist()]
+        widest = sorted((cell for cell in cells if cell.spread), key=lambda cell: -cell.spread)
+        points = points.withColumn("_cell", _subdivided(columns, widest[:_SPLITS_PER_PASS]))
+    return []
+
+
+def _summarise_cells(points: DataFrame, columns: Sequence[str]) -> list[Row]:
+    """Each cell's mean, members, bounding cube and `spread`: the squared distances to its mean."""
+    width = F.greatest(F.lit(0.0), *(F.max(name) - F.min(name) for name in columns))
+    spread = F.count("*") * sum(map(F.var_pop, columns), F.lit(0.0))
+    summary = points.groupBy("_cell").agg(
+        _mean_point(columns).alias("mean"),
+        F.count("*").alias("members"),
+        F.array(*map(F.min, columns), width).alias("cube"),
+        F.when(width > 0, spread).otherwise(0.0).alias("spread"),
+    )
+    return sorted(summary.collect(), key=lambda cell: cell.cube)
+
+
+def _subdivided(columns: Sequence[str], cells: Sequence[Row]) -> Column:
+    """A point's cell once each of `cells` is cut up by a grid over its bounding cube."""
+    side = max(2, round((_NEW_CELLS_PER_PASS / len(cells)) ** (1 / len(columns))))
+    cubes = F.create_map(*(F.lit(part) for cell in cells for part in (cell["_cell"], cell.cube)))
+    cube = F.try_element_at(cubes, F.col("_cell"))
+    steps = (
+        F.floor((F.col(name) - cube[axis]) / cube[len(columns)] * side)
+        for axis, name in enumerate(columns)
     )
-    cells = sorted(summary.collect(), key=lambda found: [n or 0 for n in found[: len(columns)]])
-    places = np.array([found.mean for found in cells])
-    weights = np.array([found.members for found in cells], dtype=float)
-    random = np.random.default_rng(seed)
-    runs = [_weighted_run(places, weights, k, random) for _ in range(_STARTS)]
-    _, best = min(runs, key=lambda run: run[0])
-    return [tuple(centre) for centre in best.tolist()]
+    return F.xxhash64("_cell", *steps)
 
 
 def _weighted_run(
@@ -111,11 +136,9 @@ def _weighted_run(
     while len(centres) < k and appeal.sum() > 0:
         centres = np.vstack([centres, random.choice(places, p=appeal / appeal.sum())])
         appeal = weights * distances(centres).min(axis=1)
-    labels = None
-    for _ in range(_MAX_PASSES):
-        previous, labels = labels, distances(centres).argmin(axis=1)
-        if np.array_equal(previous, labels):
-            break
+    cost = np.inf
+    while (new_cost := weights @ (gaps := distances(centres)).min(axis=1)) < cost:
+        cost, best, labels = new_cost, centres, gaps.argmin(axis=1)
         groups = [labels == label for label in np.unique(labels)]
         centres = np.array([np.average(places[g], axis=0, weights=weights[g]) for g in groups])
-    return weights @ distances(centres).min(axis=1), centres
+    return cost, best

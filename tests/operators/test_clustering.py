@@ -48,3 +48,19 @@ def test_clusters_are_fewer_only_when_distinct_points_are(spark, points, cluster
     _, labels, centres = cluster(spark, points, 4)
     assert set(labels) == set(range(clusters))
     assert len(centres) == clusters
+
+
+@pytest.mark.parametrize(
+    "groups",
+    [
+        {10.0: 100, 10.5: 100, 11.0: 100, 89.0: 1, 90.0: 100},
+        {0.0: 50, 0.01: 200, 0.02: 200, 0.03: 10, 99.9: 1, 100.0: 1},
+        {1.0: 300, 1.001: 300, 1.002: 300, 50.0: 2, 50.004: 1, 100.0: 5},
+    ],
+)
+def test_groups_finer_than_any_fixed_grid_are_divided_almost_optimally(spark, groups):
+    on_a_line = [(x, 0.0) for x, size in groups.items() for _ in range(size)]
+    points, labels, _ = cluster(spark, on_a_line, 4)
+    cuts = itertools.combinations(groups, 3)
+    best = min(cost(points, np.searchsorted(cut, points[:, 0])) for cut in cuts)
+    assert cost(points, labels) <= 1.01 * best
