@@ -8,7 +8,6 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 EXACT_DECIMAL = "decimal(38,18)"
-_EXACT_DECIMAL_LIMIT = 1e20
 
 
 def is_finite(value: Column) -> Column:
@@ -40,17 +39,6 @@ def normalize(value: Column, maximum: Column, digits: int = 4) -> Column:
     return F.rint(F.try_divide(value, finite_or(maximum.cast("double"))) * scale) / scale
 
 
-def stable_sum(value: Column) -> Column:
-    """Aggregate: a sum of doubles that does not depend on row order or partitioning.
-
-    Values are added as decimals with 18 places. Only a group beyond the decimal range falls back
-    to floating-point addition.
-    """
-    fits = F.max(F.abs(value)) < _EXACT_DECIMAL_LIMIT
-    exact = F.try_sum(value.try_cast(EXACT_DECIMAL)).cast("double")
-    return F.coalesce(F.when(fits, exact), F.sum(value))
-
-
 def hash_fraction(key: Column, seed: int) -> Column:
     """A number in [0, 1) that looks uniform and depends only on `key` and `seed`."""
     steps = 2**32

@@ -8,14 +8,14 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from flowline.errors import EmptyInputError, ValidationError
 from flowline.operators.cleaning import conform
-from flowline.operators.quality import Rule, raise_first_failure, require_rows, validate
+from flowline.operators.quality import Rule, validate
 from flowline.operators.ranking import keep_last
 from flowline.plans.orders.processing import (
     ORDER_COLUMNS,
     OrderZones,
     finish_orders,
-    row_counts,
     totals_by_customer,
     type_orders,
 )
@@ -24,7 +24,7 @@ from flowline.plans.orders.warehouse import WAREHOUSE_SCHEMA
 from flowline.sources.files import write_csv, write_parquet
 from flowline.sources.snapshots import snapshot_name, write_snapshot
 from flowline.sources.tables import Table
-from flowline.workspace import cached
+from flowline.workspace import cached, materialize, short_lived_scratch
 
 # The tables that may be snapshotted, with the rules that their snapshots are checked against.
 SNAPSHOT_SUITES = {"source_orders": RAW_FILE_SUITE, "shop_customers": ()}
@@ -35,26 +35,36 @@ def run_daily_load(
 ) -> None:
     """Validate `source`, land it as raw CSV, clean it and replace the warehouse's content.
 
-    An empty or invalid batch raises a `DataError`, after the rule report is written. The warehouse
-    changes in the last step only and every earlier step overwrites its own output, so a run that
-    stopped anywhere can simply be repeated.
+    The source is read once, so what is landed is what was validated. An empty or invalid batch
+    raises a `DataError`, after the rule report is written. The warehouse changes in the last step
+    only and every earlier step overwrites its own output, so a run that stopped anywhere can simply
+    be repeated.
     """
-    require_rows(source, "order extract")
-    _check(source, EXTRACT_SUITE, "extract", zones)
-    landed = write_csv(source.select(*ORDER_COLUMNS), zones.raw, read_as_text=True)
-    with cached(type_orders(landed)) as typed:
-        _check(typed, BATCH_SUITE, "batch", zones)
-        deduplicated = keep_last(typed, ["order_id"], ["order_date"])
-        with cached(finish_orders(deduplicated, run_time)) as orders:
-            write_csv(orders, zones.processed)
-            write_parquet(totals_by_customer(orders), f"{zones.reports}/customer_totals")
-            write_parquet(row_counts(typed, orders), f"{zones.reports}/row_counts")
-            warehouse.replace(conform(orders, WAREHOUSE_SCHEMA))
+    with short_lived_scratch(source.sparkSession):
+        extract = materialize(source.select(*ORDER_COLUMNS))
+        _check(extract, EXTRACT_SUITE, "extract", zones)
+        typed = type_orders(write_csv(extract, zones.raw, read_as_text=True))
+    initial_count = F.lit(_check(typed, BATCH_SUITE, "batch", zones)).cast("bigint")
+    # Order ids are the source's key, so reducing them before the shuffle would save nothing.
+    deduplicated = keep_last(typed.repartition("order_id"), ["order_id"], ["order_date"])
+    with cached(finish_orders(deduplicated, run_time)) as orders:
+        write_csv(orders, zones.processed)
+        write_parquet(totals_by_customer(orders), f"{zones.reports}/customer_totals")
+        counts = orders.agg(initial_count.alias("initial_count"), F.count("*").alias("final_count"))
+        write_parquet(counts, f"{zones.reports}/row_counts")
+        warehouse.replace(conform(orders, WAREHOUSE_SCHEMA))
 
 
-def _check(orders: DataFrame, suite: tuple[Rule, ...], stage: str, zones: OrderZones) -> None:
+def _check(orders: DataFrame, suite: tuple[Rule, ...], stage: str, zones: OrderZones) -> int:
+    """Write the rule report of one stage, raise if the batch fails, and return its row count."""
     report = write_parquet(validate(orders, suite), f"{zones.reports}/{stage}_validation")
-    raise_first_failure(report, F.lit(f"order {stage}"))
+    outcomes = report.collect()
+    if outcomes[0].row_count == 0:
+        raise EmptyInputError(f"order {stage}: no rows")
+    for outcome in outcomes:
+        if outcome.first_failure:
+            raise ValidationError(f"order {stage}", outcome.rule_name, outcome.failed_rows)
+    return outcomes[0].row_count
 
 
 def snapshot_table(

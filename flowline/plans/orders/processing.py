@@ -8,8 +8,8 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from flowline.functions.numbers import stable_sum
 from flowline.operators.cleaning import cast_columns, fill_defaults, stamp
+from flowline.operators.sums import stable_sums
 
 ORDER_COLUMNS = ("order_id", "customer_id", "amount", "order_date")
 ORDER_TYPES = {"order_id": "bigint", "customer_id": "bigint", "amount": "double"}
@@ -45,15 +45,5 @@ def finish_orders(orders: DataFrame, run_time: datetime) -> DataFrame:
 
 def totals_by_customer(orders: DataFrame) -> DataFrame:
     """Each customer's `total_spent` and `order_count`; orders without a customer form a group."""
-    return orders.groupBy("customer_id").agg(
-        stable_sum(F.coalesce("amount", F.lit(0.0))).alias("total_spent"),
-        F.count("*").alias("order_count"),
-    )
-
-
-def row_counts(before: DataFrame, after: DataFrame) -> DataFrame:
-    """One row with the `initial_count` and the `final_count` of a cleaning step."""
-    stages = before.select(F.lit(False).alias("final")).union(after.select(F.lit(True)))
-    return stages.agg(
-        F.count_if(~F.col("final")).alias("initial_count"), F.count_if("final").alias("final_count")
-    )
+    totals = stable_sums(orders, ["customer_id"], F.col("amount").cast("double"))
+    return totals.toDF("customer_id", "total_spent", "order_count")

@@ -14,6 +14,7 @@ from flowline.operators.joins import lookup
 from flowline.operators.profiling import exact_percentiles
 from flowline.operators.ranking import top_k
 from flowline.operators.sequences import Sequences
+from flowline.workspace import materialize
 
 MONEY = "decimal(20,2)"
 
@@ -54,7 +55,7 @@ def _monthly_spend(orders: DataFrame) -> DataFrame:
 
 def top_spenders(orders: DataFrame, customers: DataFrame, k: int = 10) -> DataFrame:
     """Each month's `k` biggest spenders, with their names and their share of its revenue."""
-    spend = _monthly_spend(orders)
+    spend = materialize(_monthly_spend(orders))
     revenue = spend.groupBy("order_month").agg(F.sum("total_spent").alias("revenue"))
     by_spend = [F.desc("total_spent"), F.asc("customer_id")]
     share = F.try_divide(F.col("total_spent").cast("double"), F.col("revenue").cast("double"))

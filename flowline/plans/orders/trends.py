@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from flowline.functions.sketches import distinct_sketch
 from flowline.functions.times import utc_day
 from flowline.plans.orders.reports import MONEY, dated
+from flowline.workspace import materialize
 
 DAILY_SUMMARY_SCHEMA = "order_day date, order_count bigint, buyer_sketch binary"
 _WEEK = 7
@@ -26,6 +27,7 @@ def _by_day(orders: DataFrame, *aggregates: Column) -> DataFrame:
 
 def _with_empty_days(daily: DataFrame, last_day: Column) -> DataFrame:
     """`daily` with a row of zeros for each day it lacks from its first one to `last_day`."""
+    daily = materialize(daily)
     calendar = daily.agg(F.explode(F.sequence(F.min("order_day"), last_day)).alias("order_day"))
     return calendar.join(daily, "order_day", "left").fillna(0)
 

@@ -3,8 +3,7 @@ import math
 import pytest
 from pyspark.sql import functions as F
 
-from flowline.functions.numbers import floor_to, int_div, normalize, stable_sum
-from tests.support import frame
+from flowline.functions.numbers import floor_to, int_div, normalize
 
 
 def evaluate(spark, expression):
@@ -32,16 +31,3 @@ def test_integer_arithmetic_is_exact_beyond_the_precision_of_doubles(spark):
     assert evaluate(spark, int_div(F.lit(2**63 - 1), 3)) == (2**63 - 1) // 3
     assert evaluate(spark, floor_to(F.lit(2**63 - 1), 300)) == (2**63 - 1) // 300 * 300
     assert evaluate(spark, floor_to(F.lit(-1), 300)) == -300
-
-
-def test_stable_sum_ignores_row_order(spark):
-    values = [1e16, 0.1, -1e16, 0.2]
-    for ordering in (values, values[::-1], sorted(values)):
-        rows = frame(spark, "x double", zip(ordering))
-        assert rows.agg(stable_sum(F.col("x"))).first()[0] == 0.3
-
-
-@pytest.mark.parametrize("values", [[1e300, 1.0], [9e19, 9e19]])
-def test_stable_sum_covers_the_range_of_doubles(spark, values):
-    rows = frame(spark, "x double", zip(values))
-    assert rows.agg(stable_sum(F.col("x"))).first()[0] == sum(values)

@@ -4,10 +4,29 @@ import re
 
 import pytest
 
+from flowline import workspace
 from flowline.registry import JOBS
 from tests.support import plan_of
 
 
+@pytest.fixture
+def all_plans(spark, sample_dir, monkeypatch):
+    """A function that gives the plans of a job's stored steps and of its result."""
+    plans, store = [], workspace._store
+
+    def recording(rows, path):
+        plans.append(plan_of(rows))
+        return store(rows, path)
+
+    monkeypatch.setattr(workspace, "_store", recording)
+    return lambda job: plan_of(JOBS[job](spark, sample_dir)) + "".join(plans)
+
+
+@pytest.mark.parametrize("job", ["daily_revenue", "order_demand_forecast", "top_customers_monthly"])
+def test_the_orders_are_scanned_once(all_plans, job):
+    assert all_plans(job).count("source_orders.parquet") == 1
+
+
 @pytest.mark.parametrize(
     ("job", "unread_column"),
     [
@@ -19,8 +38,8 @@ from tests.support import plan_of
         ("daily_revenue", "order_id"),
     ],
 )
-def test_unused_columns_are_not_read(spark, sample_dir, job, unread_column):
-    schemas = re.findall(r"ReadSchema: (.*)", plan_of(JOBS[job](spark, sample_dir)))
+def test_unused_columns_are_not_read(all_plans, job, unread_column):
+    schemas = re.findall(r"ReadSchema: (.*)", all_plans(job))
     assert schemas and not any(unread_column in schema for schema in schemas)
 
 
