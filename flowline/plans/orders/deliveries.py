@@ -34,7 +34,7 @@ from flowline.plans.orders.processing import (
 )
 from flowline.plans.orders.rules import BATCH_SUITE, RAW_FILE_SUITE
 from flowline.sources.files import read_csv, write_csv, write_parquet, write_single_csv
-from flowline.workspace import cached, materialize
+from flowline.workspace import cached, materialize, short_lived_scratch
 
 log = logging.getLogger(__name__)
 
@@ -52,18 +52,56 @@ EXPECTED_TYPES = {
 def read_deliveries(spark: SparkSession, path: str, multiline: bool = True) -> DataFrame:
     """Read the CSV files at `path` as text records, numbered from 1 in each file.
 
-    A header with other columns, or in another order, fails the read. Turn `multiline` off when no
-    value holds a line break, so that large files can be split.
+    Each file's own header decides the order of its columns, and one that lacks an order column
+    fails the read. Lines may end in LF or CRLF. Values stay as delivered, but empty ones are null.
+    Turn `multiline` off when no value holds a line break, so that large files can be split.
     """
-    schema = ", ".join(f"{name} string" for name in ORDER_COLUMNS)
-    records = read_csv(spark, path, schema, multiline=multiline, enforceSchema="false").select(
-        F.url_decode(F.replace("_metadata.file_name", F.lit("+"), F.lit("%2B"))).alias("file_name"),
-        F.col("_metadata.file_block_start").alias("split_start"),
-        F.monotonically_increasing_id().alias("read_order"),
-        *ORDER_COLUMNS,
+    cells = [f"cell_{number}" for number in range(len(ORDER_COLUMNS))]
+    schema = ", ".join(f"{cell} string" for cell in cells)
+    position = {
+        "split_start": F.col("_metadata.file_block_start"),
+        "read_order": F.monotonically_increasing_id(),
+    }
+    origin = ["_metadata.file_name", *(value.alias(name) for name, value in position.items())]
+    lines = spark.read.text(path, lineSep="\n").select(*origin, "value")
+    first_line = F.min_by("value", F.struct(*position)).alias("header")
+    headers = materialize(lines.groupBy("file_name").agg(first_line))
+
+    # Left to find out how lines end, the reader would also rewrite the line breaks in values.
+    crlf_files = headers.where(F.col("header").endswith("\r")).select("file_name").collect()
+    has_crlf = F.col("_metadata.file_name").isin([row.file_name for row in crlf_files])
+    records = union_all(
+        read_csv(spark, path, schema, multiline=multiline, header="false", lineSep=line_end)
+        .where(chosen)
+        .select(*origin, F.array(*cells).alias("cells"))
+        for line_end, chosen in (("\n", ~has_crlf), ("\r\n", has_crlf))
     )
-    in_file_order = Sequences.of(records, ["file_name"], ["split_start", "read_order"])
-    return in_file_order.numbered("line_no").rows().select(*DELIVERY_ORDER, *ORDER_COLUMNS)
+    numbered = Sequences.of(materialize(records), ["file_name"], list(position)).numbered("line")
+    names = F.split(F.translate("header", '"\r\ufeff', ""), ",")
+
+    def value(name: str) -> Column:
+        place = F.array_position(names, name).cast("int")
+        absent = F.raise_error(F.concat("file_name", F.lit(f": the header lacks {name}")))
+        return F.when(place.between(1, len(cells)), F.get("cells", place - 1)).otherwise(absent)
+
+    return lookup(numbered.rows().where("line > 1"), headers, ["file_name"]).select(
+        F.url_decode(F.replace("file_name", F.lit("+"), F.lit("%2B"))).alias("file_name"),
+        (F.col("line") - 1).cast("bigint").alias("line_no"),
+        *(value(name).alias(name) for name in ORDER_COLUMNS),
+    )
+
+
+def land_deliveries(
+    spark: SparkSession, path: str, table: str, multiline: bool = True
+) -> DataFrame:
+    """Replace the raw order `table` with the records of the CSV files at `path`, and return it.
+
+    No records at all raise `EmptyInputError` and leave the table as it was.
+    """
+    with short_lived_scratch(spark):
+        records = read_deliveries(spark, path, multiline)
+        require_rows(records, "order deliveries")
+        return write_parquet(records, table)
 
 
 def validate_files(typed: DataFrame, reports: str, enforce: bool) -> DataFrame:
@@ -120,12 +158,12 @@ def transform_deliveries(
     customer and the row counts are written as reports. No records at all raise `EmptyInputError`.
     """
     require_rows(records, "order deliveries")
-    with cached(type_orders(records)) as typed:
-        verdicts = write_parquet(file_verdicts(typed), f"{zones.reports}/file_verdicts")
-        with cached(accepted_orders(typed, verdicts)) as accepted:
-            processed = write_csv(finish_orders(accepted, run_time), zones.processed)
-            write_parquet(totals_by_customer(accepted), f"{zones.reports}/customer_totals")
-            write_parquet(audit_files(verdicts, accepted), f"{zones.reports}/row_counts")
+    typed = type_orders(records)
+    verdicts = write_parquet(file_verdicts(typed), f"{zones.reports}/file_verdicts")
+    with cached(accepted_orders(typed, verdicts)) as accepted:
+        processed = write_csv(finish_orders(accepted, run_time), zones.processed)
+        write_parquet(totals_by_customer(accepted), f"{zones.reports}/customer_totals")
+        write_parquet(audit_files(verdicts, accepted), f"{zones.reports}/row_counts")
     if rejected := verdicts.where(F.col("failed_rule").isNotNull()).count():
         log.warning("%d file(s) were rejected; see %s/file_verdicts", rejected, zones.reports)
     if single_file is not None:

@@ -4,12 +4,13 @@ from datetime import date
 from decimal import Decimal
 
 import pytest
-from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
+from pyspark.sql import functions as F
 
 from flowline.errors import EmptyInputError, ValidationError
 from flowline.plans.orders import jobs
 from flowline.plans.orders.daily_load import run_daily_load
-from flowline.plans.orders.deliveries import read_deliveries
+from flowline.plans.orders.deliveries import land_deliveries, read_deliveries
 from flowline.plans.orders.processing import OrderZones
 from flowline.plans.orders.warehouse import WAREHOUSE_SCHEMA
 from flowline.sources.files import read_csv
@@ -86,12 +87,53 @@ def test_delivered_files_are_read_as_numbered_text_records(spark, tmp_path):
     )
 
 
-def test_a_file_with_swapped_columns_is_not_misread(spark, tmp_path):
-    (tmp_path / "swapped.csv").write_text("customer_id,order_id,amount,order_date\n1,2,3,4\n")
-    with pytest.raises(Py4JJavaError, match="header does not conform"):
+def test_each_file_is_read_by_its_own_header_and_line_ends(spark, tmp_path):
+    lines = [
+        "customer_id,order_id,amount,order_date",
+        '1,2,"a\r\nb","ends in CR\r"',
+        ",,,",
+        "",
+        '#1,"""",back\\slash,""',
+        "customer_id,order_id,amount,order_date",
+    ]
+    (tmp_path / "x.csv").write_bytes("".join(f"{line}\r\n" for line in lines).encode("utf-8-sig"))
+    assert_rows(
+        read_deliveries(spark, str(tmp_path)).drop("file_name"),
+        [
+            (1, "2", "1", "a\r\nb", "ends in CR\r"),
+            (2, None, None, None, None),
+            (3, '"', "#1", "back\\slash", None),
+            (4, "order_id", "customer_id", "amount", "order_date"),
+        ],
+    )
+
+
+def test_a_file_with_other_columns_is_not_misread(spark, tmp_path):
+    (tmp_path / "other.csv").write_text("client,order_id,amount,order_date\n1,2,3,4\n")
+    with pytest.raises(PySparkException, match="other.csv: the header lacks customer_id"):
         read_deliveries(spark, str(tmp_path)).collect()
 
 
+def test_landing_nothing_fails_and_keeps_the_raw_table(spark, tmp_path):
+    inbox, table = tmp_path / "orders.csv", str(tmp_path / "raw")
+    inbox.write_text("order_id,customer_id,amount,order_date\n1,2,3,4\n")
+    land_deliveries(spark, str(inbox), table)
+    inbox.write_text("order_id,customer_id,amount,order_date\n")
+    with pytest.raises(EmptyInputError):
+        land_deliveries(spark, str(inbox), table)
+    assert spark.read.parquet(table).count() == 1
+
+
+def test_the_daily_load_reads_its_source_once(spark, tmp_path):
+    reads = spark.sparkContext.accumulator(0)
+    counted = F.udf(lambda order_id: reads.add(1) or order_id, "bigint").asNondeterministic()
+    source = frame(spark, "source_orders", [(1, 7, Decimal("2.50"), None)])
+    zones = OrderZones.under(str(tmp_path), "orders")
+    table = VersionedTable(spark, str(tmp_path / "warehouse"), WAREHOUSE_SCHEMA)
+    run_daily_load(source.withColumn("order_id", counted("order_id")), zones, table, NOW)
+    assert (reads.value, table.read().count()) == (1, 1)
+
+
 def test_batch_transform_reports_rejected_files_totals_and_counts(spark, tmp_path, caplog):
     data_dir, out = write_tables(tmp_path / "in", raw_orders=RECORDS), str(tmp_path / "out")
     orders = jobs.orders_batch_transform(spark, data_dir, out, single_file=f"{out}/orders.csv")
