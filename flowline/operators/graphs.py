@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from flowline.operators.joins import lacking_key_in, lookup
 from flowline.operators.unions import union_all
-from flowline.workspace import materialize
+from flowline.workspace import materialize, releases_scratch
 
 # Steps along the edges between two stored states. More steps mean fewer writes but longer plans.
 _STEPS_PER_PASS = 6
@@ -26,29 +26,32 @@ _CONTRACTION_RADIUS = 3
 # so many walks per edge. Beyond the budget the strides stay as they are, which is slower but exact.
 _SHALLOW_STEPS = 24
 _SQUARING_BUDGET = 16
+_WALKS_PER_LANE = 1_000_000
 
 
+@releases_scratch
 def shortest_paths(edges: DataFrame) -> DataFrame:
     """Every pair `(source, target)` of different nodes that a path joins, with its least `hops`.
 
-    A shortest path of more than d and at most 2d hops is one of exactly d hops followed by one of
-    at most d, so the distance covered doubles with each pass.
+    Each pass extends the longest paths found by one edge. Where the graph is sparse enough, it
+    extends them by all known paths instead, which doubles the distance covered.
     """
-    paths = edges.withColumn("hops", F.lit(1))
+    paths = steps = edges.withColumn("hops", F.lit(1))
     reach = 1
     while not (longest := paths.where(F.col("hops") == reach)).isEmpty():
-        first_half = longest.select("source", F.col("target").alias("via"))
+        doubling = reach > 1 and _walks(longest, paths) <= _SQUARING_BUDGET * paths.count()
         candidates = (
-            first_half.join(paths.withColumnRenamed("source", "via"), "via")
+            _continued(longest, paths if doubling else steps)
             .where(F.col("source") != F.col("target"))
             .groupBy("source", "target")
             .agg((F.min("hops") + reach).alias("hops"))
         )
         found = materialize(candidates.join(paths, ["source", "target"], "left_anti"))
-        paths, reach = paths.unionByName(found), 2 * reach
+        paths, reach = paths.unionByName(found), 2 * reach if doubling else reach + 1
     return paths
 
 
+@releases_scratch
 def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     """Each `node` with the least name (`component`) and `size` of its group, direction ignored.
 
@@ -77,6 +80,7 @@ def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     return _named_groups(members)
 
 
+@releases_scratch
 def strong_components(edges: DataFrame) -> DataFrame:
     """Each `node` on a cycle, with the least name (`component`) and `size` of its strong component.
 
@@ -95,6 +99,7 @@ def strong_components(edges: DataFrame) -> DataFrame:
     return _named_groups(union_all(found)).where(F.col("size") > 1)
 
 
+@releases_scratch
 def topological_levels(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     """Each `node` with its `level`, the length of the longest path that ends in it.
 
@@ -133,15 +138,40 @@ def _levels(nodes: DataFrame, edges: DataFrame, walk: int, budget: int | None) -
             return union_all([*settled, lacking_key_in(exact, blocked, ["node"]), blocked])
 
 
+def _walks(first: DataFrame, second: DataFrame) -> float:
+    """In how many ways a row of `first` can be continued by one of `second`."""
+    walks = F.sum(F.col("entering").cast("double") * F.col("leaving"))
+    return _junctions(first, second).agg(walks).first()[0] or 0
+
+
+def _junctions(first: DataFrame, second: DataFrame) -> DataFrame:
+    entering = first.groupBy(F.col("target").alias("via")).agg(F.count("*").alias("entering"))
+    leaving = second.groupBy(F.col("source").alias("via")).agg(F.count("*").alias("leaving"))
+    return entering.join(leaving, "via")
+
+
+def _continued(first: DataFrame, second: DataFrame) -> DataFrame:
+    """Each row of `second` with the `source` of each row of `first` that leads to it.
+
+    A hub makes many rows of few, which adaptive execution cannot see coming. So the rows that enter
+    it are dealt into lanes, and those that leave it are copied to each.
+    """
+    lanes = F.ceil(F.col("entering") / _WALKS_PER_LANE * F.col("leaving"))
+    hubs = _junctions(first, second).select("via", F.least(lanes, "entering").alias("lanes"))
+    hubs = materialize(hubs.where("lanes > 1"))
+    width = F.coalesce("lanes", F.lit(1))
+    entering = first.select("source", F.col("target").alias("via")).join(hubs, "via", "left")
+    leaving = second.withColumnRenamed("source", "via").join(hubs, "via", "left")
+    entering = entering.withColumn("lane", F.pmod(F.xxhash64("source"), width))
+    leaving = leaving.withColumn("lane", F.explode(F.sequence(F.lit(0), width - 1)))
+    return entering.join(leaving, ["via", "lane"]).select(*second.columns)
+
+
 def _squared(edges: DataFrame, budget: int) -> DataFrame | None:
     """The pairs joined by a walk of two edges, unless there are more than `budget` such walks."""
-    entering = edges.groupBy(F.col("target").alias("via")).agg(F.count("*").alias("entering"))
-    leaving = edges.groupBy(F.col("source").alias("via")).agg(F.count("*").alias("leaving"))
-    walks = F.sum(F.col("entering").cast("double") * F.col("leaving"))
-    if (entering.join(leaving, "via").agg(walks).first()[0] or 0) > budget:
+    if _walks(edges, edges) > budget:
         return None
-    joined = edges.toDF("source", "via").join(edges.toDF("via", "target"), "via")
-    return materialize(joined.select("source", "target").distinct())
+    return materialize(_continued(edges, edges).distinct())
 
 
 def _nodes_of(edges: DataFrame) -> DataFrame:

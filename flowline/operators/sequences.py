@@ -13,7 +13,7 @@ from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, replace
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from flowline.functions.numbers import int_div
@@ -69,7 +69,8 @@ class Sequences:
             light, heavy = light.repartition(*keys).distinct(), heavy.distinct()
         if not found.hashes:
             return cls(keys, sort, light)
-        return cls(keys, sort, light, _with_positions(heavy, keys, sort), found.piece_length)
+        numbered = _with_positions(materialize(heavy), keys, sort)
+        return cls(keys, sort, light, numbered, found.piece_length)
 
     def rows(self) -> DataFrame:
         """All rows, with the columns that the steps added."""
@@ -206,6 +207,11 @@ class Sequences:
         return self._apply(plain, piecewise)
 
 
+def min_heavy_rows(spark: SparkSession) -> int:
+    """The number of rows up to which a key always stays in one task."""
+    return int(spark.conf.get(MIN_HEAVY_ROWS_SETTING, str(MIN_HEAVY_ROWS)))
+
+
 class _HeavyKeys(NamedTuple):
     hashes: list[int]
     piece_length: int
@@ -214,15 +220,17 @@ class _HeavyKeys(NamedTuple):
 def _find_heavy_keys(rows: DataFrame, keys: Sequence[str]) -> _HeavyKeys:
     """The keys with more than one task's fair share of the rows: at most one per task."""
     tasks = task_count(rows.sparkSession)
-    min_rows = int(rows.sparkSession.conf.get(MIN_HEAVY_ROWS_SETTING, str(MIN_HEAVY_ROWS)))
+    min_rows = min_heavy_rows(rows.sparkSession)
     fraction = min(1.0, _SAMPLED_ROWS_PER_HEAVY_KEY / min_rows)
     sample = rows.select(F.xxhash64(*keys).alias("key_hash")).sample(fraction, seed=0)
-    sizes = sample.groupBy("key_hash").agg((F.count("*") / fraction).alias("size"))
-    largest = sizes.where(F.col("size") > min_rows).orderBy(F.desc("size")).take(tasks)
-    if not largest:
+    # The rollup's row for all keys together sorts first.
+    sizes = sample.rollup("key_hash").agg((F.count("*") / fraction).alias("size"))
+    largest = sizes.where(F.col("size") > min_rows).orderBy(F.desc("size"), "key_hash")
+    total, *candidates = largest.take(tasks + 1) or [None]
+    if not candidates:
         return _HeavyKeys([], 1)
-    fair_size = sample.count() / fraction / tasks
-    hashes = [key.key_hash for key in largest if key.size > fair_size]
+    fair_size = total.size / tasks
+    hashes = [key.key_hash for key in candidates if key.size > fair_size]
     return _HeavyKeys(hashes, math.ceil(fair_size / _PIECES_PER_TASK))
 
 
