@@ -4,9 +4,10 @@ from __future__ import annotations
 
 import uuid
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import closing, contextmanager
 
 from py4j.java_gateway import JavaObject
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import SparkSession
 
 
@@ -52,6 +53,27 @@ def temporary_folder(spark: SparkSession, prefix: str) -> Iterator[str]:
         system.delete(location, True)
 
 
+def read_text(spark: SparkSession, path: str) -> str | None:
+    """The content of a small text file; None if there is none."""
+    system, location = _locate(spark, path)
+    try:
+        stream = system.open(location)
+    except Py4JJavaError as error:
+        if error.java_exception.getClass().getSimpleName() == "FileNotFoundException":
+            return None
+        raise
+    with closing(stream):
+        return bytes(stream.readAllBytes()).decode()
+
+
+def write_text(spark: SparkSession, path: str, text: str) -> None:
+    """Replace a small text file, which appears under its name only when it is whole."""
+    system, draft = _locate(spark, f"{path}.draft")
+    with closing(system.create(draft, True)) as stream:
+        stream.write(text.encode())
+    put_file(spark, f"{path}.draft", path)
+
+
 def put_file(spark: SparkSession, source: str, target: str) -> None:
     """Give the finished file `source` the name `target`, in place of an earlier edition."""
     hadoop = spark._jvm.org.apache.hadoop.fs

@@ -24,17 +24,17 @@ def lookup(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "lef
 
 
 def having_key_in(
-    rows: DataFrame, others: DataFrame, on: Sequence[str], time_column: str | None = None
+    rows: DataFrame, others: DataFrame, on: Sequence[str], sort_column: str | None = None
 ) -> DataFrame:
     """The rows of a large table whose key occurs in `others`.
 
     The keys are stored first. Knowing their size before it plans the join, Spark broadcasts them
     if they are few, and the table is filtered in its scan instead of being shuffled. If the key
-    includes `time_column`, which is never null, the scan also skips the times that no key has.
+    includes `sort_column`, which is never null, the scan also skips the times that no key has.
     """
     keys = materialize(others.select(*on).distinct())
-    if time_column in on:
-        rows = rows.where(_within_ranges(keys, time_column))
+    if sort_column in on:
+        rows = rows.where(_within_ranges(keys, sort_column))
     return lookup(rows, keys, on, "left_semi")
 
 

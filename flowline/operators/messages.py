@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
@@ -50,6 +52,7 @@ def _strict_field(text: Column, record: Column, field: StructField) -> Column:
     return F.when(mistyped, None).otherwise(value)
 
 
-def encode_json(rows: DataFrame, column: str = "payload") -> DataFrame:
-    """Turn each row into one line of JSON with every column as a key, nulls written out."""
-    return rows.select(F.to_json(F.struct("*"), {"ignoreNullFields": "false"}).alias(column))
+def encode_json(rows: DataFrame, column: str = "payload", beside: Sequence[str] = ()) -> DataFrame:
+    """Turn each row into one line of JSON, nulls written out. Columns in `beside` stay columns."""
+    fields = F.struct(*(name for name in rows.columns if name not in beside))
+    return rows.select(*beside, F.to_json(fields, {"ignoreNullFields": "false"}).alias(column))

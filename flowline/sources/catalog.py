@@ -71,7 +71,7 @@ def stream(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
 def stream_in_batches(
     spark: SparkSession, data_dir: str, table: str, batches: int, staging_dir: str
 ) -> DataFrame:
-    """Read a table as a stream whose backlog arrives in up to `batches` batches.
+    """Read a table as a stream whose backlog arrives in about `batches` batches, or more if large.
 
     A batch cannot be smaller than a file, so a table held in one file is first copied into
     several under `staging_dir`. A restart finds that copy and goes on with it.
@@ -83,6 +83,6 @@ def stream_in_batches(
             writer = overwriting(rows).option("maxRecordsPerFile", rows_per_file)
             writer.parquet(table_path(staging_dir, table))
         data_dir = staging_dir
-    files = len(load(spark, data_dir, table).inputFiles())
-    files_per_batch = max(1, math.ceil(files / batches))
-    return stream_files(spark, table_path(data_dir, table), SCHEMAS[table], files_per_batch)
+    path = table_path(data_dir, table)
+    share = math.ceil(filesystem.size_in_bytes(spark, path) / batches)
+    return stream_files(spark, path, SCHEMAS[table], share)

@@ -2,11 +2,9 @@
 
 from __future__ import annotations
 
-import itertools
 import re
 import uuid
 from collections.abc import Mapping, Sequence
-from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
@@ -15,8 +13,6 @@ from pyspark.sql.types import StringType, StructType
 from flowline import filesystem
 from flowline.session import task_count
 
-MAX_SINGLE_FILE_BYTES = 4 * 2**30
-
 _BATCH_BYTES_PER_TASK = 2**30
 _TIME_OPTIONS = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX", "timeZone": "UTC"}
 # Quotes are escaped by doubling, as in RFC 4180, and spaces belong to the value.
@@ -78,17 +74,15 @@ def write_by_day(
 
 
 def stream_files(
-    spark: SparkSession, path: str, schema: str, files_per_batch: int | None = None
+    spark: SparkSession, path: str, schema: str, max_batch_bytes: int | None = None
 ) -> DataFrame:
     """Read a Parquet file or folder as a stream from its start; new files are picked up.
 
-    A backlog is worked off in batches that grow with the cluster, unless `files_per_batch` is set.
+    A backlog is worked off in batches that grow with the cluster, up to `max_batch_bytes`.
     """
+    limit = task_count(spark) * _BATCH_BYTES_PER_TASK
     reader = spark.readStream.schema(schema)
-    if files_per_batch is None:
-        reader = reader.option("maxBytesPerTrigger", task_count(spark) * _BATCH_BYTES_PER_TASK)
-    else:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    reader = reader.option("maxBytesPerTrigger", min(limit, max_batch_bytes or limit))
     if filesystem.is_file(spark, path):
         # The file source takes a folder or a pattern, but not the plain name of a file.
         parent, slash, name = path.rpartition("/")
@@ -114,9 +108,15 @@ def read_csv(
     return reader.csv(path, schema, inferSchema=infer, multiLine=multiline)
 
 
-def write_csv(rows: DataFrame, folder: str, *, read_as_text: bool = False) -> DataFrame:
-    """Replace `folder` with CSV parts that each have a header. Every value survives the trip."""
-    overwriting(rows).options(**_CSV_OPTIONS, **_TIME_OPTIONS).csv(folder, lineSep="\n")
+def write_csv(
+    rows: DataFrame, folder: str, *, read_as_text: bool = False, header: Sequence[str] = ()
+) -> DataFrame:
+    """Replace `folder` with CSV parts that each have a header. Every value survives the trip.
+
+    A `header` names the columns in the files only, so its names need not suit a DataFrame.
+    """
+    named = rows.toDF(*header) if header else rows
+    overwriting(named).options(**_CSV_OPTIONS, **_TIME_OPTIONS).csv(folder, lineSep="\n")
     text_schema = ", ".join(f"`{name}` string" for name in rows.columns)
     return read_csv(
         rows.sparkSession,
@@ -129,16 +129,13 @@ def write_csv(rows: DataFrame, folder: str, *, read_as_text: bool = False) -> Da
     )
 
 
-def write_single_csv(rows: DataFrame, path: str, max_bytes: int = MAX_SINGLE_FILE_BYTES) -> None:
+def write_single_csv(rows: DataFrame, path: str) -> None:
     """Write stored `rows` as the one file `path`, for tools that cannot read a folder of parts.
 
-    One task writes the file, so input of more than `max_bytes` is refused. The file is assembled
-    in a hidden folder beside `path` and appears under its name only when it is whole.
+    One task writes the file, however large. It is assembled in a hidden folder beside `path` and
+    appears under its name only when it is whole.
     """
     spark = rows.sparkSession
-    sizes = (filesystem.size_in_bytes(spark, unquote(uri)) for uri in rows.inputFiles())
-    if any(total > max_bytes for total in itertools.accumulate(sizes)):
-        raise ValueError(f"over {max_bytes} bytes are too many for one file; use the parts")
     parent, slash, _ = path.rpartition("/")
     with filesystem.temporary_folder(spark, f"{parent}{slash}_staging-") as staging:
         rows.coalesce(1).write.options(**_CSV_OPTIONS, **_TIME_OPTIONS).csv(staging)

@@ -38,6 +38,11 @@ def _kafka_topic(spark: SparkSession, location: str) -> KafkaTopic:
     return KafkaTopic(spark, address.netloc, address.path.lstrip("/"), options)
 
 
+def is_kafka(location: str) -> bool:
+    """Whether `location` names a Kafka topic."""
+    return location.startswith("kafka://")
+
+
 def read_source(spark: SparkSession, location: str, split_column: str | None = None) -> DataFrame:
     """All rows of a database table or of plain Parquet files."""
     if location.startswith("jdbc:"):
@@ -56,13 +61,13 @@ def open_table(
 
 def subscribe(spark: SparkSession, location: str, starting_offsets: str = "latest") -> DataFrame:
     """The messages of a Kafka topic, or of a folder of landed messages from its start."""
-    if location.startswith("kafka://"):
+    if is_kafka(location):
         return _kafka_topic(spark, location).stream(starting_offsets)
     return stream_files(spark, location, SCHEMAS["sensor_messages"])
 
 
 def open_topic(spark: SparkSession, location: str) -> Sink:
     """A Kafka topic or a message folder to publish to."""
-    if location.startswith("kafka://"):
+    if is_kafka(location):
         return _kafka_topic(spark, location)
     return message_folder(spark, location)

@@ -1,16 +1,19 @@
 """Parquet tables that can be replaced and upserted safely, where no table format is installed.
 
-A write never touches existing files. It adds one folder, which readers ignore until Spark has
-marked it complete, so a stop leaves the old table or the new one. An upsert writes only its
-changes, and a query merges them on reading.
+A write never touches existing data. It adds one folder and then names it in a small manifest, so a
+stop leaves the old table or the new one, and no write has to list what earlier ones left behind.
+An upsert writes only its changes, and a query merges them on reading.
 
 A table takes one writer at a time.
 """
 
 from __future__ import annotations
 
+import json
+import math
 import re
 from collections.abc import Callable, Sequence
+from functools import partial
 from typing import NamedTuple, Protocol
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -24,6 +27,8 @@ from flowline.operators.ranking import keep_last
 from flowline.sources.files import is_complete, overwriting, plain_name
 
 COMPACT_EVERY = 8
+# A stream replays only its last batch, but a job may write that in several steps.
+REMEMBERED_BATCHES = 16
 
 _PART_NAME = re.compile(r"v(?P<first>\d+)-(?P<last>\d+)-(?P<label>.+)")
 
@@ -57,96 +62,127 @@ class _Part(NamedTuple):
         return f"v{self.first:08d}-{self.last:08d}-{self.label}"
 
 
+class _Manifest(NamedTuple):
+    """The folders that make up the table, and those of its last batches; both newest first."""
+
+    live: list[_Part]
+    batches: list[_Part]
+
+    @property
+    def version(self) -> int:
+        return self.live[0].last + 1 if self.live else 0
+
+    def parts_of(self, batch_key: str) -> list[_Part]:
+        return [part for part in self.batches if part.label == batch_key]
+
+
 class VersionedTable:
     """A table of the DDL `schema` that is appended to or replaced whole.
 
-    Files are sorted by the integer `time_column`, if there is one, so that picking rows by it
-    reads only those times however long the table's history is.
+    Files are sorted by `sort_column`, a time or an integer id, if there is one. Picking rows by it
+    then reads only those values however long the table's history is.
     """
 
+    # Appended rows are folded only to keep the folders few, so old ones are never rewritten.
+    _most_writes_folded: float = COMPACT_EVERY**2
+
     def __init__(
-        self, spark: SparkSession, path: str, schema: str, time_column: str | None = None
+        self, spark: SparkSession, path: str, schema: str, sort_column: str | None = None
     ) -> None:
         self.spark = spark
         self.path = path
         self.schema = schema
-        self.time_column = time_column
+        self.sort_column = sort_column
 
     def version(self) -> int:
         """How many writes have completed; 0 for a table that does not exist yet."""
-        parts = self._live_parts()
-        return parts[0].last + 1 if parts else 0
+        return self._manifest().version
+
+    def has_batch(self, batch_key: str) -> bool:
+        """Whether one of the last `REMEMBERED_BATCHES` batches had this key."""
+        return bool(self._manifest().parts_of(batch_key))
 
     def read(self, among: DataFrame | None = None) -> DataFrame:
         """The current rows, or only those that match a row of `among` in its columns.
 
         Later writes do not change the returned DataFrame.
         """
-        parts = self._live_parts()
+        parts = self._manifest().live
         rows = self._scan(parts)
         if among is not None and parts:
-            rows = having_key_in(rows, among, among.columns, self.time_column)
+            rows = having_key_in(rows, among, among.columns, self.sort_column)
         return self._merged(rows) if len(parts) > 1 else rows
 
     def read_batch(self, batch_key: str) -> DataFrame:
-        """The rows that one batch wrote."""
-        return self._scan(self._parts_of(batch_key))
+        """The rows that one of the last batches wrote."""
+        return self._scan(self._manifest().parts_of(batch_key))
 
     def replace(self, rows: DataFrame) -> None:
         """Make `rows` the whole content."""
-        self._write(self._merged(rows), _Part(0, self.version(), "full"))
+        before = self._manifest()
+        part = _Part(0, before.version, "full")
+        self._write(self._merged(rows), part)
+        self._commit(_Manifest([part], before.batches))
 
     def append(self, rows: DataFrame, batch_key: str | None = None) -> None:
-        """Add `rows`, unless the batch `batch_key` is already in the table."""
-        if batch_key is not None and self._parts_of(plain_name(batch_key)):
+        """Add `rows`, unless the table already `has_batch` of that key."""
+        before = self._manifest()
+        if batch_key is not None and before.parts_of(plain_name(batch_key)):
             return
-        version = self.version()
-        self._write(rows, _Part(version, version, batch_key or "write"))
-        self._compact(version + 1)
+        part = _Part(before.version, before.version, batch_key or "write")
+        self._write(rows, part)
+        batches = [part, *before.batches] if batch_key else before.batches
+        self._commit(_Manifest(self._compact([part, *before.live]), batches[:REMEMBERED_BATCHES]))
 
     def superseded(self) -> list[str]:
         """The folders that new readers no longer need, for a retention job to expire."""
-        live = self._live_parts()
-        newest = live[0].last if live else 0
-        obsolete = (part for part in self._parts() if part not in live and part.last < newest)
-        return [self._folder(part) for part in obsolete]
+        manifest = self._manifest()
+        needed = {*manifest.live, *manifest.batches}
+        older = (part for part in self._listed_parts() if part.last < manifest.version)
+        return [self._folder(part) for part in older if part not in needed]
 
     def _merged(self, rows: DataFrame) -> DataFrame:
         return rows
 
-    def _compact(self, writes: int) -> None:
-        """Fold the last 8, 64, 512, ... writes into one folder whenever that many are complete.
-
-        Both the folders per read and the rewrites per row grow only logarithmically.
-        """
-        span = 1
-        while writes % (span * COMPACT_EVERY) == 0:
+    def _compact(self, live: list[_Part]) -> list[_Part]:
+        """Fold the last 8, 64, 512, ... writes into one folder whenever that many are complete."""
+        writes, span = live[0].last + 1, 1
+        while writes % (span * COMPACT_EVERY) == 0 and span < self._most_writes_folded:
             span *= COMPACT_EVERY
-        parts = [part for part in self._live_parts() if part.first >= writes - span]
-        if len(parts) > 1:
-            folded = _Part(parts[-1].first, parts[0].last, "compacted")
-            self._write(self._merged(self._scan(parts)), folded)
+        parts = [part for part in live if part.first >= writes - span]
+        if len(parts) == 1:
+            return live
+        folded = _Part(parts[-1].first, parts[0].last, "compacted")
+        self._write(self._merged(self._scan(parts)), folded)
+        return [folded, *live[len(parts) :]]
 
     def _folder(self, part: _Part) -> str:
         return f"{self.path}/{part.name}"
 
-    def _parts(self) -> list[_Part]:
+    def _manifest(self) -> _Manifest:
+        text = filesystem.read_text(self.spark, f"{self.path}/_manifest")
+        if text is None:
+            return self._recovered_manifest()
+        return _Manifest(*([_Part(*part) for part in parts] for parts in json.loads(text)))
+
+    def _commit(self, manifest: _Manifest) -> None:
+        filesystem.write_text(self.spark, f"{self.path}/_manifest", json.dumps(manifest))
+
+    def _listed_parts(self) -> list[_Part]:
         names = filesystem.list_names(self.spark, self.path)
         found = filter(None, map(_PART_NAME.fullmatch, names))
         return [_Part(int(name["first"]), int(name["last"]), name["label"]) for name in found]
 
-    def _parts_of(self, batch_key: str) -> list[_Part]:
-        parts = (part for part in self._parts() if part.label == batch_key)
-        return [part for part in parts if is_complete(self.spark, self._folder(part))]
-
-    def _live_parts(self) -> list[_Part]:
-        """The fewest complete folders that cover every write, newest first."""
-        live: list[_Part] = []
-        for part in sorted(self._parts(), key=lambda part: (-part.last, part.first)):
-            needed = not live or part.last < live[-1].first
-            if needed and is_complete(self.spark, self._folder(part)):
-                live.append(part)
-        return live
+    def _recovered_manifest(self) -> _Manifest:
+        """What the complete folders say. Not every file system swaps the manifest in one step."""
+        manifest = _Manifest([], [])
+        for part in sorted(self._listed_parts(), key=lambda part: (-part.last, part.first)):
+            is_live = not manifest.live or part.last < manifest.live[-1].first
+            is_recent = part.first == part.last and len(manifest.batches) < REMEMBERED_BATCHES
+            if (is_live or is_recent) and is_complete(self.spark, self._folder(part)):
+                manifest.live.extend([part] * is_live)
+                manifest.batches.extend([part] * is_recent)
+        return manifest
 
     def _scan(self, parts: Sequence[_Part]) -> DataFrame:
         if not parts:
@@ -155,8 +191,8 @@ class VersionedTable:
 
     def _write(self, rows: DataFrame, part: _Part) -> None:
         rows = conform(rows, self.schema)
-        if self.time_column is not None:
-            rows = rows.sortWithinPartitions(self.time_column)
+        if self.sort_column is not None:
+            rows = rows.sortWithinPartitions(self.sort_column)
         overwriting(rows).parquet(self._folder(part))
 
 
@@ -167,6 +203,9 @@ class MergeTable(VersionedTable):
     not depend on how the input was cut into batches or on the order in which those came.
     """
 
+    # Folding drops outdated rows; the folders per read and rewrites per row grow logarithmically.
+    _most_writes_folded = math.inf
+
     def __init__(
         self,
         spark: SparkSession,
@@ -174,9 +213,9 @@ class MergeTable(VersionedTable):
         schema: str,
         keys: Sequence[str],
         merge: Callable[[DataFrame], DataFrame],
-        time_column: str | None = None,
+        sort_column: str | None = None,
     ) -> None:
-        super().__init__(spark, path, schema, time_column)
+        super().__init__(spark, path, schema, sort_column)
         self.keys = keys
         self.merge = merge
 
@@ -195,25 +234,41 @@ class MergeTable(VersionedTable):
 
 
 def newest_wins(
-    spark: SparkSession, path: str, schema: str, keys: Sequence[str], order: Sequence[str]
+    spark: SparkSession,
+    path: str,
+    schema: str,
+    keys: Sequence[str],
+    order: Sequence[str],
+    sort_column: str | None = None,
 ) -> MergeTable:
     """A table that holds, for each key, the row that is greatest in `order`."""
-    return MergeTable(spark, path, schema, keys, lambda rows: keep_last(rows, keys, order))
+    newest = partial(keep_last, keys=keys, order=order)
+    return MergeTable(spark, path, schema, keys, newest, sort_column)
 
 
 class UpsertTable:
     """A table with one row per key, in which a later write replaces or deletes the earlier row."""
 
-    def __init__(self, spark: SparkSession, path: str, schema: str, keys: Sequence[str]) -> None:
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: str,
+        keys: Sequence[str],
+        sort_column: str | None = None,
+    ) -> None:
         self.keys = keys
-        self._changes = newest_wins(
-            spark, path, f"{schema}, _version bigint, _deleted boolean", keys, ["_version"]
-        )
+        changes = f"{schema}, _version bigint, _deleted boolean"
+        self._changes = newest_wins(spark, path, changes, keys, ["_version"], sort_column)
 
     def version(self) -> int:
         """How many writes have completed; 0 for a table that does not exist yet."""
         return self._changes.version()
 
+    def has_batch(self, batch_key: str) -> bool:
+        """Whether one of the last `REMEMBERED_BATCHES` batches had this key."""
+        return self._changes.has_batch(batch_key)
+
     def read(self, among: DataFrame | None = None) -> DataFrame:
         """The current rows, or only those that match `among` in its columns, which are keys."""
         return _present(self._changes.read(among))

@@ -8,7 +8,10 @@ from dataclasses import dataclass, field
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from flowline.sources.files import BatchFolder
+from flowline import filesystem
+from flowline.operators.cleaning import conform
+from flowline.operators.messages import encode_json
+from flowline.sources.files import BatchFolder, overwriting
 from flowline.sources.tables import Sink
 
 CONNECTOR = "kafka"
@@ -86,6 +89,29 @@ def message_folder(spark: SparkSession, path: str) -> BatchFolder:
     return BatchFolder(spark, path, "payload string", "text")
 
 
-def read_published(topic: Sink, schema: str) -> DataFrame:
+@dataclass(frozen=True)
+class CorrectableFolder:
+    """A message folder that holds each message once, even after it has been corrected.
+
+    Messages lie in the subfolder of the `write_no` that first published them, and a correction
+    replaces that subfolder.
+    """
+
+    spark: SparkSession
+    path: str
+
+    def publish(self, rows: DataFrame, schema: str) -> None:
+        """Publish the columns of the DDL `schema`; `rows` holds all messages of its writes."""
+        messages = encode_json(conform(rows, f"write_no bigint, {schema}"), beside=["write_no"])
+        writer = overwriting(messages).option("partitionOverwriteMode", "dynamic")
+        writer.partitionBy("write_no").save(self.path, "text")
+
+    def read(self) -> DataFrame:
+        """All messages."""
+        paths = [self.path] if filesystem.exists(self.spark, self.path) else []
+        return self.spark.read.load(paths, "text", "payload string").select("payload")
+
+
+def read_published(topic: Sink | CorrectableFolder, schema: str) -> DataFrame:
     """The rows of the DDL `schema` that were published to `topic` as JSON."""
     return topic.read().select(F.inline(F.array(F.from_json("payload", schema))))

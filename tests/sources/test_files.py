@@ -58,8 +58,6 @@ def test_a_single_file_has_one_header_and_replaces_its_predecessor(spark, tmp_pa
     assert not list(tmp_path.glob("_staging*"))
     with target.open() as lines:
         assert sorted(row["id"] for row in csv.DictReader(lines)) == ["0", "1", "2"]
-    with pytest.raises(ValueError, match="too many for one file"):
-        write_single_csv(stored, str(target), max_bytes=10)
 
 
 def test_writing_by_day_replaces_only_the_days_it_covers(spark, tmp_path):

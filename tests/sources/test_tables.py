@@ -45,6 +45,7 @@ def test_newest_wins_whatever_the_order_of_batches(spark, tmp_path):
 
 def test_upserts_and_deletes_survive_compaction(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(tables, "COMPACT_EVERY", 2)
+    monkeypatch.setattr(tables, "REMEMBERED_BATCHES", 1)
     table = UpsertTable(spark, str(tmp_path), SCHEMA, ["key"])
     expected = {}
     for write in range(7):
@@ -58,11 +59,12 @@ def test_upserts_and_deletes_survive_compaction(spark, tmp_path, monkeypatch):
     in_use = {Path(file).parent.name for file in table.read().inputFiles()}
     expired = {Path(folder).name for folder in table.superseded()}
     assert len(in_use) == 3
-    assert expired == {folder.name for folder in tmp_path.iterdir()} - in_use
+    assert expired == {folder.name for folder in tmp_path.glob("v*")} - in_use
 
 
 def test_the_last_batch_stays_recognisable_after_it_is_compacted(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(tables, "COMPACT_EVERY", 2)
+    monkeypatch.setattr(tables, "REMEMBERED_BATCHES", 1)
     table = VersionedTable(spark, str(tmp_path), "id bigint")
     for key in ("a", "b", "b"):
         table.append(spark.range(1), key)
@@ -71,10 +73,40 @@ def test_the_last_batch_stays_recognisable_after_it_is_compacted(spark, tmp_path
 
 
 def test_picking_by_time_skips_the_history_even_with_wrong_clocks(spark, tmp_path):
-    table = VersionedTable(spark, str(tmp_path), "id bigint", time_column="id")
+    table = VersionedTable(spark, str(tmp_path), "id bigint", sort_column="id")
     table.append(spark.range(1_000_000, numPartitions=1).sortWithinPartitions(F.xxhash64("id")))
     present = [3, 999_990, 999_991, 999_992]
     picked = table.read(among=frame(spark, "id bigint", zip([*present, 10**12])))
     assert_rows(picked, zip(present))
     assert len(present) < rows_scanned(picked) < 100_000
     assert table.read(among=spark.range(0)).count() == 0
+
+
+def test_writes_and_reads_do_not_list_the_folders_of_the_past(spark, tmp_path, monkeypatch):
+    table = VersionedTable(spark, str(tmp_path), "id bigint")
+    table.append(spark.range(1), "a")
+    monkeypatch.delattr("flowline.filesystem.list_names")
+    table.append(spark.range(2), "b")
+    assert (table.version(), table.read().count(), table.read_batch("b").count()) == (2, 3, 2)
+
+
+def test_old_appended_rows_are_not_rewritten(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(tables, "COMPACT_EVERY", 2)
+    monkeypatch.setattr(VersionedTable, "_most_writes_folded", 2)
+    table = VersionedTable(spark, str(tmp_path), "id bigint")
+    files = []
+    for _ in range(4):
+        table.append(spark.range(1))
+        files.append(set(table.read().inputFiles()))
+    assert files[1] < files[3] and table.read().count() == 4
+
+
+def test_a_lost_manifest_is_rebuilt_from_the_folders(spark, tmp_path):
+    table = VersionedTable(spark, str(tmp_path), "id bigint")
+    table.append(spark.range(5), "a")
+    table.replace(spark.range(1))
+    table.append(spark.range(2), "b")
+    (tmp_path / "_manifest").unlink()
+    table.append(spark.range(2), "b")
+    table.append(spark.range(4), "c")
+    assert (table.version(), table.read().count()) == (4, 7)
