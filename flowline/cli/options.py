@@ -5,7 +5,7 @@ from __future__ import annotations
 import argparse
 import inspect
 import typing
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from datetime import date, datetime, timezone
 
 _PARSERS = {
@@ -37,6 +37,8 @@ def add_command(commands: argparse._SubParsersAction, name: str, function: Calla
             settings = {"required": True}
         else:
             settings = {"default": default, "help": "default: %(default)s"}
+        if typing.get_origin(hints[parameter.name]) is Sequence:
+            settings["nargs"] = "+"
         if kind is bool:
             parser.add_argument(flag, action=argparse.BooleanOptionalAction, **settings)
         elif kind in _PARSERS:

@@ -16,6 +16,7 @@ from flowline.operators.lookback import last_outside
 from flowline.operators.runs import episodes
 from flowline.operators.sequences import Sequences
 from flowline.operators.unions import union_all
+from flowline.sources.files import write_parquet
 from flowline.workspace import materialize
 
 TRACK = ("consumer_group", "topic", "partition_no")
@@ -51,9 +52,41 @@ def consumer_lag(polls: DataFrame, threshold: int = LAG_THRESHOLD) -> DataFrame:
 
     An unknown log end counts as 0, so the lag can be negative.
     """
+    return _with_status(_lags(polls).distinct(), threshold)
+
+
+def group_backlog(
+    partitions: DataFrame,
+    commits: DataFrame,
+    log_ends: DataFrame,
+    warnings: str,
+    threshold: int = LAG_THRESHOLD,
+) -> DataFrame:
+    """Each group's backlog per topic and poll in `commits`, over all `partitions` of the topic.
+
+    The three tables have one row per key. Partitions that alert or have no commit are written to
+    the folder `warnings`. The `worst_partition` is the lowest one with the greatest lag.
+    """
+    report_key = ["polled_at", "consumer_group", "topic"]
+    assigned = lookup(commits.select(*report_key).distinct(), partitions, ["topic"], "inner")
+    lags = materialize(_with_status(_lags(assemble_polls(assigned, commits, log_ends)), threshold))
+    lag, status = F.col("lag_messages"), F.col("status")
+    write_parquet(lags.where(status != "ok"), warnings)
+    severity = F.when(lag.isNotNull(), F.struct(lag, F.bitwise_not("partition_no")))
+    return lags.groupBy(*report_key).agg(
+        F.count("*").alias("partitions"),
+        F.count_if(status == "no_commit").alias("uncommitted"),
+        F.count_if(status == "alert").alias("alerts"),
+        F.sum(F.greatest(lag, F.lit(0))).alias("backlog"),
+        F.max(lag).alias("max_lag"),
+        F.max_by("partition_no", severity).alias("worst_partition"),
+    )
+
+
+def _with_status(lags: DataFrame, threshold: int) -> DataFrame:
     lag = F.col("lag_messages")
     status = F.when(lag.isNull(), "no_commit").when(lag > threshold, "alert").otherwise("ok")
-    return _lags(polls).distinct().withColumn("status", status)
+    return lags.withColumn("status", status)
 
 
 def lag_incidents(polls: DataFrame, threshold: int = LAG_THRESHOLD) -> DataFrame:

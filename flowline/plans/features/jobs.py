@@ -2,11 +2,16 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
+from flowline.operators.literals import literal_table
+from flowline.operators.unions import union_all
 from flowline.plans.features import history, store
 from flowline.sources.catalog import load
 from flowline.sources.files import write_parquet
+from flowline.sources.locations import read_source
 from flowline.workspace import output_folder
 
 
@@ -23,10 +28,23 @@ def device_feature_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return history.feature_history(load(spark, data_dir, "sensor_readings"))
 
 
-def feature_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Fetch the current features of every device that has sent a reading."""
+def feature_lookup(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    device_ids: Sequence[int] = (),
+    requests: str | None = None,
+) -> DataFrame:
+    """Fetch the current features of the requested devices, by default all that sent a reading.
+
+    Devices are requested by `device_ids`, or by the location of a table with a `device_id` column.
+    """
+    wanted = [] if requests is None else [read_source(spark, requests).select("device_id")]
+    if device_ids:
+        wanted.append(literal_table(spark, "device_id bigint", list(zip(device_ids))))
+    devices = union_all(wanted or [load(spark, data_dir, "sensor_readings")])
     features = store.current_features(load(spark, data_dir, "feature_writes"))
-    return store.lookup_features(load(spark, data_dir, "sensor_readings"), features)
+    return store.lookup_features(devices, features)
 
 
 def feature_point_in_time_join(spark: SparkSession, data_dir: str) -> DataFrame:

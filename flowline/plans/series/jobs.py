@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
@@ -26,11 +27,12 @@ def series_recent_export(
     measurement: str = points.SENSOR_MEASUREMENT,
     run_time: datetime = DEFAULT_RUN_TIME,
     lookback_hours: float = 24.0,
+    fields: Sequence[str] = points.SENSOR_FIELDS,
 ) -> DataFrame:
     """Export one measurement's last day as a wide, time-stamped CSV extract."""
     writes = load(spark, data_dir, "sensor_points")
     root, lookback = output_folder(spark, out_dir), timedelta(hours=lookback_hours)
-    return points.export_recent(writes, root, run_time, measurement, lookback)
+    return points.export_recent(writes, root, run_time, measurement, lookback, fields)
 
 
 def points_compaction(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

@@ -2,14 +2,19 @@
 
 from __future__ import annotations
 
+import itertools
 from collections.abc import Sequence
 from datetime import datetime, timedelta
+from urllib.parse import quote
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from flowline.functions.times import as_utc
-from flowline.sources.snapshots import write_extract
+from flowline.operators.unions import union_all
+from flowline.sources.files import write_csv
+from flowline.sources.snapshots import extract_name, write_extract
+from flowline.workspace import cached
 
 SERIES = ("measurement", "device_tag", "field_name")
 POINT_KEY = (*SERIES, "point_time")
@@ -58,11 +63,7 @@ def recent_points(
     points: DataFrame, measurement: str, run_time: datetime, lookback: timedelta
 ) -> DataFrame:
     """The points of one measurement from `lookback` before `run_time` up to, but not at, it."""
-    end = as_utc(run_time)
-    time = F.col("point_time")
-    return points.where(
-        (F.col("measurement") == measurement) & (time >= end - lookback) & (time < end)
-    )
+    return _within(points, run_time, lookback).where(F.col("measurement") == measurement)
 
 
 def pivot_fields(writes: DataFrame, fields: Sequence[str] = SENSOR_FIELDS) -> DataFrame:
@@ -88,3 +89,45 @@ def export_recent(
     """Export a measurement's recent points as a wide, time-stamped CSV extract under `root`."""
     wide = pivot_fields(recent_points(writes, measurement, run_time, lookback), fields)
     return write_extract(wide, f"{root}/iot_data", run_time)
+
+
+def export_measurements(
+    points: DataFrame, root: str, run_time: datetime, lookback: timedelta = timedelta(hours=24)
+) -> DataFrame:
+    """Export each measurement's recent `points`, one per key, with a column for each of its fields.
+
+    Returns the extracts as read back, one row per line and field column. A measurement without
+    recent points gets no extract.
+    """
+    with cached(_within(points, run_time, lookback)) as recent:
+        layout = sorted(recent.select("measurement", "field_name").distinct().collect())
+        extracts = [
+            _export_measurement(recent, measurement, [name for _, name in fields], root, run_time)
+            for measurement, fields in itertools.groupby(layout, lambda row: row.measurement)
+        ]
+    columns = ["measurement", "device_tag", "point_time", "field_name", "field_value"]
+    return union_all([points.select(*columns).limit(0), *extracts])
+
+
+def _export_measurement(
+    points: DataFrame, measurement: str, fields: Sequence[str], root: str, run_time: datetime
+) -> DataFrame:
+    line = ["device_tag", "point_time"]
+    cells = {f"field_{number}": name for number, name in enumerate(fields)}
+    values = (
+        F.max(F.when(F.col("field_name") == name, F.col("field_value"))).alias(cell)
+        for cell, name in cells.items()
+    )
+    wide = points.where(F.col("measurement") == measurement).groupBy(*line).agg(*values)
+    folder = f"{root}/measurement={quote(measurement, safe='')}/{extract_name(run_time)}"
+    by_name = F.create_map(*(c for cell, name in cells.items() for c in (F.lit(name), F.col(cell))))
+    return write_csv(wide, folder, header=[*line, *fields]).select(
+        F.lit(measurement).alias("measurement"),
+        *line,
+        F.explode(by_name).alias("field_name", "field_value"),
+    )
+
+
+def _within(points: DataFrame, run_time: datetime, lookback: timedelta) -> DataFrame:
+    end, time = as_utc(run_time), F.col("point_time")
+    return points.where((time >= end - lookback) & (time < end))
