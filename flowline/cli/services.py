@@ -6,27 +6,35 @@ such as "30 seconds" runs until it is stopped; without one it ends when it has c
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flowline.operators.cleaning import TimePolicy
+from flowline.plans.consumers.offsets import LAG_THRESHOLD, group_backlog
 from flowline.plans.features.store import MAX_FEATURE_AGE
 from flowline.plans.models.device_regression import SEED, TEST_SHARE, labelled_examples, train
 from flowline.plans.orders.daily_load import run_daily_load, snapshot_table
-from flowline.plans.orders.deliveries import read_deliveries, transform_deliveries, validate_files
+from flowline.plans.orders.deliveries import (
+    land_deliveries,
+    read_deliveries,
+    transform_deliveries,
+    validate_files,
+)
 from flowline.plans.orders.processing import OrderZones, type_orders
 from flowline.plans.orders.warehouse import WAREHOUSE_SCHEMA, export_for_bi
 from flowline.plans.sensors.readings import ANOMALY_THRESHOLD, encode_readings, to_documents
-from flowline.plans.series.points import SENSOR_MEASUREMENT, export_recent
+from flowline.plans.series.points import SENSOR_FIELDS, SENSOR_MEASUREMENT, export_recent
+from flowline.sources.catalog import table_path
 from flowline.sources.files import read_documents
 from flowline.sources.locations import open_table, open_topic, read_source, subscribe
 from flowline.sources.models import ModelStore
 from flowline.sources.snapshots import write_extract
 from flowline.streaming.base import stream_to_files
 from flowline.streaming.enrichment import DeviceCache, Enrichment
-from flowline.streaming.features import REORDER_DEPTH, FeatureUpkeep
+from flowline.streaming.features import FeatureUpkeep
 from flowline.streaming.hourly_enrichment import HourlyEnrichment
 from flowline.streaming.ingest import PointIngest, SensorIngest, SensorSinks, dead_letters
 from flowline.streaming.monitoring import IngestProgress, QualityMonitor
@@ -46,6 +54,13 @@ def load_orders(
     run_daily_load(orders, OrderZones.under(out_dir, "orders"), table, run_time)
 
 
+def take_in_order_files(
+    spark: SparkSession, files: str, data_dir: str, multiline: bool = True
+) -> DataFrame:
+    """Replace the table `raw_orders` with the records of delivered CSV files."""
+    return land_deliveries(spark, files, table_path(data_dir, "raw_orders"), multiline)
+
+
 def transform_order_files(
     spark: SparkSession,
     files: str,
@@ -102,6 +117,19 @@ def archive_collection(
     write_extract(documents, out_dir, run_time)
 
 
+def report_backlog(
+    spark: SparkSession,
+    partitions: str,
+    commits: str,
+    log_ends: str,
+    out_dir: str,
+    threshold: int = LAG_THRESHOLD,
+) -> DataFrame:
+    """Combine tables of partitions, commits and log ends into each consumer group's backlog."""
+    tables = (read_source(spark, location) for location in (partitions, commits, log_ends))
+    return group_backlog(*tables, f"{out_dir}/reports/backlog_warnings", threshold)
+
+
 def republish_readings(spark: SparkSession, source: str, topic: str, replay_name: str) -> None:
     """Replay stored readings onto a topic as device messages."""
     open_topic(spark, topic).append(encode_readings(read_source(spark, source)), replay_name)
@@ -160,11 +188,13 @@ def export_points(
     out_dir: str,
     run_time: datetime,
     lookback_hours: float = 24.0,
+    fields: Sequence[str] = SENSOR_FIELDS,
 ) -> None:
     """Export the recent points of the table that `collect_points` maintains in a folder."""
     # The table holds only each point's last write, so there is nothing left to rank.
     writes = PointIngest(spark, points_dir).result().withColumn("write_id", F.lit(0))
-    export_recent(writes, out_dir, run_time, SENSOR_MEASUREMENT, timedelta(hours=lookback_hours))
+    lookback = timedelta(hours=lookback_hours)
+    export_recent(writes, out_dir, run_time, SENSOR_MEASUREMENT, lookback, fields)
 
 
 def collect_dead_letters(
@@ -184,12 +214,11 @@ def monitor_topic(
     spark: SparkSession,
     topic: str,
     out_dir: str,
-    close_after: str | None = None,
     starting_offsets: str = "latest",
     interval: str | None = None,
 ) -> DataFrame:
     """Keep hourly counters of the sensor topic's traffic, errors and anomalies."""
-    job = QualityMonitor(spark, out_dir, close_after=close_after)
+    job = QualityMonitor(spark, out_dir)
     job.run(subscribe(spark, topic, starting_offsets), interval)
     return job.result()
 
@@ -199,12 +228,11 @@ def keep_features(
     topic: str,
     out_dir: str,
     time_policy: str = TimePolicy.OWN_OR_ZERO.value,
-    reorder_depth: int = REORDER_DEPTH,
     starting_offsets: str = "latest",
     interval: str | None = None,
 ) -> None:
     """Keep the device features current from the sensor topic."""
-    job = FeatureUpkeep(spark, out_dir, TimePolicy(time_policy), reorder_depth=reorder_depth)
+    job = FeatureUpkeep(spark, out_dir, TimePolicy(time_policy))
     job.run(subscribe(spark, topic, starting_offsets), interval)
 
 
@@ -248,7 +276,7 @@ def keep_features_and_enrich(
     interval: str | None = None,
 ) -> None:
     """Keep hourly features and publish enriched readings, from a single read of the topic."""
-    job = HourlyEnrichment(spark, out_dir, open_topic(spark, publish_to))
+    job = HourlyEnrichment(spark, out_dir, publish_to)
     job.run(subscribe(spark, topic, starting_offsets), interval)
 
 
@@ -256,11 +284,13 @@ SERVICES = {
     service.__name__: service
     for service in (
         load_orders,
+        take_in_order_files,
         transform_order_files,
         validate_order_files,
         snapshot_source,
         export_warehouse,
         archive_collection,
+        report_backlog,
         republish_readings,
         ingest_topic,
         collect_documents,

@@ -21,8 +21,9 @@ _STRETCH = 128 * _BLOCK
 
 
 def halved(value: Column, times: Column | int) -> Column:
-    """`value` divided by two `times` times."""
-    return value * F.pow(F.lit(0.5), F.lit(times))
+    """`value` divided by two `times` times, in two steps so that neither factor underflows."""
+    first = F.least(F.lit(times), F.lit(2 * _BLOCK))
+    return value * F.pow(F.lit(0.5), first) * F.pow(F.lit(0.5), F.lit(times) - first)
 
 
 def halving_sum(

@@ -14,7 +14,7 @@ from flowline.operators.sequences import Sequences
 from flowline.operators.unions import union_all
 from flowline.plans.sensors.readings import READING_FIELDS, is_anomaly, valid_readings
 from flowline.sources.catalog import SCHEMAS
-from flowline.sources.tables import MergeTable, UpsertTable
+from flowline.sources.tables import MergeTable, UpsertTable, newest_wins
 from flowline.streaming.base import StreamJob
 from flowline.workspace import cached
 
@@ -37,23 +37,32 @@ def _with_mean(tallies: DataFrame) -> DataFrame:
 
 
 class EventDeduplication(StreamJob):
-    """Keep the first delivery of each event id, however long after it a repeat comes."""
+    """Keep the first delivery of each event id, however long after it a repeat comes.
+
+    A batch writes only new ids, and deliveries that turn out to precede the stored one.
+    """
+
+    order = ("arrived_at", "event_time", "device_id", "reading_value")
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         super().__init__(spark, folder)
         schema = SCHEMAS["sensor_readings"]
         self.events = MergeTable(spark, f"{folder}/events", schema, ["event_id"], self._first)
 
-    @staticmethod
-    def _first(readings: DataFrame) -> DataFrame:
-        order = ["arrived_at", "event_time", "device_id", "reading_value"]
-        return keep_first(readings, ["event_id"], order)
+    @classmethod
+    def _first(cls, readings: DataFrame) -> DataFrame:
+        return keep_first(readings, ["event_id"], cls.order)
 
     def prepare(self, source: DataFrame) -> DataFrame:
         return require_fields(source, READING_FIELDS)
 
     def process(self, batch: DataFrame, batch_key: str) -> None:
-        self.events.append(batch, batch_key)
+        with cached(self._first(batch)) as firsts:
+            rank = F.struct(*self.order)
+            known = self.events.read(among=firsts.select("event_id"))
+            compared = firsts.join(known.select("event_id", rank.alias("best")), "event_id", "left")
+            better = compared.where(F.col("best").isNull() | (rank < F.col("best")))
+            self.events.append(better, batch_key, merged=True)
 
     def result(self) -> DataFrame:
         return self.events.read()
@@ -98,7 +107,8 @@ class DeviceSessions(StreamJob):
     """Each device's periods of activity, which a pause of more than `max_gap` seconds ends.
 
     A late reading can extend a session or bridge two; the sessions it supersedes are deleted in
-    the same write that stores the new one.
+    the same write that stores the new one. Each device's `latest` session is also kept apart, and
+    only readings from before its start need the others.
     """
 
     keys = ("device_id", "start_time")
@@ -108,6 +118,8 @@ class DeviceSessions(StreamJob):
         self.max_gap = max_gap
         schema = f"device_id bigint, start_time bigint, end_time bigint, {_TALLIES_SCHEMA}"
         self.sessions = UpsertTable(spark, f"{folder}/sessions", schema, self.keys)
+        growth = ["end_time", "readings"]
+        self.latest = newest_wins(spark, f"{folder}/latest", schema, ["device_id"], growth)
 
     def prepare(self, source: DataFrame) -> DataFrame:
         return _tallied(source).select("device_id", "event_time", *_TALLIES)
@@ -119,6 +131,7 @@ class DeviceSessions(StreamJob):
             superseded = lacking_key_in(nearby, merged, self.keys)
             changes = union_all([merged, superseded.select(*self.keys)])
             self.sessions.upsert(changes, batch_key, delete_where=F.col("end_time").isNull())
+        self.latest.append(self.sessions.read_batch(batch_key), batch_key)
 
     def result(self) -> DataFrame:
         return _with_mean(self.sessions.read())
@@ -138,7 +151,11 @@ class DeviceSessions(StreamJob):
         reach = spans.groupBy("device_id").agg(
             F.min("start_time").alias("earliest"), F.max("end_time").alias("latest")
         )
-        stored = self.sessions.read(among=spans.select("device_id"))
+        stored = self.latest.read(among=spans.select("device_id"))
+        reaching_back = stored.join(reach, "device_id").where("earliest < start_time")
+        if not reaching_back.isEmpty():
+            history = self.sessions.read(among=reaching_back.select("device_id"))
+            stored = stored.unionByName(history).distinct()
         return (
             lookup(stored, reach, ["device_id"], "inner")
             .where(F.col("end_time") >= F.col("earliest") - self.max_gap)

@@ -20,7 +20,15 @@ from flowline.plans.sensors.readings import (
 from flowline.plans.series.points import SENSOR_MEASUREMENT
 from flowline.sources.tables import MergeTable, UpsertTable
 from flowline.streaming.base import StreamJob
-from flowline.streaming.journal import ROW_ID, ROW_ID_SCHEMA, Journal, Rewind
+from flowline.streaming.journal import (
+    DEVICE_HOUR,
+    ROW_ID,
+    ROW_ID_SCHEMA,
+    HourlyHistory,
+    Journal,
+    Rewind,
+)
+from flowline.workspace import cached
 
 
 class AnomalyBursts(StreamJob):
@@ -51,7 +59,7 @@ class AnomalyBursts(StreamJob):
             f"{window}, event_id string, reading_value double",
             [*self.keys, "event_id"],
             self._peak_per_event,
-            time_column="window_start",
+            sort_column="window_start",
         )
         self.alerts = UpsertTable(
             spark, f"{folder}/alerts", f"{window}, anomalies bigint, peak_reading double", self.keys
@@ -96,13 +104,7 @@ class LateReadings(StreamJob):
         self.late_after = late_after
         reading = f"{READING_SCHEMA}, arrived_at timestamp"
         self.readings = Journal(spark, f"{folder}/readings", f"{reading}, hour bigint, mark bigint")
-        self.marks = MergeTable(
-            spark,
-            f"{folder}/marks",
-            "device_id bigint, hour bigint, mark bigint",
-            ["device_id", "hour"],
-            lambda marks: marks.groupBy("device_id", "hour").agg(F.max("mark").alias("mark")),
-        )
+        self.marks = HourlyHistory(spark, f"{folder}/marks", "mark bigint")
         self.late = UpsertTable(
             spark,
             f"{folder}/late",
@@ -118,20 +120,16 @@ class LateReadings(StreamJob):
     def process(self, batch: DataFrame, batch_key: str) -> None:
         arrived = self.readings.record(batch, batch_key)
         rewind = Rewind(self.readings, arrived)
-        settled = rewind.settled(self.marks.read(among=arrived.select("device_id")))
-        earlier_marks = settled.groupBy("device_id").agg(F.max("mark").alias("mark"))
+        earlier_marks = rewind.settled(self.marks).select("device_id", "mark")
         # An earlier mark has no arrival time and so sorts first. Readings that arrive together are
         # taken in rising event time, so that none of them can make another one late.
         timeline = union_all([rewind.reopened(), earlier_marks])
         in_arrival_order = Sequences.of(timeline, ["device_id"], ["arrived_at", "event_time"])
-        late = (
-            in_arrival_order.running_max(high_mark=F.col("mark"))
-            .rows()
-            .withColumn("seconds_late", F.col("high_mark") - F.col("event_time"))
-            .where(F.col("seconds_late") > self.late_after)
-        )
-        self.late.upsert(late, batch_key)
-        self.marks.append(arrived, batch_key)
+        with cached(in_arrival_order.running_max(high_mark=F.col("mark")).rows()) as marked:
+            behind = marked.withColumn("seconds_late", F.col("high_mark") - F.col("event_time"))
+            self.late.upsert(behind.where(F.col("seconds_late") > self.late_after), batch_key)
+            hours = marked.where(F.col("hour").isNotNull()).groupBy(*DEVICE_HOUR)
+            self.marks.record(hours.agg(F.max("high_mark").alias("mark")), batch_key)
 
     def result(self) -> DataFrame:
         return self.late.read().drop(*ROW_ID)
@@ -152,7 +150,7 @@ class AnomalyBatteryJoin(StreamJob):
             spark,
             f"{folder}/events",
             f"{READING_SCHEMA}, {battery}, write_id bigint, slot bigint",
-            time_column="slot",
+            sort_column="slot",
         )
         self.joined = UpsertTable(
             spark, f"{folder}/joined", f"{ROW_ID_SCHEMA}, {READING_SCHEMA}, {battery}", ROW_ID

@@ -38,7 +38,6 @@ def for_each_batch(
     process: Callable[[DataFrame, str], None],
     checkpoint: str,
     interval: str | None = None,
-    output_mode: str = "append",
 ) -> StreamingQuery:
     """Call `process`, such as a sink's `append`, with each batch and a key that identifies it.
 
@@ -51,15 +50,12 @@ def for_each_batch(
         with short_lived_scratch(batch.sparkSession):
             process(batch, f"{batch_id:08d}-{query_id}")
 
-    writer = _writer(stream, checkpoint, interval).outputMode(output_mode)
-    return writer.foreachBatch(process_with_key).start()
+    return _writer(stream, checkpoint, interval).foreachBatch(process_with_key).start()
 
 
 class StreamJob(ABC):
     """A job that keeps its tables and its checkpoint under one `folder`."""
 
-    output_mode = "append"
-
     def __init__(self, spark: SparkSession, folder: str) -> None:
         self.spark = spark
         self.folder = folder
@@ -84,7 +80,7 @@ class StreamJob(ABC):
         self._rejection = None
         checkpoint = checkpoint or f"{self.folder}/checkpoint"
         stream = self.prepare(source)
-        return for_each_batch(stream, self._on_batch, checkpoint, interval, self.output_mode)
+        return for_each_batch(stream, self._on_batch, checkpoint, interval)
 
     def run(
         self, source: DataFrame, interval: str | None = None, checkpoint: str | None = None

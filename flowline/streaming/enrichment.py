@@ -26,11 +26,14 @@ _CACHED_SCHEMA = "device_id bigint, avg_reading double, max_reading double"
 
 @dataclass
 class FeatureCache(ABC):
-    """A table at `path` that serves features read from the store under `max_age` seconds ago."""
+    """A table at `path` that serves features read from the store under `max_age` seconds ago.
+
+    `read_store` takes the devices that are needed, or None for all.
+    """
 
     spark: SparkSession
     path: str
-    read_store: Callable[[], DataFrame]
+    read_store: Callable[[DataFrame | None], DataFrame]
     max_age: float = MAX_FEATURE_AGE
     clock: Callable[[], float] = time.time
 
@@ -48,7 +51,7 @@ class SnapshotCache(FeatureCache):
         snapshot = VersionedTable(self.spark, self.path, _CACHED_SCHEMA)
         now = self.clock()
         if now - self._taken_at >= self.max_age:
-            snapshot.replace(self.read_store())
+            snapshot.replace(self.read_store(None))
             self._taken_at = now
         return snapshot.read()
 
@@ -69,7 +72,7 @@ class DeviceCache(FeatureCache):
         misses = lacking_key_in(devices, alive, ["device_id"])
         if misses.isEmpty():
             return alive
-        fetched = lookup(misses, self.read_store(), ["device_id"])
+        fetched = lookup(misses, self.read_store(misses), ["device_id"])
         entries.upsert(fetched.withColumn("fetched_at", F.lit(now)))
         return entries.read(among=devices)
 

@@ -4,11 +4,12 @@ from __future__ import annotations
 
 from datetime import datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flowline.functions.numbers import finite_or
 from flowline.operators.cleaning import TimePolicy, conform, default_event_time
+from flowline.operators.joins import lacking_key_in
 from flowline.operators.regression import LinearModel, prediction_of
 from flowline.operators.sequences import Sequences
 from flowline.operators.smoothing import halved
@@ -19,61 +20,51 @@ from flowline.sources.catalog import SCHEMAS
 from flowline.sources.tables import UpsertTable, newest_wins
 from flowline.sources.topics import MESSAGE_ORDER, MESSAGE_ORDER_SCHEMA
 from flowline.streaming.base import StreamJob
-from flowline.workspace import cached
-
-# How many of a device's newest readings are kept, so that a straggler can take its place among
-# them. One that belongs further back is applied just before them. At this depth even the largest
-# double has been halved to less than 2**-64, so its exact place cannot show. A fleet whose readings
-# stay near the sensors' range gets the same results, and a much smaller state, from a depth of 64.
-REORDER_DEPTH = 1024 + 64
+from flowline.streaming.journal import Journal
+from flowline.workspace import materialize
 
 _UPDATE_ORDER = (*MESSAGE_ORDER, "reading_value")
-_UPDATE_SCHEMA = f"{MESSAGE_ORDER_SCHEMA}, reading_value double, event_time bigint"
-# `settled_avg` is the average over all readings before the `recent` ones.
+_ORDER_SCHEMA = f"{MESSAGE_ORDER_SCHEMA}, reading_value double"
+_UPDATE_SCHEMA = f"device_id bigint, {_ORDER_SCHEMA}, event_time bigint"
+# `initial_avg` is the average that the device was taken over with, and `last` its newest update.
 _STATE_SCHEMA = (
     "device_id bigint, avg_reading double, max_reading double, feature_time bigint, "
-    f"applied bigint, settled_avg double, recent array<struct<{_UPDATE_SCHEMA}>>"
+    f"applied bigint, initial_avg double, last struct<{_ORDER_SCHEMA}>"
 )
 
 
-def advance(state: DataFrame, updates: DataFrame, depth: int = REORDER_DEPTH) -> DataFrame:
-    """The new feature state of the devices in `updates`, given the `state` of those that have one.
+def advance(state: DataFrame, updates: DataFrame) -> DataFrame:
+    """The new feature state of the devices in `updates`, which all come after their `state`.
 
     The readings of a busy device are spread over tasks and meet only as partial sums.
     """
-    pool = updates.withColumn("is_new", F.lit(True)).unionByName(
-        state.select("device_id", F.inline("recent"), F.lit(False).alias("is_new"))
-    )
-    newest_first = Sequences.of(
-        pool, ["device_id"], _UPDATE_ORDER, descending=True, sized_by=updates
-    )
+    newest_first = Sequences.of(updates, ["device_id"], _UPDATE_ORDER, descending=True)
     value, age = F.col("reading_value"), F.col("age")
-    kept = age <= depth
+
+    def newest(name: str) -> Column:
+        return F.max(F.when(age == 1, F.col(name))).alias(name)
+
     sums = (
         newest_first.numbered("age")
         .rows()
         .groupBy("device_id")
         .agg(
-            F.count("*").alias("pooled"),
-            F.count_if("is_new").alias("added"),
+            F.count("*").alias("added"),
             F.sum(halved(value, age)).alias("gain"),
-            F.sum(F.when(kept, 0.0).otherwise(halved(value, age - depth))).alias("settled"),
             F.max(value).alias("peak"),
-            F.max(F.when(age == 1, F.col("event_time"))).alias("feature_time"),
-            F.collect_list(F.when(kept, F.struct(*_UPDATE_ORDER, "event_time"))).alias("recent"),
+            newest("event_time"),
+            F.struct(*map(newest, _UPDATE_ORDER)).alias("last"),
         )
     )
-    earlier = state.select("device_id", "max_reading", "applied", "settled_avg")
-    start = finite_or(F.col("settled_avg"), 0.0)
-    newly_settled = F.greatest(F.col("pooled") - depth, F.lit(0))
-    return sums.join(earlier, "device_id", "left").select(
+    start = finite_or(F.col("avg_reading"), 0.0)
+    return sums.join(state.drop("last"), "device_id", "left").select(
         "device_id",
-        (halved(start, F.col("pooled")) + F.col("gain")).alias("avg_reading"),
+        (halved(start, F.col("added")) + F.col("gain")).alias("avg_reading"),
         F.greatest(finite_or(F.col("max_reading"), 0.0), "peak").alias("max_reading"),
-        "feature_time",
+        F.col("event_time").alias("feature_time"),
         (F.zeroifnull("applied") + F.col("added")).alias("applied"),
-        (halved(start, newly_settled) + F.col("settled")).alias("settled_avg"),
-        "recent",
+        "initial_avg",
+        "last",
     )
 
 
@@ -81,6 +72,8 @@ class FeatureUpkeep(StreamJob):
     """Apply each message of the sensor topic to its device's features, in order of arrival.
 
     Features never expire. `time_policy` decides the `feature_time` that a message leaves behind.
+    Messages are folded into a state of a few numbers per device. Only a device that gets a
+    straggler, however old, is worked out again from the journal of all updates.
     """
 
     def __init__(
@@ -89,31 +82,51 @@ class FeatureUpkeep(StreamJob):
         folder: str,
         time_policy: TimePolicy = TimePolicy.OWN_OR_ZERO,
         run_time: datetime | None = None,
-        reorder_depth: int = REORDER_DEPTH,
     ) -> None:
         super().__init__(spark, folder)
         self.time_policy = time_policy
-        self.reorder_depth = reorder_depth
         self.run_time = run_time
+        self.updates = Journal(spark, f"{folder}/updates", _UPDATE_SCHEMA, "device_id")
         self.features = UpsertTable(spark, f"{folder}/features", _STATE_SCHEMA, ["device_id"])
 
     def start_from(self, stored: DataFrame) -> None:
         """Continue from `stored` features, one row per device, unless the job has run before."""
         if self.features.version() == 0:
-            state = {"applied": F.lit(0), "settled_avg": F.col("avg_reading"), "recent": F.array()}
+            state = {"applied": F.lit(0), "initial_avg": F.col("avg_reading"), "last": F.lit(None)}
             self.features.upsert(stored.withColumns(state))
 
     def prepare(self, source: DataFrame) -> DataFrame:
         updates = default_event_time(decode_measurements(source), self.time_policy, self.run_time)
-        return conform(updates, f"device_id bigint, {_UPDATE_SCHEMA}")
+        return conform(updates, _UPDATE_SCHEMA)
 
     def process(self, batch: DataFrame, batch_key: str) -> None:
-        with cached(batch):
-            state = self.features.read(among=batch.select("device_id"))
-            self.features.upsert(advance(state, batch, self.reorder_depth), batch_key)
-
-    def result(self) -> DataFrame:
-        return self.features.read().select("device_id", *FEATURES, "feature_time", "applied")
+        if self.features.has_batch(batch_key):
+            return
+        updates = self.updates.record(batch, batch_key)
+        state = self.features.read(among=updates.select("device_id"))
+        if self.updates.has_past():
+            state, updates = self._rewound(materialize(state), updates)
+        self.features.upsert(advance(state, updates), batch_key)
+
+    def result(self, devices: DataFrame | None = None) -> DataFrame:
+        """The current features of all devices, or of those in `devices`."""
+        current = self.features.read(among=devices)
+        return current.select("device_id", *FEATURES, "feature_time", "applied")
+
+    def _rewound(self, state: DataFrame, updates: DataFrame) -> tuple[DataFrame, DataFrame]:
+        """Take the devices with a straggler back to their start, and give them all updates."""
+        oldest = updates.groupBy("device_id").agg(F.min(F.struct(*_UPDATE_ORDER)).alias("oldest"))
+        disturbed = materialize(state.join(oldest, "device_id").where("oldest < last"))
+        if disturbed.isEmpty():
+            return state, updates
+        restarted = disturbed.drop("oldest").withColumns(
+            {"avg_reading": F.col("initial_avg"), "applied": F.lit(0)}
+        )
+        history = self.updates.read(among=disturbed.select("device_id"))
+        return (
+            lacking_key_in(state, disturbed, ["device_id"]).unionByName(restarted),
+            lacking_key_in(updates, disturbed, ["device_id"]).unionByName(history),
+        )
 
 
 class LiveScoring(StreamJob):
@@ -134,7 +147,7 @@ class LiveScoring(StreamJob):
         # Decoded readings have no place in a log, so their values order those that arrive together.
         no_place = {"partition_no": F.lit(None), "log_offset": F.lit(None)}
         updates = finite_readings(source).withColumns(no_place)
-        return conform(updates, f"device_id bigint, {_UPDATE_SCHEMA}")
+        return conform(updates, _UPDATE_SCHEMA)
 
     def process(self, batch: DataFrame, batch_key: str) -> None:
         self.upkeep.process(batch, batch_key)

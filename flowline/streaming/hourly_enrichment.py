@@ -9,23 +9,22 @@ from flowline.functions.times import epoch_hour
 from flowline.operators.cleaning import conform
 from flowline.operators.joins import lookup
 from flowline.operators.messages import encode_json
-from flowline.operators.ranking import keep_last
 from flowline.operators.sequences import Sequences
 from flowline.operators.smoothing import halved, halving_sum
 from flowline.plans.features.store import ENRICHED_SCHEMA, with_enrichment
 from flowline.plans.sensors.readings import decode_measurements
-from flowline.sources.tables import Sink, UpsertTable
+from flowline.sources.locations import is_kafka, open_topic
 from flowline.sources.topics import (
     MESSAGE_ORDER,
     MESSAGE_ORDER_SCHEMA,
-    message_folder,
+    CorrectableFolder,
     read_published,
 )
 from flowline.streaming.base import StreamJob
-from flowline.streaming.journal import Journal, Rewind
+from flowline.streaming.journal import DEVICE_HOUR, HourlyHistory, Journal, Rewind
 
-_DEVICE_HOUR = ("device_id", "hour")
-_PUBLISHED_SCHEMA = f"partition_no bigint, log_offset bigint, {ENRICHED_SCHEMA}, revision bigint"
+_PUBLISHED_SCHEMA = f"partition_no bigint, log_offset bigint, {ENRICHED_SCHEMA}"
+_FEATURE_SCHEMA = "opening_avg double, opening_max double, avg_reading double, max_reading double"
 
 
 def features_by_hour(messages: DataFrame, earlier: DataFrame) -> DataFrame:
@@ -34,16 +33,16 @@ def features_by_hour(messages: DataFrame, earlier: DataFrame) -> DataFrame:
     `earlier` holds the last closing features of the devices that had any before `messages`. An
     hour's messages are first reduced to their joint effect, so the windows see one row per hour.
     """
-    aged = Sequences.of(messages, _DEVICE_HOUR, MESSAGE_ORDER, descending=True).numbered("age")
+    aged = Sequences.of(messages, DEVICE_HOUR, MESSAGE_ORDER, descending=True).numbered("age")
     effects = (
         aged.rows()
-        .groupBy(*_DEVICE_HOUR)
+        .groupBy(*DEVICE_HOUR)
         .agg(
             F.count("*").alias("halvings"),
             F.sum(halved(F.col("reading_value"), F.col("age"))).alias("gain"),
             F.greatest(F.max("reading_value"), F.lit(0.0)).alias("peak"),
         )
-        .union(earlier.select(*_DEVICE_HOUR, F.lit(0), "avg_reading", "max_reading"))
+        .union(earlier.select(*DEVICE_HOUR, F.lit(0), "avg_reading", "max_reading"))
     )
     hours = Window.partitionBy("device_id").orderBy("hour")
     stepped = effects.withColumns(
@@ -60,26 +59,18 @@ def features_by_hour(messages: DataFrame, earlier: DataFrame) -> DataFrame:
 class HourlyEnrichment(StreamJob):
     """Enrich each message with the features its device had when its hour of arrival began.
 
-    A batch that reaches back into a past hour changes the features of the hours after it. Their
-    messages are then published again with a higher `revision`, which supersedes the earlier one.
-    A topic read in order of arrival is published exactly once.
+    A batch that reaches back into a past hour changes the features of the hours after it. In a
+    folder, their messages are replaced, so it holds each message once. Kafka cannot take a message
+    back, so there they are sent again with a higher `revision`.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, topic: Sink | None = None) -> None:
+    def __init__(self, spark: SparkSession, folder: str, publish_to: str | None = None) -> None:
         super().__init__(spark, folder)
-        self.topic = topic or message_folder(spark, f"{folder}/processed_readings")
-        self.messages = Journal(
-            spark,
-            f"{folder}/messages",
-            f"device_id bigint, hour bigint, {MESSAGE_ORDER_SCHEMA}, reading_value double",
-        )
-        self.features = UpsertTable(
-            spark,
-            f"{folder}/features",
-            "device_id bigint, hour bigint, opening_avg double, opening_max double, "
-            "avg_reading double, max_reading double",
-            _DEVICE_HOUR,
-        )
+        target = publish_to or f"{folder}/processed_readings"
+        self.topic = (open_topic if is_kafka(target) else CorrectableFolder)(spark, target)
+        schema = f"device_id bigint, hour bigint, {MESSAGE_ORDER_SCHEMA}, reading_value double"
+        self.messages = Journal(spark, f"{folder}/messages", schema, "write_no")
+        self.features = HourlyHistory(spark, f"{folder}/features", _FEATURE_SCHEMA)
 
     def prepare(self, source: DataFrame) -> DataFrame:
         return decode_measurements(source).withColumn("hour", epoch_hour(F.col("arrived_at")))
@@ -88,23 +79,31 @@ class HourlyEnrichment(StreamJob):
         arrived = self.messages.record(batch, batch_key)
         rewind = Rewind(self.messages, arrived)
         affected = rewind.reopened()
-        settled = rewind.settled(self.features.read(among=arrived.select("device_id")))
-        earlier = keep_last(settled, ["device_id"], ["hour"])
-        self.features.upsert(features_by_hour(affected, earlier), batch_key)
+        closings = features_by_hour(affected, rewind.settled(self.features))
+        hours = self.features.record(closings, batch_key)
 
         revision = self.messages.version() - 1
-        is_new, is_outdated = F.col("write_no") == revision, F.col("hour") > F.col("first_hour")
-        due = affected.where(is_new | is_outdated)
-        openings = self.features.read_batch(batch_key).select(
-            *_DEVICE_HOUR,
-            F.col("opening_avg").alias("avg_reading"),
-            F.col("opening_max").alias("max_reading"),
-        )
-        enriched = with_enrichment(lookup(due, openings, _DEVICE_HOUR))
-        published = conform(enriched.withColumn("revision", F.lit(revision)), _PUBLISHED_SCHEMA)
-        self.topic.append(encode_json(published), batch_key)
+        is_outdated = (F.col("write_no") < revision) & (F.col("hour") > F.col("first_hour"))
+        outdated = affected.where(is_outdated).drop("first_hour")
+        if not isinstance(self.topic, CorrectableFolder):
+            enriched = conform(_enriched(arrived.unionByName(outdated), hours), _PUBLISHED_SCHEMA)
+            revised = enriched.withColumn("revision", F.lit(revision))
+            self.topic.append(encode_json(revised), batch_key)
+            return
+        due = arrived
+        if revision and not outdated.isEmpty():
+            due = arrived.unionByName(self.messages.read(among=outdated.select("write_no")))
+            hours = self.features.hours.read(among=due.select(*DEVICE_HOUR))
+        self.topic.publish(_enriched(due, hours), _PUBLISHED_SCHEMA)
 
     def result(self) -> DataFrame:
-        """The newest revision of each published message."""
-        published = read_published(self.topic, _PUBLISHED_SCHEMA)
-        return keep_last(published, ["partition_no", "log_offset"], ["revision"]).drop("revision")
+        return read_published(self.topic, _PUBLISHED_SCHEMA)
+
+
+def _enriched(messages: DataFrame, hours: DataFrame) -> DataFrame:
+    openings = hours.select(
+        *DEVICE_HOUR,
+        F.col("opening_avg").alias("avg_reading"),
+        F.col("opening_max").alias("max_reading"),
+    )
+    return with_enrichment(lookup(messages, openings, DEVICE_HOUR))

@@ -22,14 +22,19 @@ from flowline.plans.sensors.readings import (
     decode_readings,
     is_anomaly,
 )
+from flowline.plans.sensors.repair import repair_messages
 from flowline.plans.series.points import POINT_KEY, to_points
 from flowline.sources.files import BatchFolder
 from flowline.sources.locations import open_table
-from flowline.sources.tables import Sink, newest_wins
+from flowline.sources.tables import Sink, VersionedTable, newest_wins
 from flowline.sources.topics import MESSAGE_ORDER, MESSAGE_ORDER_SCHEMA
 from flowline.streaming.base import StreamJob
 from flowline.workspace import cached
 
+DEAD_LETTER_SCHEMA = (
+    "partition_no bigint, log_offset bigint, reason string, field_name string, payload string"
+)
+
 
 def outcome() -> Column:
     """What becomes of a decoded message: "incomplete", "out_of_range" or "accepted"."""
@@ -90,6 +95,14 @@ class SensorSinks:
             BatchFolder(spark, f"{root}/offenders", f"{READING_SCHEMA}, failed_rules string"),
         )
 
+    def accept(self, readings: DataFrame, threshold: float, batch_key: str) -> None:
+        """Store valid readings, and those above `threshold` also as anomalies."""
+        clean = readings.select(*READING_FIELDS)
+        anomalies = clean.where(is_anomaly(threshold))
+        self.clean.append(clean, batch_key)
+        self.anomaly_files.append(anomalies, batch_key)
+        self.anomaly_table.append(anomalies, batch_key)
+
 
 class SensorIngest(StreamJob):
     """Validate the sensor topic and feed all sinks from a single read of it.
@@ -124,13 +137,9 @@ class SensorIngest(StreamJob):
         offenders = batch.where(F.col("outcome") == "out_of_range").select(*READING_FIELDS)
         if self.strict:
             enforce(offenders, SENSOR_SUITE, f"sensor batch {batch_key}")
-        clean = batch.where(F.col("outcome") == "accepted").select(*READING_FIELDS)
-        anomalies = clean.where(is_anomaly(self.threshold))
         explained = offenders.withColumn("failed_rules", broken_rule_names(SENSOR_SUITE))
         self.sinks.offenders.append(explained, batch_key)
-        self.sinks.clean.append(clean, batch_key)
-        self.sinks.anomaly_files.append(anomalies, batch_key)
-        self.sinks.anomaly_table.append(anomalies, batch_key)
+        self.sinks.accept(batch.where(F.col("outcome") == "accepted"), self.threshold, batch_key)
 
     def result(self) -> DataFrame:
         """The content of the three sinks for accepted readings, each row naming its `sink`."""
@@ -145,6 +154,37 @@ class SensorIngest(StreamJob):
         )
 
 
+class DeadLetterReplay(StreamJob):
+    """Return the dead letters that can be repaired to the sinks, and keep the `remaining` ones."""
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        folder: str,
+        sinks: SensorSinks,
+        threshold: float = ANOMALY_THRESHOLD,
+    ) -> None:
+        super().__init__(spark, folder)
+        self.sinks = sinks
+        self.threshold = threshold
+        self.remaining = BatchFolder(spark, f"{folder}/remaining", DEAD_LETTER_SCHEMA)
+        schema = f"partition_no bigint, log_offset bigint, recovered boolean, {READING_SCHEMA}"
+        self.outcomes = VersionedTable(spark, f"{folder}/outcomes", schema)
+
+    def prepare(self, source: DataFrame) -> DataFrame:
+        return repair_messages(source)
+
+    def process(self, batch: DataFrame, batch_key: str) -> None:
+        with cached(batch):
+            self.sinks.accept(batch.where("recovered"), self.threshold, batch_key)
+            unusable = batch.where(~F.col("recovered")).drop("recovered", *READING_FIELDS)
+            self.remaining.append(unusable, batch_key)
+            self.outcomes.append(batch, batch_key)
+
+    def result(self) -> DataFrame:
+        return self.outcomes.read()
+
+
 class PointIngest(StreamJob):
     """Write each measurement as a time-series point; the last message per device and second wins.
 
@@ -158,7 +198,15 @@ class PointIngest(StreamJob):
             "measurement string, device_tag string, field_name string, point_time timestamp, "
             f"field_value double, {MESSAGE_ORDER_SCHEMA}"
         )
-        self.points = newest_wins(spark, f"{folder}/points", schema, POINT_KEY, MESSAGE_ORDER)
+        self.points = newest_wins(
+            spark, f"{folder}/points", schema, POINT_KEY, MESSAGE_ORDER, "point_time"
+        )
+
+    def start_from(self, points: DataFrame) -> None:
+        """Fill a new table with `points`, one per key, which any message overwrites."""
+        if self.points.version() == 0:
+            unordered = points.withColumns(dict.fromkeys(MESSAGE_ORDER, F.lit(None)))
+            self.points.append(unordered, merged=True)
 
     def prepare(self, source: DataFrame) -> DataFrame:
         readings = decode_measurements(source)

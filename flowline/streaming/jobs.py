@@ -6,25 +6,35 @@ with the same `out_dir`, it resumes from its checkpoint and reads only the files
 
 from __future__ import annotations
 
-from datetime import datetime
+from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
 from flowline.functions.times import DEFAULT_RUN_TIME
 from flowline.operators.cleaning import TimePolicy
-from flowline.plans.features.store import current_features
+from flowline.plans.features.store import MAX_FEATURE_AGE, current_features
 from flowline.plans.models import device_regression
 from flowline.plans.sensors.readings import ANOMALY_THRESHOLD, to_documents
+from flowline.plans.series.points import export_measurements, latest_points
 from flowline.sources.catalog import load, stream, stream_in_batches
+from flowline.sources.files import stream_files
 from flowline.sources.models import ModelStore
 from flowline.streaming.activity import DeviceSessions, EventDeduplication, HourlyDeviceStats
 from flowline.streaming.alerts import AnomalyBatteryJoin, AnomalyBursts, LateReadings
 from flowline.streaming.base import stream_to_files
-from flowline.streaming.enrichment import DeviceCache, Enrichment, SnapshotCache
+from flowline.streaming.cached_replay import CachedReplay
+from flowline.streaming.enrichment import Enrichment, SnapshotCache
 from flowline.streaming.features import FeatureStoreUpkeep, FeatureUpkeep, LiveScoring
 from flowline.streaming.gate import ReadingGate
 from flowline.streaming.hourly_enrichment import HourlyEnrichment
-from flowline.streaming.ingest import PointIngest, SensorIngest, dead_letters
+from flowline.streaming.ingest import (
+    DEAD_LETTER_SCHEMA,
+    DeadLetterReplay,
+    PointIngest,
+    SensorIngest,
+    SensorSinks,
+    dead_letters,
+)
 from flowline.streaming.monitoring import IngestProgress, QualityMonitor
 from flowline.streaming.orders import LiveCustomerTotals
 from flowline.workspace import output_folder
@@ -80,6 +90,23 @@ def sensor_point_ingest(
     return job.catch_up(stream(spark, data_dir, "sensor_messages"))
 
 
+def stream_to_series_export(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    *,
+    run_time: datetime = DEFAULT_RUN_TIME,
+    lookback_hours: float = 24.0,
+) -> DataFrame:
+    """Stream the topic into the filled series store, then export every measurement's last day."""
+    out_dir = output_folder(spark, out_dir)
+    job = PointIngest(spark, _folder(spark, out_dir, "series_store"), run_time)
+    job.start_from(latest_points(load(spark, data_dir, "sensor_points")))
+    points = job.catch_up(stream(spark, data_dir, "sensor_messages"))
+    lookback = timedelta(hours=lookback_hours)
+    return export_measurements(points, f"{out_dir}/iot_data", run_time, lookback)
+
+
 def stream_dead_letters(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
@@ -88,6 +115,22 @@ def stream_dead_letters(
     return _append_to_files(unusable, _folder(spark, out_dir, "dead_letters"))
 
 
+def dead_letter_replay(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    *,
+    threshold: float = ANOMALY_THRESHOLD,
+) -> DataFrame:
+    """Repair the dead letters that are only misformatted, and add them to the ingest's sinks."""
+    out_dir = output_folder(spark, out_dir)
+    stream_dead_letters(spark, data_dir, out_dir)
+    store = f"{_folder(spark, out_dir, 'dead_letters')}/rows"
+    sinks = SensorSinks.under(spark, _folder(spark, out_dir, "ingest"))
+    job = DeadLetterReplay(spark, _folder(spark, out_dir, "dead_letter_replay"), sinks, threshold)
+    return job.catch_up(stream_files(spark, store, DEAD_LETTER_SCHEMA))
+
+
 def stream_quality_monitor(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
@@ -105,9 +148,15 @@ def stream_progress_metrics(
     return IngestProgress(SensorIngest(spark, folder)).catch_up(messages)
 
 
-def sensor_batch_gate(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Release a device's hour of readings to the clean store only if every one is in range."""
-    gate = ReadingGate(spark, _folder(spark, out_dir, "gate"))
+def sensor_batch_gate(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, *, grace_minutes: float = 10.0
+) -> DataFrame:
+    """Release a device's hour of readings to the clean store only if every one is in range.
+
+    Each batch decides the hours that ended `grace_minutes` before its newest reading; the last
+    hours are decided when the stream has caught up.
+    """
+    gate = ReadingGate(spark, _folder(spark, out_dir, "gate"), timedelta(minutes=grace_minutes))
     gate.run(stream(spark, data_dir, "sensor_readings"))
     gate.release()
     return gate.result()
@@ -154,21 +203,17 @@ def reading_enrichment_stream(
 
 
 def live_cached_enrichment(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    *,
+    cache_seconds: int = MAX_FEATURE_AGE,
+    steps: int = 2,
 ) -> DataFrame:
-    """Enrich the topic through a per-device cache while a second query keeps the store current.
-
-    Enrichment starts once the store has caught up, or it would cache blanks for an hour.
-    """
+    """Enrich the stored topic through a per-device cache while the feature store is rewritten."""
     folder = _folder(spark, out_dir, "live_enrichment")
-    store = FeatureStoreUpkeep(spark, f"{folder}/store")
-    job = Enrichment(spark, folder, DeviceCache(spark, f"{folder}/cache", store.result))
-    upkeep = store.start(stream(spark, data_dir, "feature_writes"), interval="100 milliseconds")
-    try:
-        upkeep.processAllAvailable()
-        return job.catch_up(stream(spark, data_dir, "sensor_messages"))
-    finally:
-        upkeep.stop()
+    job = CachedReplay(spark, folder, load(spark, data_dir, "feature_writes"), cache_seconds, steps)
+    return job.catch_up(stream(spark, data_dir, "sensor_messages"))
 
 
 def features_with_hourly_enrichment(

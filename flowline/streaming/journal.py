@@ -8,21 +8,23 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flowline.operators.joins import lookup
-from flowline.sources.tables import VersionedTable
+from flowline.operators.ranking import keep_last, top_k
+from flowline.sources.tables import MergeTable, VersionedTable, newest_wins
 from flowline.workspace import materialize
 
 # Tells equal rows apart, so that a result can be corrected row by row.
 ROW_ID = ("write_no", "row_no")
 ROW_ID_SCHEMA = "write_no bigint, row_no bigint"
+DEVICE_HOUR = ("device_id", "hour")
 
 
 class Journal(VersionedTable):
     """An append-only table that gives each row a lasting `ROW_ID`."""
 
     def __init__(
-        self, spark: SparkSession, path: str, schema: str, time_column: str | None = None
+        self, spark: SparkSession, path: str, schema: str, sort_column: str | None = None
     ) -> None:
-        super().__init__(spark, path, f"{ROW_ID_SCHEMA}, {schema}", time_column)
+        super().__init__(spark, path, f"{ROW_ID_SCHEMA}, {schema}", sort_column)
 
     def record(self, batch: DataFrame, batch_key: str) -> DataFrame:
         """Store a batch once, and return it as stored."""
@@ -35,6 +37,47 @@ class Journal(VersionedTable):
         return self.version() > 1
 
 
+class HourlyHistory:
+    """Each device's `values` at the close of every hour in which it had rows.
+
+    The last two hours of each device are also kept apart. They are all that a batch in order of
+    arrival needs, so its cost does not grow with the history.
+    """
+
+    def __init__(self, spark: SparkSession, folder: str, values: str) -> None:
+        schema = f"device_id bigint, hour bigint, revision bigint, {values}"
+        self.hours = newest_wins(spark, f"{folder}/all", schema, DEVICE_HOUR, ["revision"], "hour")
+        self.recent = MergeTable(spark, f"{folder}/recent", schema, ["device_id"], self._last_two)
+
+    def record(self, closings: DataFrame, batch_key: str) -> DataFrame:
+        """Store a batch's new and corrected hours once, and return them as stored."""
+        revised = closings.withColumn("revision", F.lit(self.hours.version()))
+        self.hours.append(revised, batch_key, merged=True)
+        stored = self.hours.read_batch(batch_key)
+        self.recent.append(stored, batch_key)
+        return stored
+
+    def before(self, first_hours: DataFrame) -> DataFrame:
+        """The last row of each device in `first_hours` that lies before its `first_hour`."""
+
+        def marked(table: MergeTable, devices: DataFrame) -> DataFrame:
+            rows = table.read(among=devices.select("device_id"))
+            return lookup(rows, first_hours, ["device_id"], "inner")
+
+        settled = F.col("hour") < F.col("first_hour")
+        rows = materialize(marked(self.recent, first_hours))
+        reaching_back = rows.where(~settled).groupBy("device_id").count().where("count = 2")
+        if not reaching_back.isEmpty():
+            rows = rows.unionByName(marked(self.hours, reaching_back))
+        last = keep_last(rows.where(settled), ["device_id"], ["hour"])
+        return last.drop("first_hour", "revision")
+
+    @staticmethod
+    def _last_two(rows: DataFrame) -> DataFrame:
+        current = keep_last(rows.repartition("device_id"), DEVICE_HOUR, ["revision"])
+        return top_k(current, ["device_id"], [F.desc("hour")], 2, "age").drop("age")
+
+
 class Rewind:
     """Splits each device's history at the earliest arrival `hour` that it has in the last batch.
 
@@ -56,12 +99,11 @@ class Rewind:
         marked = lookup(recent, self._first_hours, ["device_id"], "inner")
         return marked.where(F.col("hour") >= F.col("first_hour"))
 
-    def settled(self, hourly: DataFrame) -> DataFrame:
-        """The rows of the batch's devices in an `hourly` table that the batch cannot affect."""
+    def settled(self, history: HourlyHistory) -> DataFrame:
+        """For each of the batch's devices, the last row of `history` that it cannot affect."""
         if not self.journal.has_past():
-            return hourly.limit(0)
-        marked = lookup(hourly, self._first_hours, ["device_id"], "inner")
-        return marked.where(F.col("hour") < F.col("first_hour")).drop("first_hour")
+            return history.recent.read().limit(0).drop("revision")
+        return history.before(self._first_hours)
 
     @cached_property
     def _first_hours(self) -> DataFrame:

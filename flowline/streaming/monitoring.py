@@ -7,16 +7,15 @@ import time
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from flowline.functions.times import epoch_hour
 from flowline.plans.sensors.readings import ANOMALY_THRESHOLD, decode_readings, is_anomaly
-from flowline.sources.tables import UpsertTable, VersionedTable
+from flowline.sources.tables import MergeTable, VersionedTable
 from flowline.streaming.base import StreamJob
 from flowline.streaming.ingest import SensorIngest, outcome
 from flowline.workspace import cached
 
-_COUNTERS_SCHEMA = (
-    "messages bigint, incomplete bigint, out_of_range bigint, accepted bigint, anomalies bigint, "
-    "error_share double"
-)
+_COUNTS = ("messages", "incomplete", "out_of_range", "accepted", "anomalies")
+_COUNTERS_SCHEMA = "".join(f"{name} bigint, " for name in _COUNTS) + "error_share double"
 
 
 def _counters(threshold: float) -> list[Column]:
@@ -34,45 +33,34 @@ def _counters(threshold: float) -> list[Column]:
 class QualityMonitor(StreamJob):
     """Count traffic, errors and anomalies per topic partition and hour of arrival.
 
-    That is little enough to live in Spark's state store, which passes on the changed counters.
-    On a live topic, whose arrival times can be trusted, `close_after` (such as "1 day") lets Spark
-    forget the hours that lie further back; messages for those are then no longer counted.
+    Each batch adds its own counts to a table, so a message is counted however late it comes.
     """
 
-    output_mode = "update"
+    keys = ("partition_no", "arrival_hour")
 
     def __init__(
-        self,
-        spark: SparkSession,
-        folder: str,
-        threshold: float = ANOMALY_THRESHOLD,
-        close_after: str | None = None,
+        self, spark: SparkSession, folder: str, threshold: float = ANOMALY_THRESHOLD
     ) -> None:
         super().__init__(spark, folder)
         self.threshold = threshold
-        self.close_after = close_after
-        self.counters = UpsertTable(
-            spark,
-            f"{folder}/counters",
-            f"partition_no bigint, arrival_hour timestamp, {_COUNTERS_SCHEMA}",
-            ["partition_no", "arrival_hour"],
+        schema = f"partition_no bigint, arrival_hour timestamp, {_COUNTERS_SCHEMA}"
+        self.counters = MergeTable(spark, f"{folder}/counters", schema, self.keys, self._add_up)
+
+    @classmethod
+    def _add_up(cls, counters: DataFrame) -> DataFrame:
+        errors = F.sum("incomplete") + F.sum("out_of_range")
+        return counters.groupBy(*cls.keys).agg(
+            *(F.sum(name).alias(name) for name in _COUNTS),
+            (errors / F.sum("messages")).alias("error_share"),
         )
 
     def prepare(self, source: DataFrame) -> DataFrame:
-        if self.close_after is not None:
-            source = source.withWatermark("arrived_at", self.close_after)
-        return (
-            decode_readings(source)
-            .withColumn("outcome", outcome())
-            .groupBy("partition_no", F.window("arrived_at", "1 hour"))
-            .agg(*_counters(self.threshold))
-            .withColumn("arrival_hour", F.col("window.start"))
-        )
+        hour = F.timestamp_seconds(epoch_hour(F.col("arrived_at")))
+        return decode_readings(source).withColumns({"outcome": outcome(), "arrival_hour": hour})
 
     def process(self, batch: DataFrame, batch_key: str) -> None:
-        # The state store commits only when the batch is consumed, so a replay must not be skipped.
-        # Its counters are totals, which makes writing them again harmless.
-        self.counters.upsert(batch)
+        counts = batch.groupBy(*self.keys).agg(*_counters(self.threshold))
+        self.counters.append(counts, batch_key, merged=True)
 
     def result(self) -> DataFrame:
         return self.counters.read()

@@ -55,6 +55,7 @@ class LiveCustomerTotals(StreamJob):
             f"{folder}/orders",
             "order_id bigint, customer_id bigint, amount double, file_name string, line_no bigint",
             ["order_id"],
+            sort_column="order_id",
         )
         self.ledger = MergeTable(
             spark,

@@ -120,8 +120,73 @@ SELECT device_id, reading_value AS original_reading,
 FROM measurements LEFT JOIN current_features USING (device_id)
 """
 
-# On tables that are no longer written to, the cache serves the store's final features.
-LIVE_CACHED_ENRICHMENT = READING_ENRICHMENT_STREAM
+LIVE_CACHED_ENRICHMENT = f"""
+WITH RECURSIVE {_MEASUREMENTS},
+arrivals AS MATERIALIZED (SELECT DISTINCT device_id, arrived_at FROM measurements),
+fetches AS (
+    SELECT device_id, min(arrived_at) AS fetched_at FROM arrivals GROUP BY device_id
+    UNION ALL
+    SELECT device_id, min(arrived_at) FROM fetches JOIN arrivals USING (device_id)
+    WHERE epoch_us(arrived_at) - epoch_us(fetched_at) >= 3600000000 GROUP BY device_id),
+entries AS (
+    SELECT f.*, avg_reading, max_reading
+    FROM fetches f LEFT JOIN feature_writes w
+      ON f.device_id = w.device_id AND feature_time::HUGEINT * 1000000 <= epoch_us(fetched_at)
+    QUALIFY row_number() OVER (PARTITION BY f.device_id, fetched_at
+                               ORDER BY feature_time DESC, write_id DESC) = 1)
+SELECT partition_no, log_offset, m.device_id, reading_value AS original_reading,
+       {_normalized("max_reading")} AS normalized_reading, avg_reading::DOUBLE AS avg_reading,
+       fetched_at
+FROM measurements m ASOF JOIN entries e ON m.device_id = e.device_id AND arrived_at >= fetched_at
+"""
+
+STREAM_TO_SERIES_EXPORT = f"""
+WITH writes AS (
+    SELECT *, false AS streamed FROM sensor_points
+    UNION ALL BY NAME SELECT *, true AS streamed FROM ({SENSOR_POINT_INGEST})),
+points AS (
+    SELECT measurement, device_tag, point_time, field_name,
+           last(field_value ORDER BY streamed, write_id) AS field_value
+    FROM writes WHERE epoch(point_time) >= 1751241600 AND epoch(point_time) < 1751328000
+    GROUP BY ALL)
+SELECT measurement, device_tag, point_time, fields.field_name,
+       max(field_value) FILTER (points.field_name = fields.field_name) AS field_value
+FROM points JOIN (SELECT DISTINCT measurement, field_name FROM points) fields USING (measurement)
+GROUP BY ALL
+"""
+
+
+def _sent(key: str) -> str:
+    """The JSON type and the text of a key, or of its upper-case spelling if it is absent."""
+    path = f"if(json_exists(object, '$.{key}'), '$.{key}', '$.{key.upper()}')"
+    return f"json_type(object, {path}) AS {key}_type, object ->> {path} AS {key}_text"
+
+
+DEAD_LETTER_REPLAY = f"""
+WITH {_CHECKED},
+sent AS (
+    SELECT partition_no, log_offset, {_sent("event_id")}, {_sent("timestamp")},
+           {_sent("device_id")}, {_sent("reading_value")}
+    FROM objects SEMI JOIN (FROM checked WHERE NOT usable) USING (partition_no, log_offset)),
+repaired AS (
+    SELECT partition_no, log_offset, if(event_id_type = 'VARCHAR', event_id_text, NULL) AS event,
+           CASE WHEN regexp_full_match(timestamp_text, '[0-9]+([.][0-9]+)?')
+                THEN TRY_CAST(split_part(timestamp_text, '.', 1) AS BIGINT)
+                WHEN regexp_replace(timestamp_text, '[0-9]', '0', 'g') = '0000-00-00 00:00:00'
+                THEN epoch(try_strptime(timestamp_text, '%Y-%m-%d %H:%M:%S'))::BIGINT END AS second,
+           CASE WHEN regexp_full_match(device_id_text, '[0-9]+')
+                THEN TRY_CAST(device_id_text AS BIGINT) END AS device,
+           CASE WHEN reading_value_type IN ('BIGINT', 'UBIGINT', 'DOUBLE')
+                  OR regexp_full_match(reading_value_text, '[0-9]+([.][0-9]+)?')
+                THEN TRY_CAST(reading_value_text AS DOUBLE) END AS reading
+    FROM sent)
+SELECT partition_no, log_offset,
+       coalesce(event IS NOT NULL AND second >= 1 AND device >= 1 AND reading BETWEEN 0 AND 100,
+                false) AS recovered,
+       if(recovered, event, NULL) AS event_id, if(recovered, second, NULL) AS event_time,
+       if(recovered, device, NULL) AS device_id, if(recovered, reading, NULL) AS reading_value
+FROM repaired
+"""
 
 FEATURES_WITH_HOURLY_ENRICHMENT = f"""
 WITH {_MEASUREMENTS},

@@ -24,6 +24,15 @@ def spark(tmp_path_factory):
             "spark.sql.maxMetadataStringLength": "2000",
             "spark.sql.execution.arrow.pyspark.enabled": "true",
             "spark.ui.showConsoleProgress": "false",
+            # Thousands of tiny queries gain nothing from the optimising compiler or from a history.
+            "spark.driver.memory": "3g",
+            "spark.driver.extraJavaOptions": (
+                "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
+            ),
+            "spark.sql.ui.explainMode": "simple",
+            "spark.sql.ui.retainedExecutions": "20",
+            "spark.ui.retainedJobs": "20",
+            "spark.ui.retainedStages": "20",
         },
     )
     session.sparkContext.setLogLevel("OFF")
@@ -33,15 +42,22 @@ def spark(tmp_path_factory):
 
 
 @pytest.fixture(scope="session")
-def sample_dir():
+def data_root():
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.skip("set TEST_DATA_DIR to the folder that holds sf0.001 and sf0.01")
+    return Path(os.environ["TEST_DATA_DIR"])
+
+
+@pytest.fixture(scope="session")
+def sample_dir(data_root):
     """The smallest set of sample tables."""
-    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.001")
+    return str(data_root / "sf0.001")
 
 
 @pytest.fixture(scope="session")
-def larger_sample_dir():
+def larger_sample_dir(data_root):
     """Sample tables with enough devices and orders for statistical checks."""
-    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
+    return str(data_root / "sf0.01")
 
 
 @pytest.fixture(scope="session")

@@ -11,7 +11,8 @@ from flowline.plans.sensors.readings import READING_SCHEMA
 from flowline.registry import JOBS
 from flowline.sources.catalog import stream
 from flowline.sources.tables import VersionedTable
-from flowline.streaming.activity import DeviceSessions
+from flowline.streaming.activity import DeviceSessions, EventDeduplication
+from flowline.streaming.alerts import LateReadings
 from flowline.streaming.base import for_each_batch
 from flowline.streaming.enrichment import DeviceCache, SnapshotCache
 from flowline.streaming.features import FeatureUpkeep
@@ -21,7 +22,7 @@ from flowline.streaming.ingest import SensorIngest
 from flowline.streaming.monitoring import QualityMonitor
 from flowline.streaming.orders import LiveCustomerTotals
 from flowline.streaming.sql import STREAM_QUALITY_MONITOR
-from tests.support import assert_rows, at, frame, run_sql, write_tables
+from tests.support import RUN_EPOCH, assert_rows, at, frame, rows_read_by, run_sql, write_tables
 
 
 def message(second, device_id, value):
@@ -77,13 +78,13 @@ def test_progress_metrics_account_for_every_message(spark, awkward_dir):
     assert (progress[["processing_seconds", "messages_per_second"]] > 0).all(axis=None)
 
 
-def test_the_quality_monitor_can_close_old_hours(spark, tmp_path):
-    job = QualityMonitor(spark, str(tmp_path / "out"), close_after="1 hour")
+def test_the_quality_monitor_counts_messages_however_late(spark, tmp_path):
+    job = QualityMonitor(spark, str(tmp_path / "out"))
     for seconds in ([1, 9000], [2, 9001]):
         messages = frame(spark, "sensor_messages", [message(second, 1, 50) for second in seconds])
         messages.write.mode("append").parquet(str(tmp_path / "sensor_messages.parquet"))
         counters = job.catch_up(stream(spark, str(tmp_path), "sensor_messages"))
-    assert_rows(counters.select("arrival_hour", "messages"), [(at(0), 1), (at(7200), 2)])
+    assert_rows(counters.select("arrival_hour", "messages"), [(at(0), 2), (at(7200), 2)])
 
 
 def test_the_gate_decides_closed_hours_and_takes_back_a_lot_that_turns_bad(spark, tmp_path):
@@ -102,16 +103,115 @@ def test_the_gate_decides_closed_hours_and_takes_back_a_lot_that_turns_bad(spark
     )
 
 
-def test_features_are_exact_beyond_the_kept_readings_and_spare_other_devices(spark, tmp_path):
-    job = FeatureUpkeep(spark, str(tmp_path), reorder_depth=2)
-    values = {1: 1e6, 2: 40, 3: 60, 4: 20, 5: 8}
-    batches = {"a": [1, 2, 4], "b": [3, 5]}
-    feed(job, "sensor_messages", "other", [message(0, 2, 10)])
-    for key, seconds in batches.items():
-        feed(job, "sensor_messages", key, [message(t, 1, values[t]) for t in seconds])
-    average = sum(value / 2 ** (6 - second) for second, value in values.items())
-    assert_rows(job.result(), [(1, average, 1e6, 5, 5), (2, 5.0, 10.0, 0, 1)])
-    assert_rows(job.features.read_batch("b").selectExpr("device_id", "size(recent)"), [(1, 2)])
+def test_a_straggler_far_back_gives_the_one_batch_answer_and_spares_other_devices(spark, tmp_path):
+    job = FeatureUpkeep(spark, str(tmp_path))
+    feed(job, "sensor_messages", "a", [message(0, 2, 10), message(2, 1, 2.0**1020)])
+    feed(job, "sensor_messages", "b", [message(second, 1, 0) for second in range(3, 2003)])
+    feed(job, "sensor_messages", "c", [message(1, 1, 2.0**1022)])
+    assert sorted(job.result().collect()) == [
+        (1, 3 * 2.0**-981, 2.0**1022, 2002, 2002),
+        (2, 5.0, 10.0, 0, 1),
+    ]
+    changed = job.features.read_batch("c")
+    assert changed.count() == 1 and "array" not in changed.schema.simpleString()
+
+
+@pytest.mark.parametrize("kind", [FeatureUpkeep, HourlyEnrichment, LateReadings, DeviceSessions])
+def test_a_batch_in_order_does_not_read_the_history(spark, tmp_path, kind):
+    job = kind(spark, str(tmp_path))
+
+    def receive(key, hours):
+        times = [3600 * hour for hour in hours]
+        if kind in (FeatureUpkeep, HourlyEnrichment):
+            feed(job, "sensor_messages", key, [message(time, 1, 50) for time in times])
+        else:
+            feed(job, "sensor_readings", key, [("e", time, 1, 50.0, at(time)) for time in times])
+
+    receive("past", range(1, 2000))
+    assert 0 < rows_read_by(spark, lambda: receive("now", [2000])) < 100
+
+
+def test_the_published_folder_holds_each_message_once_after_a_correction(spark, tmp_path):
+    job = HourlyEnrichment(spark, str(tmp_path))
+    feed(job, "sensor_messages", "a", [message(t, 1 + t % 2, 40) for t in (3600, 3601, 7200)])
+    for _ in range(2):
+        feed(job, "sensor_messages", "b", [message(10, 1, 80)])
+    published = spark.read.json(str(tmp_path / "processed_readings"))
+    assert_rows(
+        published.select("log_offset", "avg_reading"),
+        [(10, None), (3600, 40.0), (3601, None), (7200, 40.0)],
+    )
+
+
+def test_cached_features_last_an_hour_while_the_store_is_rewritten(spark, tmp_path):
+    times = (0, 2000, 5000)
+    writes = [(n, time + n, float(time), 1.0, time) for time in times for n in (1, 2)]
+    arrivals = [(100, 1), (3000, 2), (3699, 1), (3700, 1), (6599, 2), (6600, 2), (6601, 3)]
+    messages = [message(second, device_id, 1) for second, device_id in arrivals]
+    data_dir = write_tables(tmp_path / "in", sensor_messages=messages, feature_writes=writes)
+    served = JOBS["live_cached_enrichment"](spark, data_dir, str(tmp_path / "out"))
+    assert_rows(
+        served.select("log_offset", "avg_reading", "fetched_at"),
+        [
+            (100, 0.0, at(100)),
+            (3000, 2000.0, at(3000)),
+            (3699, 0.0, at(100)),
+            (3700, 2000.0, at(3700)),
+            (6599, 2000.0, at(3000)),
+            (6600, 5000.0, at(6600)),
+            (6601, None, at(6601)),
+        ],
+    )
+    folder = tmp_path / "out" / "streams" / "live_enrichment"
+    assert len(list(folder.glob("store/current/v*"))) == 2
+    assert spark.read.text(str(folder / "processed_readings")).count() == len(arrivals)
+
+
+def test_a_repeated_event_is_stored_again_only_if_it_came_earlier(spark, tmp_path):
+    job = EventDeduplication(spark, str(tmp_path))
+    for key, second in {"first": 5, "same": 5, "later": 6, "earlier": 4}.items():
+        feed(job, "sensor_readings", key, [("e", 1, 1, 50.0, at(second))])
+        assert job.events.read_batch(key).count() == (key in ("first", "earlier"))
+    assert_rows(job.result().select("arrived_at"), [(at(4),)])
+
+
+def test_misformatted_dead_letters_return_to_the_stores_once(spark, tmp_path):
+    fine = {"event_id": "e", "timestamp": 60, "device_id": 7, "reading_value": 80}
+    repairable = [
+        {key.upper(): value for key, value in fine.items()},
+        {key: str(value) for key, value in fine.items()},
+        *({**fine, "timestamp": time} for time in (60.9, "60.9", "1970-01-01 00:01:00")),
+    ]
+    hopeless = [
+        {**fine, "device_id": None, "DEVICE_ID": 7},
+        *({**fine, "device_id": device_id} for device_id in (7.0, "7.0", " 7", "0")),
+        *({**fine, "timestamp": t} for t in ("2025-02-30 00:00:00", "1970-01-01T00:01:00", "6,0")),
+        *({**fine, "reading_value": value} for value in ("8e1", "80.", "101", "NaN")),
+        {**fine, "event_id": 5},
+    ]
+    payloads = map(json.dumps, [*repairable, *hopeless, fine])
+    messages = [(0, offset, at(0), payload) for offset, payload in enumerate(payloads)]
+    data_dir, out = write_tables(tmp_path / "in", sensor_messages=messages), tmp_path / "out"
+    for _ in range(2):
+        outcomes = JOBS["dead_letter_replay"](spark, data_dir, str(out))
+    expected = [(True, "e", 60, 7, 80.0)] * 5 + [(False, None, None, None, None)] * len(hopeless)
+    assert_rows(outcomes, [(0, offset, *outcome) for offset, outcome in enumerate(expected)])
+    assert SensorIngest(spark, str(out / "streams" / "ingest")).result().count() == 3 * 5
+    remaining = spark.read.parquet(str(out / "streams" / "dead_letter_replay" / "remaining"))
+    assert_rows(remaining.select("payload"), zip(map(json.dumps, hopeless)))
+
+
+def test_every_measurement_is_exported_with_its_own_fields(spark, tmp_path):
+    now, fields = RUN_EPOCH - 1, ["", "A", "a", "a,`b`.c", "device_tag"]
+    points = [(n, "odd/name*", None, name, float(n), at(now)) for n, name in enumerate(fields)]
+    points += [(8, "sensor_readings", "1", "reading_value", 1.0, at(now))]
+    points += [(9, "retired", "1", "reading_value", 1.0, at(0))]
+    tables = {"sensor_points": points, "sensor_messages": [message(now, 1, 2)]}
+    out = tmp_path / "out"
+    result = JOBS["stream_to_series_export"](spark, write_tables(tmp_path, **tables), str(out))
+    expected = [("odd/name*", None, at(now), name, float(n)) for n, name in enumerate(fields)]
+    assert_rows(result, [*expected, ("sensor_readings", "1", at(now), "reading_value", 2.0)])
+    assert len(list(out.glob("iot_data/*/iot_data_20250701_000000"))) == 2
 
 
 def test_a_topic_in_order_of_arrival_is_enriched_without_revisions(spark, tmp_path):
@@ -147,7 +247,7 @@ class ChangingStore:
         self.spark = spark
         self.now = 0.0
 
-    def read(self):
+    def read(self, devices):
         rows = [(device_id, self.now, 1.0) for device_id in (1, 2)]
         return frame(self.spark, "device_id bigint, avg_reading double, max_reading double", rows)
 

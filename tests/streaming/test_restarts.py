@@ -14,6 +14,10 @@ from tests.support import arrow_table, assert_matches_sql, sql_of
 
 STREAM_JOBS = [name for name in JOBS if ".streaming." in JOBS[name].__module__ and sql_of(name)]
 FEEDS = {"sensor_messages", "sensor_readings", "sensor_points", "raw_orders"}
+OWN_FEEDS = {
+    "feature_store_upsert": {"feature_writes"},
+    "stream_to_series_export": {"sensor_messages"},
+}
 DELIVERIES = 3
 
 
@@ -63,7 +67,7 @@ def test_unordered_batches_and_crashes_leave_the_result_unchanged(spark, tmp_pat
     data_dir, out_dir = tmp_path / "tables", tmp_path / "out"
     arguments = (spark, str(data_dir), str(out_dir))
     tables = awkward_tables()
-    feeds = {"feature_writes"} if job == "feature_store_upsert" else FEEDS
+    feeds = OWN_FEEDS.get(job, FEEDS)
 
     deliver(data_dir, tables, feeds, 0)
     JOBS[job](*arguments)

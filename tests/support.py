@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import importlib
 import math
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 from datetime import datetime, timedelta, timezone
 from pathlib import Path
 
@@ -131,3 +131,16 @@ def rows_scanned(rows: DataFrame) -> int:
         fresh.collect()
     scan = fresh._jdf.queryExecution().executedPlan().collectLeaves().head()
     return scan.metrics().apply("numOutputRows").value()
+
+
+def rows_read_by(spark: SparkSession, work: Callable[[], object]) -> int:
+    """Run `work` and tell how many rows all its stages read from files and caches."""
+    context = spark.sparkContext._jsc.sc()
+
+    def total() -> int:
+        source = context.env().metricsSystem().getSourcesByName("executor").head()
+        return source.metricRegistry().counter("recordsRead").getCount()
+
+    before = total()
+    work()
+    return total() - before
