@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from flowline.functions.numbers import int_div
 from flowline.llm.columns import WORD, bind, digest, document_key, unused_name
 from flowline.llm.deletion_variants import VARIANT_SCHEMA, deletion_variants, within_edits
+from flowline.llm.prefilter import possibly_among
 from flowline.llm.workers import decoded
 from flowline.operators.joins import lookup
 from flowline.workspace import materialize, releases_scratch
@@ -121,7 +122,8 @@ def _contenders(texts: DataFrame, distinct: DataFrame) -> DataFrame:
         return F.transform("numbers", lambda n: F.struct(n.alias("number"), lines[n].alias("line")))
 
     return materialize(
-        texts.join(wanted, "doc")
+        possibly_among(texts, wanted, "doc")
+        .join(wanted, "doc")
         .select("doc", F.inline(bind(F.split("text", "\n"), chosen)))
         .select(F.struct("doc", "number").alias("place"), "line")
         .distinct()
