@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 
 from flowline.functions.numbers import int_div
 from flowline.llm.columns import digest, document_key, once, unused_name
+from flowline.llm.prefilter import possibly_among
 from flowline.llm.set_skipping import SkippingIndex
 from flowline.llm.shingles import shingles
 from flowline.operators.graphs import connected_components
@@ -143,7 +144,7 @@ def _linkable(rows: DataFrame, similarity: Fraction) -> DataFrame:
 
 def _distinct_sets(texts: DataFrame, linkable: DataFrame, width: int) -> DataFrame:
     """The `linkable` texts with a `text_id` and their whole shingle sets."""
-    chosen = lookup(texts, linkable, ["doc"], "inner").distinct()
+    chosen = lookup(possibly_among(texts, linkable, "doc"), linkable, ["doc"], "inner").distinct()
     return materialize(
         chosen.select("doc", "copies", once(shingles("text", width)).alias("set")).select(
             "doc", "copies", "set.*", F.monotonically_increasing_id().alias("text_id")
