@@ -3,7 +3,8 @@
 from __future__ import annotations
 
 import json
-from collections.abc import Sequence
+import operator
+import struct
 
 import numpy as np
 import pyarrow as pa
@@ -12,27 +13,34 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from flowline.llm.vocabularies import read_definition
-from flowline.llm.workers import map_slices
+from flowline.llm.vocabularies import LATIN_LETTERS, latin_spellings, read_definition
+from flowline.llm.workers import WordCache, map_slices, strings
 
 ID_TYPE = np.dtype("<u4")
 
-_CACHED_WORDS = 800_000
-_CACHED_WORD_CHARS = 40
-_WORDS_PER_CALL = 256
-# A character that texts hardly ever hold, put between words that are encoded in one call.
-_MARKER = "\x01"
+# The steps of tokenizers that lower-case a text, drop its white space and encode each run of
+# letters on its own.
+_WORD_NORMALIZERS = [
+    {"type": "NFC"},
+    {"type": "Replace", "pattern": {"Regex": r"\s+"}, "content": " "},
+    {"type": "Lowercase"},
+]
+_WORD_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
+_WORD_SPLITTERS = [
+    {"type": "Split", "pattern": {"Regex": _WORD_PATTERN}, "behavior": "Removed", "invert": True},
+    {"type": "ByteLevel", "add_prefix_space": False, "trim_offsets": True, "use_regex": False},
+]
 
 
 def token_ids(text: Column | str, tokenizer_file: str, end_id: int) -> Column:
     """The ids that a `tokenizers` file gives the whole text, then `end_id`; null is read as empty.
 
-    No other special token is added. A tokenizer that marks word ends and drops white space is run
+    No other special token is added. A tokenizer that is known to encode words independently is run
     on distinct words only, which gives the same ids several times faster.
     """
     definition = read_definition(tokenizer_file)
-    encoder = _WordEncoder if _encodes_words_alone(definition) else _TextEncoder
-    ids = map_slices(text, "binary", lambda: encoder(definition).encode)
+    encoder = _WordEncoder if _encodes_words_alone(json.loads(definition)) else _TextEncoder
+    ids = map_slices(F.make_valid_utf8(text), "binary", lambda: encoder(definition).encode)
     return F.concat(ids, F.lit(np.array(end_id, ID_TYPE).tobytes()))
 
 
@@ -43,54 +51,44 @@ class _TextEncoder:
         self._tokenizer.no_padding()
 
     def encode(self, texts: pa.Array) -> pa.Array | list[bytes]:
-        return [self.ids(text).tobytes() for text in texts.to_pylist()]
+        return list(map(self.ids, strings(texts)))
 
-    def ids(self, text: str) -> np.ndarray:
+    def ids(self, text: str) -> bytes:
         [encoding] = self._tokenizer.encode_batch_fast([text], add_special_tokens=False)
-        return np.array(encoding.ids, ID_TYPE)
+        return np.array(encoding.ids, ID_TYPE).tobytes()
 
 
 class _WordEncoder(_TextEncoder):
+    """Encodes each distinct word once, as its leading letters and whatever follows them."""
+
     def __init__(self, definition: str):
         super().__init__(definition)
-        self._marker_id = self.ids(_MARKER)[0]
-        self._cache: dict[str, bytes] = {}
+        self._tokenize = self._tokenizer.model.tokenize
+        self._id_of, self._pack = operator.attrgetter("id"), struct.Struct("<I").pack
+        self._spellings = latin_spellings()
+        self._letter_ids = WordCache(self._encode_letters)
+        self._other_ids = WordCache(self.ids)
 
     def encode(self, texts: pa.Array) -> pa.Array:
         words = pc.ascii_split_whitespace(texts)
         coded = words.flatten().dictionary_encode()
-        distinct = coded.dictionary.to_numpy(zero_copy_only=False).tolist()
-        ids = pa.array(self._lookup(distinct), pa.binary()).take(coded.indices)
-        return pc.binary_join(pa.ListArray.from_arrays(words.offsets, ids), b"")
-
-    def _lookup(self, words: Sequence[str]) -> list[bytes]:
-        if len(self._cache) > _CACHED_WORDS:
-            self._cache.clear()
-        known = list(map(self._cache.get, words))
-        missing = [place for place, ids in enumerate(known) if ids is None]
-        for first in range(0, len(missing), _WORDS_PER_CALL):
-            places = missing[first : first + _WORDS_PER_CALL]
-            new_words = [words[place] for place in places]
-            for place, word, ids in zip(places, new_words, self._encode_together(new_words)):
-                known[place] = ids
-                if len(word) <= _CACHED_WORD_CHARS:
-                    self._cache[word] = ids
-        return known
-
-    def _encode_together(self, words: Sequence[str]) -> list[bytes]:
-        ids = self.ids(f" {_MARKER} ".join(words))
-        cuts = (np.flatnonzero(ids == self._marker_id) * ID_TYPE.itemsize).tolist()
-        if len(cuts) != len(words) - 1:
-            return [self.ids(word).tobytes() for word in words]
-        raw = ids.tobytes()
-        starts = [0, *(cut + ID_TYPE.itemsize for cut in cuts)]
-        return [raw[start:stop] for start, stop in zip(starts, [*cuts, len(raw)])]
-
-
-def _encodes_words_alone(definition: str) -> bool:
-    settings = json.loads(definition)
-    spans_words = any(len(token["content"].split()) != 1 for token in settings["added_tokens"])
-    if spans_words or not settings["model"].get("end_of_word_suffix"):
-        return False
-    encoder = _TextEncoder(definition)
-    return encoder.ids(" \t\n\v\f\r").size == 0 and encoder.ids(_MARKER).size == 1
+        letters, rests = pc.extract_regex(coded.dictionary, LATIN_LETTERS).flatten()
+        ids = pc.binary_join_element_wise(
+            self._letter_ids.lookup(pc.utf8_lower(letters.fill_null("")), pa.binary()),
+            self._other_ids.lookup(pc.coalesce(rests, coded.dictionary), pa.binary()),
+            b"",
+        )
+        return pc.binary_join(pa.ListArray.from_arrays(words.offsets, ids.take(coded.indices)), b"")
+
+    def _encode_letters(self, letters: str) -> bytes:
+        symbols = letters if letters.isascii() else letters.translate(self._spellings)
+        return b"".join(map(self._pack, map(self._id_of, self._tokenize(symbols))))
+
+
+def _encodes_words_alone(settings: dict) -> bool:
+    specials = (token["content"] for token in settings["added_tokens"])
+    return (
+        (settings["normalizer"] or {}).get("normalizers") == _WORD_NORMALIZERS
+        and (settings["pre_tokenizer"] or {}).get("pretokenizers") == _WORD_SPLITTERS
+        and all(special.startswith("<") and special.split() == [special] for special in specials)
+    )

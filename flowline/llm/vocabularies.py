@@ -5,7 +5,11 @@ from __future__ import annotations
 import os
 from pathlib import Path
 
+from tokenizers.pre_tokenizers import ByteLevel
+
 FOLDER_VARIABLE = "TOKENIZER_DIR"
+# Splits a word into its Latin-1 `letters` and the `rest`, which starts with no letter or mark.
+LATIN_LETTERS = r"(?s)^(?P<letters>[A-Za-zÀ-ÖØ-öø-ÿ]+)(?P<rest>[\x00-@\[-`{-~].*|)$"
 
 
 def tokenizer_path(file_name: str, folder: str | None = None) -> str:
@@ -16,6 +20,12 @@ def tokenizer_path(file_name: str, folder: str | None = None) -> str:
     return os.path.join(folder, file_name)
 
 
+def latin_spellings() -> list[str]:
+    """How byte-level vocabularies spell each of the first 256 characters."""
+    spell = ByteLevel(add_prefix_space=False, use_regex=False).pre_tokenize_str
+    return [spell(chr(code))[0][0] for code in range(256)]
+
+
 def read_definition(path: str) -> str:
     """The text of a tokenizer file. Tasks are sent this text, so executors need no such file."""
     return Path(path).read_text(encoding="utf-8")

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import gc
 from collections.abc import Callable, Iterator
 
 import numpy as np
@@ -16,6 +17,30 @@ from flowline.llm.columns import text_or_empty
 
 SLICE_BYTES = 2 * 1024**2
 
+_CACHED_WORDS = 800_000
+_CACHED_WORD_CHARS = 40
+
+
+class WordCache(dict):
+    """Remembers what `compute` gives for short words, in bounded memory."""
+
+    def __init__(self, compute: Callable[[str], object]):
+        self._compute = compute
+
+    def __missing__(self, word: str) -> object:
+        value = self._compute(word)
+        if len(self) >= _CACHED_WORDS:
+            self.clear()
+        if len(word) <= _CACHED_WORD_CHARS:
+            self[word] = value
+        return value
+
+    def lookup(self, words: pa.Array, value_type: pa.DataType) -> pa.Array:
+        """The value of each of `words`."""
+        coded = words.dictionary_encode()
+        values = list(map(self.__getitem__, strings(coded.dictionary)))
+        return pa.array(values, value_type).take(coded.indices)
+
 
 def map_slices(
     text: Column | str,
@@ -37,6 +62,9 @@ def map_slices(
         for batch in batches:
             for texts in _slices(batch, slice_bytes):
                 yield pa.array(convert(texts), arrow_type)
+        # Workers are reused, and a cache that refers back to its owner outlives a mere release.
+        del convert
+        gc.collect()
 
     return over_slices(text_or_empty(text))
 
@@ -58,6 +86,11 @@ def utf8_bytes(texts: pa.Array) -> list[bytes]:
     return texts.cast(pa.large_binary()).to_pylist()
 
 
+def strings(texts: pa.Array) -> list[str]:
+    """The texts of a slice, which must be valid UTF-8."""
+    return texts.to_numpy(zero_copy_only=False).tolist()
+
+
 def decoded(texts: pa.Array) -> Iterator[str]:
     """The texts of a slice, with U+FFFD for any bytes that are not UTF-8."""
     return (raw.decode(errors="replace") for raw in utf8_bytes(texts))
