@@ -7,6 +7,8 @@ from collections.abc import Callable, Mapping
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from flowline.functions.logic import computed_once
+
 # A run of anything but ASCII white space.
 WORD = r"[^\x20\x09-\x0D]+"
 
@@ -20,17 +22,13 @@ def unused_name(rows: DataFrame, stem: str) -> str:
     return name
 
 
-def once(value: Column) -> Column:
-    """`value` as a selected column that the optimizer cannot copy into later filters."""
-    return F.explode(F.array(value))
-
-
 def with_derived(
     rows: DataFrame, value: Column, derive: Callable[[Column], Mapping[str, Column]]
 ) -> DataFrame:
     """`rows` with the columns that `derive` makes of a costly `value`, computed once per row."""
     name = unused_name(rows, "value")
-    return rows.withColumn(name, once(value)).withColumns(dict(derive(F.col(name)))).drop(name)
+    holding = rows.withColumn(name, computed_once(value))
+    return holding.withColumns(dict(derive(F.col(name)))).drop(name)
 
 
 def bind(value: Column, body: Callable[[Column], Column]) -> Column:

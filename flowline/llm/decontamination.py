@@ -20,7 +20,8 @@ from pyspark import Broadcast, cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from flowline.llm.columns import bind, digest, once, unused_name, with_derived
+from flowline.functions.logic import computed_once
+from flowline.llm.columns import bind, digest, unused_name, with_derived
 from flowline.llm.suffix_array import BREAK, SuffixArray
 from flowline.llm.workers import map_slices, utf8_bytes
 from flowline.operators.joins import lookup
@@ -200,7 +201,8 @@ def _with_hits(docs: DataFrame, benchmark: Benchmark, text_col: str, name: str)
     """`docs` with the hits of all blocks in the column `name`."""
 
     def search(block: Broadcast) -> Column:
-        return once(map_slices(text_col, _HITS, lambda: _opened(block).hits, benchmark.shard_bytes))
+        hits = map_slices(text_col, _HITS, lambda: _opened(block).hits, benchmark.shard_bytes)
+        return computed_once(hits)
 
     def texts_hit_by(block: Broadcast) -> DataFrame:
         found = docs.select(digest(text_col).alias("digest"), search(block).alias("hits"))

@@ -20,8 +20,9 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from flowline.functions.logic import computed_once
 from flowline.functions.numbers import int_div
-from flowline.llm.columns import digest, document_key, once, unused_name
+from flowline.llm.columns import digest, document_key, unused_name
 from flowline.llm.prefilter import possibly_among
 from flowline.llm.set_skipping import SkippingIndex
 from flowline.llm.shingles import shingles
@@ -93,7 +94,7 @@ def _groups(
     texts = docs.select(document_key(id_col, text_col).alias("doc"), F.col(text_col).alias("text"))
     evidence = shingles("text", width, min(1.0, _EVIDENCE_MARGIN * max(0.05, 1 - threshold)))
     rows = materialize(
-        texts.select("doc", once(evidence).alias("set"))
+        texts.select("doc", computed_once(evidence).alias("set"))
         .select("doc", "set.size", "set.hashes", F.monotonically_increasing_id().alias("row"))
     )
     sets = _distinct_sets(texts, _linkable(rows, similarity), width)
@@ -146,7 +147,7 @@ def _distinct_sets(texts: DataFrame, linkable: DataFrame, width: int) -> DataFra
     """The `linkable` texts with a `text_id` and their whole shingle sets."""
     chosen = lookup(possibly_among(texts, linkable, "doc"), linkable, ["doc"], "inner").distinct()
     return materialize(
-        chosen.select("doc", "copies", once(shingles("text", width)).alias("set")).select(
+        chosen.select("doc", "copies", computed_once(shingles("text", width)).alias("set")).select(
             "doc", "copies", "set.*", F.monotonically_increasing_id().alias("text_id")
         )
     )

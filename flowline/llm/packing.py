@@ -11,8 +11,8 @@ import itertools
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from flowline.functions.logic import computed_once
 from flowline.functions.numbers import int_div
-from flowline.llm.columns import once
 from flowline.llm.token_ids import ID_TYPE
 from flowline.workspace import materialize
 
@@ -40,7 +40,7 @@ def pack_documents(
     length, width = F.col("length"), ID_TYPE.itemsize
     doc_tokens = int_div(F.length("ids"), width)
     pieces = materialize(
-        docs.select(F.col(id_col).alias("doc_id"), once(ids).alias("ids"))
+        docs.select(F.col(id_col).alias("doc_id"), computed_once(ids).alias("ids"))
         .select("*", doc_tokens.alias("doc_tokens"), F.inline(_cuts(doc_tokens, max_length)))
         .withColumn("ids", F.substring("ids", F.col("start") * width + 1, length * width))
         .sortWithinPartitions(length.desc(), "doc_id", "start")

@@ -15,7 +15,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from flowline.llm.columns import bind, once, unused_name, with_derived
+from flowline.functions.logic import computed_once
+from flowline.llm.columns import bind, unused_name, with_derived
 from flowline.llm.text_statistics import text_counts, text_statistics
 
 # Ridge scores are calibrated in bins of this width; the few outside the range share its end bins.
@@ -111,9 +112,10 @@ def score_quality(
     scored one by one, so repeated rows agree, ids may be null and an empty table gives an empty
     result. Input columns with the names of results are replaced.
     """
+    vector = statistics_vector("text") if vector is None else vector
     name = unused_name(docs, "vector")
     scored = with_derived(
-        docs.withColumn(name, once(statistics_vector("text") if vector is None else vector)),
+        docs.withColumn(name, computed_once(vector)),
         F.lit(0.5) if model is None else model.probability(F.col(name)),
         lambda score: {"score": score, "predicted": (score >= 0.5).cast("int")},
     )

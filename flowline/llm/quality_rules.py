@@ -10,7 +10,8 @@ from dataclasses import dataclass, replace
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from flowline.llm.columns import once, unused_name, with_derived
+from flowline.functions.logic import computed_once
+from flowline.llm.columns import unused_name, with_derived
 from flowline.llm.decision_list import DecisionList, learn_decision_list
 from flowline.llm.labels import labelled_texts
 from flowline.llm.text_statistics import text_counts, text_statistics
@@ -56,7 +57,7 @@ def learn_quality_rules(
     counts = F.col("counts")
     with short_lived_scratch(docs.sparkSession):
         sample = labelled_texts(docs, labels, label_col, max_examples, id_col, text_col)
-        measured = sample.select("key", "label", once(text_counts("text")).alias("counts"))
+        measured = sample.select("key", "label", computed_once(text_counts("text")).alias("counts"))
         examples = materialize(measured.where(~base.base_failed(counts)).hint("rebalance"))
         low_quality = ~F.col("label")
         rules = learn_decision_list(examples, text_statistics(counts), low_quality, F.col("key"))
@@ -86,5 +87,5 @@ def apply_quality_rules(docs: DataFrame, rules: QualityRules, text_col: str = "t
 def drop_low_quality(docs: DataFrame, rules: QualityRules, text_col: str = "text") -> DataFrame:
     """The rows that `apply_quality_rules` keeps, with their columns unchanged."""
     counts = unused_name(docs, "counts")
-    measured = docs.withColumn(counts, once(text_counts(text_col)))
+    measured = docs.withColumn(counts, computed_once(text_counts(text_col)))
     return measured.where(rules.rejected_by(F.col(counts)).isNull()).drop(counts)

@@ -16,7 +16,8 @@ import ahocorasick
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from flowline.llm.columns import digest, once, with_derived
+from flowline.functions.logic import computed_once
+from flowline.llm.columns import digest, with_derived
 from flowline.llm.folding import I_OR_L, Folder
 from flowline.llm.labels import labelled_texts
 from flowline.llm.workers import map_texts
@@ -205,7 +206,7 @@ def _explanatory_words(examples: DataFrame, suspects: Mapping[str, float]) -> li
 
     Copies count once. This removes the harmless words that only a much-copied toxic text has.
     """
-    findings = once(_findings("text", Lexicon(suspects)))
+    findings = computed_once(_findings("text", Lexicon(suspects)))
     found = examples.where("label").select(digest("text"), findings.alias("found")).distinct()
     credit = (1 / F.size("found.terms")).cast("decimal(18,12)")
     shares = found.select(F.explode("found.terms").alias("word"), credit.alias("credit"))
@@ -215,8 +216,9 @@ def _explanatory_words(examples: DataFrame, suspects: Mapping[str, float]) -> li
 
 def _best_threshold(examples: DataFrame, lexicon: Lexicon) -> float:
     """The middle of the gap between densities with the fewest errors; the widest of equals."""
+    density = computed_once(_findings("text", lexicon)["density"])
     bins = (
-        examples.select("label", once(_findings("text", lexicon)["density"]).alias("density"))
+        examples.select("label", density.alias("density"))
         .groupBy(F.floor(F.log2("density") * _BINS_PER_DOUBLING))
         .agg(
             F.min("density").alias("low"),
