@@ -6,23 +6,27 @@ lowest merge rank until none is left, and the count is the symbols less the merg
 
 from __future__ import annotations
 
-import heapq
 import json
 import re
-from collections.abc import Mapping
+from collections.abc import Sequence
+from heapq import heapify, heappop, heappush
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers.pre_tokenizers import ByteLevel
 
 from flowline.llm.columns import text_or_empty, with_derived
-from flowline.llm.vocabularies import read_definition
-from flowline.llm.workers import map_texts
+from flowline.llm.vocabularies import LATIN_LETTERS, latin_spellings, read_definition
+from flowline.llm.workers import WordCache, map_slices, strings
 
 # No token reaches across a space that follows a visible character.
 _WORD_END = re.compile(r" (?<=\S )")
-_CACHED_WORDS = 1_000_000
-_CACHED_WORD_CHARS = 40
+_PLACE_BITS = 32
+_PLACE_MASK = 2**_PLACE_BITS - 1
+_NO_SYMBOL = -1
 
 
 def count_tokens(docs: DataFrame, tokenizer_file: str, text_col: str = "text") -> DataFrame:
@@ -33,74 +37,101 @@ def count_tokens(docs: DataFrame, tokenizer_file: str, text_col: str = "text") -
     not read, and an empty table gives an empty result. Input columns with the names of results are
     replaced. A tokenizer of any other kind raises ValueError.
     """
-    definition = json.loads(read_definition(tokenizer_file))
-    if not _is_plain_byte_level(definition):
+    definition = read_definition(tokenizer_file)
+    if not _is_plain_byte_level(json.loads(definition)):
         raise ValueError(f"{tokenizer_file} is not a plain byte-level BPE tokenizer")
-    merges = [m.split(" ") if isinstance(m, str) else m for m in definition["model"]["merges"]]
-    ranks = {(left, right): rank for rank, (left, right) in enumerate(merges)}
-    specials = [token["content"] for token in definition["added_tokens"]]
     return with_derived(
         docs,
-        map_texts(text_col, "long", lambda: _WordCounts(ranks, specials).of_text),
+        map_slices(F.make_valid_utf8(text_col), "long", lambda: _Counter(definition).of_texts),
         lambda n: {"n_bytes": F.octet_length(text_or_empty(text_col)).cast("long"), "n_tokens": n},
     )
 
 
-def merged_length(piece: str, ranks: Mapping[tuple[str, str], int]) -> int:
-    """How many symbols remain of `piece` after all merges, the leftmost of equal pairs first."""
-    size = len(piece)
-    # The closing None is the neighbour of both ends, and merges with nothing.
-    symbols: list[str | None] = [*piece, None]
-    following, preceding = list(range(1, size + 2)), list(range(-1, size))
-    pair_ranks = map(ranks.get, zip(piece, piece[1:]))
-    heap = [(rank, left) for left, rank in enumerate(pair_ranks) if rank is not None]
-    heapq.heapify(heap)
-    merges = 0
-    while heap:
-        rank, left = heapq.heappop(heap)
-        right = following[left]
-        if ranks.get((symbols[left], symbols[right])) != rank:
-            continue
-        merged = symbols[left] = symbols[left] + symbols[right]
-        symbols[right] = None
-        before, after = preceding[left], following[right]
-        following[left], preceding[after] = after, left
-        merges += 1
-        if (rank := ranks.get((symbols[before], merged))) is not None:
-            heapq.heappush(heap, (rank, before))
-        if (rank := ranks.get((merged, symbols[after]))) is not None:
-            heapq.heappush(heap, (rank, left))
-    return size - merges
-
-
-class _WordCounts(dict):
-    """A bounded cache of the token counts of words that follow a space."""
-
-    def __init__(self, ranks: Mapping[tuple[str, str], int], specials: list[str]):
-        self._ranks = ranks
-        longest_first = sorted(specials, key=len, reverse=True)
-        self._specials = re.compile("|".join(map(re.escape, longest_first)) or "(?!)")
+class MergeRules:
+    """The merges of a BPE model in order of rank, with its symbols numbered."""
+
+    def __init__(self, merges: Sequence[Sequence[str]]):
+        symbols = dict.fromkeys(symbol for pair in merges for symbol in (*pair, "".join(pair)))
+        self._numbers = {symbol: number for number, symbol in enumerate(symbols)}
+        self._results = [self._numbers[left + right] for left, right in merges]
+        # For each left symbol, the rank of each right one. The last entry is that of _NO_SYMBOL.
+        self._ranks: list[dict[int, int]] = [{} for _ in range(len(symbols) + 1)]
+        for rank, (left, right) in enumerate(merges):
+            self._ranks[self._numbers[left]][self._numbers[right]] = rank
+
+    def merged_length(self, piece: str) -> int:
+        """How many symbols remain of `piece` after all merges, the leftmost of equal ones first."""
+        size, ranks, results, number = len(piece), self._ranks, self._results, self._numbers.get
+        # The closing _NO_SYMBOL is the neighbour of both ends.
+        symbols = [number(character, _NO_SYMBOL) for character in piece] + [_NO_SYMBOL]
+        following, preceding = list(range(1, size + 1)), list(range(-1, size))
+        heap = [
+            rank << _PLACE_BITS | left
+            for left in range(size - 1)
+            if (rank := ranks[symbols[left]].get(symbols[left + 1])) is not None
+        ]
+        heapify(heap)
+        merges = 0
+        while heap:
+            entry = heappop(heap)
+            rank, left = entry >> _PLACE_BITS, entry & _PLACE_MASK
+            right = following[left]
+            if ranks[symbols[left]].get(symbols[right]) != rank:
+                continue
+            merged = symbols[left] = results[rank]
+            symbols[right] = _NO_SYMBOL
+            before, after = preceding[left], following[right]
+            following[left], preceding[after] = after, left
+            merges += 1
+            if (rank := ranks[symbols[before]].get(merged)) is not None:
+                heappush(heap, rank << _PLACE_BITS | before)
+            if (rank := ranks[merged].get(symbols[after])) is not None:
+                heappush(heap, rank << _PLACE_BITS | left)
+        return size - merges
+
+
+class _Counter:
+    """Merges each distinct word once, as its leading letters and whatever follows them."""
+
+    def __init__(self, definition: str):
+        settings = json.loads(definition)
+        merges = settings["model"]["merges"]
+        self._rules = MergeRules([m.split(" ") if isinstance(m, str) else m for m in merges])
+        specials = sorted((token["content"] for token in settings["added_tokens"]), key=len)
+        self._specials = re.compile("|".join(map(re.escape, reversed(specials))) or "(?!)")
         self._pieces = ByteLevel(add_prefix_space=False).pre_tokenize_str
-
-    def of_text(self, text: str) -> int:
-        first, *words = _WORD_END.split(text)
-        return self._count(first) + sum(map(self.__getitem__, words))
-
-    def __missing__(self, word: str) -> int:
-        count = self._count(" " + word)
-        if len(word) <= _CACHED_WORD_CHARS:
-            if len(self) >= _CACHED_WORDS:
-                self.clear()
-            self[word] = count
-        return count
+        self._spellings = latin_spellings()
+        self._letter_counts = WordCache(self._count_letters)
+        self._other_counts = WordCache(self._count)
+
+    def of_texts(self, texts: pa.Array) -> np.ndarray:
+        counts, words, ends = [], [], [0]
+        for text in strings(texts):
+            parts = self._specials.split(text)
+            counts.append(len(parts) - 1)
+            for first, *after_spaces in map(_WORD_END.split, parts):
+                counts[-1] += self._other_counts[first]
+                words += after_spaces
+            ends.append(len(words))
+        coded = pa.array(words, pa.string()).dictionary_encode()
+        per_word = self._of_words(coded.dictionary)[coded.indices.to_numpy()]
+        return counts + np.diff(np.append(0, np.cumsum(per_word))[ends])
+
+    def _of_words(self, words: pa.Array) -> np.ndarray:
+        """The count of each word with a space before it."""
+        letters, rests = pc.extract_regex(words, LATIN_LETTERS).flatten()
+        rests = pc.coalesce(rests, pc.binary_join_element_wise(" ", words, ""))
+        letter_counts = self._letter_counts.lookup(letters.fill_null(""), pa.int64())
+        return pc.add(letter_counts, self._other_counts.lookup(rests, pa.int64())).to_numpy()
+
+    def _count_letters(self, letters: str) -> int:
+        if not letters:
+            return 0
+        spelled = letters if letters.isascii() else letters.translate(self._spellings)
+        return self._rules.merged_length(self._spellings[ord(" ")] + spelled)
 
     def _count(self, text: str) -> int:
-        parts = self._specials.split(text)
-        count = len(parts) - 1
-        for part in parts:
-            for piece, _ in self._pieces(part):
-                count += merged_length(piece, self._ranks)
-        return count
+        return sum(self._rules.merged_length(piece) for piece, _ in self._pieces(text))
 
 
 def _is_plain_byte_level(definition: dict) -> bool:
