@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import argparse
 import logging
-from collections.abc import Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import DataFrame
 
@@ -20,9 +20,11 @@ log = logging.getLogger(__name__)
 EXIT_REJECTED = 3
 EXIT_EMPTY = 4
 
+COMMANDS = {**JOBS, **SERVICES}
 
-def build_parser() -> argparse.ArgumentParser:
-    """A parser with one subcommand per job and service."""
+
+def build_parser(functions: Mapping[str, Callable] = COMMANDS) -> argparse.ArgumentParser:
+    """A parser with one subcommand for each of `functions`."""
     parser = argparse.ArgumentParser(
         prog="flowline",
         description="Batch and streaming pipelines for shop orders and sensor fleets.",
@@ -31,14 +33,14 @@ def build_parser() -> argparse.ArgumentParser:
     parser.add_argument("--master", help="Spark master, if spark-submit does not name one")
     parser.add_argument("--save", metavar="FOLDER", help="a new folder for the result, as Parquet")
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
-    for name, function in {**JOBS, **SERVICES}.items():
+    for name, function in functions.items():
         add_command(commands, name, function)
     return parser
 
 
-def main(argv: Sequence[str] | None = None) -> int:
+def main(argv: Sequence[str] | None = None, functions: Mapping[str, Callable] = COMMANDS) -> int:
     """Run one command and return its exit status."""
-    options = vars(build_parser().parse_args(argv))
+    options = vars(build_parser(functions).parse_args(argv))
     function, master, save = (options.pop(name) for name in ("function", "master", "save"))
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     spark = build_session(f"flowline {function.__name__}", master)
