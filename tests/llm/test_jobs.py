@@ -1,5 +1,6 @@
 """The corpus jobs on the sample tables."""
 
+import runpy
 import zlib
 from pathlib import Path
 
@@ -95,3 +96,11 @@ def test_licence_lines_are_found_and_no_line_survives_twice(spark, sample_dir):
     cleaned = jobs.deduplicated_lines(spark, sample_dir).collect()
     lines = [line for row in cleaned for line in row.text.split("\n") if line.strip()]
     assert len(cleaned) == len(texts(sample_dir)) and len(lines) == len(set(lines))
+
+
+def test_jobs_run_as_commands(spark, sample_dir, tmp_path, monkeypatch):
+    options = [f"--data-dir={sample_dir}", "--token-limit=0"]
+    monkeypatch.setattr("sys.argv", ["", f"--save={tmp_path}/n", "document_token_counts", *options])
+    with pytest.raises(SystemExit, match="0"):
+        runpy.run_module("flowline.llm", run_name="__main__")
+    assert all(row.over_limit for row in spark.read.parquet(f"{tmp_path}/n").collect())
