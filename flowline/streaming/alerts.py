@@ -103,7 +103,8 @@ class LateReadings(StreamJob):
         super().__init__(spark, folder)
         self.late_after = late_after
         reading = f"{READING_SCHEMA}, arrived_at timestamp"
-        self.readings = Journal(spark, f"{folder}/readings", f"{reading}, hour bigint, mark bigint")
+        entry = f"{reading}, hour bigint, mark bigint"
+        self.readings = Journal(spark, f"{folder}/readings", entry, "device_id")
         self.marks = HourlyHistory(spark, f"{folder}/marks", "mark bigint")
         self.late = UpsertTable(
             spark,

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from flowline.functions.times import epoch_hour
 from flowline.operators.cleaning import conform
-from flowline.operators.joins import lookup
+from flowline.operators.joins import having_key_in, lookup
 from flowline.operators.messages import encode_json
 from flowline.operators.sequences import Sequences
 from flowline.operators.smoothing import halved, halving_sum
@@ -69,7 +69,7 @@ class HourlyEnrichment(StreamJob):
         target = publish_to or f"{folder}/processed_readings"
         self.topic = (open_topic if is_kafka(target) else CorrectableFolder)(spark, target)
         schema = f"device_id bigint, hour bigint, {MESSAGE_ORDER_SCHEMA}, reading_value double"
-        self.messages = Journal(spark, f"{folder}/messages", schema, "write_no")
+        self.messages = Journal(spark, f"{folder}/messages", schema, "device_id")
         self.features = HourlyHistory(spark, f"{folder}/features", _FEATURE_SCHEMA)
 
     def prepare(self, source: DataFrame) -> DataFrame:
@@ -92,7 +92,8 @@ class HourlyEnrichment(StreamJob):
             return
         due = arrived
         if revision and not outdated.isEmpty():
-            due = arrived.unionByName(self.messages.read(among=outdated.select("write_no")))
+            earlier_writes = having_key_in(self.messages.read(), outdated, ["write_no"], "write_no")
+            due = arrived.unionByName(earlier_writes)
             hours = self.features.hours.read(among=due.select(*DEVICE_HOUR))
         self.topic.publish(_enriched(due, hours), _PUBLISHED_SCHEMA)
 

@@ -7,6 +7,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from flowline.functions.times import HOUR
 from flowline.operators.joins import lookup
 from flowline.operators.ranking import keep_last, top_k
 from flowline.sources.tables import MergeTable, VersionedTable, newest_wins
@@ -82,7 +83,8 @@ class Rewind:
     """Splits each device's history at the earliest arrival `hour` that it has in the last batch.
 
     What lies before that hour is settled, and what lies in or after it is worked out again. On a
-    stream in order of arrival that is just the current hour.
+    stream in order of arrival that is just the current hour. Older hours are read only for the
+    devices that reach back to them, so the journal should be sorted by device.
     """
 
     def __init__(self, journal: Journal, arrived: DataFrame) -> None:
@@ -93,11 +95,16 @@ class Rewind:
         """The journal's rows from their device's `first_hour` on."""
         if not self.journal.has_past():
             return self.arrived.withColumn("first_hour", F.col("hour"))
-        # As a literal, the bound lets the scan skip all older files.
-        earliest = self._first_hours.agg(F.min("first_hour")).first()[0]
-        recent = self.journal.read().where(F.col("hour") >= F.lit(earliest))
-        marked = lookup(recent, self._first_hours, ["device_id"], "inner")
-        return marked.where(F.col("hour") >= F.col("first_hour"))
+        # As literals, the bounds let the scan skip all older files.
+        hour, first_hour = F.col("hour"), F.col("first_hour")
+        earliest, latest = self._first_hours.agg(F.min(first_hour), F.max(first_hour)).first()
+        rows = self.journal.read().where(hour >= F.lit(earliest))
+        if earliest is not None and earliest < (usual := latest - HOUR):
+            stragglers = self._first_hours.where(first_hour < usual).select("device_id")
+            older = self.journal.read(among=stragglers).where(hour.between(earliest, usual - 1))
+            rows = rows.where(hour >= usual).unionByName(older)
+        marked = lookup(rows, self._first_hours, ["device_id"], "inner")
+        return marked.where(hour >= first_hour)
 
     def settled(self, history: HourlyHistory) -> DataFrame:
         """For each of the batch's devices, the last row of `history` that it cannot affect."""
