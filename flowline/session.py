@@ -14,6 +14,11 @@ SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # The legacy INT96 encoding has no min/max statistics, so time filters could skip no file.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+    # Recording the Python call site of every column expression slows down each micro-batch.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # Streams run in cloned sessions, which share generated code only without isolation.
+    "spark.sql.artifact.isolation.enabled": "false",
+    "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.ui.enabled": "false",
 }
 

@@ -20,7 +20,6 @@ def spark(tmp_path_factory):
         {
             "spark.sql.shuffle.partitions": "8",
             "spark.sql.warehouse.dir": str(home / "warehouse"),
-            "spark.sql.codegen.cache.maxEntries": "2000",
             "spark.sql.maxMetadataStringLength": "2000",
             "spark.sql.execution.arrow.pyspark.enabled": "true",
             "spark.ui.showConsoleProgress": "false",
