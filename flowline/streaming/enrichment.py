@@ -28,12 +28,12 @@ _CACHED_SCHEMA = "device_id bigint, avg_reading double, max_reading double"
 class FeatureCache(ABC):
     """A table at `path` that serves features read from the store under `max_age` seconds ago.
 
-    `read_store` takes the devices that are needed, or None for all.
+    `read_store` gives the features of all devices, or of those in a DataFrame passed to it.
     """
 
     spark: SparkSession
     path: str
-    read_store: Callable[[DataFrame | None], DataFrame]
+    read_store: Callable[..., DataFrame]
     max_age: float = MAX_FEATURE_AGE
     clock: Callable[[], float] = time.time
 
@@ -51,7 +51,7 @@ class SnapshotCache(FeatureCache):
         snapshot = VersionedTable(self.spark, self.path, _CACHED_SCHEMA)
         now = self.clock()
         if now - self._taken_at >= self.max_age:
-            snapshot.replace(self.read_store(None))
+            snapshot.replace(self.read_store())
             self._taken_at = now
         return snapshot.read()
 

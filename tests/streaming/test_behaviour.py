@@ -247,7 +247,7 @@ class ChangingStore:
         self.spark = spark
         self.now = 0.0
 
-    def read(self, devices):
+    def read(self, devices=None):
         rows = [(device_id, self.now, 1.0) for device_id in (1, 2)]
         return frame(self.spark, "device_id bigint, avg_reading double, max_reading double", rows)
 
