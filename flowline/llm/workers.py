@@ -8,7 +8,7 @@ from collections.abc import Callable, Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import DataType
@@ -16,6 +16,7 @@ from pyspark.sql.types import DataType
 from flowline.llm.columns import text_or_empty
 
 SLICE_BYTES = 2 * 1024**2
+BATCH_SETTING, BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 4 * 1024**2
 
 _CACHED_WORDS = 800_000
 _CACHED_WORD_CHARS = 40
@@ -52,7 +53,13 @@ def map_slices(
 
     Each task calls `prepare` once, and the function that it returns with one slice of whole texts
     after another. A slice exceeds `slice_bytes` by one text at most.
+
+    Spark holds several copies of each Arrow batch outside its heap, so a session that has not set
+    `BATCH_SETTING` gets `BATCH_BYTES` from here on. No slice is larger than a batch.
     """
+    session_settings = SparkSession.active().conf
+    if session_settings.get(BATCH_SETTING, None) is None:
+        session_settings.set(BATCH_SETTING, max(BATCH_BYTES, slice_bytes))
     spark_type = DataType.fromDDL(result_type)
     arrow_type = to_arrow_type(spark_type)
 
@@ -65,6 +72,7 @@ def map_slices(
         # Workers are reused, and a cache that refers back to its owner outlives a mere release.
         del convert
         gc.collect()
+        pa.default_memory_pool().release_unused()
 
     return over_slices(text_or_empty(text))
 
