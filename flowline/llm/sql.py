@@ -8,15 +8,16 @@ WITH texts AS (
     FROM (SELECT false AS is_item, doc_id AS id, text FROM documents
           UNION ALL SELECT true, item_id, text FROM benchmark)
 ), places AS (
-    SELECT is_item, id, len(words) AS n, unnest(range(len(words))) AS place,
-           unnest([words[i + 1 : i + 13] FOR i IN range(len(words))]) AS ahead
-    FROM texts
+    SELECT *, string_agg(word || ' ', '') OVER (
+        PARTITION BY is_item, id ORDER BY place ROWS BETWEEN CURRENT ROW AND 12 FOLLOWING) AS ahead
+    FROM (SELECT is_item, id, len(words) AS n, unnest(range(len(words))) AS place,
+                 unnest(words) AS word FROM texts)
 ), windows AS (
-    SELECT id AS item_id, ahead AS words FROM places WHERE is_item AND len(ahead) = least(13, n)
+    SELECT id AS item_id, word, ahead AS wording, least(13, n) AS width
+    FROM places WHERE is_item AND place + width <= n
 ), occurrences AS (
-    SELECT id, item_id, place, width
-    FROM places, (SELECT DISTINCT len(words) AS width FROM windows), windows
-    WHERE NOT is_item AND ahead[1 : width] = words AND len(words) = width
+    SELECT id, item_id, place, width FROM places JOIN windows USING (word)
+    WHERE NOT is_item AND starts_with(ahead, wording)
 ), hits AS (
     SELECT id, word, word - row_number() OVER (PARTITION BY id ORDER BY word) AS run
     FROM (SELECT DISTINCT id, unnest(range(place, place + width)) AS word FROM occurrences)
@@ -43,13 +44,17 @@ WITH RECURSIVE texts AS (
         translate(coalesce(text, ''), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'),
         '[^\x20\x09-\x0D]+') AS words
     FROM documents
+), shingles AS (
+    SELECT DISTINCT doc_id,
+           concat_ws(' ', word, lead(word) OVER onward, lead(word, 2) OVER onward) AS shingle
+    FROM (SELECT doc_id, len(words) AS n, unnest(range(len(words))) AS place,
+                 unnest(words) AS word FROM texts)
+    WINDOW onward AS (PARTITION BY doc_id ORDER BY place)
+    QUALIFY place = 0 OR place + 3 <= n
 ), sets AS (
-    SELECT doc_id, list_distinct([
-        array_to_string(words[i + 1 : i + 3], ' ')
-        FOR i IN range(greatest(len(words) - 2, sign(len(words))))]) AS shingles
-    FROM texts
+    SELECT doc_id, count(shingle) AS size FROM texts LEFT JOIN shingles USING (doc_id) GROUP BY ALL
 ), postings AS (
-    SELECT doc_id, len(shingles) AS size, unnest(shingles) AS shingle FROM sets
+    SELECT * FROM shingles JOIN sets USING (doc_id)
 ), links AS (
     SELECT a.doc_id, b.doc_id AS other
     FROM postings a JOIN postings b ON a.shingle = b.shingle AND a.doc_id <> b.doc_id
@@ -60,7 +65,7 @@ WITH RECURSIVE texts AS (
     UNION
     SELECT reach.doc_id, other FROM reach JOIN links ON reached = links.doc_id
 )
-SELECT doc_id, len(shingles) AS n_shingles,
+SELECT doc_id, size AS n_shingles,
        (SELECT min(reached) FROM reach WHERE reach.doc_id = sets.doc_id) AS component_id,
        (SELECT count(*) FROM links WHERE links.doc_id = sets.doc_id) AS n_links
 FROM sets
