@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 from datetime import datetime
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -21,6 +22,7 @@ from flowline.plans.orders.processing import (
 )
 from flowline.plans.orders.rules import BATCH_SUITE, EXTRACT_SUITE, RAW_FILE_SUITE
 from flowline.plans.orders.warehouse import WAREHOUSE_SCHEMA
+from flowline.session import concurrently
 from flowline.sources.files import write_csv, write_parquet
 from flowline.sources.snapshots import snapshot_name, write_snapshot
 from flowline.sources.tables import Table
@@ -48,10 +50,12 @@ def run_daily_load(
     # Order ids are the source's key, so reducing them before the shuffle would save nothing.
     deduplicated = keep_last(typed.repartition("order_id"), ["order_id"], ["order_date"])
     with cached(finish_orders(deduplicated, run_time)) as orders:
-        write_csv(orders, zones.processed)
-        write_parquet(totals_by_customer(orders), f"{zones.reports}/customer_totals")
         counts = orders.agg(initial_count.alias("initial_count"), F.count("*").alias("final_count"))
-        write_parquet(counts, f"{zones.reports}/row_counts")
+        concurrently(
+            partial(write_csv, orders, zones.processed),
+            partial(write_parquet, totals_by_customer(orders), f"{zones.reports}/customer_totals"),
+            partial(write_parquet, counts, f"{zones.reports}/row_counts"),
+        )
         warehouse.replace(conform(orders, WAREHOUSE_SCHEMA))
 
 

@@ -8,6 +8,7 @@ from __future__ import annotations
 
 import logging
 from datetime import datetime
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession, WindowSpec
 from pyspark.sql import functions as F
@@ -33,6 +34,7 @@ from flowline.plans.orders.processing import (
     type_orders,
 )
 from flowline.plans.orders.rules import BATCH_SUITE, RAW_FILE_SUITE
+from flowline.session import concurrently
 from flowline.sources.files import read_csv, write_csv, write_parquet, write_single_csv
 from flowline.workspace import cached, materialize, short_lived_scratch
 
@@ -161,10 +163,14 @@ def transform_deliveries(
     typed = type_orders(records)
     verdicts = write_parquet(file_verdicts(typed), f"{zones.reports}/file_verdicts")
     with cached(accepted_orders(typed, verdicts)) as accepted:
-        processed = write_csv(finish_orders(accepted, run_time), zones.processed)
-        write_parquet(totals_by_customer(accepted), f"{zones.reports}/customer_totals")
-        write_parquet(audit_files(verdicts, accepted), f"{zones.reports}/row_counts")
-    if rejected := verdicts.where(F.col("failed_rule").isNotNull()).count():
+        totals = totals_by_customer(accepted)
+        processed, rejected, _, _ = concurrently(
+            partial(write_csv, finish_orders(accepted, run_time), zones.processed),
+            verdicts.where(F.col("failed_rule").isNotNull()).count,
+            partial(write_parquet, totals, f"{zones.reports}/customer_totals"),
+            partial(write_parquet, audit_files(verdicts, accepted), f"{zones.reports}/row_counts"),
+        )
+    if rejected:
         log.warning("%d file(s) were rejected; see %s/file_verdicts", rejected, zones.reports)
     if single_file is not None:
         write_single_csv(processed, single_file)
