@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import itertools
 from collections import defaultdict
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -29,9 +29,12 @@ from flowline.operators.unions import union_all
 from flowline.workspace import materialize
 
 _WORD_BYTES = bytes(b if b > 127 or chr(b).isalnum() else ord(" ") for b in range(256)).lower()
-_HITS = "struct<n_words: long, starts: array<long>, ends: array<long>, item_ids: array<string>>"
-_HIT_LISTS = ("starts", "ends", "item_ids")
 _LONGEST = "array<struct<item_id: string, length: long, doc_start: long, item_start: long>>"
+_HITS = (
+    "struct<n_words: long, starts: array<long>, ends: array<long>, item_ids: array<string>, "
+    f"matches: {_LONGEST}>"
+)
+_HIT_LISTS = ("starts", "ends", "item_ids", "matches")
 
 
 @dataclass(frozen=True)
@@ -59,6 +62,10 @@ def find_contamination(docs: DataFrame, benchmark: Benchmark, text_col: str = "t
     `hit_spans` (maximal runs of hit words, as `start` and exclusive `end` from 0), `item_ids` (as
     sorted strings) and `contaminated`: some words, and at least `min_hit_percent` of all, are hit.
 
+    `longest_match` is the longest run of words that an item has verbatim and that holds one of its
+    windows, or null: its `item_id`, its `length`, and its place as `doc_start` and `item_start`.
+    Ties go to the earliest in the document, then the least item id, nulls last, and place in it.
+
     Texts of any length are searched whole, and a null one has no words. Repeated rows get equal
     results, ids are not read, an empty corpus gives no rows and an empty benchmark no hits. Input
     columns with the names of results are replaced.
@@ -116,9 +123,11 @@ class _Block:
         self.symbols = np.array(symbols, np.int32)
         self.widths = np.array(widths, np.int32)
         self.starts = np.array(starts)
+        self.window_words = window_words
+        self.suffixes = SuffixArray(self.symbols)
 
     def hits(self, texts: pa.Array) -> list[tuple]:
-        """For each text of a shard: its word count, the bounds of its hit spans and its items."""
+        """For each text of a shard: its word count, hit spans, items and longest matches."""
         index, starts = self._index(texts)
         runs = index.search(self.symbols, self.widths).window
         found = np.flatnonzero(runs[:, 0] < runs[:, 1])
@@ -127,20 +136,26 @@ class _Block:
             windows[*runs[suffix].tolist(), self.widths[suffix]].add(self.item_ids[item])
 
         depth_changes = np.zeros(starts[-1], np.int32)
-        quoted = defaultdict(set)
+        quoted, matches = defaultdict(set), defaultdict(list)
         for (low, high, width), item_ids in windows.items():
             places = index.order[low:high]
             depth_changes[places] += 1
             depth_changes[places + width] -= 1
-            for doc in set(_containing(starts, places).tolist()):
+            for doc, doc_start in _earliest_in_each(starts, places):
                 quoted[doc] |= item_ids
-
-        results = [(size - 1, [], [], []) for size in np.diff(starts).tolist()]
-        edges = np.flatnonzero(np.diff(np.cumsum(depth_changes) > 0, prepend=False))
+                if width < self.window_words:
+                    matches[doc] += [(item_id, width, doc_start, 0) for item_id in item_ids]
+        hit = np.cumsum(depth_changes) > 0
+        for doc, match in self._extended(index.symbols, starts, hit):
+            matches[doc].append(match)
+
+        results = [(size - 1, [], [], [], []) for size in np.diff(starts).tolist()]
+        edges = np.flatnonzero(np.diff(hit, prepend=False))
         for doc, item_ids in quoted.items():
             first, stop = np.searchsorted(edges, starts[doc : doc + 2])
             own = (edges[first:stop] - starts[doc]).tolist()
-            results[doc] = (results[doc][0], own[::2], own[1::2], list(item_ids - {None}))
+            named = list(item_ids - {None})
+            results[doc] = (results[doc][0], own[::2], own[1::2], named, matches[doc])
         return results
 
     def longest(self, texts: pa.Array) -> list[list[tuple]]:
@@ -154,12 +169,30 @@ class _Block:
                 continue
             for suffix in first + np.flatnonzero(matches.length[first:stop] == length):
                 low, high = matches.longest[suffix]
-                places = np.sort(index.order[low:high]) - matches.lead[suffix]
-                holders, earliest = np.unique(_containing(starts, places), return_index=True)
-                for doc, doc_start in zip(holders, places[earliest] - starts[holders]):
+                places = index.order[low:high] - matches.lead[suffix]
+                for doc, doc_start in _earliest_in_each(starts, places):
                     results[doc].append((item_id, length, doc_start, suffix - first))
         return results
 
+    def _extended(
+        self, symbols: np.ndarray, starts: np.ndarray, hit: np.ndarray
+    ) -> Iterator[tuple[int, tuple]]:
+        """Each text's first longest match of a full window or more, once per item that has it.
+
+        All its words are `hit`, so only those are looked up among the items' own suffixes. Unlike
+        extending every occurrence of every window, that stays cheap when both sides are repetitive.
+        """
+        places = np.flatnonzero(hit | np.roll(hit, 1))
+        quotes = np.where(hit[places], symbols[places], BREAK)
+        found = self.suffixes.search(quotes, np.zeros_like(quotes))
+        for doc in np.unique(_containing(starts, places[found.length >= self.window_words])):
+            first, stop = np.searchsorted(places, starts[doc : doc + 2])
+            best = first + found.length[first:stop].argmax()
+            length, doc_start = found.length[best], places[best] - starts[doc]
+            sources = self.suffixes.order[slice(*found.longest[best])] - found.lead[best]
+            for item, item_start in _earliest_in_each(self.starts, sources):
+                yield doc, (self.item_ids[item], length, doc_start, item_start)
+
     def _index(self, texts: pa.Array) -> tuple[SuffixArray, np.ndarray]:
         """A shard's suffix array, and the place where each of its texts starts."""
         symbols, starts = [], [0]
@@ -175,6 +208,13 @@ def _containing(starts: np.ndarray, places: np.ndarray) -> np.ndarray:
     return np.searchsorted(starts, places, side="right") - 1
 
 
+def _earliest_in_each(starts: np.ndarray, places: np.ndarray) -> Iterable[tuple[int, int]]:
+    """Each text that holds some of `places`, with the first of them as counted from its start."""
+    backwards = np.sort(places)[::-1]
+    holders = _containing(starts, backwards)
+    return dict(zip(holders.tolist(), (backwards - starts[holders]).tolist())).items()
+
+
 def _blocks(benchmark: Benchmark) -> Iterator[Broadcast]:
     """The benchmark as one or more broadcast blocks, each within `block_bytes` or a single item."""
     context = benchmark.items.sparkSession.sparkContext
@@ -235,9 +275,15 @@ def _report(hits: Column, benchmark: Benchmark) -> dict[str, Column]:
         "hit_spans": spans,
         "item_ids": F.sort_array(F.array_distinct(hits["item_ids"])),
         "contaminated": (n_hit > 0) & (100 * n_hit >= benchmark.min_hit_percent * hits["n_words"]),
+        "longest_match": F.array_min(F.transform(hits["matches"], _ranked))["match"],
     }
 
 
+def _ranked(match: Column) -> Column:
+    ties = (match["doc_start"], match["item_id"].isNull(), match.alias("match"))
+    return F.struct(-match["length"], *ties)
+
+
 def _merged_spans(bounds: Column) -> Column:
     """The union of spans whose starts and ends were sorted apart and then paired up."""
 

@@ -36,6 +36,10 @@ def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
         F.sha2(F.array_join("item_ids", ","), 256).alias("items_sha256"),
         "contaminated",
         "hit_spans",
+        F.coalesce("longest_match.length", F.lit(0)).alias("longest_words"),
+        F.col("longest_match.doc_start").alias("longest_start"),
+        F.col("longest_match.item_id").alias("longest_item_id"),
+        F.col("longest_match.item_start").alias("longest_item_start"),
     )
 
 

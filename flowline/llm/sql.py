@@ -13,10 +13,10 @@ WITH texts AS (
     FROM (SELECT is_item, id, len(words) AS n, unnest(range(len(words))) AS place,
                  unnest(words) AS word FROM texts)
 ), windows AS (
-    SELECT id AS item_id, word, ahead AS wording, least(13, n) AS width
+    SELECT id AS item_id, place AS item_place, word, ahead AS wording, least(13, n) AS width
     FROM places WHERE is_item AND place + width <= n
 ), occurrences AS (
-    SELECT id, item_id, place, width FROM places JOIN windows USING (word)
+    SELECT id, item_id, place, item_place, width FROM places JOIN windows USING (word)
     WHERE NOT is_item AND starts_with(ahead, wording)
 ), hits AS (
     SELECT id, word, word - row_number() OVER (PARTITION BY id ORDER BY word) AS run
@@ -28,13 +28,23 @@ WITH texts AS (
     GROUP BY id
 ), items AS (
     SELECT id, list_sort(list_distinct(list(item_id::VARCHAR))) AS ids FROM occurrences GROUP BY id
+), matches AS (
+    SELECT id, max(place + width) - min(place) AS size, min(place) AS longest_start,
+           item_id::VARCHAR AS longest_item_id, min(item_place) AS longest_item_start
+    FROM (SELECT *, place - row_number() OVER (
+              PARTITION BY id, item_id, place - item_place ORDER BY place) AS run FROM occurrences)
+    GROUP BY id, item_id, place - item_place, run
+), longest AS (
+    SELECT DISTINCT ON (id) * FROM matches
+    ORDER BY id, size DESC, longest_start, longest_item_id, longest_item_start
 )
 SELECT id AS doc_id, len(words) AS n_words, coalesce(n_hit, 0) AS n_hit,
        coalesce(len(ids), 0) AS n_items,
        sha256(coalesce(array_to_string(ids, ','), '')) AS items_sha256,
        coalesce(20 * n_hit >= len(words), false) AS contaminated,
-       coalesce(hit_spans, []) AS hit_spans
-FROM texts LEFT JOIN spans USING (id) LEFT JOIN items USING (id)
+       coalesce(hit_spans, []) AS hit_spans, coalesce(size, 0) AS longest_words,
+       longest_start, longest_item_id, longest_item_start
+FROM texts LEFT JOIN spans USING (id) LEFT JOIN items USING (id) LEFT JOIN longest USING (id)
 WHERE NOT is_item
 """
 

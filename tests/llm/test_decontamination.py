@@ -1,3 +1,5 @@
+import os
+import random
 import re
 from collections import Counter
 
@@ -56,6 +58,18 @@ def brute_force(text):
     return len(own), len(hit), frozenset(hit), ids, bool(hit) and 20 * len(hit) >= len(own)
 
 
+def longest_by_brute_force(text, items=ITEMS, window_words=13):
+    own, found = split(text), []
+    for item_id, item in ((item_id, split(item)) for item_id, item in items):
+        places = {word: [j for j, other in enumerate(item) if other == word] for word in item}
+        for i, j in ((i, j) for i, word in enumerate(own) for j in places.get(word, ())):
+            length = len(os.path.commonprefix([own[i : i + len(item)], item[j:]]))
+            if length >= min(window_words, len(item)):
+                name = None if item_id is None else str(item_id)
+                found.append((-length, i, name is None, (name, length, i, j)))
+    return min(found)[-1] if found else None
+
+
 def benchmark(spark, items=ITEMS, **options):
     return Benchmark(frame(spark, "item_id bigint, text string", items), **options)
 
@@ -71,9 +85,24 @@ def test_matches_brute_force_whatever_the_blocks_and_shards(spark, options):
 
     assert Counter(map(outcome, rows)) == Counter((n, *brute_force(text)) for n, text in DOCS)
     assert all(a.end < b.start for r in rows for a, b in zip(r.hit_spans, r.hit_spans[1:]))
+    assert all(row.longest_match == longest_by_brute_force(row.text) for row in rows)
     assert_clashes_survive(rows)
 
 
+@pytest.mark.parametrize("options", [{}, {"block_bytes": 150, "shard_bytes": 300}])
+def test_finds_each_documents_longest_match_in_repetitive_text(spark, options):
+    chance = random.Random(1)
+
+    def babble(count):
+        return " ".join(chance.choices("aaabbc", k=count))
+
+    items = [(n % 11 or None, babble(3 + n * 2)) for n in range(12)]
+    docs = documents(spark, [(n, babble(n % 40)) for n in range(300)])
+    rows = find_contamination(docs, benchmark(spark, items, window_words=6, **options)).collect()
+    assert all(row.longest_match == longest_by_brute_force(row.text, items, 6) for row in rows)
+    assert {3, 6, 10} <= {row.longest_match.length for row in rows if row.n_hit}
+
+
 def test_drops_documents_from_a_twentieth_up_in_one_search(spark):
     docs = frame(spark, "doc_id bigint, text string", DOCS[:7])
     clean = drop_contaminated(docs, benchmark(spark))
