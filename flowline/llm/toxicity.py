@@ -1,7 +1,8 @@
 """Toxicity scoring by a weighted lexicon, matched with Aho-Corasick on folded text.
 
 A document's density is the summed weight of its matches per word. The lexicon starts from a list of
-English insults and can be extended, in any language, from labelled documents.
+English insults and can be extended, in any language, from labelled documents. Besides words it
+learns stems, which catch the inflections and compounds that no labelled document has.
 """
 
 from __future__ import annotations
@@ -25,10 +26,14 @@ from flowline.workspace import materialize, short_lived_scratch
 
 # Added to every word count, so that a handful of words cannot give an extreme density.
 _PRIOR_WORDS = 20
-# A word is learned if its documents have these odds of being toxic, against the corpus as a whole,
+# A term is learned if its documents have these odds of being toxic, against the corpus as a whole,
 # even when their toxic share is taken so many standard errors lower.
 _MIN_ODDS_RATIO = 4
 _STANDARD_ERRORS = 3
+# A longer document has most words by chance, so its label counts for less in proportion.
+_FULL_VOTE_WORDS = 400
+_STEM_LENGTHS = range(4, 11)
+_ANY_ENDING = "*"
 _BINS_PER_DOUBLING = 32
 _FINDINGS = "struct<n_words: long, n_matches: long, density: double, terms: array<string>>"
 
@@ -37,7 +42,8 @@ _FINDINGS = "struct<n_words: long, n_matches: long, density: double, terms: arra
 class Lexicon:
     """Words and phrases with positive weights, and the density from which a text counts as toxic.
 
-    A match that lies inside one of the `exceptions` does not count.
+    A term that ends in "*" is a stem, and matches with any ending. Of the terms that start at one
+    word only the longest counts, and none that lies inside one of the `exceptions`.
     """
 
     weights: Mapping[str, float]
@@ -79,7 +85,7 @@ def score_toxicity(
 ) -> DataFrame:
     """Add a `score` from 0 to 1 that is 0.5 at the lexicon's threshold, and what led to it.
 
-    `predicted` is 1 from 0.5 up, `n_matches` counts whole-word matches and `terms` lists them once
+    `predicted` is 1 from 0.5 up, `n_matches` counts the matches and `terms` lists them once
     each. Texts of any length are read whole; a null or empty one scores 0. Repeated rows agree, ids
     are not read and an empty table gives an empty result. Input columns with the names of results
     are replaced.
@@ -107,9 +113,9 @@ def learn_lexicon(
     id_col: str = "doc_id",
     text_col: str = "text",
 ) -> Lexicon:
-    """Extend `seed` by up to `max_terms` words that mark the documents labelled 1.
+    """Extend `seed` by up to `max_terms` words and stems that mark the documents labelled 1.
 
-    A learned word weighs as much as it raises the toxic share of its documents, and the threshold
+    A learned term weighs as much as it raises the toxic share of its documents, and the threshold
     is the one with the fewest errors. At most `max_examples` labelled ids are used. Null and
     contradictory labels are ignored; without examples of both classes the result is `seed`.
     """
@@ -125,8 +131,8 @@ def learn_lexicon(
         base_rate = examples.agg(F.avg(F.col("label").cast("int"))).first()[0]
         if base_rate in (None, 0, 1):
             return seed
-        suspects = _associated_words(examples, base_rate, max_terms)
-        learned = {word: suspects[word] for word in _explanatory_words(examples, suspects)}
+        suspects = _without_overlaps(_associated_terms(examples, base_rate, max_terms))
+        learned = {term: suspects[term] for term in _explanatory_terms(examples, suspects)}
         lexicon = replace(seed, weights={**seed.weights, **learned})
         return replace(lexicon, threshold=_best_threshold(examples, lexicon))
 
@@ -141,7 +147,8 @@ class _Matcher:
         phrases = {**{term: term for term in lexicon.weights}, **dict.fromkeys(lexicon.exceptions)}
         for phrase, term in phrases.items():
             if words := self._folder.words(phrase):
-                entries[_blurred(_padded(words))][_padded(words)] = term
+                spelling = _padded(words)[: -1 if phrase.endswith(_ANY_ENDING) else None]
+                entries[_blurred(spelling)][spelling] = term
         self._automaton = ahocorasick.Automaton()
         for key, spellings in entries.items():
             self._automaton.add_word(key, spellings)
@@ -164,9 +171,9 @@ class _Matcher:
         excused.sort(key=lambda span: span[0])
         firsts = [first for first, _, _ in excused]
         reach = list(itertools.accumulate((last for _, last, _ in excused), max, initial=-1))
-        return Counter(
-            term for first, last, term in matches if reach[bisect.bisect(firsts, first)] < last
-        )
+        # Matches come in the order of their ends, so the longest of each start is the one to stay.
+        kept = {at: term for at, last, term in matches if reach[bisect.bisect(firsts, at)] < last}
+        return Counter(kept.values())
 
 
 def _padded(words: list[str]) -> str:
@@ -181,27 +188,64 @@ def _findings(text: str, lexicon: Lexicon) -> Column:
     return map_texts(text, _FINDINGS, lambda: _Matcher(lexicon).findings)
 
 
-def _associated_words(examples: DataFrame, base_rate: float, max_terms: int) -> dict[str, float]:
-    """The words whose documents are toxic beyond doubt (by Wilson's bound), with their weights."""
+def _term_counts(examples: DataFrame) -> DataFrame:
+    """Each word and stem as a `term`, with the votes of its `documents` and of the `toxic` ones.
+
+    A stem adds up its words but for the one in most toxic documents, so that a single insult cannot
+    condemn everything that begins like it.
+    """
+    vote = F.least(_FULL_VOTE_WORDS / F.size("words"), F.lit(1)).cast("decimal(7,6)")
+    toxic_vote = F.when(F.col("label"), vote).otherwise(0)
+    words = materialize(
+        examples.select("label", F.split("text", " ").alias("words"))
+        .select("words", vote.alias("vote"), toxic_vote.alias("toxic_vote"))
+        .withColumn("term", F.explode(F.array_distinct("words")))
+        .groupBy("term")
+        .agg(F.sum("vote").alias("documents"), F.sum("toxic_vote").alias("toxic"))
+    )
+    starts = (F.when(F.length("term") >= n, F.substring("term", 1, n)) for n in _STEM_LENGTHS)
+    worst = F.max(F.struct("toxic", "documents"))
+    stems = (
+        words.withColumn("stem", F.explode(F.array_compact(F.array(*starts))))
+        .groupBy(F.concat("stem", F.lit(_ANY_ENDING)).alias("term"))
+        .agg(*((F.sum(name) - worst[name]).alias(name) for name in ("documents", "toxic")))
+    )
+    terms = words.unionByName(stems).where("toxic > 0")
+    return terms.select("term", F.col("documents").cast("double"), F.col("toxic").cast("double"))
+
+
+def _associated_terms(examples: DataFrame, base_rate: float, max_terms: int) -> dict[str, float]:
+    """The weights of the terms that are toxic beyond doubt (by Wilson's bound), surest first."""
     n, share, z = F.col("documents"), F.col("toxic") / F.col("documents"), _STANDARD_ERRORS
     spread = z * F.sqrt(share * (1 - share) / n + z * z / (4.0 * n * n))
     lower_bound = (share + z * z / (2 * n) - spread) / (1 + z * z / n)
     odds = _MIN_ODDS_RATIO * base_rate / (1 - base_rate)
-    words = (
-        examples.select("label", F.explode(F.array_distinct(F.split("text", " "))).alias("word"))
-        .groupBy("word")
-        .agg(F.count("*").alias("documents"), F.count_if("label").alias("toxic"))
+    terms = (
+        _term_counts(examples)
         .where(lower_bound >= odds / (1 + odds))
-        .orderBy(lower_bound.desc(), "word")
+        .orderBy(((share - base_rate) * F.sqrt(n)).desc(), F.length("term").desc(), "term")
         .limit(max_terms)
     )
     return {
-        word: (toxic - documents * base_rate) / ((documents + 1) * (1 - base_rate))
-        for word, documents, toxic in words.collect()
+        term: (toxic - documents * base_rate) / ((documents + 1) * (1 - base_rate))
+        for term, documents, toxic in terms.collect()
     }
 
 
-def _explanatory_words(examples: DataFrame, suspects: Mapping[str, float]) -> list[str]:
+def _without_overlaps(weights: Mapping[str, float]) -> dict[str, float]:
+    """Drop the terms that an earlier stem covers, and stems that only shorten an earlier one."""
+    kept, shortened = {}, set()
+    for term, weight in weights.items():
+        word = term.removesuffix(_ANY_ENDING)
+        stems = {word[:n] + _ANY_ENDING for n in _STEM_LENGTHS if n <= len(word)}
+        if term not in shortened and not any(stem in kept for stem in stems):
+            kept[term] = weight
+            if term != word:
+                shortened |= stems
+    return kept
+
+
+def _explanatory_terms(examples: DataFrame, suspects: Mapping[str, float]) -> list[str]:
     """The suspects that account for a whole toxic document when each is shared out among its own.
 
     Copies count once. This removes the harmless words that only a much-copied toxic text has.
@@ -209,9 +253,9 @@ def _explanatory_words(examples: DataFrame, suspects: Mapping[str, float]) -> li
     findings = computed_once(_findings("text", Lexicon(suspects)))
     found = examples.where("label").select(digest("text"), findings.alias("found")).distinct()
     credit = (1 / F.size("found.terms")).cast("decimal(18,12)")
-    shares = found.select(F.explode("found.terms").alias("word"), credit.alias("credit"))
-    credited = shares.groupBy("word").agg(F.sum("credit").alias("credit")).where("credit >= 1")
-    return sorted(row.word for row in credited.collect())
+    shares = found.select(F.explode("found.terms").alias("term"), credit.alias("credit"))
+    credited = shares.groupBy("term").agg(F.sum("credit").alias("credit")).where("credit >= 1")
+    return sorted(row.term for row in credited.collect())
 
 
 def _best_threshold(examples: DataFrame, lexicon: Lexicon) -> float:

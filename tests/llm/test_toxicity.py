@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from flowline.llm.folding import Folder
 from flowline.llm.toxicity import ENGLISH, Lexicon, learn_lexicon, score_toxicity
-from tests.llm.corpus import assert_clashes_survive, documents, odd_rows, prose
+from tests.llm.corpus import assert_clashes_survive, documents, odd_rows, prose, words
 from tests.support import assert_rows, frame
 
 LABELS = "doc_id bigint, toxic int"
@@ -65,6 +65,36 @@ def test_learns_new_insults_but_not_the_words_of_a_much_copied_document(spark):
     assert_rows(unseen.select("doc_id", "predicted"), [(n, toxic) for n, _, toxic in rows[350:]])
 
 
+def test_a_stem_matches_any_ending_and_each_word_counts_once(spark):
+    lexicon = Lexicon({"grob*": 0.5, "grobnik": 1.0}, exceptions=("grobian*", "old grobs"))
+    cases = {
+        "Grob, gr0bs and GROBLING": (3, ["grob*"]),
+        "grobnik": (1, ["grobnik"]),
+        "grobniks": (1, ["grob*"]),
+        "ungrob grobianism old grobs gro b": (0, []),
+    }
+    scored = score_toxicity(documents(spark, enumerate(cases)), lexicon)
+    assert {row.text: (row.n_matches, row.terms) for row in scored.collect()} == cases
+
+
+def test_learns_a_stem_from_many_forms_but_not_from_one_word(spark):
+    insults = {0: lambda n: f"wrzyx{words(1, n)[0]}", 5: lambda n: "grobnik"}
+    rows = [(n, f"{prose(50, n)} {insults.get(n % 10, str)(n)}") for n in range(400)]
+    labels = frame(spark, LABELS, [(n, int(n % 10 in insults)) for n, _ in rows])
+    lexicon = learn_lexicon(documents(spark, rows), labels, seed=Lexicon({}))
+    assert lexicon.weights.keys() == {"wrzyx*", "grobnik"}
+    unseen = documents(spark, [(1, f"{prose(50, 1)} wrzyxling"), (2, f"{prose(50, 2)} grobnikal")])
+    assert_rows(score_toxicity(unseen, lexicon).select("doc_id", "predicted"), [(1, 1), (2, 0)])
+
+
+def test_the_harmless_words_of_long_toxic_documents_are_not_learned(spark):
+    rows = [(n, f"{prose(50, n)} {'grobnik' * (n % 10 == 0)}", n % 10 == 0) for n in range(300)]
+    rows += [(1000 + n, f"{prose(8000, n)} appendix", True) for n in range(12)]
+    labels = frame(spark, LABELS, [(n, int(toxic)) for n, _, toxic in rows])
+    lexicon = learn_lexicon(documents(spark, [row[:2] for row in rows]), labels, seed=Lexicon({}))
+    assert lexicon.weights.keys() == {"grobnik"}
+
+
 def test_empty_tables_and_lexicons(spark):
     nothing = documents(spark, [])
     assert learn_lexicon(nothing, frame(spark, LABELS, [])) == ENGLISH
