@@ -7,7 +7,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from flowline.operators.sequences import Sequences
-from tests.support import assert_rows, frame, plan_of
+from tests.support import assert_rows, frame, plan_of, rows_read_by
 
 pytestmark = pytest.mark.usefixtures("cut_heavy_keys")
 
@@ -31,6 +31,12 @@ def test_only_keys_too_large_for_a_task_are_cut(rows):
     assert_rows(sequences.heavy.select("key").distinct(), [("hot",), (None,)])
 
 
+def test_keys_are_sized_in_one_scan(spark, tmp_path):
+    spark.range(1000).write.parquet(str(tmp_path / "rows"))
+    stored = spark.read.parquet(str(tmp_path / "rows"))
+    assert rows_read_by(spark, lambda: Sequences.of(stored, ["id"], ["id"])) == 1000
+
+
 def test_light_keys_are_deduplicated_and_ordered_in_one_shuffle(rows):
     light = rows.where(F.col("key").startswith("k"))
     sequences = Sequences.of(light.union(light), ["key"], ["time"], distinct=True)

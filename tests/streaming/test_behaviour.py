@@ -103,6 +103,21 @@ def test_the_gate_decides_closed_hours_and_takes_back_a_lot_that_turns_bad(spark
     )
 
 
+def test_the_gate_job_releases_closed_hours_while_it_runs(spark, tmp_path, monkeypatch):
+    readings = [("e", 1, 1, 50.0, at(second)) for second in (100, 4200)]
+    data_dir = write_tables(tmp_path / "in", sensor_readings=readings)
+    released, process = [], ReadingGate.process
+
+    def watched(gate, batch, batch_key):
+        process(gate, batch, batch_key)
+        released.append(gate.clean.read().count())
+
+    monkeypatch.setattr(ReadingGate, "process", watched)
+    lots = JOBS["sensor_batch_gate"](spark, data_dir, str(tmp_path / "out"))
+    assert released == [1]
+    assert_rows(lots.select("arrival_hour", "released_rows"), [(at(0), 1), (at(3600), 1)])
+
+
 def test_a_straggler_far_back_gives_the_one_batch_answer_and_spares_other_devices(spark, tmp_path):
     job = FeatureUpkeep(spark, str(tmp_path))
     feed(job, "sensor_messages", "a", [message(0, 2, 10), message(2, 1, 2.0**1020)])
