@@ -39,7 +39,21 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     system, location = _locate(spark, folder)
     if not system.exists(location):
         return []
-    return sorted(status.getPath().getName() for status in system.listStatus(location))
+    return sorted(path.rpartition("/")[2] for path in _paths(spark, system.listStatus(location)))
+
+
+def matching_paths(spark: SparkSession, pattern: str) -> list[str]:
+    """The files and folders that a glob `pattern` matches."""
+    system, location = _locate(spark, pattern)
+    return _paths(spark, system.globStatus(location))
+
+
+def _paths(spark: SparkSession, statuses: JavaObject | None) -> list[str]:
+    """A listing's paths, fetched from the JVM as one string instead of with calls per entry."""
+    if not statuses:
+        return []
+    paths = spark._jvm.org.apache.hadoop.fs.FileUtil.stat2Paths(statuses)
+    return spark._jvm.scala.Predef.genericWrapArray(paths).mkString("\0").split("\0")
 
 
 @contextmanager

@@ -182,6 +182,6 @@ class BatchFolder:
 
     def read(self) -> DataFrame:
         """The rows of all complete batches."""
-        folders = (f"{self.path}/{name}" for name in filesystem.list_names(self.spark, self.path))
-        complete = [folder for folder in folders if is_complete(self.spark, folder)]
+        markers = filesystem.matching_paths(self.spark, f"{self.path}/*/_SUCCESS")
+        complete = [marker.rpartition("/")[0] for marker in markers]
         return self.spark.read.load(complete, self.file_format, self.schema)
