@@ -2,19 +2,29 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 
 from flowline.plans.lineage.graph import LineageGraph
 from flowline.plans.lineage.registration import check_requests, summarize_jobs
 from flowline.sources.catalog import load
 from flowline.sources.files import write_parquet
-from flowline.workspace import output_folder
+from flowline.workspace import output_folder, releases_scratch
 
 
 def _requests_and_catalog(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
     return load(spark, data_dir, "lineage_edges"), load(spark, data_dir, "catalog_datasets")
 
 
+@releases_scratch
+def _answer(
+    requests: DataFrame, catalog: DataFrame, question: Callable[[LineageGraph], DataFrame]
+) -> DataFrame:
+    """Ask a question whose answer does not read the graph, so that the stored graph can go."""
+    return question(LineageGraph.of(requests, catalog))
+
+
 def lineage_registration(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
@@ -40,12 +50,12 @@ def lineage_downstream_impact(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def lineage_components(spark: SparkSession, data_dir: str) -> DataFrame:
     """Split the catalog into groups that can be moved or governed independently."""
-    return LineageGraph.of(*_requests_and_catalog(spark, data_dir)).groups()
+    return _answer(*_requests_and_catalog(spark, data_dir), LineageGraph.groups)
 
 
 def lineage_cycles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find circular dependencies between datasets."""
-    return LineageGraph.of(*_requests_and_catalog(spark, data_dir)).loops()
+    return _answer(*_requests_and_catalog(spark, data_dir), LineageGraph.loops)
 
 
 def lineage_rebuild_order(spark: SparkSession, data_dir: str) -> DataFrame:

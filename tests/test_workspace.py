@@ -5,6 +5,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from flowline import filesystem
+from flowline.registry import JOBS
 from flowline.workspace import materialize, shared_folder, short_lived_scratch
 
 
@@ -21,6 +22,13 @@ def test_a_block_removes_its_own_scratch_and_no_other(spark):
     assert filesystem.exists(spark, lasting) and not filesystem.exists(spark, passing)
 
 
+def test_an_iterative_job_leaves_only_the_scratch_that_its_result_reads(spark, awkward_dir):
+    before = set(filesystem.list_names(spark, shared_folder(spark)))
+    cycles = JOBS["lineage_cycles"](spark, awkward_dir)
+    left = set(filesystem.list_names(spark, shared_folder(spark))) - before
+    assert left == {Path(file).parent.name for file in cycles.inputFiles()}
+
+
 def stub_session(master, settings):
     folders = [None]
     context = SimpleNamespace(
