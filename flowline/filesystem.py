@@ -3,13 +3,16 @@
 from __future__ import annotations
 
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterator, Mapping
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import closing, contextmanager
 
 from py4j.java_gateway import JavaObject
 from py4j.protocol import Py4JJavaError
 from pyspark.sql import SparkSession
 
+_RENAMES_AT_ONCE = 8
+
 
 def _locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
@@ -96,3 +99,23 @@ def put_file(spark: SparkSession, source: str, target: str) -> None:
     options[0] = hadoop.Options.Rename.OVERWRITE
     context = hadoop.FileContext.getFileContext(system.getUri(), spark._jsc.hadoopConfiguration())
     context.rename(hadoop.Path(source), destination, options)
+
+
+def gather_files(spark: SparkSession, sources: Mapping[str, str], folder: str) -> None:
+    """Make the new `folder` out of finished files; `sources` has the path of each name in it.
+
+    Nothing can be overwritten there, so each file takes one plain rename, a small fraction of the
+    cost of `put_file`. Several run at once, as a remote store answers each with a delay.
+    """
+    system, location = _locate(spark, folder)
+    if system.exists(location):
+        raise FileExistsError(folder)
+    system.mkdirs(location)
+    path = spark._jvm.org.apache.hadoop.fs.Path
+
+    def rename(name: str) -> None:
+        if not system.rename(path(sources[name]), path(f"{folder}/{name}")):
+            raise OSError(f"could not rename {sources[name]} to {folder}/{name}")
+
+    with ThreadPoolExecutor(_RENAMES_AT_ONCE) as pool:
+        list(pool.map(rename, sources))

@@ -66,11 +66,17 @@ def read_deliveries(spark: SparkSession, path: str, multiline: bool = True) -> D
     }
     origin = ["_metadata.file_name", *(value.alias(name) for name, value in position.items())]
     lines = spark.read.text(path, lineSep="\n").select(*origin, "value")
-    first_line = F.min_by("value", F.struct(*position)).alias("header")
-    headers = materialize(lines.groupBy("file_name").agg(first_line))
+    header = F.min_by("value", F.struct(*position))
+    names = F.split(F.translate(header, '"\r\ufeff', ""), ",")
+    headers = materialize(
+        lines.groupBy("file_name").agg(
+            header.endswith("\r").alias("crlf"),
+            *(F.array_position(names, name).alias(f"{name}_place") for name in ORDER_COLUMNS),
+        )
+    )
 
     # Left to find out how lines end, the reader would also rewrite the line breaks in values.
-    crlf_files = headers.where(F.col("header").endswith("\r")).select("file_name").collect()
+    crlf_files = headers.where("crlf").select("file_name").collect()
     has_crlf = F.col("_metadata.file_name").isin([row.file_name for row in crlf_files])
     records = union_all(
         read_csv(spark, path, schema, multiline=multiline, header="false", lineSep=line_end)
@@ -79,10 +85,9 @@ def read_deliveries(spark: SparkSession, path: str, multiline: bool = True) -> D
         for line_end, chosen in (("\n", ~has_crlf), ("\r\n", has_crlf))
     )
     numbered = Sequences.of(materialize(records), ["file_name"], list(position)).numbered("line")
-    names = F.split(F.translate("header", '"\r\ufeff', ""), ",")
 
     def value(name: str) -> Column:
-        place = F.array_position(names, name).cast("int")
+        place = F.col(f"{name}_place").cast("int")
         absent = F.raise_error(F.concat("file_name", F.lit(f": the header lacks {name}")))
         return F.when(place.between(1, len(cells)), F.get("cells", place - 1)).otherwise(absent)
 

@@ -1,3 +1,5 @@
+import pytest
+
 from flowline import filesystem
 
 
@@ -26,3 +28,16 @@ def test_a_long_listing_takes_no_call_per_entry(spark, tmp_path, monkeypatch):
     assert len(filesystem.list_names(spark, str(tmp_path))) == 500
     assert len(filesystem.matching_paths(spark, f"{tmp_path}/*")) == 500
     assert 0 < sum(calls) < 50
+
+
+def test_files_are_gathered_under_their_names_and_only_into_a_new_folder(spark, tmp_path):
+    names, folder = ["a b.csv", "ü + %20", "~2F"], tmp_path / "new" / "inbox"
+    sources = {name: str(tmp_path / f"part-{number}") for number, name in enumerate(names)}
+    for name, source in sources.items():
+        filesystem.write_text(spark, source, name)
+    filesystem.gather_files(spark, sources, str(folder))
+    (tmp_path / "late").write_text("late")
+    with pytest.raises(FileExistsError):
+        filesystem.gather_files(spark, {names[0]: str(tmp_path / "late")}, str(folder))
+    assert filesystem.list_names(spark, str(folder)) == sorted(names)
+    assert [filesystem.read_text(spark, f"{folder}/{name}") for name in names] == names
