@@ -42,7 +42,8 @@ def renewals(demands: DataFrame, keys: Sequence[str], time: str, lifetime: int)
     jumps = _successors(lookup(times, heavy, keys, "left_semi").distinct(), keys, time, lifetime)
     reached = heavy.toDF(*keys, "_next")
     while not (further := jump(reached)).isEmpty():
-        reached, jumps = reached.union(further), jump(jumps)
+        # Both sides hold every time: a broadcast would gather them all anew for each jump.
+        reached, jumps = reached.union(further), jump(jumps.hint("merge"))
     return light.union(reached)
 
 

@@ -104,7 +104,9 @@ class CachedReplay(StreamJob):
         arrival, entry_key = F.unix_micros("arrived_at"), ["device_id", "fetched"]
         entries, offers = self.cache.read(among=messages.select("device_id")), [due]
         if self.messages.has_past():
-            offers.append(self.store.read(among=messages.select("device_id")))
+            # Stored, or each pass over them would broadcast the batch's devices again.
+            entries = materialize(entries)
+            offers.append(materialize(self.store.read(among=messages.select("device_id"))))
             behind = messages.where(F.unix_seconds("arrived_at") <= clock)
             if not behind.isEmpty():
                 offers.append(having_key_in(self.writes, behind, ["device_id"]))

@@ -3,7 +3,7 @@ import random
 import pytest
 
 from flowline.operators.renewals import renewals
-from tests.support import assert_rows, frame
+from tests.support import assert_rows, bytes_collected_by, frame
 
 
 @pytest.mark.usefixtures("cut_heavy_keys")
@@ -20,3 +20,18 @@ def test_ordinary_and_heavy_keys_renew_like_a_plain_loop(spark):
                 expiry = time + 10
     rows = frame(spark, "key int, time bigint", demands)
     assert_rows(renewals(rows, ["key"], "time", 10), expected)
+
+
+def test_the_times_of_a_heavy_key_stay_on_the_executors(spark):
+    hour, hours = 3_600_000_000, 20
+
+    def bytes_for(size):
+        step = hours * hour // size
+        rows = spark.range(0, hours * hour, step, 4).selectExpr("1 AS key", "id AS time")
+        expected = [(1, number * hour) for number in range(hours)]
+        return bytes_collected_by(
+            spark, lambda: assert_rows(renewals(rows, ["key"], "time", hour), expected)
+        )
+
+    few, many = bytes_for(50_000), bytes_for(200_000)
+    assert few > 0 and many - few < 8 * 150_000

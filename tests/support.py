@@ -135,11 +135,20 @@ def rows_scanned(rows: DataFrame) -> int:
 
 def rows_read_by(spark: SparkSession, work: Callable[[], object]) -> int:
     """Run `work` and tell how many rows all its stages read from files and caches."""
+    return _counted_during(spark, "recordsRead", work)
+
+
+def bytes_collected_by(spark: SparkSession, work: Callable[[], object]) -> int:
+    """Run `work` and tell how many bytes its tasks returned, those for broadcasts included."""
+    return _counted_during(spark, "resultSize", work)
+
+
+def _counted_during(spark: SparkSession, counter: str, work: Callable[[], object]) -> int:
     context = spark.sparkContext._jsc.sc()
 
     def total() -> int:
         source = context.env().metricsSystem().getSourcesByName("executor").head()
-        return source.metricRegistry().counter("recordsRead").getCount()
+        return source.metricRegistry().counter(counter).getCount()
 
     before = total()
     work()
