sensor_batch_gate: write clean and withheld readings in one pass

Symptom: A run over 1.6 million readings read 8,607,488 rows and shuffled 295 MB.
Evidence: Each release scanned, shuffled and joined the held readings once for the clean table and again for the withheld one, 1,564,807 rows and 94 MB both times.
Fix: UpsertTable.upsert takes deleted_to, a table that gets the removed rows from the same write, so a release joins once, with no cache and no further sort.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 555 -> 471 s, shuffle 3.02 -> 1.35 GB, spill 0.00 -> 0.00 GB, read 3.27 -> 1.70 GB, longest task 9 -> 9 s, peak JVM execution memory of a task 218 -> 203 MB; at 6 GB of input CPU 1771 -> 1443 s, shuffle 18.47 -> 8.15 GB, spill 0.00 -> 0.00 GB, read 19.54 -> 10.16 GB, longest task 14 -> 11 s, peak JVM execution memory of a task 369 -> 203 MB; with hot keys, at 1 GB of input CPU 527 -> 451 s, shuffle 2.88 -> 1.32 GB, spill 0.00 -> 0.00 GB, read 3.15 -> 1.69 GB, longest task 9 -> 7 s, peak JVM execution memory of a task 252 -> 203 MB.

@@ -101,6 +101,16 @@ def put_file(spark: SparkSession, source: str, target: str) -> None:
     context.rename(hadoop.Path(source), destination, options)
 
 
+def put_folder(spark: SparkSession, source: str, target: str) -> None:
+    """Give the finished folder `source` the name `target`, which must be free."""
+    system, destination = _locate(spark, target)
+    if system.exists(destination):
+        raise FileExistsError(target)
+    system.mkdirs(destination.getParent())
+    if not system.rename(spark._jvm.org.apache.hadoop.fs.Path(source), destination):
+        raise OSError(f"could not rename {source} to {target}")
+
+
 def gather_files(spark: SparkSession, sources: Mapping[str, str], folder: str) -> None:
     """Make the new `folder` out of finished files; `sources` has the path of each name in it.
 

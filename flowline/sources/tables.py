@@ -24,6 +24,7 @@ from flowline.operators.cleaning import conform
 from flowline.operators.joins import having_key_in
 from flowline.operators.literals import literal_table
 from flowline.operators.ranking import keep_last
+from flowline.session import settings
 from flowline.sources.files import is_complete, overwriting, plain_name
 
 COMPACT_EVERY = 8
@@ -31,6 +32,7 @@ COMPACT_EVERY = 8
 REMEMBERED_BATCHES = 16
 
 _PART_NAME = re.compile(r"v(?P<first>\d+)-(?P<last>\d+)-(?P<label>.+)")
+_TABLE_NO = "_table_no"
 
 
 class Sink(Protocol):
@@ -126,13 +128,7 @@ class VersionedTable:
 
     def append(self, rows: DataFrame, batch_key: str | None = None) -> None:
         """Add `rows`, unless the table already `has_batch` of that key."""
-        before = self._manifest()
-        if batch_key is not None and before.parts_of(plain_name(batch_key)):
-            return
-        part = _Part(before.version, before.version, batch_key or "write")
-        self._write(rows, part)
-        batches = [part, *before.batches] if batch_key else before.batches
-        self._commit(_Manifest(self._compact([part, *before.live]), batches[:REMEMBERED_BATCHES]))
+        self._add_part(partial(self._write, rows), batch_key)
 
     def superseded(self) -> list[str]:
         """The folders that new readers no longer need, for a retention job to expire."""
@@ -144,6 +140,15 @@ class VersionedTable:
     def _merged(self, rows: DataFrame) -> DataFrame:
         return rows
 
+    def _add_part(self, write: Callable[[_Part], None], batch_key: str | None) -> None:
+        before = self._manifest()
+        if batch_key is not None and before.parts_of(plain_name(batch_key)):
+            return
+        part = _Part(before.version, before.version, batch_key or "write")
+        write(part)
+        batches = [part, *before.batches] if batch_key else before.batches
+        self._commit(_Manifest(self._compact([part, *before.live]), batches[:REMEMBERED_BATCHES]))
+
     def _compact(self, live: list[_Part]) -> list[_Part]:
         """Fold the last 8, 64, 512, ... writes into one folder whenever that many are complete."""
         writes, span = live[0].last + 1, 1
@@ -278,20 +283,62 @@ class UpsertTable:
         return _present(self._changes.read_batch(batch_key))
 
     def upsert(
-        self, rows: DataFrame, batch_key: str | None = None, delete_where: Column | bool = False
+        self,
+        rows: DataFrame,
+        batch_key: str | None = None,
+        delete_where: Column | bool = False,
+        deleted_to: UpsertTable | None = None,
     ) -> None:
-        """Store `rows`, one per key, but remove the keys of those that meet `delete_where`."""
-        deleted = F.lit(delete_where)
-        values = (F.when(~deleted, F.col(c)).alias(c) for c in rows.columns if c not in self.keys)
-        changes = rows.select(
-            *self.keys, *values, F.lit(self.version()).alias("_version"), deleted.alias("_deleted")
+        """Store `rows`, one per key, but remove the keys of those that meet `delete_where`.
+
+        Those rows are upserted into `deleted_to` instead, if given, in the same pass over `rows`.
+        That table needs the same keys and file system as this one, and at least its columns.
+        """
+        deleted, version = F.lit(delete_where), F.lit(self.version())
+        if deleted_to is None:
+            changes = rows.select(*self._change(rows.columns, version, deleted))
+            self._changes.append(changes, batch_key, merged=True)
+            return
+        table_nos = F.when(deleted, F.lit([0, 1])).otherwise(F.lit([0]))
+        is_own = F.col(_TABLE_NO) == 0
+        version = F.when(is_own, version).otherwise(deleted_to.version())
+        changes = rows.withColumn(_TABLE_NO, F.explode(table_nos)).select(
+            _TABLE_NO, *self._change(rows.columns, version, deleted & is_own)
         )
-        self._changes.append(changes, batch_key, merged=True)
+        _append_each(changes, [self._changes, deleted_to._changes], batch_key)
 
     def superseded(self) -> list[str]:
         """The folders that new readers no longer need, for a retention job to expire."""
         return self._changes.superseded()
 
+    def _change(self, columns: Sequence[str], version: Column, deleted: Column) -> list[Column]:
+        keys = map(F.col, self.keys)
+        values = (F.when(~deleted, F.col(c)).alias(c) for c in columns if c not in self.keys)
+        return [*keys, *values, version.alias("_version"), deleted.alias("_deleted")]
+
+
+def _append_each(rows: DataFrame, tables: Sequence[VersionedTable], batch_key: str | None) -> None:
+    """Add each row to the table of its `_TABLE_NO`, by one write in the last table's schema."""
+    spark = rows.sparkSession
+
+    def move_in(table: VersionedTable, staged: str, part: _Part) -> None:
+        if not filesystem.exists(spark, staged):
+            table._write(literal_table(spark, table.schema), part)
+        elif filesystem.exists(spark, table._folder(part)):
+            # An attempt that stopped before its commit left this folder, so it is written over.
+            table._write(spark.read.schema(table.schema).parquet(staged), part)
+        else:
+            filesystem.write_text(spark, f"{staged}/_SUCCESS", "")
+            filesystem.put_folder(spark, staged, table._folder(part))
+
+    rows = conform(rows, f"{_TABLE_NO} int, {tables[-1].schema}")
+    with filesystem.temporary_folder(spark, f"{tables[0].path}/_staging-") as staging:
+        # A task that may keep a file open for each table does not have to sort its rows by table.
+        with settings(spark, {"spark.sql.maxConcurrentOutputFileWriters": len(tables) + 1}):
+            rows.write.partitionBy(_TABLE_NO).parquet(staging)
+        for number, table in enumerate(tables):
+            table._add_part(partial(move_in, table, f"{staging}/{_TABLE_NO}={number}"), batch_key)
+
 
 def _present(changes: DataFrame) -> DataFrame:
     return changes.where(~F.col("_deleted")).drop("_version", "_deleted")

@@ -84,8 +84,7 @@ class ReadingGate(StreamJob):
         recent = self.held.read().where(F.col("hour") >= earliest)
         readings = lookup(recent, _with_failed_rule(lots), _LOT, "inner")
         failed = F.col("failed_rule").isNotNull()
-        self.clean.upsert(readings, delete_where=failed)
-        self.withheld.upsert(readings.where(failed))
+        self.clean.upsert(readings, delete_where=failed, deleted_to=self.withheld)
         self.undecided.replace(undecided.where(~is_due))
 
     def result(self) -> DataFrame:

@@ -62,6 +62,36 @@ def test_upserts_and_deletes_survive_compaction(spark, tmp_path, monkeypatch):
     assert expired == {folder.name for folder in tmp_path.glob("v*")} - in_use
 
 
+@pytest.mark.parametrize("batch_key", [None, "b"])
+@pytest.mark.parametrize("stopping", ["kept", "removed"])
+def test_deleted_rows_reach_the_other_table_once_after_a_stop(spark, tmp_path, stopping, batch_key):
+    schema = f"{SCHEMA}, reason string"
+    kept = UpsertTable(spark, str(tmp_path / "kept"), SCHEMA, ["key"])
+    removed = UpsertTable(spark, str(tmp_path / "removed"), schema, ["key"])
+    commit = VersionedTable._commit
+
+    def upsert(rows, key):
+        kept.upsert(frame(spark, schema, rows), key, F.col("reason").isNotNull(), removed)
+
+    def stop_before_commit(table, manifest):
+        if Path(table.path).name == stopping:
+            raise InterruptedError
+        commit(table, manifest)
+
+    upsert([(1, 1, None), (2, 2, None)], "a")
+    assert_rows(removed.read(), [])
+    removed.upsert(frame(spark, schema, [(1, 9, "outdated")]))
+    changes = [(1, 5, "bad"), (None, None, ""), (3, 3, None)]
+    with pytest.MonkeyPatch.context() as monkeypatch, pytest.raises(InterruptedError):
+        monkeypatch.setattr(VersionedTable, "_commit", stop_before_commit)
+        upsert(changes, batch_key)
+    upsert(changes, batch_key)
+    assert_rows(kept.read(), [(2, 2), (3, 3)])
+    assert_rows(removed.read(), changes[:2])
+    assert all((part / "_SUCCESS").exists() for part in tmp_path.glob("*/v*"))
+    assert not list(tmp_path.glob("*/_staging-*"))
+
+
 def test_the_last_batch_stays_recognisable_after_it_is_compacted(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(tables, "COMPACT_EVERY", 2)
     monkeypatch.setattr(tables, "REMEMBERED_BATCHES", 1)

@@ -19,6 +19,7 @@ from flowline.streaming.features import FeatureUpkeep
 from flowline.streaming.gate import ReadingGate
 from flowline.streaming.hourly_enrichment import HourlyEnrichment
 from flowline.streaming.ingest import SensorIngest
+from flowline.streaming.journal import ROW_ID
 from flowline.streaming.monitoring import QualityMonitor
 from flowline.streaming.orders import LiveCustomerTotals
 from flowline.streaming.sql import STREAM_QUALITY_MONITOR
@@ -118,6 +119,29 @@ def test_the_gate_job_releases_closed_hours_while_it_runs(spark, tmp_path, monke
     assert_rows(lots.select("arrival_hour", "released_rows"), [(at(0), 1), (at(3600), 1)])
 
 
+def test_a_release_reads_the_held_readings_once(spark, tmp_path):
+    gate = ReadingGate(spark, str(tmp_path))
+    readings = [("e", 1, 1 + n % 2, 50.0 if n else 101.0, at(n)) for n in range(1000)]
+    feed(gate, "sensor_readings", "a", readings)
+    assert 1000 <= rows_read_by(spark, gate.release) < 1100
+    assert (gate.clean.read().count(), gate.withheld.read().count()) == (500, 500)
+
+
+def test_the_gate_keeps_repeats_and_never_decides_readings_without_an_arrival(spark, tmp_path):
+    gate = ReadingGate(spark, str(tmp_path))
+    good, bad = ("e", 1, 1, float("nan"), at(0)), ("", 0, 2, 101.0, at(0))
+    incomplete = [(None, 0, 1, 1.0, at(0)), ("e", 1, None, 1.0, at(0)), ("e", 1, 1, 1.0, None)]
+    for key, readings in {"a": [], "b": [good, good, bad, *incomplete], "c": [bad]}.items():
+        feed(gate, "sensor_readings", key, readings)
+        gate.release()
+    assert_rows(gate.clean.read().drop(*ROW_ID), [(*good, 0)] * 2)
+    assert_rows(gate.withheld.read().drop(*ROW_ID), [(*bad, 0, "event_time_range")] * 2)
+    assert_rows(
+        gate.result(),
+        [(1, at(0), 2, None, 2), (2, at(0), 2, "event_time_range", 0), (1, None, 1, None, 0)],
+    )
+
+
 def test_a_straggler_far_back_gives_the_one_batch_answer_and_spares_other_devices(spark, tmp_path):
     job = FeatureUpkeep(spark, str(tmp_path))
     feed(job, "sensor_messages", "a", [message(0, 2, 10), message(2, 1, 2.0**1020)])
