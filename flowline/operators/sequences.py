stream_late_readings: order readings per device and hour, from hourly marks

Symptom: A run over 1.6 million readings read 7,203,760 rows in 22 stages and cached the whole batch.
Evidence: The journal was scanned to sample for busy devices, to copy those out and to order the rest; the busiest device's rows were read five more times, and a 106 MB cache twice.
Fix: One aggregate gives each device's hours their marks and sizes, so readings are ordered only within their hour, nothing is sampled and only that summary is cached; Sequences takes the sizes and still splits an hour too large for a task.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 527 -> 372 s, shuffle 1.18 -> 1.05 GB, spill 0.00 -> 0.00 GB, read 4.85 -> 1.65 GB, longest task 9 -> 8 s, peak JVM execution memory of a task 268 -> 268 MB; at 6 GB of input CPU 1312 -> 903 s, shuffle 7.02 -> 6.31 GB, spill 0.00 -> 0.00 GB, read 28.89 -> 9.91 GB, longest task 13 -> 14 s, peak JVM execution memory of a task 470 -> 470 MB; with hot keys, at 1 GB of input CPU 562 -> 378 s, shuffle 1.34 -> 1.05 GB, spill 0.00 -> 0.00 GB, read 5.40 -> 1.65 GB, longest task 9 -> 8 s, peak JVM execution memory of a task 268 -> 268 MB.

@@ -13,7 +13,7 @@ from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, replace
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, Row, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from flowline.functions.numbers import int_div
@@ -55,14 +55,16 @@ class Sequences:
         descending: bool = False,
         distinct: bool = False,
         sized_by: DataFrame | None = None,
+        sizes: DataFrame | None = None,
     ) -> Sequences:
         """Arrange `rows` by key and order. This samples them once to find the heavy keys.
 
         With `distinct`, equal rows count once, which costs light keys no extra shuffle. `sized_by`
         names a frame that is cheaper to sample than `rows` and has about as many rows per key.
+        A caller that has counted them passes `sizes`, each key with its `size`, and saves the scan.
         """
         sort = [F.desc(name) if descending else F.asc(name) for name in order]
-        found = _find_heavy_keys(rows if sized_by is None else sized_by, keys)
+        found = _find_heavy_keys(rows if sized_by is None else sized_by, keys, sizes)
         is_heavy = F.xxhash64(*keys).isin(found.hashes) if found.hashes else F.lit(False)
         light, heavy = rows.where(~is_heavy), rows.where(is_heavy)
         if distinct:
@@ -217,16 +219,27 @@ class _HeavyKeys(NamedTuple):
     piece_length: int
 
 
-def _find_heavy_keys(rows: DataFrame, keys: Sequence[str]) -> _HeavyKeys:
+def _find_heavy_keys(
+    rows: DataFrame, keys: Sequence[str], sizes: DataFrame | None = None
+) -> _HeavyKeys:
     """The keys with more than one task's fair share of the rows: at most one per task."""
     tasks = task_count(rows.sparkSession)
     min_rows = min_heavy_rows(rows.sparkSession)
-    fraction = min(1.0, _SAMPLED_ROWS_PER_HEAVY_KEY / min_rows)
-    sample = rows.select(F.xxhash64(*keys).alias("key_hash")).sample(fraction, seed=0)
-    # The rollup's row for all keys together sorts first.
-    sizes = sample.rollup("key_hash").agg((F.count("*") / fraction).alias("size"))
-    largest = sizes.where(F.col("size") > min_rows).orderBy(F.desc("size"), "key_hash")
-    total, *candidates = largest.take(tasks + 1) or [None]
+    key_hash = F.xxhash64(*keys).alias("key_hash")
+
+    def largest(counts: DataFrame) -> list[Row]:
+        large = counts.where(F.col("size") > min_rows)
+        return large.orderBy(F.desc("size"), "key_hash").take(tasks + 1)
+
+    if sizes is None:
+        fraction = min(1.0, _SAMPLED_ROWS_PER_HEAVY_KEY / min_rows)
+        sample = rows.select(key_hash).sample(fraction, seed=0)
+        # The rollup's row for all keys together sorts first.
+        estimates = sample.rollup("key_hash").agg((F.count("*") / fraction).alias("size"))
+        total, *candidates = largest(estimates) or [None]
+    else:
+        candidates = largest(sizes.select(key_hash, "size"))
+        total = sizes.agg(F.sum("size").alias("size")).first() if candidates else None
     if not candidates:
         return _HeavyKeys([], 1)
     fair_size = total.size / tasks

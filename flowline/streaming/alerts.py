@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from flowline.functions.numbers import floor_to, int_div
@@ -121,20 +121,45 @@ class LateReadings(StreamJob):
     def process(self, batch: DataFrame, batch_key: str) -> None:
         arrived = self.readings.record(batch, batch_key)
         rewind = Rewind(self.readings, arrived)
-        earlier_marks = rewind.settled(self.marks).select("device_id", "mark")
-        # An earlier mark has no arrival time and so sorts first. Readings that arrive together are
-        # taken in rising event time, so that none of them can make another one late.
-        timeline = union_all([rewind.reopened(), earlier_marks])
-        in_arrival_order = Sequences.of(timeline, ["device_id"], ["arrived_at", "event_time"])
-        with cached(in_arrival_order.running_max(high_mark=F.col("mark")).rows()) as marked:
-            behind = marked.withColumn("seconds_late", F.col("high_mark") - F.col("event_time"))
-            self.late.upsert(behind.where(F.col("seconds_late") > self.late_after), batch_key)
-            hours = marked.where(F.col("hour").isNotNull()).groupBy(*DEVICE_HOUR)
-            self.marks.record(hours.agg(F.max("high_mark").alias("mark")), batch_key)
+        readings = rewind.reopened().where(F.col("hour").isNotNull())
+        with cached(self._hourly_marks(readings, rewind.settled(self.marks))) as hours:
+            self.late.upsert(self._late_among(readings, hours), batch_key)
+            self.marks.record(hours, batch_key)
 
     def result(self) -> DataFrame:
         return self.late.read().drop(*ROW_ID)
 
+    def _late_among(self, readings: DataFrame, hours: DataFrame) -> DataFrame:
+        # An hour's opening mark has no arrival time and so sorts first. Readings that arrive
+        # together are taken in rising event time, so that none of them can make another one late.
+        openings = hours.select(*DEVICE_HOUR, F.col("opening_mark").alias("mark")).dropna()
+        timeline = union_all([readings, openings])
+        in_order = Sequences.of(timeline, DEVICE_HOUR, ["arrived_at", "event_time"], sizes=hours)
+        marked = in_order.running_max(high_mark=F.col("mark")).rows()
+        behind = marked.withColumn("seconds_late", F.col("high_mark") - F.col("event_time"))
+        return behind.where(F.col("seconds_late") > self.late_after)
+
+    def _hourly_marks(self, readings: DataFrame, settled: DataFrame) -> DataFrame:
+        """Each device's hours with their `size` in readings and the `mark` at their close.
+
+        `opening_mark` is the mark before the hour, if that makes any of the hour's readings late.
+        """
+        hours = readings.groupBy(*DEVICE_HOUR).agg(
+            F.count("*").alias("size"),
+            F.max("mark").alias("mark"),
+            F.min("event_time").alias("oldest"),
+        )
+        # A device has one row an hour however busy it is, so a plain window will do.
+        by_hour = Window.partitionBy("device_id").orderBy("hour")
+        opening = F.max("mark").over(by_hour.rowsBetween(Window.unboundedPreceding, -1))
+        marks = union_all([hours, settled]).select(
+            *DEVICE_HOUR,
+            "size",
+            F.greatest(opening, "mark").alias("mark"),
+            F.when(opening - F.col("oldest") > self.late_after, opening).alias("opening_mark"),
+        )
+        return marks.where(F.col("size").isNotNull())
+
 
 class AnomalyBatteryJoin(StreamJob):
     """Show each anomaly beside its device's last battery level of the `lookback` seconds before.

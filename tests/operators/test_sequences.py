@@ -99,3 +99,14 @@ def test_even_identical_rows_are_spread_over_tasks(spark):
     placed = result.select("n", F.spark_partition_id().alias("task")).toPandas()
     assert sorted(placed.n) == list(range(1, 8001))
     assert placed.task.value_counts().max() < 8000 / 3
+
+
+@pytest.mark.usefixtures("cut_heavy_keys")
+def test_counted_sizes_name_the_heavy_keys(spark):
+    keys = [None] * 200 + [1] * 20 + [2]
+    rows = frame(spark, "time int, key int", enumerate(keys))
+    sizes = rows.groupBy("key").agg(F.count("*").alias("size"))
+    sequences = Sequences.of(rows, ["key"], ["time"], sizes=sizes)
+    assert_rows(sequences.heavy.groupBy("key").count(), [(None, 200)])
+    assert sequences.light.count() == 21
+    assert Sequences.of(rows.limit(0), ["key"], ["time"], sizes=sizes.limit(0)).heavy is None

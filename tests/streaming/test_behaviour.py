@@ -142,6 +142,39 @@ def test_the_gate_keeps_repeats_and_never_decides_readings_without_an_arrival(sp
     )
 
 
+@pytest.mark.usefixtures("cut_heavy_keys")
+def test_a_busy_device_costs_no_further_passes_to_find_its_late_readings(spark, tmp_path):
+    job = LateReadings(spark, str(tmp_path))
+    punctual = [("e", 600 * n, 1, 50.0, at(600 * n)) for n in range(1, 1200)]
+    late = ("late", 1, 1, 50.0, at(7200))
+    assert rows_read_by(spark, lambda: feed(job, "sensor_readings", "a", [*punctual, late])) < 3600
+    assert_rows(job.result(), [(*late, 6600, 6599)])
+
+
+@pytest.mark.usefixtures("cut_heavy_keys")
+@pytest.mark.parametrize("repeats", [2, 50])
+def test_marks_carry_over_hours_and_batches_whatever_odd_readings_come(spark, tmp_path, repeats):
+    job = LateReadings(spark, str(tmp_path))
+    late, later = ("late", 2399, 1, 1.0, at(7200)), ("", 5, 1, 1.0, at(20_000))
+    first = [
+        ("mark", 3000, 1, 1.0, at(3599)),
+        ("together", 1, 1, 1.0, at(3599)),
+        ("fast-clock", 2**63 - 1, 1, 1.0, at(3600)),
+        ("just-in-time", 2400, 1, 1.0, at(7200)),
+        ("no-arrival", 1, 1, 1.0, None),
+        ("no-device", 1, None, 1.0, at(7200)),
+        (None, 1, 1, 1.0, at(7200)),
+        ("only-fast", 9, 2, 1.0, at(0)),
+    ]
+    for key, readings in {"a": [*first, *[late] * repeats], "b": [], "c": [later]}.items():
+        feed(job, "sensor_readings", key, readings)
+    assert_rows(job.result(), [*[(*late, 3000, 601)] * repeats, (*later, 3000, 2995)])
+    assert_rows(
+        job.marks.hours.read().drop("revision"),
+        [*((1, hour, 3000) for hour in (0, 3600, 7200, 18_000)), (2, 0, None)],
+    )
+
+
 def test_a_straggler_far_back_gives_the_one_batch_answer_and_spares_other_devices(spark, tmp_path):
     job = FeatureUpkeep(spark, str(tmp_path))
     feed(job, "sensor_messages", "a", [message(0, 2, 10), message(2, 1, 2.0**1020)])
