@@ -16,6 +16,7 @@ from flowline.operators.lookback import last_outside
 from flowline.operators.runs import episodes
 from flowline.operators.sequences import Sequences
 from flowline.operators.unions import union_all
+from flowline.session import settings
 from flowline.sources.files import write_parquet
 from flowline.workspace import materialize
 
@@ -26,6 +27,9 @@ POLL_KEY = ("polled_at", *TRACK)
 LAG_THRESHOLD = 10
 
 _OFFSET_BLOCK = 4096
+_PARTITION_BLOCK = 16
+# Lets a join use tables that are already shuffled alike by only some of its keys.
+_JOIN_IN_PLACE = {"spark.sql.requireAllClusterKeysForCoPartition": "false"}
 
 
 def assemble_polls(assigned: DataFrame, committed: DataFrame, latest: DataFrame) -> DataFrame:
@@ -33,9 +37,29 @@ def assemble_polls(assigned: DataFrame, committed: DataFrame, latest: DataFrame)
 
     Each answer carries `polled_at`. An offset that the broker did not give is null.
     """
-    polls = assigned.join(committed, list(POLL_KEY), "left")
-    polls = polls.join(latest, ["polled_at", "topic", "partition_no"], "left")
-    return polls.select(*POLL_KEY, "committed_offset", "latest_offset")
+
+    def by_block(rows: DataFrame, name: str) -> DataFrame:
+        return rows.alias(name).repartition(*_block(name))
+
+    def same_as_assigned(name: str, *keys: str) -> list[Column]:
+        same_keys = (F.col(f"assigned.{key}") == F.col(f"{name}.{key}") for key in keys)
+        return [*(own == other for own, other in zip(_block("assigned"), _block(name))), *same_keys]
+
+    # Under `_JOIN_IN_PLACE`, one shuffle and sort of each table serves both joins.
+    same_track = same_as_assigned("committed", "partition_no", "consumer_group")
+    polls = (
+        by_block(assigned, "assigned")
+        .join(by_block(committed, "committed"), same_track, "left")
+        .join(by_block(latest, "latest"), same_as_assigned("latest", "partition_no"), "left")
+    )
+    keys = (f"assigned.{key}" for key in POLL_KEY)
+    return polls.select(*keys, "committed_offset", "latest_offset")
+
+
+def _block(table: str) -> list[Column]:
+    """Neighbouring partitions in one poll. They are summed together, yet a wide topic is spread."""
+    block_no = int_div(F.col(f"{table}.partition_no"), _PARTITION_BLOCK)
+    return [F.col(f"{table}.polled_at"), F.col(f"{table}.topic"), block_no]
 
 
 def _tracks(polls: DataFrame) -> Sequences:
@@ -69,7 +93,9 @@ def group_backlog(
     """
     report_key = ["polled_at", "consumer_group", "topic"]
     assigned = lookup(commits.select(*report_key).distinct(), partitions, ["topic"], "inner")
-    lags = materialize(_with_status(_lags(assemble_polls(assigned, commits, log_ends)), threshold))
+    polls = assemble_polls(assigned, commits, log_ends)
+    with settings(polls.sparkSession, _JOIN_IN_PLACE):
+        lags = materialize(_with_status(_lags(polls), threshold))
     lag, status = F.col("lag_messages"), F.col("status")
     write_parquet(lags.where(status != "ok"), warnings)
     severity = F.when(lag.isNotNull(), F.struct(lag, F.bitwise_not("partition_no")))
