sensor_batch_gate: count released readings without shuffling their fields

Symptom: Reporting the released rows took 93 of the run's 201 MB of shuffle and its largest task.
Evidence: Reading the clean table merges its writes as whole rows, so all 1,564,807 were read, sorted and shuffled with every field, though the count needs only device and hour.
Fix: UpsertTable.read takes the columns that are needed and merges only those, over the session's task count so that narrower rows do not pile up in fewer tasks.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 555 -> 471 s, shuffle 3.02 -> 1.35 GB, spill 0.00 -> 0.00 GB, read 3.27 -> 1.70 GB, longest task 9 -> 9 s, peak JVM execution memory of a task 218 -> 203 MB; at 6 GB of input CPU 1771 -> 1443 s, shuffle 18.47 -> 8.15 GB, spill 0.00 -> 0.00 GB, read 19.54 -> 10.16 GB, longest task 14 -> 11 s, peak JVM execution memory of a task 369 -> 203 MB; with hot keys, at 1 GB of input CPU 527 -> 451 s, shuffle 2.88 -> 1.32 GB, spill 0.00 -> 0.00 GB, read 3.15 -> 1.69 GB, longest task 9 -> 7 s, peak JVM execution memory of a task 252 -> 203 MB.

@@ -18,13 +18,14 @@ from typing import NamedTuple, Protocol
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from flowline import filesystem
 from flowline.operators.cleaning import conform
 from flowline.operators.joins import having_key_in
 from flowline.operators.literals import literal_table
 from flowline.operators.ranking import keep_last
-from flowline.session import settings
+from flowline.session import settings, task_count
 from flowline.sources.files import is_complete, overwriting, plain_name
 
 COMPACT_EVERY = 8
@@ -274,9 +275,16 @@ class UpsertTable:
         """Whether one of the last `REMEMBERED_BATCHES` batches had this key."""
         return self._changes.has_batch(batch_key)
 
-    def read(self, among: DataFrame | None = None) -> DataFrame:
-        """The current rows, or only those that match `among` in its columns, which are keys."""
-        return _present(self._changes.read(among))
+    def read(
+        self, among: DataFrame | None = None, columns: Sequence[str] | None = None
+    ) -> DataFrame:
+        """The current rows, or only those that match `among` in its columns, which are keys.
+
+        Writes are merged as whole rows, whatever is selected afterwards. Naming the `columns` that
+        are needed besides the keys keeps the others out of that shuffle.
+        """
+        changes = self._changes if columns is None else self._changes_to(columns)
+        return _present(changes.read(among))
 
     def read_batch(self, batch_key: str) -> DataFrame:
         """The rows that one batch upserted."""
@@ -311,6 +319,18 @@ class UpsertTable:
         """The folders that new readers no longer need, for a retention job to expire."""
         return self._changes.superseded()
 
+    def _changes_to(self, columns: Sequence[str]) -> MergeTable:
+        whole = self._changes
+        fields = StructType.fromDDL(whole.schema)
+        names = (*self.keys, *columns, "_version", "_deleted")
+        schema = StructType([fields[name] for name in names]).toDDL()
+
+        def merge(rows: DataFrame) -> DataFrame:
+            # Narrow rows compress so well that Spark would otherwise give each task far more.
+            return whole.merge(rows.repartition(task_count(whole.spark), *self.keys))
+
+        return MergeTable(whole.spark, whole.path, schema, self.keys, merge, whole.sort_column)
+
     def _change(self, columns: Sequence[str], version: Column, deleted: Column) -> list[Column]:
         keys = map(F.col, self.keys)
         values = (F.when(~deleted, F.col(c)).alias(c) for c in columns if c not in self.keys)

@@ -89,7 +89,7 @@ class ReadingGate(StreamJob):
 
     def result(self) -> DataFrame:
         """Each lot with its size, the first rule it broke and how many of its rows are clean."""
-        released = self.clean.read().groupBy(*_LOT).count()
+        released = self.clean.read(columns=_LOT).groupBy(*_LOT).count()
         return lookup(_with_failed_rule(self.lots.read()), released, _LOT).select(
             "device_id",
             F.timestamp_seconds("hour").alias("arrival_hour"),

@@ -23,7 +23,16 @@ from flowline.streaming.journal import ROW_ID
 from flowline.streaming.monitoring import QualityMonitor
 from flowline.streaming.orders import LiveCustomerTotals
 from flowline.streaming.sql import STREAM_QUALITY_MONITOR
-from tests.support import RUN_EPOCH, assert_rows, at, frame, rows_read_by, run_sql, write_tables
+from tests.support import (
+    RUN_EPOCH,
+    assert_rows,
+    at,
+    frame,
+    plan_of,
+    rows_read_by,
+    run_sql,
+    write_tables,
+)
 
 
 def message(second, device_id, value):
@@ -127,6 +136,15 @@ def test_a_release_reads_the_held_readings_once(spark, tmp_path):
     assert (gate.clean.read().count(), gate.withheld.read().count()) == (500, 500)
 
 
+def test_released_readings_are_counted_without_reading_their_fields(spark, tmp_path):
+    gate = ReadingGate(spark, str(tmp_path), grace=timedelta(minutes=10))
+    feed(gate, "sensor_readings", "a", [("e", 1, 1, 50.0, at(second)) for second in (1, 2, 4200)])
+    gate.release()
+    lots = gate.result()
+    assert "event_id" not in plan_of(lots)
+    assert_rows(lots.select("arrival_hour", "released_rows"), [(at(0), 2), (at(3600), 1)])
+
+
 def test_the_gate_keeps_repeats_and_never_decides_readings_without_an_arrival(spark, tmp_path):
     gate = ReadingGate(spark, str(tmp_path))
     good, bad = ("e", 1, 1, float("nan"), at(0)), ("", 0, 2, 101.0, at(0))
